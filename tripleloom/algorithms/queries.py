@@ -1,135 +1,66 @@
 """The graph algorithms, run on the page links of the dump tables in `data_dir`."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tripleloom.algorithms import communities, components, cores, estimates, ranking, traversal
+from tripleloom.algorithms import pages
 from tripleloom.graph import load_graph
-from tripleloom.operators.nodes import Nodes
-from tripleloom.operators.skew import salted_join
-from tripleloom.sources.scratch import Staged, stage
 
 
 def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's PageRank after 20 rounds. The scores add up to 1."""
-    graph = load_graph(spark, data_dir)
-    evenly = graph.pages.rows.select("id", F.lit(1 / max(graph.pages.count, 1)).alias("score"))
-    scores = ranking.random_walk_scores(evenly, graph.links, ["score"])
-    return graph.pages.annotated(scores).drop("id")
-
-
-def personalized_page_rank(
-    spark: SparkSession, data_dir: str, topics: Sequence[str] = ("Person", "Place", "Work")
-) -> DataFrame:
-    """Every page's relevance to each topic: PageRank that restarts at the pages of that class."""
-    graph = load_graph(spark, data_dir)
-    classes = {f"topic_{i}": graph.vocabulary.class_uri(name) for i, name in enumerate(topics)}
-    is_seed = {column: F.array_contains("classes", uri) for column, uri in classes.items()}
-    seeds = Staged(
-        graph.pages.rows.select("id").join(graph.pages_of_classes(*classes.values()), "id", "left"),
-        **{column: F.count_if(seed) for column, seed in is_seed.items()},
-    )
-    shares = (
-        F.when(seed, 1 / max(seeds.measured[column], 1)).otherwise(0.0).alias(column)
-        for column, seed in is_seed.items()
-    )
-    scores = ranking.random_walk_scores(seeds.rows.select("id", *shares), graph.links, list(classes))
-    by_class = F.map_from_arrays(F.lit(list(classes.values())), F.array(*classes))
-    return (
-        graph.pages.annotated(scores)
-        .select(F.explode(by_class).alias("class_uri", "score"), "uri")
-        .where(F.col("class_uri").isin([uri for c, uri in classes.items() if seeds.measured[c]]))
-        .select("class_uri", "uri", "score")
-    )
+    """Every page's importance in the link graph."""
+    return pages.page_rank(load_graph(spark, data_dir))
+
+
+def personalized_page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's relevance to people, to places and to works."""
+    return pages.personalized_page_rank(load_graph(spark, data_dir))
 
 
 def category_page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PageRank inside every category, over the links among that category's own pages."""
-    graph = load_graph(spark, data_dir).prepare("links", "memberships")
-    sizes = graph.memberships.groupBy("category").count()
-    members = salted_join(graph.memberships, sizes, "category").select(
-        "category", F.col("page").alias("id"), (1 / F.col("count")).alias("score")
-    )
-    scores = ranking.random_walk_scores(stage(members), graph.inner_links, ["score"], ["category"])
-    named = graph.categories.with_uris(stage(scores), category="category_uri")
-    return graph.pages.with_uris(named, id="page_uri").select("category_uri", "page_uri", "score")
+    """Every page's importance inside each of its categories."""
+    return pages.category_page_rank(load_graph(spark, data_dir))
 
 
 def hubs_and_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How good an overview (hub) and how good a source (authority) each page is."""
-    graph = load_graph(spark, data_dir)
-    return graph.pages.annotated(ranking.hubs_and_authorities(graph.links)).drop("id").fillna(0.0)
+    """Good overview pages told from authoritative ones."""
+    return pages.hubs_and_authorities(load_graph(spark, data_dir))
 
 
 def weak_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The islands of the link graph when direction is ignored."""
-    graph = load_graph(spark, data_dir)
-    return _named_groups(graph.pages, components.connected_components(graph.neighbours))
+    """The islands of the link graph."""
+    return pages.weak_components(load_graph(spark, data_dir))
 
 
 def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of pages that all reach each other, and each page's zone around the largest."""
-    graph = load_graph(spark, data_dir)
-    return _named_groups(graph.pages, components.bow_tie(graph.pages.rows, graph.links), "zone")
+    """The groups of pages that all reach each other, and the zones around the largest."""
+    return pages.strong_components(load_graph(spark, data_dir))
 
 
 def click_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fewest clicks from the most linked page to each page, and the page before it."""
-    graph = load_graph(spark, data_dir)
-    source = graph.pages.annotated(graph.in_links()).orderBy(F.desc("in_links"), "id").limit(1)
-    tree = stage(traversal.shortest_path_tree(graph.links, source))
-    named = graph.pages.with_uris(tree, via="via_uri")
-    return graph.pages.annotated(named).select("uri", "distance", "via_uri")
+    """How many clicks lead from the most linked page to every other, and by which way."""
+    return pages.click_distance(load_graph(spark, data_dir))
 
 
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deepest core that each page belongs to."""
-    graph = load_graph(spark, data_dir)
-    return (
-        graph.pages.annotated(graph.neighbour_counts())
-        .join(cores.core_numbers(graph.neighbours), "id", "left")
-        .select("uri", "neighbours", F.col("core").cast("int"))
-        .fillna(0)
-    )
+    """The nested cores that separate the dense centre of the graph from its fringe."""
+    return pages.core_numbers(load_graph(spark, data_dir))
 
 
 def label_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Communities from 10 rounds of label propagation."""
-    graph = load_graph(spark, data_dir)
-    labels = communities.propagate_labels(graph.neighbours).toDF("id", "component")
-    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
-    named = _named_groups(graph.pages, salted_join(labels, sizes, "component"))
-    return named.toDF("uri", "community", "community_size")
+    """Topical communities, found cheaply by label propagation."""
+    return pages.label_communities(load_graph(spark, data_dir))
 
 
 def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Connected communities of high modularity."""
-    graph = load_graph(spark, data_dir)
-    named = _named_groups(graph.pages, communities.modularity_communities(graph.neighbours))
-    return named.toDF("uri", "community", "community_size")
+    """Connected communities of high modularity, for topic maps or splitting the store."""
+    return pages.modularity_communities(load_graph(spark, data_dir))
 
 
 def approx_page_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many pages lie within one to four clicks of each page."""
-    graph = load_graph(spark, data_dir)
-    sizes = estimates.neighbourhood_sizes(graph.pages.rows.select("id"), graph.links)
-    return graph.pages.annotated(sizes).drop("id")
+    return pages.page_reach(load_graph(spark, data_dir))
 
 
 def approx_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About what share of the shortest link paths between other pages leads through each page."""
-    graph = load_graph(spark, data_dir)
-    return graph.pages.annotated(estimates.betweenness(graph.pages.rows, graph.links)).drop("id")
-
-
-def _named_groups(pages: Nodes, groups: DataFrame, *keep: str) -> DataFrame:
-    """Every page with the URI and size of its group. A page in no group is a group of one."""
-    named = pages.annotated(pages.with_uris(groups, component="component_uri"))
-    return named.select(
-        "uri",
-        F.coalesce("component_uri", "uri").alias("component_uri"),
-        F.coalesce("size", F.lit(1)).alias("component_size"),
-        *keep,
-    )
+    """Which pages bridge topics, by the share of shortest paths through them."""
+    return pages.betweenness(load_graph(spark, data_dir))
