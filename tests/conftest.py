@@ -5,17 +5,24 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.releases import Release, awkward_release
+from tests.side_by_side import SideBySide
 from tripleloom.operators import skew
 from tripleloom.session import build_session, session_with
 
 
+def pytest_configure(config: pytest.Config) -> None:
+    config.pluginmanager.register(SideBySide())
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "tripleloom-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.enabled": "false",
