@@ -147,7 +147,7 @@ def test_pages_without_any_links(unlinked, algorithm, first, second):
     assert_same_rows(algorithm(unlinked), [(uri("A"), *first), (uri("B"), *second)])
 
 
-def test_a_round_shuffles_state_and_messages_but_not_the_edges(spark):
+def test_a_step_shuffles_state_and_messages_but_not_the_edges(spark):
     vertices, edges = tables(spark, Graph(range(9), pairwise(range(9))))
     with Adjacency(edges) as adjacency:
         state = adjacency.stage(vertices).rows

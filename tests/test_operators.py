@@ -130,5 +130,5 @@ def test_ids_ignore_row_order_repeats_and_partitioning(spark, strained, awkward_
 
 def test_encoding_links_parses_each_line_once_and_stays_in_the_jvm(spark, small_dir):
     plan = plan_of(queries.page_rels(spark, small_dir))
-    assert plan.count("RLIKE") == 1
+    assert plan.count("split(") == 1
     assert "Python" not in plan

@@ -46,7 +46,7 @@ def test_describe_counts_what_the_text_holds(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "assemble",
-    [single_file.write_at_offsets, single_file.concatenate_blocks, single_file.upload_in_sequence],
+    [single_file.write_at_offsets, single_file.concatenate_blocks, single_file.fetch_and_write_at_offsets],
 )
 def test_every_way_of_merging_gives_the_folder_as_one_file(spark, tmp_path, assemble):
     # Unlike the default local file system, this one can concatenate as HDFS does.

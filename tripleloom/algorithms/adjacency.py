@@ -1,9 +1,9 @@
-"""Edges laid out once for many rounds of message passing."""
+"""Edges laid out once for many steps of message passing."""
 
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tripleloom.operators.skew import Tiling, input_bytes
@@ -12,28 +12,31 @@ from tripleloom.sources.scratch import Staged
 
 Step = Callable[[DataFrame], DataFrame]
 
-ROUNDS_PER_STAGE = 5
+STEPS_PER_STAGE = 5
 _MIN_PARTITION_BYTES = 128 << 10
 _MAX_PARTITION_BYTES = 64 << 20
+# Every step has the same plan, whose shuffles must match the edges', and the same compiled code.
+_STEP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 
 
 class Adjacency:
     """Edges partitioned, sorted and cached by `src`, with the edges of hot vertices split up.
 
-    A round then shuffles only vertex state and combined messages; the edges stay where they are.
-    A lost cache block is rebuilt from the edge table, and state is staged every few rounds.
+    A step then shuffles only vertex state and combined messages; the edges stay where they are.
+    A lost cache block is rebuilt from the edge table, and state is staged every few steps.
 
     `within` names columns that divide the edges into separate graphs. `load` says how many times
-    more work than one message per edge a round will be. Use as a context manager.
+    more work than one message per edge a step will be. Use as a context manager.
     """
 
     def __init__(self, edges: DataFrame, within: Sequence[str] = (), load: int = 1):
         self._spark = edges.sparkSession
         partitions = _partitions_for(self._spark, load * input_bytes(edges))
-        # Every round has the same plan, which depends on all its shuffles matching the edges'.
         self._session = session_with(
-            self._spark,
-            {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.enabled": "false"},
+            self._spark, {**_STEP_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
         )
         edges = edges.withColumnRenamed("src", "id")
         self._tiling = Tiling.for_lookup(edges, ["id", *within])
@@ -60,24 +63,35 @@ class Adjacency:
         joined = self._tiling.right(state).join(self._edges.hint("merge"), condition, how)
         return joined.drop(*self._edge_keys.values())
 
+    def by_receiver(self, messages: DataFrame, *keys: str) -> GroupedData:
+        """Group the messages of an undirected graph by their `dst`, as `id`, and by `keys`.
+
+        Where no vertex is hot, a later grouping by `id` alone needs no shuffle of its own.
+        Otherwise messages are combined before they move, so that a hub's never gather.
+        """
+        addressed = messages.withColumn("id", F.col("dst"))
+        if self._tiling.grids is None:
+            addressed = addressed.repartition("id")
+        return addressed.groupBy("id", *keys)
+
     def stage(self, state: DataFrame, **measures: Column) -> Staged:
-        """Stage `state` for use in further rounds."""
+        """Stage `state` for use in further steps."""
         return Staged(state, **measures).moved_to(self._session)
 
     def result(self, staged: Staged) -> DataFrame:
-        """Staged state for use after the rounds, in the session that the edges came from."""
+        """Staged state for use after the steps, in the session that the edges came from."""
         return staged.moved_to(self._spark).rows
 
     def repeat(
-        self, state: DataFrame, step: Step, rounds: int, per_stage: int = ROUNDS_PER_STAGE
+        self, state: DataFrame, step: Step, steps: int, per_stage: int = STEPS_PER_STAGE
     ) -> DataFrame:
-        """Apply `step` exactly `rounds` times. A step that reads state twice needs `per_stage=1`."""
+        """Apply `step` exactly `steps` times. A step that reads state twice needs `per_stage=1`."""
         staged = self.stage(state)
-        for done in range(0, rounds, per_stage):
-            staged = self._advance(staged, step, min(per_stage, rounds - done))
+        for done in range(0, steps, per_stage):
+            staged = self._advance(staged, step, min(per_stage, steps - done))
         return self.result(staged)
 
-    def settle(self, state: DataFrame, step: Step, per_stage: int = ROUNDS_PER_STAGE) -> DataFrame:
+    def settle(self, state: DataFrame, step: Step, per_stage: int = STEPS_PER_STAGE) -> DataFrame:
         """Apply `step` until no row is `active` any more."""
         active = F.count_if("active")
         staged = self.stage(state, active=active)
@@ -85,9 +99,9 @@ class Adjacency:
             staged = self._advance(staged, step, per_stage, active=active)
         return self.result(staged).drop("active")
 
-    def _advance(self, staged: Staged, step: Step, rounds: int, **measures: Column) -> Staged:
+    def _advance(self, staged: Staged, step: Step, steps: int, **measures: Column) -> Staged:
         state = staged.rows
-        for _ in range(rounds):
+        for _ in range(steps):
             state = step(state)
         advanced = self.stage(state, **measures)
         staged.discard()

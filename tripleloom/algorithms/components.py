@@ -9,26 +9,17 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleloom.algorithms.adjacency import ROUNDS_PER_STAGE, forward_and_backward
+from tripleloom.algorithms.adjacency import STEPS_PER_STAGE, forward_and_backward
 from tripleloom.algorithms.traversal import spread_minimum
 from tripleloom.operators.frames import totals, union_all
-from tripleloom.operators.skew import salted_join, salted_joins
+from tripleloom.operators.relationships import at_both_ends
+from tripleloom.operators.skew import salted_join
 from tripleloom.sources.scratch import Staged, stage
 
 # Trimming goes on for as long as a pass leaves no more than this share of the edges.
 _WORTHWHILE_TRIM = 0.9
 
 
-def at_both_ends(edges: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
-    """Add each column `x` of the per-`id` table `values` to the edges, as `src_x` and `dst_x`."""
-    columns = [column for column in values.columns if column != "id"]
-    ends = {
-        end: values.select(F.col("id").alias(end), *(F.col(c).alias(f"{end}_{c}") for c in columns))
-        for end in ("src", "dst")
-    }
-    return salted_joins(edges, ends, how)
-
-
 def name_groups(members: DataFrame) -> DataFrame:
     """(id, component, size), where rows equal in all but `id` form a group named by its smallest."""
     key = [column for column in members.columns if column != "id"]
@@ -39,13 +30,13 @@ def name_groups(members: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component, size) of the vertices of `edges`, which hold both directions of each edge.
 
-    Labels spread for a few rounds, then vertices with one label are contracted into one. That
+    Labels spread for a few steps, then vertices with one label are contracted into one. That
     shortens every path by a constant factor, so even a long chain takes few levels.
     """
     levels = []
     while True:
         vertices = edges.select(F.col("src").alias("id"), F.xxhash64("src").alias("value")).distinct()
-        levels.append(spread_minimum(edges, vertices, rounds=ROUNDS_PER_STAGE))
+        levels.append(spread_minimum(edges, vertices, steps=STEPS_PER_STAGE))
         between = at_both_ends(edges, levels[-1]).select("src_value", "dst_value").toDF("src", "dst")
         contracted = Staged(between.where("src <> dst").distinct(), edges=F.count("*"))
         if not contracted.measured["edges"]:

@@ -1,59 +1,69 @@
 """Core numbers by repeated h-indexes (Montresor, De Pellegrini and Miorandi, 2013)."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.algorithms.adjacency import Adjacency, with_self_loops
 
+# A vertex whose estimate has fallen takes its vote from the old level and gives it to the new one.
+_MOVED_VOTE = "array(struct(before AS level, -1L AS votes), struct(core AS level, 1L AS votes))"
+
+# A tally lists (level, votes) by falling level.
+_UPDATED_TALLY = """
+    sort_array(
+        filter(
+            map_entries(map_zip_with(
+                map_from_entries(own.tally),
+                map_from_entries(news),
+                (level, held, moved) -> zeroifnull(held) + zeroifnull(moved)
+            )),
+            entry -> entry.value > 0
+        ),
+        false
+    )
+"""
+
+# The largest h with h votes at level h or above.
+_H_INDEX = "aggregate(tally, 0L, (h, entry) -> greatest(h, least(h + entry.value, entry.key)))"
+
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """(id, core) of the vertices of `edges`, which hold both directions of each edge.
 
     A vertex's estimate starts at its degree and falls to the h-index of its neighbours' estimates
     until none falls any more. Each vertex keeps a tally of how many neighbours are at each level,
-    so only those that changed send, and late rounds move almost nothing. A graph of M edges has
-    fewer than 2·√M different degrees, which bounds the tally of even the largest hub.
+    so only those that changed send, and only those that heard news count again. A graph of M edges
+    has fewer than 2·√M different degrees, which bounds the tally of even the largest hub.
     """
-    degrees = edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("core"))
-    start = degrees.withColumns(
-        {
-            "before": F.lit(None).cast("bigint"),
-            "tally": F.array().cast("array<struct<level: bigint, votes: bigint>>"),
-            "active": F.lit(True),
-        }
+    degrees = edges.groupBy("src").count().toDF("id", "core")
+    start = degrees.selectExpr(
+        "*",
+        "CAST(NULL AS BIGINT) AS before",
+        "CAST(array() AS ARRAY<STRUCT<key: BIGINT, value: BIGINT>>) AS tally",
+        "true AS active",
     )
-    to_self = F.col("id") == F.col("dst")
-    # The empty vote keeps a vertex's own row alive while its tally is still empty.
-    remembered = F.array_append("tally", _vote("core", 0))
-    votes = F.when(to_self, remembered).otherwise(F.array(_vote("before", -1), _vote("core", 1)))
-    tally = F.sort_array(F.collect_list(F.when(F.col("votes") > 0, F.struct("level", "votes"))), False)
-    h_index = _h_index(F.col("tally"))
+    sends = F.expr("active OR id = dst")
+    votes = F.sum("votes").alias("votes")
+    own = F.first("own", ignorenulls=True).alias("own")
+    is_news = F.expr("level IS NOT NULL AND votes <> 0")
+    news = F.collect_list(F.when(is_news, F.struct("level", "votes"))).alias("news")
 
     with Adjacency(with_self_loops(edges, degrees)) as adjacency:
 
         def step(state: DataFrame) -> DataFrame:
+            messages = adjacency.send(state, sends).selectExpr(
+                "dst",
+                "if(id = dst, struct(core, tally), NULL) AS own",
+                f"inline_outer(if(id = dst, NULL, {_MOVED_VOTE}))",
+            )
             return (
-                adjacency.send(state, F.col("active") | to_self)
-                .select("dst", F.when(to_self, F.col("core")).alias("own"), F.inline(votes))
-                .groupBy(F.col("dst").alias("id"), "level")
-                .agg(F.sum("votes").alias("votes"), F.max("own").alias("own"))
+                adjacency.by_receiver(messages, "level", "own")
+                .agg(votes)
                 .groupBy("id")
-                .agg(F.max("own").alias("before"), tally.alias("tally"))
-                .withColumn("core", h_index)
-                .withColumn("active", F.col("core") < F.col("before"))
+                .agg(own, news)
+                .selectExpr("*", f"if(size(news) > 0, {_UPDATED_TALLY}, own.tally) AS tally")
+                .selectExpr("*", f"if(size(news) > 0, {_H_INDEX}, own.core) AS core")
+                .selectExpr("id", "core", "own.core AS before", "tally", "core < own.core AS active")
             )
 
         return adjacency.settle(start, step).select("id", "core")
-
-
-def _vote(level: str, votes: int) -> Column:
-    return F.struct(F.col(level).alias("level"), F.lit(votes).cast("bigint").alias("votes"))
-
-
-def _h_index(tally: Column) -> Column:
-    """The largest h with h votes at level h or above, from a tally sorted by falling level."""
-    return F.aggregate(
-        tally,
-        F.lit(0).cast("bigint"),
-        lambda h, entry: F.greatest(h, F.least(h + entry["votes"], entry["level"])),
-    )

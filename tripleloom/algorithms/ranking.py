@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleloom.algorithms.adjacency import ROUNDS_PER_STAGE, Adjacency, reversed_edges
+from tripleloom.algorithms.adjacency import STEPS_PER_STAGE, Adjacency, reversed_edges
 from tripleloom.operators.frames import totals
 from tripleloom.operators.skew import salted_join
 from tripleloom.sources.scratch import Staged, stage
@@ -19,7 +19,7 @@ def random_walk_scores(
     edges: DataFrame,
     restarts: Sequence[str],
     within: Sequence[str] = (),
-    rounds: int = 20,
+    steps: int = 20,
     damping: float = 0.85,
 ) -> DataFrame:
     """PageRank for several restart distributions, and several separate graphs, at once.
@@ -29,7 +29,7 @@ def random_walk_scores(
     holding the scores. `within` names the columns that tell the graphs apart.
 
     A vertex's score is what it got along links plus its restart share of a pool. The pool is kept
-    as one more vertex, with edges for where its shares go next. A round is then one join and one
+    as one more vertex, with edges for where its shares go next. A step is then one join and one
     aggregation, and needs no total to be gathered and handed back.
     """
     moves = _moves(vertices, edges, within)
@@ -51,7 +51,7 @@ def random_walk_scores(
             received = adjacency.send(held).groupBy("dst", *within).agg(*updates)
             return received.withColumnRenamed("dst", "id")
 
-        held = adjacency.repeat(pools.withColumns(dict.fromkeys(restarts, F.lit(1.0))), step, rounds)
+        held = adjacency.repeat(pools.withColumns(dict.fromkeys(restarts, F.lit(1.0))), step, steps)
 
     linked = held.withColumnsRenamed({name: f"_linked_{name}" for name in restarts})
     scored = vertices.join(linked, [*within, "id"], "left")
@@ -75,10 +75,10 @@ def _moves(vertices: DataFrame, edges: DataFrame, within: Sequence[str]) -> Data
     return stage(salted_join(edges, starts, key).unionByName(dead_ends).drop("count"))
 
 
-def hubs_and_authorities(edges: DataFrame, rounds: int = 10) -> DataFrame:
+def hubs_and_authorities(edges: DataFrame, steps: int = 10) -> DataFrame:
     """(id, hub, authority) of the vertices that have edges; each score adds up to 1.
 
-    Scaling commutes with the sums, so it is done only after every fifth round, which is often
+    Scaling commutes with the sums, so it is done only after every fifth step, which is often
     enough to keep the numbers finite on any graph.
     """
 
@@ -93,9 +93,9 @@ def hubs_and_authorities(edges: DataFrame, rounds: int = 10) -> DataFrame:
     with Adjacency(edges) as forward, Adjacency(reversed_edges(edges)) as backward:
         degrees = edges.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("score"))
         authorities = forward.stage(degrees, total=total)
-        for done in range(1, rounds, ROUNDS_PER_STAGE):
+        for done in range(1, steps, STEPS_PER_STAGE):
             scores = scaled(authorities, authorities.rows)
-            for _ in range(min(ROUNDS_PER_STAGE, rounds - done)):
+            for _ in range(min(STEPS_PER_STAGE, steps - done)):
                 scores = passed_on(forward, passed_on(backward, scores))
             authorities = forward.stage(scores, total=total)
         hubs = forward.stage(passed_on(backward, authorities.rows), total=total)

@@ -14,12 +14,12 @@ def spread_minimum(
     start: DataFrame,
     per_edge: int = 0,
     within: Sequence[str] = (),
-    rounds: int | None = None,
+    steps: int | None = None,
 ) -> DataFrame:
     """Give every vertex the smallest `value` that reaches it from the (id, value) in `start`.
 
     A value grows by `per_edge` at each edge. Only vertices whose value has just fallen send. Runs
-    until nothing changes, or for `rounds` rounds. Vertices that nothing reaches have no row.
+    until nothing changes, or for `steps` steps. Vertices that nothing reaches have no row.
     """
     value = F.col("value")
     kept = F.struct("id", value, value.alias("before"))
@@ -40,9 +40,9 @@ def spread_minimum(
                 .agg(F.min("value").alias("value"), has_fallen.alias("active"))
             )
 
-        if rounds is None:
+        if steps is None:
             return adjacency.settle(start, step)
-        return adjacency.repeat(start, step, rounds).drop("active")
+        return adjacency.repeat(start, step, steps).drop("active")
 
 
 def breadth_first(edges: DataFrame, sources: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleloom.algorithms.components import at_both_ends
 from tripleloom.functions.shares import at_least
 from tripleloom.graph import KnowledgeGraph
+from tripleloom.operators.relationships import at_both_ends
 from tripleloom.operators.sets import profiles
 from tripleloom.operators.skew import salted_join, tiled_join
 from tripleloom.session import concurrently

@@ -12,10 +12,9 @@ lists are paired directly. The result is exact all the same, because of two fact
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleloom.algorithms.components import at_both_ends
 from tripleloom.graph import KnowledgeGraph
 from tripleloom.operators.ordering import top_per_group
-from tripleloom.operators.relationships import both_directions
+from tripleloom.operators.relationships import at_both_ends, both_directions
 from tripleloom.operators.sets import Profiles, profiles
 from tripleloom.operators.skew import salted_join, tiled_join
 from tripleloom.sources.scratch import stage

@@ -5,9 +5,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleloom.algorithms.components import at_both_ends
 from tripleloom.graph import KnowledgeGraph
 from tripleloom.operators.frames import totals
+from tripleloom.operators.relationships import at_both_ends
 from tripleloom.operators.sets import similar_sets
 from tripleloom.operators.skew import salted_join, tiled_join
 from tripleloom.sources.scratch import stage

@@ -1,8 +1,4 @@
-"""The line grammar of the dumps.
-
-A triple line is `<subject> <predicate> object .`, where the object is an `<IRI>` or a quoted text
-with an optional `@lang` or `^^<datatype>`. White space means spaces and tabs only.
-"""
+"""The vocabulary of dump lines: their kinds, their fields, and how a triple is written."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,31 +14,11 @@ TRIPLE = "triple"
 SKIPPED = "skipped"
 MALFORMED = "malformed"
 
-_IRI = r"<[^<> \t]+>"
-# The text is a plain `.*`: a pattern that alternates between characters and escapes recurses once
-# per character in Java and overflows the stack on long literals.
-_LITERAL = rf'".*"(?:@[A-Za-z0-9-]+|\^\^{_IRI})?'
-_TRIPLE_LINE = rf"(?s)\A[ \t]*{_IRI}[ \t]+{_IRI}[ \t]+(?:{_IRI}|{_LITERAL})[ \t]*\.[ \t]*\z"
-_LITERAL_PARTS = r'(?s)\A[ \t]+"(.*)"(?:@([A-Za-z0-9-]+)|\^\^<([^<> \t]+)>)?[ \t]*\.[ \t]*\z'
-
-
-def is_triple(line: Column) -> Column:
-    return line.rlike(_TRIPLE_LINE)
-
 
 def is_blank_or_comment(line: Column) -> Column:
     return line.rlike(r"\A[ \t]*(?:#|\z)")
 
 
-def line_kind(line: Column) -> Column:
-    """Every line is exactly one of triple, skipped (blank or comment) and malformed."""
-    return (
-        F.when(is_triple(line), TRIPLE)
-        .when(is_blank_or_comment(line), SKIPPED)
-        .otherwise(MALFORMED)
-    )
-
-
 def reject_reason(line: Column) -> Column:
     """Why a malformed line is no triple."""
     bare = F.btrim(line, F.lit(" \t"))
@@ -53,46 +29,19 @@ def reject_reason(line: Column) -> Column:
     )
 
 
-def split_terms(line: Column) -> Column:
-    """Cut a triple line after its subject and its predicate; null for any other line.
-
-    An IRI holds no angle bracket, so one match of the grammar and one split find all the terms.
-    Extracting them as groups would match the whole line again for each.
-    """
-    return F.when(is_triple(line), F.split(line, ">", 3))
-
-
-def triple_from_terms(terms: Column) -> Column:
-    """The struct of `TRIPLE_FIELDS` for the result of `split_terms`."""
-    rest = terms[2]
-    is_literal = F.ltrim(rest, F.lit(" \t")).startswith('"')
-
-    def after_bracket(term: Column) -> Column:
-        return F.ltrim(term, F.lit(" \t<"))
-
-    def literal_part(group: int) -> Column:
-        return F.regexp_extract(rest, _LITERAL_PARTS, group)
-
-    iri_object = after_bracket(F.substring_index(rest, ">", 1))
-    may_be_typed = is_literal & rest.contains("^^<")
-    return F.struct(
-        after_bracket(terms[0]).alias("subject"),
-        after_bracket(terms[1]).alias("predicate"),
-        F.when(is_literal, literal_part(1)).otherwise(iri_object).alias("object"),
-        F.when(is_literal, LITERAL).when(~is_literal, IRI).alias("object_kind"),
-        F.when(is_literal, F.nullif(literal_part(2), F.lit(""))).alias("lang"),
-        F.when(may_be_typed, F.nullif(literal_part(3), F.lit(""))).alias("datatype"),
-    )
-
-
 def triple_line() -> Column:
     """The line that states a row of `TRIPLE_FIELDS`. Line breaks in terms become escapes."""
-    suffix = F.coalesce(
-        F.concat(F.lit("@"), "lang"), F.concat(F.lit("^^<"), "datatype", F.lit(">")), F.lit("")
-    )
-    term = F.when(F.col("object_kind") == IRI, F.concat(F.lit("<"), "object", F.lit(">"))).otherwise(
-        F.concat(F.lit('"'), "object", F.lit('"'), suffix)
+
+    def enclosed(opening: str, field: str, closing: str) -> Column:
+        return F.concat(F.lit(opening), field, F.lit(closing))
+
+    marker = F.coalesce(enclosed("@", "lang", ""), enclosed("^^<", "datatype", ">"), F.lit(""))
+    literal = F.concat(enclosed('"', "object", '"'), marker)
+    line = F.concat(
+        enclosed("<", "subject", "> "),
+        enclosed("<", "predicate", "> "),
+        F.when(F.col("object_kind") == IRI, enclosed("<", "object", ">")).otherwise(literal),
+        F.lit(" ."),
     )
-    line = F.concat(F.lit("<"), "subject", F.lit("> <"), "predicate", F.lit("> "), term, F.lit(" ."))
     line = F.replace(line, F.lit("\n"), F.lit(r"\u000A"))
     return F.replace(line, F.lit("\r"), F.lit(r"\u000D"))

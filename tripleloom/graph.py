@@ -1,8 +1,7 @@
 """The property graph of one release, built part by part as it is asked for."""
 
 import threading
-from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +10,9 @@ from pyspark.sql import functions as F
 from tripleloom.operators import nodes, pages, relationships
 from tripleloom.operators.frames import union_all
 from tripleloom.operators.nodes import Nodes
+from tripleloom.operators.rules import dump_rule
 from tripleloom.operators.skew import salted_join, tiled_join
-from tripleloom.operators.triples import parse_triples
+from tripleloom.operators.triples import mentioning, parse_triples
 from tripleloom.session import concurrently
 from tripleloom.sources.dumps import Dumps
 from tripleloom.sources.scratch import stage
@@ -32,24 +32,23 @@ from tripleloom.vocabulary import (
     Vocabulary,
 )
 
-_NODE_PARTS = {PAGE: "pages", CATEGORY: "categories", ONTOLOGY: "classes"}
 
-
-def _built_once(build: Callable) -> property:
-    """A cached property that several threads may ask for at the same time."""
+def _built_once(build: Callable) -> Callable:
+    """Remember a method's results in its graph. Several threads may ask at the same time."""
 
     @wraps(build)
-    def part(graph: "KnowledgeGraph"):
-        with graph._locks[build.__name__]:
-            if build.__name__ not in graph._parts:
-                graph._parts[build.__name__] = build(graph)
-            return graph._parts[build.__name__]
+    def part(graph: "KnowledgeGraph", *arguments):
+        key = (build.__name__, *arguments)
+        with graph._locks.setdefault(key, threading.Lock()):
+            if key not in graph._parts:
+                graph._parts[key] = build(graph, *arguments)
+            return graph._parts[key]
 
-    return property(part)
+    return part
 
 
 class KnowledgeGraph:
-    """Nodes and relationships over `triples`, a function from a dump's name to its triples.
+    """Nodes and relationships over `stored`, which gives a dump's raw lines or parsed triples.
 
     The methods give the graph as it is loaded: ids from one shared space, repeats kept. The
     properties give it as it is analysed: each label numbered from 0, each relationship once. A
@@ -59,46 +58,57 @@ class KnowledgeGraph:
     def __init__(
         self,
         spark: SparkSession,
-        triples: Callable[[str], DataFrame],
+        stored: Callable[[str], DataFrame],
         vocabulary: Vocabulary = DEFAULT_VOCABULARY,
     ):
         self.spark = spark
-        self.triples = triples
         self.vocabulary = vocabulary
-        self._parts: dict[str, object] = {}
-        self._locks: dict[str, threading.Lock] = defaultdict(threading.Lock)
+        self._stored = stored
+        self._parts: dict[tuple, object] = {}
+        self._locks: dict[tuple, threading.Lock] = {}
 
     @classmethod
     def from_dumps(
         cls, dumps: Dumps, vocabulary: Vocabulary = DEFAULT_VOCABULARY
     ) -> "KnowledgeGraph":
-        return cls(dumps.spark, lambda dump: parse_triples(dumps.lines(dump)), vocabulary)
+        return cls(dumps.spark, dumps.lines, vocabulary)
 
     @classmethod
     def from_triples(
         cls, triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY
     ) -> "KnowledgeGraph":
         """The graph of one table of parsed triples, best one that is partitioned by `dump`."""
-        return cls(triples.sparkSession, lambda dump: triples.where(F.col("dump") == dump), vocabulary)
+
+        def of_dump(dump: str) -> DataFrame:
+            return triples.where(F.col("dump") == dump)
+
+        return cls(triples.sparkSession, of_dump, vocabulary)
 
     def prepare(self, *parts: str) -> "KnowledgeGraph":
         """Build the named properties side by side instead of one after the other."""
         concurrently(self.spark, *(partial(getattr, self, part) for part in parts))
         return self
 
+    def triples(self, dump: str) -> DataFrame:
+        rows = self._stored(dump)
+        return rows if "subject" in rows.columns else parse_triples(rows)
+
+    @_built_once
     def wiki_links(self) -> DataFrame:
-        return pages.wiki_links(self.triples(WIKI), self.vocabulary)
+        return pages.wiki_links(self._relevant(WIKI), self.vocabulary)
 
+    @_built_once
     def page_names(self) -> DataFrame:
-        return pages.page_names(self.triples(LABELS), self.vocabulary)
+        return pages.page_names(self._relevant(LABELS), self.vocabulary)
 
     def page_values(self) -> DataFrame:
         """(uri, wiki_url, title) of every page, for work that needs no ids."""
         return pages.join_pages(self.wiki_links(), self.page_names())
 
+    @_built_once
     def candidates(self, kind: RelationshipKind) -> DataFrame:
         """(start_uri, end_uri) as stated, whether or not the ends are nodes."""
-        return relationships.candidates(self.triples(kind.dump), kind, self.vocabulary)
+        return relationships.candidates(self._relevant(kind.dump), kind, self.vocabulary)
 
     def named_uris(self, label: str) -> DataFrame:
         """A `uri` for every triple that makes a node of this label, so with repeats."""
@@ -107,98 +117,126 @@ class KnowledgeGraph:
         stated = self.candidates(MEMBERSHIP if label == CATEGORY else TYPING)
         return stated.select(F.col("start_uri").alias("uri"))
 
+    @_built_once
     def uris(self, label: str) -> DataFrame:
         """The `uri` of every node of a label, once, for work that needs no ids."""
-        return self.page_uris if label == PAGE else self.named_uris(label).distinct()
+        return stage(self.named_uris(label).distinct())
 
-    def numbered(self, *labels: str) -> list[Nodes]:
-        """The node tables of `labels`, built side by side."""
-        return concurrently(self.spark, *(partial(getattr, self, _NODE_PARTS[x]) for x in labels))
+    @_built_once
+    def numbered(self, label: str) -> Nodes:
+        """The nodes of a label, numbered from 0."""
+        if label == PAGE:
+            return Nodes.numbered(PAGE, self.page_values())
+        return nodes.titled_nodes(label, self.named_uris(label), self.vocabulary)
+
+    def node_counts(self, *labels: str) -> dict[str, int]:
+        """The numbers of nodes by label. Their tables are built side by side."""
+        tables = concurrently(self.spark, *(partial(self.numbered, label) for label in labels))
+        return {table.label: table.count for table in tables}
 
+    @_built_once
     def first_id(self, label: str) -> int:
         """Where a label's ids begin. Pages come first, then categories, then classes."""
-        *earlier, _ = self.numbered(*NODE_LABELS[: NODE_LABELS.index(label) + 1])
-        return sum(numbered.count for numbered in earlier)
+        counts = self.node_counts(*NODE_LABELS[: NODE_LABELS.index(label) + 1])
+        return sum(counts.values()) - counts[label]
 
     def nodes(self, label: str) -> DataFrame:
         """(id, label, uri, properties) with ids from the shared space."""
         first_id = self.first_id(label)
-        return getattr(self, _NODE_PARTS[label]).starting_at(first_id)
+        return self.numbered(label).starting_at(first_id)
 
     def node_index(self) -> DataFrame:
         """(label, uri, id) of every node. A URI with two labels is two nodes."""
-        self.numbered(*NODE_LABELS)
+        self.node_counts(*NODE_LABELS)
         return union_all(self.nodes(label).select("label", "uri", "id") for label in NODE_LABELS)
 
-    def relationships(self, kind: RelationshipKind) -> DataFrame:
-        """(start_id, end_id, type, start_uri, end_uri) where both ends are nodes."""
-        starts, ends = self.nodes(kind.start_label), self.nodes(kind.end_label)
-        return relationships.encode(self.candidates(kind), starts, ends, kind.type)
-
-    @_built_once
+    def relationships(
+        self, kind: RelationshipKind, indexes: Mapping[str, DataFrame] | None = None
+    ) -> DataFrame:
+        """(start_id, end_id, type, start_uri, end_uri) where both ends are nodes.
+
+        `indexes` holds the (uri, id) of the nodes by label, if they are not this graph's own.
+        """
+        starts, ends = (indexes[label] if indexes else self.nodes(label) for label in kind.labels)
+        sample = partial(self._sample, kind)
+        return relationships.encode(self.candidates(kind), starts, ends, kind.type, sample)
+
+    def mark_known_ends(self, kind: RelationshipKind, pairs: DataFrame | None = None) -> DataFrame:
+        """The candidates of a kind, or rows made from them, with `has_start` and `has_end`."""
+        # Categories and classes are made from the starts of these two kinds.
+        starts = None if kind in (MEMBERSHIP, TYPING) else self.uris(kind.start_label)
+        ends = self.uris(kind.end_label)
+        if pairs is not None:
+            return relationships.mark_known_ends(pairs, starts, ends)
+        sample = partial(self._sample, kind)
+        return relationships.mark_known_ends(self.candidates(kind), starts, ends, sample)
+
+    @property
     def page_uris(self) -> DataFrame:
-        return stage(self.named_uris(PAGE).distinct())
+        return self.uris(PAGE)
 
-    @_built_once
+    @property
     def pages(self) -> Nodes:
-        return Nodes.numbered(PAGE, self.page_values())
+        return self.numbered(PAGE)
 
-    @_built_once
+    @property
     def categories(self) -> Nodes:
-        return nodes.category_nodes(self.candidates(MEMBERSHIP), self.vocabulary)
+        return self.numbered(CATEGORY)
 
-    @_built_once
+    @property
     def classes(self) -> Nodes:
-        return nodes.class_nodes(self.candidates(TYPING), self.vocabulary)
+        return self.numbered(ONTOLOGY)
 
+    @property
     @_built_once
     def links(self) -> DataFrame:
         """(src, dst): the different links between two different pages."""
-        pairs = self._id_pairs(PAGE_LINK, self.pages, self.pages).toDF("src", "dst")
-        return stage(pairs.where(F.col("src") != F.col("dst")))
+        return stage(self._id_pairs(PAGE_LINK).where("src <> dst").distinct())
 
+    @property
     @_built_once
     def neighbours(self) -> DataFrame:
         """(src, dst) in both directions for pages that a link joins in either."""
-        pairs = self.links.select(F.least("src", "dst"), F.greatest("src", "dst")).distinct()
-        return stage(relationships.both_directions(pairs.toDF("src", "dst")))
+        return stage(relationships.undirected(self.links))
 
+    @property
     @_built_once
     def memberships(self) -> DataFrame:
         """(category, page): the different pages of each category."""
-        pairs = self._id_pairs(MEMBERSHIP, self.categories, self.pages)
-        return stage(pairs.toDF("category", "page"))
+        return stage(self._id_pairs(MEMBERSHIP).distinct().toDF("category", "page"))
 
+    @property
     @_built_once
     def hierarchy(self) -> DataFrame:
         """(src, dst): the different edges from a parent category to a child, self-loops too."""
-        pairs = self._id_pairs(SUBCATEGORY, self.categories, self.categories)
-        return stage(pairs.toDF("src", "dst"))
+        return stage(self._id_pairs(SUBCATEGORY).distinct())
 
+    @property
     @_built_once
     def typings(self) -> DataFrame:
         """(class, page): the different pages of each class."""
-        return stage(self._id_pairs(TYPING, self.classes, self.pages).toDF("class", "page"))
+        return stage(self._id_pairs(TYPING).distinct().toDF("class", "page"))
 
+    @property
     @_built_once
     def inner_links(self) -> DataFrame:
         """(category, src, dst): the links between two pages of one category."""
+        self.prepare("links", "memberships")
         leaving = tiled_join(self.links, self.memberships.toDF("category", "src"), "src")
         members = self.memberships.toDF("category", "dst")
         return stage(salted_join(leaving, members, ["category", "dst"], "left_semi"))
 
     def in_links(self) -> DataFrame:
         """(id, in_links) of the pages that some other page links to."""
-        return self.links.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("in_links"))
+        return self.links.groupBy("dst").count().toDF("id", "in_links")
 
     def out_links(self) -> DataFrame:
         """(id, out_links) of the pages that link to some other page."""
-        return self.links.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("out_links"))
+        return self.links.groupBy("src").count().toDF("id", "out_links")
 
     def neighbour_counts(self) -> DataFrame:
         """(id, neighbours) of the pages that have any."""
-        by_page = self.neighbours.groupBy(F.col("src").alias("id"))
-        return by_page.agg(F.count("*").alias("neighbours"))
+        return self.neighbours.groupBy("src").count().toDF("id", "neighbours")
 
     def pages_of_classes(self, *class_uris: str) -> DataFrame:
         """(id, classes) of the pages that have any of `class_uris`; `classes` lists which."""
@@ -208,9 +246,21 @@ class KnowledgeGraph:
         )
         return typed.join(self.pages.rows, "uri").select("id", "classes")
 
-    def _id_pairs(self, kind: RelationshipKind, starts: Nodes, ends: Nodes) -> DataFrame:
-        encoded = relationships.encode(self.candidates(kind), starts.rows, ends.rows, kind.type)
-        return encoded.select("start_id", "end_id").distinct()
+    def _relevant(self, dump: str, fraction: float = 1.0) -> DataFrame:
+        """A dump's triples, less the raw lines that lack its predicates and so need no parsing."""
+        rows = self._stored(dump)
+        rows = rows.sample(fraction, seed=0) if fraction < 1 else rows
+        if "subject" in rows.columns:
+            return rows
+        return parse_triples(mentioning(rows, dump_rule(dump, self.vocabulary).predicates))
+
+    def _sample(self, kind: RelationshipKind, fraction: float) -> DataFrame:
+        """Some of the candidates, for finding hot keys. Only their own lines are parsed."""
+        return relationships.candidates(self._relevant(kind.dump, fraction), kind, self.vocabulary)
+
+    def _id_pairs(self, kind: RelationshipKind) -> DataFrame:
+        indexes = {label: self.numbered(label).rows for label in self.node_counts(*kind.labels)}
+        return self.relationships(kind, indexes).select("start_id", "end_id").toDF("src", "dst")
 
 
 def load_graph(

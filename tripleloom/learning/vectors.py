@@ -39,8 +39,8 @@ def _unit_sums(vectors: DataFrame) -> DataFrame:
     return sums.withColumn("length", length).selectExpr("id", "terms", *scaled)
 
 
-def _smoothed(start: DataFrame, neighbours: DataFrame, rounds: int) -> DataFrame:
-    """(id, embedding) after `rounds` of summing. A page with many neighbours tells each less."""
+def _smoothed(start: DataFrame, neighbours: DataFrame, steps: int) -> DataFrame:
+    """(id, embedding) after `steps` of summing. A page with many neighbours tells each less."""
     start = stage(_unit_sums(start))
     with Adjacency(with_self_loops(neighbours, start), load=DIMENSIONS) as adjacency:
 
@@ -48,13 +48,13 @@ def _smoothed(start: DataFrame, neighbours: DataFrame, rounds: int) -> DataFrame
             damped = vectors.selectExpr("id", *(f"{axis} / sqrt(terms) AS {axis}" for axis in _AXES))
             return _unit_sums(adjacency.send(damped).selectExpr("dst AS id", *_AXES))
 
-        vectors = adjacency.repeat(start, step, rounds)
+        vectors = adjacency.repeat(start, step, steps)
     return vectors.select("id", F.array(*_AXES).cast("array<float>").alias("embedding"))
 
 
-def embed(neighbours: DataFrame, rounds: int = 3) -> DataFrame:
+def embed(neighbours: DataFrame, steps: int = 3) -> DataFrame:
     """(id, embedding) of length 1 for the vertices of `neighbours`, which hold both directions."""
-    return _smoothed(_random_vectors(neighbours, seed=0), neighbours, rounds)
+    return _smoothed(_random_vectors(neighbours, seed=0), neighbours, steps)
 
 
 def cluster_pages(graph: KnowledgeGraph, topics: int = 24, described_by: int = 5) -> DataFrame:
@@ -71,7 +71,7 @@ def cluster_pages(graph: KnowledgeGraph, topics: int = 24, described_by: int = 5
             _random_vectors(graph.typings.select("page", "class"), seed=2),
         ]
     )
-    vectors = _smoothed(evidence, graph.neighbours, rounds=2)
+    vectors = _smoothed(evidence, graph.neighbours, steps=2)
     points = vectors.select(F.col("id").alias("page"), array_to_vector("embedding").alias("features"))
     if vectors.isEmpty():
         assigned = points.select("page", F.lit(0).alias("topic"))

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.functions.text import category_name, class_name, title_from_name
@@ -10,6 +10,9 @@ from tripleloom.operators.ordering import number_rows
 from tripleloom.operators.skew import salted_joins
 from tripleloom.vocabulary import CATEGORY, ONTOLOGY, Vocabulary
 
+# How nodes that have no label triple get a name from their URI.
+NAME_FROM_URI = {CATEGORY: category_name, ONTOLOGY: class_name}
+
 
 @dataclass(frozen=True)
 class Nodes:
@@ -31,9 +34,8 @@ class Nodes:
     def starting_at(self, first_id: int) -> DataFrame:
         """(id, label, uri, properties), moved to this label's range of the shared id space."""
         properties = (column for column in self.rows.columns if column not in ("id", "uri"))
-        return self.rows.select(
-            (F.col("id") + first_id).alias("id"), F.lit(self.label).alias("label"), "uri", *properties
-        )
+        node_id = (F.col("id") + first_id).alias("id")
+        return self.rows.select(node_id, F.lit(self.label).alias("label"), "uri", *properties)
 
     def annotated(self, values: DataFrame) -> DataFrame:
         """Every node's id and uri with its row of `values`, or with nulls if it has none."""
@@ -48,17 +50,7 @@ class Nodes:
         return salted_joins(rows, lookups, "left")
 
 
-def category_nodes(memberships: DataFrame, vocabulary: Vocabulary) -> Nodes:
-    """A titled node for every category that something is filed under, page or not."""
-    return _titled_starts(CATEGORY, memberships, category_name(F.col("uri")), vocabulary)
-
-
-def class_nodes(typings: DataFrame, vocabulary: Vocabulary) -> Nodes:
-    """A titled node for every class that something belongs to, page or not."""
-    return _titled_starts(ONTOLOGY, typings, class_name(F.col("uri")), vocabulary)
-
-
-def _titled_starts(label: str, pairs: DataFrame, name: Column, vocabulary: Vocabulary) -> Nodes:
-    uris = pairs.select(F.col("start_uri").alias("uri")).distinct()
-    title = title_from_name(name, vocabulary.plus_as_space)
-    return Nodes.numbered(label, uris.withColumn("title", title))
+def titled_nodes(label: str, uris: DataFrame, vocabulary: Vocabulary) -> Nodes:
+    """A category or class node for every different `uri`, with the title that the URI spells."""
+    title = title_from_name(NAME_FROM_URI[label](F.col("uri")), vocabulary.plus_as_space)
+    return Nodes.numbered(label, uris.distinct().withColumn("title", title))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripleloom.operators.skew import salted_join
-from tripleloom.sources.scratch import stage
+from tripleloom.sources.scratch import Staged
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -29,13 +29,18 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Nu
     The sorted rows are staged, so every reader sees the same numbers. If `order` has no ties they
     depend on nothing but the rows. Only one size per partition is collected.
     """
-    ranged = stage(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    sorted_rows = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+    ranged = Staged(sorted_rows, count=F.count("*"), last=F.max(name))
+    count = ranged.measured["count"]
+    if not count or ranged.measured["last"] == count - 1:
+        return Numbered(ranged.rows, count)
+
     partition = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(ranged.groupBy(partition).count().collect())
-    starts = list(accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0) + 1)), initial=0))
+    sizes = dict(ranged.rows.groupBy(partition).count().collect())
+    starts = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes))), initial=0)
     start = F.expr(f"array({', '.join(f'{offset}L' for offset in starts)})")[partition]
     within = F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
-    return Numbered(ranged.withColumn(name, start + within), starts[-1])
+    return Numbered(ranged.rows.withColumn(name, start + within), count)
 
 
 def position_in_group(

@@ -1,49 +1,75 @@
 """Relationships: pairs of URIs taken from triples, and their encoding as pairs of node ids."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.operators.ordering import position_in_group
 from tripleloom.operators.rules import dump_rule
-from tripleloom.operators.skew import salted_joins
+from tripleloom.operators.skew import Sampler, salted_joins
 from tripleloom.vocabulary import PAGE_LINK, RelationshipKind, Vocabulary
 
 ENDS = ("start_uri", "end_uri")
 
 
-def candidates(triples: DataFrame, kind: RelationshipKind, vocabulary: Vocabulary) -> DataFrame:
-    """(start_uri, end_uri) for every triple that states a relationship of `kind`.
+def stated_ends(kind: RelationshipKind) -> dict[str, Column]:
+    """The start_uri and end_uri that a triple states.
 
     A link runs from subject to object. Categories and classes point at what they hold, which
     reverses the triple.
     """
-    start, end = ("subject", "object") if kind == PAGE_LINK else ("object", "subject")
-    return triples.where(dump_rule(kind.dump, vocabulary).accepts()).select(
-        F.col(start).alias("start_uri"), F.col(end).alias("end_uri")
-    )
+    terms = ("subject", "object") if kind == PAGE_LINK else ("object", "subject")
+    return dict(zip(ENDS, map(F.col, terms), strict=True))
 
 
-def encode(pairs: DataFrame, starts: DataFrame, ends: DataFrame, rel_type: str) -> DataFrame:
+def candidates(triples: DataFrame, kind: RelationshipKind, vocabulary: Vocabulary) -> DataFrame:
+    """(start_uri, end_uri) for every triple that states a relationship of `kind`."""
+    taken = triples.where(dump_rule(kind.dump, vocabulary).accepts())
+    return taken.select(*(term.alias(end) for end, term in stated_ends(kind).items()))
+
+
+def encode(
+    pairs: DataFrame,
+    starts: DataFrame,
+    ends: DataFrame,
+    rel_type: str,
+    sample: Sampler | None = None,
+) -> DataFrame:
     """(start_id, end_id, type, start_uri, end_uri) for the pairs whose ends are both nodes.
 
     `starts` and `ends` hold (uri, id). Repeats and self-loops stay.
     """
     indexes = {
-        f"{side}_uri": nodes.select(F.col("uri").alias(f"{side}_uri"), F.col("id").alias(f"{side}_id"))
+        f"{side}_uri": nodes.selectExpr(f"uri AS {side}_uri", f"id AS {side}_id")
         for side, nodes in (("start", starts), ("end", ends))
     }
-    return salted_joins(pairs, indexes).select(
-        "start_id", "end_id", F.lit(rel_type).alias("type"), *ENDS
-    )
+    encoded = salted_joins(pairs, indexes, sample=sample)
+    return encoded.select("start_id", "end_id", F.lit(rel_type).alias("type"), *ENDS)
+
 
+def mark_known_ends(
+    pairs: DataFrame, starts: DataFrame | None, ends: DataFrame, sample: Sampler | None = None
+) -> DataFrame:
+    """Add `has_start` and `has_end`: whether each end is a `uri` of `starts` and of `ends`.
 
-def mark_known_ends(pairs: DataFrame, starts: DataFrame, ends: DataFrame) -> DataFrame:
-    """Add `has_start` and `has_end`: whether each end is a `uri` of `starts` and of `ends`."""
+    Without `starts`, every start counts as known.
+    """
     known = {
-        f"{side}_uri": nodes.select(F.col("uri").alias(f"{side}_uri"), F.lit(True).alias(f"has_{side}"))
+        f"{side}_uri": nodes.selectExpr(f"uri AS {side}_uri", f"true AS has_{side}")
         for side, nodes in (("start", starts), ("end", ends))
+        if nodes is not None
     }
-    return salted_joins(pairs, known, "left").fillna(False, ["has_start", "has_end"])
+    if starts is None:
+        pairs = pairs.withColumn("has_start", F.lit(True))
+    return salted_joins(pairs, known, "left", sample).fillna(False, ["has_start", "has_end"])
+
+
+def at_both_ends(edges: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
+    """Add each column `x` of the per-`id` table `values` to the edges, as `src_x` and `dst_x`."""
+    ends = {
+        end: values.toDF(*(end if name == "id" else f"{end}_{name}" for name in values.columns))
+        for end in ("src", "dst")
+    }
+    return salted_joins(edges, ends, how)
 
 
 def count_ends(nodes: DataFrame, relationships: DataFrame) -> DataFrame:
@@ -63,6 +89,12 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(ways), *(c for c in edges.columns if c not in ("src", "dst")))
 
 
+def undirected(edges: DataFrame) -> DataFrame:
+    """(src, dst) once in each direction for the vertices that an edge joins in either."""
+    pairs = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    return both_directions(pairs.distinct())
+
+
 def group_members(entries: DataFrame, block_size: int = 1000) -> DataFrame:
     """Turn (label, uri, member) into sorted member lists, cut into blocks of `block_size`.
 

@@ -11,14 +11,15 @@ Two session settings tune this:
 * `spark.tripleloom.skew.minInputBytes`: inputs smaller than this are not searched for hot keys.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleloom.session import shuffle_partitions
-from tripleloom.sources.scratch import Staged, stage
+from tripleloom.sources.scratch import stage
 
 ROWS_PER_TILE = "spark.tripleloom.skew.rowsPerTile"
 MIN_INPUT_BYTES = "spark.tripleloom.skew.minInputBytes"
@@ -29,6 +30,9 @@ MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_TILE = 200
 _TILE = "_tile"
 
+# Gives about this fraction of some rows, more cheaply than computing them all and sampling then.
+Sampler = Callable[[float], DataFrame]
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of all the stored data that a DataFrame reads."""
@@ -65,7 +69,7 @@ class Tiling:
     def for_lookup(cls, rows: DataFrame, on: str | Sequence[str]) -> "Tiling":
         """Cut the keys that are frequent in `rows`, for joins to tables with few rows per key."""
         keys = _as_list(on)
-        return cls._from_sample(_key_sample(rows, keys), keys) if _is_large(rows) else cls(keys)
+        return cls.from_sample(_key_sample(rows, keys), keys) if _is_large(rows) else cls(keys)
 
     @classmethod
     def for_pairs(cls, left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> "Tiling":
@@ -80,7 +84,8 @@ class Tiling:
         return cls._from_sizes(sizes, keys)
 
     @classmethod
-    def _from_sample(cls, sample: DataFrame, keys: list[str]) -> "Tiling":
+    def from_sample(cls, sample: DataFrame, keys: list[str]) -> "Tiling":
+        """`for_lookup` from sampled rows, each of which stands for `_weight` rows."""
         sizes = sample.groupBy(keys).agg(F.sum("_weight").alias("_left"), F.lit(1).alias("_right"))
         return cls._from_sizes(sizes, keys)
 
@@ -102,8 +107,8 @@ class Tiling:
                 width.alias("_width"),
             )
         )
-        staged = Staged(grids, keys=F.count("*"))
-        return cls(keys, staged.rows if staged.measured["keys"] else None)
+        hot = pa.Table.from_pylist([row.asDict(recursive=True) for row in grids.collect()])
+        return cls(keys, spark.createDataFrame(hot, grids.schema) if hot.num_rows else None)
 
     @property
     def join_keys(self) -> list[str]:
@@ -122,6 +127,8 @@ class Tiling:
         return self._place(rows, F.sequence(first, height * width - 1, width))
 
     def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        if self.grids is None:
+            return left.join(right, self.keys, how)
         return self.left(left).join(self.right(right), self.join_keys, how).drop(_TILE)
 
     @staticmethod
@@ -141,10 +148,11 @@ def _salt(rows: DataFrame) -> Column:
     return F.xxhash64(*rows.columns, F.spark_partition_id())
 
 
-def _key_sample(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _key_sample(rows: DataFrame, keys: Sequence[str], sample: Sampler | None = None) -> DataFrame:
     """Enough keys to size the hot ones. The sample steers where rows go, never which are kept."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_TILE / _rows_per_tile(rows.sparkSession))
-    return rows.select(*keys).sample(fraction, seed=0).withColumn("_weight", F.lit(1 / fraction))
+    drawn = sample(fraction) if sample else rows.sample(fraction, seed=0)
+    return drawn.select(*keys, F.lit(1 / fraction).alias("_weight"))
 
 
 def salted_join(
@@ -159,13 +167,18 @@ def salted_join(
     return rows.join(lookup, _as_list(on), how)
 
 
-def salted_joins(rows: DataFrame, lookups: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+def salted_joins(
+    rows: DataFrame,
+    lookups: Mapping[str, DataFrame],
+    how: str = "inner",
+    sample: Sampler | None = None,
+) -> DataFrame:
     """One `salted_join` per key column in `lookups`, with a single pass to find all hot keys."""
     large = _is_large(rows)
     shuffled = [key for key, lookup in lookups.items() if large and not _gets_broadcast(lookup)]
-    sample = stage(_key_sample(rows, shuffled)) if shuffled else None
+    keys = stage(_key_sample(rows, shuffled, sample)) if shuffled else None
     for key, lookup in lookups.items():
-        tiling = Tiling._from_sample(sample, [key]) if key in shuffled else Tiling([key])
+        tiling = Tiling.from_sample(keys, [key]) if key in shuffled else Tiling([key])
         rows = tiling.join(rows, lookup, how)
     return rows
 

@@ -1,40 +1,91 @@
-"""From raw lines to triples, with nothing lost unseen."""
+"""From raw lines to triples, with nothing lost unseen.
+
+A triple line is `<subject> <predicate> object .`, where the object is an `<IRI>` or a quoted text
+with an optional `@lang` or `^^<datatype>`. White space means spaces and tabs only.
+
+An IRI holds no angle bracket, so one split at `>` finds the terms, and byte comparisons check
+them. That is cheaper than a regular expression, which only literals need.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.functions import ntriples
-from tripleloom.functions.ntriples import MALFORMED, SKIPPED, TRIPLE, TRIPLE_FIELDS
+from tripleloom.functions.ntriples import IRI, LITERAL, MALFORMED, SKIPPED, TRIPLE, TRIPLE_FIELDS
+
+# Captures what follows a literal's text. The text is a plain `.*`: a pattern that alternates
+# between characters and escapes recurses once per character in Java and overflows the stack.
+_LITERAL_END = r'(?s)\A".*("(?:@[A-Za-z0-9-]+|\^\^<[^<> \t]+>)?[ \t]*\.[ \t]*)\z'
+
+# Each step adds working columns that the later steps use more than once.
+_STEPS = (
+    ["split(value, '>', 4) AS _pieces"],
+    [f"trim(LEADING ' \t' FROM get(_pieces, {i})) AS _term{i}" for i in range(3)],
+    [
+        *(f"if(startswith(_term{i}, '<'), substr(_term{i}, 2), NULL) AS _iri{i}" for i in range(3)),
+        "if(startswith(_term2, '\"'), concat_ws('>', _term2, get(_pieces, 3)), NULL) AS _literal",
+    ],
+    [
+        "concat_ws('', _iri0, _iri1, _iri2) AS _iris",
+        f"regexp_extract(_literal, r'{_LITERAL_END}', 1) AS _end",
+    ],
+)
+
+_IS_TRIPLE = """
+    _iri0 <> '' AND _iri1 <> ''
+    AND NOT (contains(_iris, '<') OR contains(_iris, ' ') OR contains(_iris, '\t'))
+    AND _term1 <> get(_pieces, 1) AND _term2 <> get(_pieces, 2)
+    AND (_iri2 <> '' AND btrim(get(_pieces, 3), ' \t') = '.' OR _end <> '')
+"""
+
+_FIELDS = f"""
+    _iri0 AS subject,
+    _iri1 AS predicate,
+    coalesce(_iri2, substr(_literal, 2, length(_literal) - length(_end) - 1)) AS object,
+    if(_iri2 IS NULL, '{LITERAL}', '{IRI}') AS object_kind,
+    if(startswith(_end, '"@'), btrim(_end, '"@. \t'), NULL) AS lang,
+    if(startswith(_end, '"^^<'), substr(substring_index(_end, '>', 1), 5), NULL) AS datatype
+"""
 
 
 def with_triple_fields(lines: DataFrame) -> DataFrame:
     """Add the `TRIPLE_FIELDS` of the line in `value`. They are null if it is no triple."""
-    split = lines.withColumn("_terms", ntriples.split_terms(F.col("value")))
+    worked = reduce(lambda rows, step: rows.selectExpr("*", *step), _STEPS, lines)
     # Filters are not pushed through a generator, so later conditions on the fields reuse this one
     # parse and do not each repeat it.
-    fields = F.inline(F.array(ntriples.triple_from_terms(F.col("_terms"))))
-    return split.select(*lines.columns, fields)
+    fields = F.expr(f"inline_outer(if({_IS_TRIPLE}, array(struct({_FIELDS})), NULL))")
+    return worked.select(*lines.columns, fields)
 
 
 def parse_triples(lines: DataFrame) -> DataFrame:
     """One row per triple line, with `value` replaced by the `TRIPLE_FIELDS`. Repeats stay."""
-    return with_triple_fields(lines).where(F.col("subject").isNotNull()).drop("value")
+    return with_triple_fields(lines).where("subject IS NOT NULL").drop("value")
+
+
+def mentioning(lines: DataFrame, iris: Sequence[str]) -> DataFrame:
+    """The lines that hold one of `iris` anywhere: a cheap way to parse fewer of them."""
+    return lines.where(reduce(or_, (F.col("value").contains(f"<{iri}>") for iri in iris)))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Parse every line and name its `line_kind`. Only malformed lines keep their `value`."""
+    line = F.col("value")
     kind = (
         F.when(F.col("subject").isNotNull(), TRIPLE)
-        .when(ntriples.is_blank_or_comment(F.col("value")), SKIPPED)
+        .when(ntriples.is_blank_or_comment(line), SKIPPED)
         .otherwise(MALFORMED)
     )
     classified = with_triple_fields(lines).withColumn("line_kind", kind)
-    return classified.withColumn("value", F.when(F.col("line_kind") == MALFORMED, F.col("value")))
+    return classified.withColumn("value", F.when(F.col("line_kind") == MALFORMED, line))
 
 
 def accepted(classified: DataFrame) -> DataFrame:
     """The triples among classified lines."""
-    return classified.where(F.col("line_kind") == TRIPLE).select("dump", *TRIPLE_FIELDS)
+    return classified.where("subject IS NOT NULL").select("dump", *TRIPLE_FIELDS)
 
 
 def quarantined(classified: DataFrame) -> DataFrame:

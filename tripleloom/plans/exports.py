@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tripleloom.algorithms.traversal import breadth_first
 from tripleloom.graph import KnowledgeGraph
 from tripleloom.operators.frames import union_all
-from tripleloom.operators.relationships import encode
 from tripleloom.operators.skew import salted_join
 from tripleloom.plans.importer import STAGES
 from tripleloom.plans.load_set import OUTPUTS, RELATIONSHIP_LAYOUT, LoadSet
@@ -114,10 +113,7 @@ def export_subgraph(graph: KnowledgeGraph, category_uri: str, output: LoadSet) -
     nodes = dict(zip(chosen, selected, strict=True))
     writes = []
     for step in STAGES:
-        relationships = union_all(
-            encode(graph.candidates(kind), nodes[step.label], nodes[kind.end_label], kind.type)
-            for kind in step.kinds
-        )
+        relationships = union_all(graph.relationships(kind, nodes) for kind in step.kinds)
         writes.append(partial(output.write, step.nodes, nodes[step.label]))
         writes.append(partial(output.write, step.relationships, relationships))
     concurrently(graph.spark, *writes)

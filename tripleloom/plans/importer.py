@@ -17,7 +17,6 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, SparkSession
 
 from tripleloom.operators.frames import union_all
-from tripleloom.operators.relationships import encode
 from tripleloom.operators.triples import quarantined
 from tripleloom.plans import load_set
 from tripleloom.plans.landing import QUARANTINE_SCHEMA, LandedDumps
@@ -95,23 +94,33 @@ class Importer:
         self._files.require_absent(self._at(name) for s in stages for name in self._written_by(s))
         landed = LandedDumps(self.dumps, [dump for stage in stages for dump in stage.dumps])
         graph = landed.graph(self.vocabulary)
-        for stage, numbered in zip(stages, graph.numbered(*(s.label for s in stages)), strict=True):
-            nodes = numbered.starting_at(first_id)
-            pages = nodes if stage == PAGE_STAGE else pages
-            ends = {PAGE: pages, stage.label: nodes}
-            relationships = union_all(
-                encode(graph.candidates(kind), nodes, ends[kind.end_label], kind.type)
-                for kind in stage.kinds
-            )
-            malformed = quarantined(landed.lines(*stage.dumps))
+        labels = [stage.label for stage in stages]
+
+        def next_id(label: str) -> int:
+            return first_id + sum(graph.node_counts(*labels[: labels.index(label) + 1]).values())
+
+        def nodes(label: str) -> DataFrame:
+            if label not in labels:
+                return pages
+            numbered = graph.numbered(label)
+            return numbered.starting_at(next_id(label) - numbered.count)
+
+        def relationships(stage: Stage) -> DataFrame:
+            indexes = {label: nodes(label) for label in (stage.label, PAGE)}
+            return union_all(graph.relationships(kind, indexes) for kind in stage.kinds)
+
+        def run_stage(stage: Stage) -> None:
+            quarantine = self._at(self._quarantine(stage))
             concurrently(
                 self.spark,
-                partial(self.output.write, stage.nodes, nodes),
-                partial(self.output.write, stage.relationships, relationships),
-                partial(malformed.write.parquet, self._at(self._quarantine(stage))),
+                lambda: self.output.write(stage.nodes, nodes(stage.label)),
+                lambda: self.output.write(stage.relationships, relationships(stage)),
+                lambda: quarantined(landed.lines(*stage.dumps)).write.parquet(quarantine),
             )
-            first_id += numbered.count
-            self._files.create(self._at(self._marker(stage)), f"{first_id}\n")
+            self._files.create(self._at(self._marker(stage)), f"{next_id(stage.label)}\n")
+
+        # A stage needs the ids of those before it but not their files, so the stages overlap.
+        concurrently(self.spark, *(partial(run_stage, stage) for stage in stages))
         landed.discard()
 
     def resume(self, archive_dir: str | None = None) -> Sequence[Stage]:

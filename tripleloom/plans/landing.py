@@ -1,4 +1,4 @@
-"""Read dumps once. Decompressing and parsing cost more than anything that follows."""
+"""Unpack archives once. Decompressing them costs more than anything that follows."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -21,19 +21,30 @@ QUARANTINE_SCHEMA = "dump STRING, value STRING, reason STRING"
 
 
 class LandedDumps:
-    """The classified lines of some dumps, staged as columns for all that reads them."""
+    """Dumps made ready for several passes. Archives are parsed once and staged as columns.
+
+    Plain dumps stay where they are: parsing them again is cheaper than storing a copy.
+    """
 
     def __init__(self, dumps: Dumps, names: Sequence[str] = DUMPS):
         dumps.require(names)
-        self.spark = dumps.spark
-        landings = (partial(Staged, classify_lines(dumps.lines(name))) for name in names)
-        self._staged = dict(zip(names, concurrently(self.spark, *landings), strict=True))
+        self._dumps = dumps
+        archived = [name for name in names if dumps.is_archived(name)]
+        landings = (partial(Staged, classify_lines(dumps.lines(name))) for name in archived)
+        self._staged = dict(zip(archived, concurrently(dumps.spark, *landings), strict=True))
 
     def lines(self, *names: str) -> DataFrame:
-        return union_all(self._staged[name].rows for name in names or self._staged)
+        """The classified lines of the named dumps."""
+        parts = [self._staged[name].rows for name in names if name in self._staged]
+        if plain := [name for name in names if name not in self._staged]:
+            parts.append(classify_lines(self._dumps.lines(*plain)))
+        return union_all(parts)
 
     def graph(self, vocabulary: Vocabulary) -> KnowledgeGraph:
-        return KnowledgeGraph(self.spark, lambda name: accepted(self.lines(name)), vocabulary)
+        def stored(name: str) -> DataFrame:
+            return accepted(self.lines(name)) if name in self._staged else self._dumps.lines(name)
+
+        return KnowledgeGraph(self._dumps.spark, stored, vocabulary)
 
     def discard(self) -> None:
         for staged in self._staged.values():
@@ -54,7 +65,7 @@ def ingest(dumps: Dumps, folder: str) -> DataFrame:
     spark = dumps.spark
     triples_path, quarantine_path = f"{folder}/triples", f"{folder}/quarantine"
     Files(spark).require_absent([triples_path, quarantine_path])
-    lines = LandedDumps(dumps).lines()
+    lines = LandedDumps(dumps).lines(*DUMPS)
     concurrently(
         spark,
         partial(accepted(lines).write.partitionBy("dump").parquet, triples_path),
@@ -70,7 +81,7 @@ def ingest(dumps: Dumps, folder: str) -> DataFrame:
             F.count_if(F.col("line_kind") == SKIPPED).alias("skipped"),
         ),
         quarantine.groupBy("dump").agg(F.count("*").alias("quarantined")),
-        triples.groupBy(triples.columns).agg(
-            F.count("*").alias("triples"), F.lit(1).alias("distinct_triples")
-        ).select("dump", "triples", "distinct_triples"),
+        triples.groupBy(triples.columns)
+        .agg(F.count("*").alias("triples"))
+        .select("dump", "triples", F.lit(1).alias("distinct_triples")),
     )

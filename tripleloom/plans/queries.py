@@ -149,8 +149,8 @@ def _imported_stage(
     dumps, earlier = concurrently(
         spark,
         lambda: tables.copy_as_text(scratch_path(spark, "dumps"), stage.dumps),
-        lambda: graph.numbered(*NODE_LABELS[: NODE_LABELS.index(stage.label)]),
+        lambda: graph.node_counts(*NODE_LABELS[: NODE_LABELS.index(stage.label)]),
     )
-    written, first_id = _load_set(spark, output_dir), sum(nodes.count for nodes in earlier)
+    written, first_id = _load_set(spark, output_dir), sum(earlier.values())
     Importer(dumps, written).run([stage], graph.pages.rows if earlier else None, first_id)
     return written, first_id

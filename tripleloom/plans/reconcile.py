@@ -10,7 +10,7 @@ from tripleloom.functions.ntriples import TRIPLE
 from tripleloom.graph import KnowledgeGraph
 from tripleloom.operators.frames import totals_for, union_all
 from tripleloom.operators.pages import label_title
-from tripleloom.operators.relationships import mark_known_ends
+from tripleloom.operators.relationships import stated_ends
 from tripleloom.operators.rules import dump_rule
 from tripleloom.operators.skew import salted_joins
 from tripleloom.plans.importer import STAGES
@@ -20,15 +20,7 @@ from tripleloom.session import concurrently
 from tripleloom.sources import tsv
 from tripleloom.sources.dumps import Dumps
 from tripleloom.sources.scratch import stage
-from tripleloom.vocabulary import (
-    DEFAULT_VOCABULARY,
-    DUMPS,
-    LABELS,
-    NODE_LABELS,
-    RELATIONSHIP_KINDS,
-    WIKI,
-    Vocabulary,
-)
+from tripleloom.vocabulary import DEFAULT_VOCABULARY, LABELS, RELATIONSHIP_KINDS, WIKI, Vocabulary
 
 USED = "used"
 
@@ -43,19 +35,22 @@ def reconcile(
     """Return (dump, fate, line_count), or raise `ReconciliationError` with all that is wrong."""
     landed = LandedDumps(dumps)
     graph = landed.graph(vocabulary)
-    labelled = union_all(graph.uris(x).select(F.lit(x).alias("label")) for x in NODE_LABELS)
-    fates, node_counts, folders, bad_ids = concurrently(
+
+    def count_nodes(label: str) -> int:
+        return graph.uris(label).count()
+
+    fates, folders, bad_ids, *node_counts = concurrently(
         dumps.spark,
-        partial(stage, line_fates(landed, graph)),
-        labelled.groupBy("label").count().collect,
+        lambda: stage(line_fates(landed, graph)),
         lambda: inspect_folders(written).collect(),
         partial(_count_bad_ids, written),
+        *(partial(count_nodes, step.label) for step in STAGES),
     )
     landed.discard()
     used = dict(fates.where(F.col("fate") == USED).select("dump", "line_count").collect())
     expected_rows = {}
-    for step in STAGES:
-        expected_rows[step.nodes.folder] = dict(node_counts).get(step.label, 0)
+    for step, node_count in zip(STAGES, node_counts, strict=True):
+        expected_rows[step.nodes.folder] = node_count
         expected_rows[step.relationships.folder] = sum(used.get(k.dump, 0) for k in step.kinds)
     problems = list(_folder_problems(written, folders, expected_rows))
     if bad_ids:
@@ -67,15 +62,15 @@ def reconcile(
 
 def line_fates(landed: LandedDumps, graph: KnowledgeGraph) -> DataFrame:
     """Count each dump's lines by what the import does with them."""
-    fates = [
-        landed.lines(dump).select("dump", _fate(dump, graph.vocabulary).alias("fate")).dropna()
-        for dump in DUMPS
-    ]
+
+    def judged(dump: str) -> DataFrame:
+        return landed.lines(dump).withColumn("fate", _fate(dump, graph.vocabulary))
+
+    fates = [judged(dump).select("dump", "fate") for dump in (WIKI, LABELS)]
     resolved = F.when(F.col("has_start") & F.col("has_end"), USED).otherwise("dangling")
     for kind in RELATIONSHIP_KINDS:
-        starts, ends = graph.uris(kind.start_label), graph.uris(kind.end_label)
-        marked = mark_known_ends(graph.candidates(kind), starts, ends)
-        fates.append(marked.select(F.lit(kind.dump).alias("dump"), resolved.alias("fate")))
+        marked = graph.mark_known_ends(kind, judged(kind.dump).withColumns(stated_ends(kind)))
+        fates.append(marked.select("dump", F.coalesce("fate", resolved).alias("fate")))
     return union_all(fates).groupBy("dump", "fate").agg(F.count("*").alias("line_count"))
 
 

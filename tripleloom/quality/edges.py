@@ -9,14 +9,14 @@ from tripleloom.functions.text import loose_name
 from tripleloom.graph import KnowledgeGraph
 from tripleloom.operators.frames import union_all
 from tripleloom.operators.ordering import top_overall
-from tripleloom.operators.relationships import ENDS, mark_known_ends
+from tripleloom.operators.relationships import ENDS
 from tripleloom.operators.skew import salted_join
 from tripleloom.vocabulary import NODE_LABELS, PAGE_LINK, RELATIONSHIP_KINDS, RelationshipKind
 
 
 def graph_summary(graph: KnowledgeGraph) -> DataFrame:
     """One row per kind of relationship: size, repeats, self-loops and the nodes that take part."""
-    sizes = {nodes.label: nodes.count for nodes in graph.numbered(*NODE_LABELS)}
+    sizes = graph.node_counts(*NODE_LABELS)
 
     def summarise(kind: RelationshipKind) -> DataFrame:
         pairs = graph.relationships(kind).groupBy("start_id", "end_id").count()
@@ -54,10 +54,10 @@ def dangling_edges(graph: KnowledgeGraph) -> DataFrame:
     has_start, has_end = F.col("has_start"), F.col("has_end")
     missing = F.when(has_start, "end").when(has_end, "start").otherwise("both")
     dangling = union_all(
-        mark_known_ends(graph.candidates(k), graph.uris(k.start_label), graph.uris(k.end_label))
+        graph.mark_known_ends(kind)
         .where(~(has_start & has_end))
-        .select(F.lit(k.dump).alias("dump"), *ENDS, missing.alias("missing"))
-        for k in RELATIONSHIP_KINDS
+        .select(F.lit(kind.dump).alias("dump"), *ENDS, missing.alias("missing"))
+        for kind in RELATIONSHIP_KINDS
     )
     return dangling.groupBy(dangling.columns).agg(F.count("*").alias("copies"))
 

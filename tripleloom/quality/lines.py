@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleloom.functions.ntriples import IRI, MALFORMED, line_kind, reject_reason
+from tripleloom.functions.ntriples import IRI
 from tripleloom.operators.frames import totals_for
+from tripleloom.operators.triples import classify_lines, quarantined
 from tripleloom.vocabulary import DUMPS
 
 ALL_DUMPS = "all"
@@ -14,13 +15,8 @@ _SKETCH_BITS = 14
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """(dump, value, reason, copies) for each different malformed line."""
-    value = F.col("value")
-    return (
-        lines.where(line_kind(value) == MALFORMED)
-        .groupBy("dump", "value")
-        .agg(F.count("*").alias("copies"))
-        .select("dump", "value", reject_reason(value).alias("reason"), "copies")
-    )
+    malformed = quarantined(classify_lines(lines))
+    return malformed.groupBy(malformed.columns).agg(F.count("*").alias("copies"))
 
 
 def predicate_profile(triples: DataFrame) -> DataFrame:

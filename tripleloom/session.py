@@ -7,23 +7,31 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; every job also runs in a session made elsewhere.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# No result depends on any of these settings; every job also runs in a session made elsewhere.
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Equal stages share one compiled class, wherever they stand in their plans.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Dump lines compress tenfold, so a small file is more work than its size suggests.
+    "spark.sql.files.openCostInBytes": "512k",
+}
 
 
 def build_session(
     name: str = "tripleloom", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings. Master and memory are left to the caller."""
-    settings = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    """Start a session. `settings` go before the defaults; master and memory are the caller's."""
+    builder = SparkSession.builder.appName(name)
+    spark = builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
+    for key in _DEFAULT_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, _DEFAULT_SETTINGS[key])
+    return spark
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
@@ -41,7 +49,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
-    """Submit independent actions together, so that the tail of one leaves no executors idle."""
-    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+    """Submit independent actions together, so that the tail of one leaves no executors idle.
+
+    All of them have ended when this returns or raises.
+    """
+    if len(jobs) < 2:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(len(jobs)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

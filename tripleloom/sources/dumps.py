@@ -7,11 +7,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleloom.session import concurrently
+from tripleloom.session import concurrently, shuffle_partitions
 from tripleloom.sources.files import Files
 from tripleloom.vocabulary import DUMPS
 
-TEXT_SUFFIXES = ("", ".nt", ".nt.bz2", ".nt.gz")
+ARCHIVE_SUFFIXES = (".bz2", ".gz")
+TEXT_SUFFIXES = ("", ".nt", *(f".nt{suffix}" for suffix in ARCHIVE_SUFFIXES))
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,12 @@ class Dumps:
         if missing:
             raise FileNotFoundError(f"missing dumps: {', '.join(missing)}")
 
+    def is_archived(self, dump: str) -> bool:
+        """Whether a dump is an archive or a folder that holds some."""
+        path = self.paths[dump]
+        inside = f"{path}/*{{{','.join(ARCHIVE_SUFFIXES)}}}"
+        return path.endswith(ARCHIVE_SUFFIXES) or Files(self.spark).matches(inside)
+
     def lines(self, *dumps: str) -> DataFrame:
         """(dump, value) for every line of `dumps`, or of all six if none is named."""
         reader = self.spark.read.format(self.format).schema("value STRING")
@@ -70,9 +77,13 @@ class Dumps:
 def write_dumps(lines: Mapping[str, DataFrame], folder: str, compression: str = "none") -> Dumps:
     """Write the `value` column of each dump to `<folder>/<dump>` as UTF-8 text files."""
     spark = next(iter(lines.values())).sparkSession
-    writes = (
-        partial(rows.select("value").write.text, f"{folder}/{dump}", compression)
-        for dump, rows in lines.items()
-    )
-    concurrently(spark, *writes)
+
+    def write(dump: str) -> None:
+        texts = lines[dump].select("value")
+        if compression == "bzip2":
+            # This codec costs far more than the shuffle that spreads it evenly.
+            texts = texts.repartition(shuffle_partitions(spark))
+        texts.write.text(f"{folder}/{dump}", compression)
+
+    concurrently(spark, *(partial(write, dump) for dump in lines))
     return Dumps.text(spark, folder)

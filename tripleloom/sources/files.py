@@ -1,6 +1,6 @@
 """Listing, markers and renames on any file system that Spark can read."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -18,19 +18,25 @@ class Files:
     """The Hadoop file system API, for the bookkeeping around Spark's own readers and writers."""
 
     def __init__(self, spark: SparkSession):
-        self.jvm = spark.sparkContext._jvm
-        self.configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._gateway = spark.sparkContext._gateway
+        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path_class = self._gateway.jvm.org.apache.hadoop.fs.Path
 
     def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         """The file system that holds `path`, and the fully qualified path on it."""
-        location = self.jvm.org.apache.hadoop.fs.Path(path)
-        system = location.getFileSystem(self.configuration)
+        location = self._path_class(path)
+        system = location.getFileSystem(self._configuration)
         return system, system.makeQualified(location)
 
     def exists(self, path: str) -> bool:
         system, location = self.locate(path)
         return system.exists(location)
 
+    def matches(self, pattern: str) -> bool:
+        """Whether any file matches a glob pattern."""
+        system, location = self.locate(pattern)
+        return bool(system.globStatus(location))
+
     def require_absent(self, paths: Iterable[str]) -> None:
         """Fail before any work is done if an output is there already."""
         taken = [path for path in paths if self.exists(path)]
@@ -38,7 +44,7 @@ class Files:
             raise FileExistsError(f"refusing to write over {', '.join(taken)}")
 
     def children(self, path: str) -> list[FileEntry]:
-        """The entries of a folder in name order; a plain file lists itself, a missing one nothing."""
+        """A folder's entries in name order. A plain file lists itself, a missing one nothing."""
         system, location = self.locate(path)
         if not system.exists(location):
             return []
@@ -65,6 +71,15 @@ class Files:
         if not system.rename(old, new):
             raise OSError(f"could not rename {source} to {target}")
 
+    def concatenate(self, sources: Sequence[str], target: str) -> None:
+        """Chain the blocks of `sources` into the new file `target` in the same folder."""
+        self.create(target)
+        paths = self._gateway.new_array(self._path_class, len(sources))
+        for i, source in enumerate(sources):
+            paths[i] = self.locate(source)[1]
+        system, location = self.locate(target)
+        system.concat(location, paths)
+
     def create(self, path: str, text: str = "") -> None:
         """Write a small file that must not exist yet."""
         system, location = self.locate(path)
@@ -76,7 +91,7 @@ class Files:
 
     def first_line(self, path: str) -> str | None:
         system, location = self.locate(path)
-        io = self.jvm.java.io
+        io = self._gateway.jvm.java.io
         reader = io.BufferedReader(io.InputStreamReader(system.open(location), "UTF-8"))
         try:
             return reader.readLine()

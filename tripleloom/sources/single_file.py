@@ -6,6 +6,7 @@ The file is put together beside its target and takes its name only when complete
 import shutil
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import accumulate
 
 import pyarrow as pa
@@ -32,13 +33,12 @@ def merge_folder(spark: SparkSession, folder: str, target: str) -> None:
     if not files.exists(f"{folder}/{HEADER_FILE}"):
         raise FileNotFoundError(f"{folder} is no complete tab-separated folder")
     system, location = files.locate(target)
-    schemes = {files.locate(path)[1].toUri().getScheme() for path in (folder, target)}
-    if schemes == {"file"}:
-        assemble = write_at_offsets
+    if _is_mounted(files, target):
+        assemble = write_at_offsets if _is_mounted(files, folder) else fetch_and_write_at_offsets
     elif system.hasPathCapability(location, _CONCAT_CAPABILITY):
         assemble = concatenate_blocks
     else:
-        assemble = upload_in_sequence
+        raise OSError(f"tasks cannot share the writing of {target}: use HDFS or a mounted folder")
     unfinished = staging_path(target)
     assemble(spark, folder, unfinished)
     files.rename(unfinished, target)
@@ -78,37 +78,33 @@ def write_at_offsets(spark: SparkSession, folder: str, target: str) -> None:
         raise OSError(f"{folder} changed while it was merged")
 
 
+def fetch_and_write_at_offsets(spark: SparkSession, folder: str, target: str) -> None:
+    """From any other file system, tasks first bring the parts to the mounted one."""
+    with _copied_beside(spark, folder, target) as pieces:
+        write_at_offsets(spark, pieces, target)
+
+
 def concatenate_blocks(spark: SparkSession, folder: str, target: str) -> None:
     """On HDFS, tasks copy the parts and the name node chains their blocks, moving no bytes."""
     files = Files(spark)
-    header = read_header(spark, folder)
-    pieces = f"{target}-pieces"
+    with _copied_beside(spark, folder, target) as pieces:
+        parts = [piece.path for piece in files.data_files(pieces) if piece.size]
+        files.concatenate(parts, f"{pieces}/merged")
+        files.rename(f"{pieces}/merged", target)
+
+
+def _is_mounted(files: Files, path: str) -> bool:
+    return files.locate(path)[1].toUri().getScheme() == "file"
+
+
+@contextmanager
+def _copied_beside(spark: SparkSession, folder: str, target: str) -> Iterator[str]:
+    """A copy of `folder` on the file system of `target`, which lasts until the block ends."""
+    files, header, pieces = Files(spark), read_header(spark, folder), staging_path(target)
     read_lines(spark, folder).where(F.col("value") != header).write.text(pieces, "none")
-    first = f"{pieces}/{HEADER_FILE}"
-    rest = [files.locate(piece.path)[1] for piece in files.data_files(pieces) if piece.size]
-    files.create(first, header + "\n")
-    system, location = files.locate(first)
-    if rest:
-        paths = spark.sparkContext._gateway.new_array(files.jvm.org.apache.hadoop.fs.Path, len(rest))
-        for i, piece in enumerate(rest):
-            paths[i] = piece
-        system.concat(location, paths)
-    files.rename(first, target)
-    system.delete(location.getParent(), True)
-
-
-def upload_in_sequence(spark: SparkSession, folder: str, target: str) -> None:
-    """A store that offers neither ranges nor concatenation takes one stream, in fixed memory."""
-    files = Files(spark)
-    system, location = files.locate(target)
-    sink = system.create(location, False)
     try:
-        for part in files.data_files(folder):
-            part_system, part_location = files.locate(part.path)
-            source = part_system.open(part_location)
-            try:
-                source.transferTo(sink)
-            finally:
-                source.close()
+        files.create(f"{pieces}/{HEADER_FILE}", header + "\n")
+        yield pieces
     finally:
-        sink.close()
+        system, location = files.locate(pieces)
+        system.delete(location, True)

@@ -5,7 +5,7 @@ its own that sorts before Spark's part files, so all tasks write in parallel and
 gives the header once, first.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -59,6 +59,12 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.text(list(paths), lineSep="\n")
 
 
+def numbered_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """The lines of several paths, each with the place of its path in `paths` as its `source`."""
+    scans = (read_lines(spark, path).withColumn("source", F.lit(i)) for i, path in enumerate(paths))
+    return reduce(DataFrame.union, scans)
+
+
 def read_header(spark: SparkSession, path: str) -> str | None:
     """The first line of a file, or of a folder's data files in name order."""
     files = Files(spark)
@@ -72,30 +78,29 @@ def describe(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     Columns: name, header, row_count, distinct_rows, ragged_rows (whose number of fields differs
     from the header's), and min_id and max_id where the header has an `id`.
     """
-    line, copies = F.col("value"), F.col("copies")
-    fields = F.split(line, "\t")
-    summaries = []
-    for name, path in paths.items():
-        header = read_header(spark, path) or ""
-        headings = header.split("\t")
-        node_id = F.get(fields, headings.index("id")) if "id" in headings else F.lit(None)
-        different = (
-            read_lines(spark, path)
-            .groupBy(line)
-            .agg((F.count("*") - (line == header).cast("int")).alias("copies"))
-            .where(copies > 0)
-        )
-        summaries.append(
-            different.agg(
-                F.lit(name).alias("name"),
-                F.lit(header).alias("header"),
-                F.zeroifnull(F.sum(copies)).alias("row_count"),
-                F.count("*").alias("distinct_rows"),
-                F.zeroifnull(F.sum(F.when(F.size(fields) != len(headings), copies))).alias(
-                    "ragged_rows"
-                ),
-                F.min(node_id.try_cast("bigint")).alias("min_id"),
-                F.max(node_id.try_cast("bigint")).alias("max_id"),
-            )
+    headers = [read_header(spark, path) or "" for path in paths.values()]
+    source = F.col("source")
+    header = F.lit(headers)[source]
+    headings, fields = F.split(header, "\t"), F.split("value", "\t")
+    node_id = F.get(fields, F.array_position(headings, "id").cast("int") - 1).try_cast("bigint")
+    is_row, is_ragged = F.col("copies") > 0, F.size(fields) != F.size(headings)
+    # A row without a line keeps even an empty file in the result.
+    sources = spark.range(0, len(paths), 1, 1).select(F.col("id").cast("int").alias("source"))
+    return (
+        numbered_lines(spark, paths.values())
+        .unionByName(sources, allowMissingColumns=True)
+        .groupBy(source, "value")
+        .agg((F.count("value") - header.eqNullSafe(F.col("value")).cast("int")).alias("copies"))
+        .withColumn("id", F.when(is_row, node_id))
+        .groupBy(source)
+        .agg(
+            F.lit(list(paths))[source].alias("name"),
+            header.alias("header"),
+            F.sum("copies").alias("row_count"),
+            F.count_if(is_row).alias("distinct_rows"),
+            F.sum(F.when(is_ragged, F.col("copies")).otherwise(0)).alias("ragged_rows"),
+            F.min("id").alias("min_id"),
+            F.max("id").alias("max_id"),
         )
-    return reduce(DataFrame.unionByName, summaries)
+        .drop(source)
+    )

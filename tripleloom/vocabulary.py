@@ -32,6 +32,10 @@ class RelationshipKind:
     type: str
     end_label: str
 
+    @property
+    def labels(self) -> tuple[str, str]:
+        return self.start_label, self.end_label
+
 
 PAGE_LINK = RelationshipKind(LINKS, PAGE, HAS_LINK, PAGE)
 MEMBERSHIP = RelationshipKind(CATEGORIES, CATEGORY, HAS_CATEGORY, PAGE)
