@@ -27,7 +27,7 @@ def next_dir(awkward_dir, tmp_path_factory) -> str:
 
 @pytest.fixture
 def release(spark, awkward_dir):
-    return parse_triples(Dumps.tables(spark, awkward_dir).lines())
+    return parse_triples(Dumps.find(spark, awkward_dir).lines())
 
 
 @pytest.fixture

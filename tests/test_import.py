@@ -156,7 +156,7 @@ def test_reconcile_names_every_kind_of_damage(spark, input_dir, finished):
 
 
 def test_command_line_imports_archives_in_the_standard_vocabulary(spark, undisturbed, tmp_path, capsys):
-    standard = Vocabulary.standard("http://kb.example")
+    standard = Vocabulary().changed(base="http://kb.example")
     names = []
     for dump, lines in tiny_release().lines.items():
         text = "\r\n".join(lines)

@@ -76,11 +76,11 @@ class Adjacency:
 
     def stage(self, state: DataFrame, **measures: Column) -> Staged:
         """Stage `state` for use in further steps."""
-        return Staged(state, **measures).moved_to(self._session)
+        return Staged(state, read_in=self._session, **measures)
 
     def result(self, staged: Staged) -> DataFrame:
         """Staged state for use after the steps, in the session that the edges came from."""
-        return staged.moved_to(self._spark).rows
+        return staged.read(self._spark)
 
     def repeat(
         self, state: DataFrame, step: Step, steps: int, per_stage: int = STEPS_PER_STAGE

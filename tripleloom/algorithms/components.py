@@ -21,7 +21,7 @@ _WORTHWHILE_TRIM = 0.9
 
 
 def name_groups(members: DataFrame) -> DataFrame:
-    """(id, component, size), where rows equal in all but `id` form a group named by its smallest."""
+    """(id, component, size): rows equal in all but `id` form a group, named by its smallest id."""
     key = [column for column in members.columns if column != "id"]
     groups = members.groupBy(key).agg(F.min("id").alias("component"), F.count("*").alias("size"))
     return salted_join(members, groups, key).select("id", "component", "size")
@@ -35,9 +35,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     levels = []
     while True:
-        vertices = edges.select(F.col("src").alias("id"), F.xxhash64("src").alias("value")).distinct()
+        vertices = edges.selectExpr("src AS id", "xxhash64(src) AS value").distinct()
         levels.append(spread_minimum(edges, vertices, steps=STEPS_PER_STAGE))
-        between = at_both_ends(edges, levels[-1]).select("src_value", "dst_value").toDF("src", "dst")
+        between = at_both_ends(edges, levels[-1]).selectExpr("src_value AS src", "dst_value AS dst")
         contracted = Staged(between.where("src <> dst").distinct(), edges=F.count("*"))
         if not contracted.measured["edges"]:
             break
@@ -56,7 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """(id, component, size) of the vertices that lie on a cycle with some other vertex."""
-    none = edges.select(F.col("src").alias("id"), F.lit(0).alias("attempt"), F.lit(0).alias("above"))
+    none = edges.selectExpr("src AS id", "0 AS attempt", "0 AS above")
     found = _split_into_components(edges.where("src <> dst"))
     return name_groups(union_all([none.limit(0), *found])).where(F.col("size") > 1)
 
@@ -73,7 +73,8 @@ def bow_tie(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     components = stage(
         vertices.select("id")
         .join(name_groups(union_all(found)), "id", "left")
-        .withColumns({"component": F.coalesce("component", "id"), "size": F.coalesce("size", F.lit(1))})
+        .withColumn("component", F.coalesce("component", "id"))
+        .fillna({"size": 1})
     )
     core = stage(components.orderBy(F.desc("size"), "id").limit(1).select("id"))
     if found[0].join(core, "id", "left_semi").isEmpty():
@@ -126,7 +127,7 @@ def _trim(edges: DataFrame) -> Staged:
 
 
 def _colour(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """(id, above, below): the smallest seed value among a vertex's ancestors and its descendants."""
+    """(id, above, below): the smallest seed value among a vertex's ancestors and descendants."""
     start = seeds.withColumn("forward", F.explode(F.lit([True, False])))
     spread = spread_minimum(forward_and_backward(edges), start, within=["forward"])
     return spread.groupBy("id").agg(

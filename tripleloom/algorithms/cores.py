@@ -63,7 +63,8 @@ def core_numbers(edges: DataFrame) -> DataFrame:
                 .agg(own, news)
                 .selectExpr("*", f"if(size(news) > 0, {_UPDATED_TALLY}, own.tally) AS tally")
                 .selectExpr("*", f"if(size(news) > 0, {_H_INDEX}, own.core) AS core")
-                .selectExpr("id", "core", "own.core AS before", "tally", "core < own.core AS active")
+                .selectExpr("id", "core", "own.core AS before", "tally")
+                .selectExpr("*", "core < before AS active")
             )
 
         return adjacency.settle(start, step).select("id", "core")

@@ -10,7 +10,12 @@ from tripleloom.algorithms.adjacency import (
     with_self_loops,
 )
 from tripleloom.operators.frames import totals
-from tripleloom.sources.scratch import Staged, read_together
+from tripleloom.operators.ordering import top_overall
+from tripleloom.sources.scratch import Staged
+
+# A pivot is one bit of a 64-bit integer, so one number tells which searches have met a vertex.
+MAX_PIVOTS = 64
+_SEARCH = ["id", "forward", "pivot"]
 
 
 def neighbourhood_sizes(
@@ -49,55 +54,51 @@ def betweenness(vertices: DataFrame, edges: DataFrame, pivots: int = 32) -> Data
     luck of lying next to one (Geisberger, Sanders and Schultes, 2008). The estimate is unbiased,
     and exact if every vertex is a pivot.
     """
+    if not 0 < pivots <= MAX_PIVOTS:
+        raise ValueError(f"pivots must be between 1 and {MAX_PIVOTS}")
     size = vertices.count()
-    chosen = vertices.select("id").orderBy(F.xxhash64("id")).limit(pivots)
+    scale = size / max(min(pivots, size) * (size - 1) * (size - 2), 1)
+    chosen = top_overall(vertices.select("id"), [F.xxhash64("id")], pivots)
     credits = [vertices.select("id", F.lit(0.0).alias("betweenness"))]
     with Adjacency(forward_and_backward(edges), ["forward"], load=pivots) as adjacency:
         layers = _shortest_path_layers(adjacency, chosen)
-        scale = 1 / max(min(pivots, size) * (size - 1) * (size - 2), 1) * size
         # `flow` is the sum, over the ends of paths beyond a vertex, of the number of ways to get
         # there divided by that end's own paths and distance.
-        beyond = layers[-1].rows.withColumn("flow", F.lit(0.0)) if layers else None
+        beyond = layers[-1].withColumn("flow", F.lit(0.0)) if layers else None
         for distance in range(len(layers) - 2, 0, -1):
             returned = (
                 adjacency.send(beyond.withColumn("forward", ~F.col("forward")))
-                .groupBy(F.col("dst").alias("id"), (~F.col("forward")).alias("forward"), "pivot")
-                .agg(F.sum(F.expr("flow + 1 / (paths * distance)")).alias("flow"))
+                .groupBy(F.expr("dst AS id"), F.expr("NOT forward AS forward"), "pivot")
+                .agg(F.expr(f"sum(flow + 1 / (paths * {distance + 1})) AS flow"))
             )
-            layer = layers[distance].rows.join(returned, ["id", "forward", "pivot"], "left")
-            staged = adjacency.stage(layer.fillna(0.0, ["flow"]))
+            staged = adjacency.stage(layers[distance].join(returned, _SEARCH, "left").fillna(0.0))
             beyond = staged.rows
-            credit = F.expr("flow * paths * distance") * scale
+            credit = F.expr("flow * paths") * (distance * scale)
             credits.append(adjacency.result(staged).select("id", credit.alias("betweenness")))
     return totals("id", *credits)
 
 
-def _shortest_path_layers(adjacency: Adjacency, pivots: DataFrame) -> list[Staged]:
-    """Per distance, the vertices that each search meets there and their numbers of `paths`."""
-    search = ["id", "forward", "pivot"]
-    layer = pivots.select(
-        "id",
-        F.explode(F.lit([True, False])).alias("forward"),
-        F.col("id").alias("pivot"),
-        F.lit(0).alias("distance"),
-        F.lit(1.0).alias("paths"),
-    )
-    layers: list[Staged] = []
-    while (staged := adjacency.stage(layer, vertices=F.count("*"))).measured["vertices"]:
-        layers.append(staged)
-        reached = adjacency.send(staged.rows).select(
-            F.col("dst").alias("id"), "forward", "pivot", "distance", "paths"
-        )
-        seen = read_together(layers).select(*search, F.lit(True).alias("seen"))
-        layer = (
-            reached.unionByName(seen, allowMissingColumns=True)
-            .groupBy(search)
-            .agg(
-                (F.max("distance") + 1).alias("distance"),
-                F.sum("paths").alias("paths"),
-                F.bool_or("seen").alias("seen"),
-            )
-            .where(F.col("seen").isNull())
-            .drop("seen")
+def _shortest_path_layers(adjacency: Adjacency, pivots: DataFrame) -> list[DataFrame]:
+    """Per distance, the vertices that each search meets there and their numbers of `paths`.
+
+    The state also has one row without `paths` per vertex, for the searches that met it earlier.
+    """
+
+    def counted(state: DataFrame) -> Staged:
+        return adjacency.stage(state, met=F.count("paths"))
+
+    start = pivots.selectExpr("id", "shiftleft(1L, position - 1) AS pivot", "1D AS paths")
+    state, layers = counted(start.withColumn("forward", F.explode(F.lit([True, False])))), []
+    while state.measured["met"]:
+        layers.append(state.rows.where("paths IS NOT NULL"))
+        seen = state.rows.groupBy("id", "forward").agg(F.bit_or("pivot").alias("seen"))
+        met = (
+            adjacency.send(layers[-1])
+            .groupBy(F.expr("dst AS id"), "forward", "pivot")
+            .agg(F.sum("paths").alias("paths"))
+            .join(seen, ["id", "forward"], "left")
+            .where("pivot & zeroifnull(seen) = 0")
         )
+        earlier = seen.withColumnRenamed("seen", "pivot")
+        state = counted(met.drop("seen").unionByName(earlier, allowMissingColumns=True))
     return layers

@@ -44,7 +44,10 @@ def random_walk_scores(
     transitions = moves.select(*within, "src", "dst", *shares).unionByName(from_pool)
 
     restarted = F.when(F.col("dst") == _POOL, 1 - damping).otherwise(0.0)
-    updates = [(damping * F.sum(F.col(n) * F.col(w)) + restarted).alias(n) for n, w in weights.items()]
+    updates = [
+        (damping * F.sum(F.col(name) * F.col(weight)) + restarted).alias(name)
+        for name, weight in weights.items()
+    ]
     with Adjacency(transitions, within) as adjacency:
 
         def step(held: DataFrame) -> DataFrame:
@@ -67,7 +70,7 @@ def random_walk_scores(
 
 
 def _moves(vertices: DataFrame, edges: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Every edge, and one to the pool from every dead end, with its `share` of its start's score."""
+    """Every edge, and one to the pool from each dead end, with the `share` of score it carries."""
     key = [*within, "src"]
     starts = vertices.withColumnRenamed("id", "src").join(edges.groupBy(key).count(), key, "left")
     starts = stage(starts.withColumn("share", 1 / F.coalesce("count", F.lit(1))))

@@ -74,9 +74,8 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     with Adjacency(edges, load=32) as adjacency:
 
         def step(paths: DataFrame) -> DataFrame:
-            longer = adjacency.send(paths.where("active"), F.col("dst") != F.col("origin")).select(
-                "origin", F.col("dst").alias("id"), (F.col("distance") + 1).alias("distance"), "active"
-            )
+            sent = adjacency.send(paths.where("active"), F.expr("dst <> origin"))
+            longer = sent.selectExpr("origin", "dst AS id", "distance + 1 AS distance", "active")
             return (
                 paths.withColumn("active", F.lit(False))
                 .unionByName(longer)

@@ -18,7 +18,8 @@ def category_stats(graph: KnowledgeGraph) -> DataFrame:
     """Each category's pages, children and parents, and how many of its pages' links stay inside."""
     graph.prepare("links", "memberships", "hierarchy")
     edges, one = graph.hierarchy.where("src <> dst"), F.lit(1)
-    members = salted_join(graph.memberships, graph.out_links().toDF("page", "links"), "page", "left")
+    out_links = graph.out_links().toDF("page", "links")
+    members = salted_join(graph.memberships, out_links, "page", "left")
     counts = totals(
         "id",
         members.select(F.col("category").alias("id"), one.alias("pages"), "links"),
@@ -38,9 +39,10 @@ def category_stats(graph: KnowledgeGraph) -> DataFrame:
 def top_pages_per_category(graph: KnowledgeGraph, count: int = 3) -> DataFrame:
     """The `count` pages of each category with most incoming links from the whole graph."""
     graph.prepare("links", "memberships")
-    members = salted_join(graph.memberships, graph.in_links().toDF("page", "in_links"), "page", "left")
-    best = stage(top_per_group(members.fillna(0), ["category"], [F.desc("in_links"), "page"], count))
-    pages = graph.pages.rows.select(F.col("id").alias("page"), F.col("uri").alias("page_uri"), "title")
+    in_links = graph.in_links().toDF("page", "in_links")
+    members = salted_join(graph.memberships, in_links, "page", "left").fillna(0)
+    best = stage(top_per_group(members, ["category"], [F.desc("in_links"), "page"], count))
+    pages = graph.pages.rows.selectExpr("id AS page", "uri AS page_uri", "title")
     named = salted_join(graph.categories.with_uris(best, category="category_uri"), pages, "page")
     return named.select("category_uri", "position", "page_uri", "title", "in_links")
 
@@ -68,8 +70,8 @@ def category_link_graph(graph: KnowledgeGraph, min_links: int = 3) -> DataFrame:
 
     def pages_at(end: str, other_end: str) -> DataFrame:
         far = graph.memberships.toDF(sides[other_end], other_end)
-        reached = stage(tiled_join(graph.links, far, other_end).groupBy(end, sides[other_end]).count())
-        return tiled_join(reached, graph.memberships.toDF(sides[end], end), end)
+        reached = tiled_join(graph.links, far, other_end).groupBy(end, sides[other_end]).count()
+        return tiled_join(stage(reached), graph.memberships.toDF(sides[end], end), end)
 
     sources, targets = concurrently(
         graph.spark, lambda: pages_at("src", "dst"), lambda: pages_at("dst", "src")
@@ -86,4 +88,4 @@ def category_link_graph(graph: KnowledgeGraph, min_links: int = 3) -> DataFrame:
         .where(F.col("link_count") >= min_links)
     )
     named = graph.categories.with_uris(stage(pairs), from_id="from_category", to_id="to_category")
-    return named.select("from_category", "to_category", "link_count", "source_pages", "target_pages")
+    return named.select("from_category", "to_category", *pairs.columns[2:])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripleloom.functions.shares import at_least
 from tripleloom.graph import KnowledgeGraph
 from tripleloom.operators.relationships import at_both_ends
-from tripleloom.operators.sets import profiles
+from tripleloom.operators.sets import Profiles, profiles
 from tripleloom.operators.skew import salted_join, tiled_join
 from tripleloom.session import concurrently
 from tripleloom.sources.scratch import stage
@@ -63,40 +63,67 @@ def class_hierarchy(
     graph: KnowledgeGraph, min_shared: int = 5, min_confidence: Fraction = Fraction(19, 20)
 ) -> DataFrame:
     """The classes whose pages nearly all have another class too, which makes them its subclass."""
-    sizes = class_sizes(graph).where(F.col("class_size") >= min_shared)
-    classes = salted_join(profiles(graph.typings, "page", "class").items, sizes, "class")
-    classes = stage(classes.select("profile", "owners", "class", "class_size"))
-    shared = F.col("shared")
-    pairs = (
+    pairs = _subclasses(profiles(graph.typings, "page", "class"), min_shared, min_confidence)
+    equivalent = at_least(F.col("shared"), min_confidence, F.col("super_size")).alias("equivalent")
+    named = graph.classes.with_uris(pairs, sub="subclass", super="superclass")
+    return named.select("subclass", "superclass", "shared", "confidence", equivalent)
+
+
+def implied_types(
+    graph: KnowledgeGraph, min_shared: int = 5, min_confidence: Fraction = Fraction(19, 20)
+) -> DataFrame:
+    """The classes that pages lack although `class_hierarchy` puts one of their own below them.
+
+    Returns (uri, class_uri, implied_by, confidence), naming the subclass that is surest of it.
+    """
+    typed = profiles(graph.typings, "page", "class")
+    own = typed.items.select("profile", "class")
+    pairs = _subclasses(typed, min_shared, min_confidence)
+    lacking = stage(
+        tiled_join(own.toDF("profile", "sub"), pairs, "sub")
+        .groupBy("profile", "super")
+        .agg(F.min(F.expr("struct(-confidence AS doubt, sub)")).alias("best"))
+        .join(own.toDF("profile", "super"), ["profile", "super"], "left_anti")
+        .selectExpr("profile", "super", "best.sub", "-best.doubt AS confidence")
+    )
+    named = graph.classes.with_uris(lacking, super="class_uri", sub="implied_by")
+    pages = graph.pages.with_uris(salted_join(typed.owners, named, "profile"), page="uri")
+    return pages.select("uri", "class_uri", "implied_by", "confidence")
+
+
+def _subclasses(typed: Profiles, min_shared: int, min_confidence: Fraction) -> DataFrame:
+    """(sub, sub_size, super, super_size, shared, confidence) from the pages' sets of classes."""
+    sizes = typed.items.groupBy("class").agg(F.sum("owners").alias("size"))
+    classes = salted_join(typed.items, sizes.where(F.col("size") >= min_shared), "class")
+    classes = stage(classes.select("profile", "owners", "class", "size"))
+    shared, sub_size = F.col("shared"), F.col("sub_size")
+    return stage(
         tiled_join(
             classes.toDF("profile", "owners", "sub", "sub_size"),
             classes.drop("owners").toDF("profile", "super", "super_size"),
             "profile",
         )
         .where("sub <> super")
-        .where(at_least(F.col("super_size"), min_confidence, F.col("sub_size")))
+        .where(at_least(F.col("super_size"), min_confidence, sub_size))
         .groupBy("sub", "sub_size", "super", "super_size")
         .agg(F.sum("owners").alias("shared"))
-        .where((shared >= min_shared) & at_least(shared, min_confidence, F.col("sub_size")))
-    )
-    return graph.classes.with_uris(pairs, sub="subclass", super="superclass").select(
-        "subclass",
-        "superclass",
-        shared,
-        (shared / F.col("sub_size")).alias("confidence"),
-        at_least(shared, min_confidence, F.col("super_size")).alias("equivalent"),
+        .where((shared >= min_shared) & at_least(shared, min_confidence, sub_size))
+        .withColumn("confidence", shared / sub_size)
     )
 
 
 def most_specific_class(graph: KnowledgeGraph) -> DataFrame:
     """Each page's class with the fewest pages; null for an untyped page."""
+    best = F.min(F.struct("class_size", "class")).alias("best")
     rarest = (
         salted_join(graph.typings, class_sizes(graph), "class")
         .groupBy(F.col("page").alias("id"))
-        .agg(F.count("*").alias("class_count"), F.min(F.struct("class_size", "class")).alias("best"))
+        .agg(F.count("*").alias("class_count"), best)
         .select("id", "class_count", "best.*")
     )
-    classes = graph.classes.rows.select("id", "uri", "title").toDF("class", "class_uri", "class_title")
+    classes = graph.classes.rows.withColumnsRenamed(
+        {"id": "class", "uri": "class_uri", "title": "class_title"}
+    )
     return (
         graph.pages.annotated(salted_join(rarest, classes, "class"))
         .select("uri", "class_count", "class_uri", "class_title", "class_size")
@@ -144,11 +171,11 @@ def degree_quantiles(graph: KnowledgeGraph, percents: Sequence[int] = (50, 90, 9
     graph.prepare("links", "typings")
     degrees = salted_join(graph.typings, graph.in_links().toDF("page", "in_links"), "page", "left")
     quantiles = F.percentile_approx(F.zeroifnull("in_links"), [p / 100 for p in percents], 1000)
-    by_class = degrees.groupBy(F.col("class").alias("id")).agg(
-        F.count("*").alias("pages"), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("found")
-    )
+    by_percent = F.map_from_arrays(F.lit(list(percents)), quantiles).alias("by_percent")
     return (
-        by_class.join(graph.classes.rows, "id")
-        .select(F.col("uri").alias("class_uri"), F.explode("found").alias("percent", "in_links"), "pages")
-        .select("class_uri", "percent", "pages", "in_links")
+        degrees.groupBy(F.col("class").alias("id"))
+        .agg(F.count("*").alias("pages"), by_percent)
+        .join(graph.classes.rows, "id")
+        .select("*", F.explode("by_percent").alias("percent", "in_links"))
+        .select(F.col("uri").alias("class_uri"), "percent", "pages", "in_links")
     )

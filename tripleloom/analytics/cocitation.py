@@ -31,7 +31,8 @@ def co_cited_pages(graph: KnowledgeGraph, count: int = 5, short_list: int = 64)
     listed = stage(salted_join(graph.links.toDF("list", "page"), lengths, "list"))
     on_long_lists = profiles(listed.where(F.col("length") > short_list), "page", "list")
     short_pairs = _short_list_pairs(listed.where(F.col("length") <= short_list), on_long_lists)
-    overlaps = _long_list_overlaps(on_long_lists, lengths, short_pairs.select(_PROFILE_PAIR).dropna())
+    wanted = short_pairs.select(_PROFILE_PAIR).dropna()
+    overlaps = _overlaps(on_long_lists, lengths, wanted)
 
     from_any_list = salted_join(short_pairs, overlaps, _PROFILE_PAIR, "left").select(
         "src", "dst", (F.col("short_lists") + F.zeroifnull("long_lists")).alias("shared")
@@ -69,10 +70,10 @@ def _short_list_pairs(listed: DataFrame, on_long_lists: Profiles) -> DataFrame:
     )
 
 
-def _long_list_overlaps(on_long_lists: Profiles, lengths: DataFrame, wanted: DataFrame) -> DataFrame:
+def _overlaps(on_long_lists: Profiles, lengths: DataFrame, wanted: DataFrame) -> DataFrame:
     """The `long_lists` shared by the `wanted` pairs of profiles and by all that share several."""
     lists = salted_join(on_long_lists.items.select("profile", "list"), lengths, "list")
-    longest = stage(lists.groupBy("profile").agg(F.max(F.struct("length", "list")).alias("longest")))
+    longest = stage(lists.groupBy("profile").agg(F.expr("max(struct(length, list)) AS longest")))
     shorter = salted_join(on_long_lists.items, longest, "profile").where("list <> longest.list")
     shorter = stage(shorter.select("list", "profile"))
     met = (
@@ -92,9 +93,8 @@ def _long_list_overlaps(on_long_lists: Profiles, lengths: DataFrame, wanted: Dat
     )
     long_lists = F.col("paired") + F.col("owners").isNotNull().cast("int")
     probed = salted_join(probes, on_long_lists.items, ["profile", "list"], "left")
-    return stage(
-        probed.where(long_lists > 0).select("src", "dst", long_lists).toDF(*_PROFILE_PAIR, "long_lists")
-    )
+    overlapping = probed.where(long_lists > 0).select("src", "dst", long_lists)
+    return stage(overlapping.toDF(*_PROFILE_PAIR, "long_lists"))
 
 
 def _best_by_long_lists(on_long_lists: Profiles, overlaps: DataFrame, count: int) -> DataFrame:
@@ -104,7 +104,8 @@ def _best_by_long_lists(on_long_lists: Profiles, overlaps: DataFrame, count: int
     them. One more than `count` is kept because a page finds itself among them.
     """
     leaders = top_per_group(on_long_lists.owners, ["profile"], ["page"], count + 1)
-    related = both_directions(overlaps.where("long_lists > 1").toDF("src", "dst", "shared")).distinct()
+    several = overlaps.where("long_lists > 1").toDF("src", "dst", "shared")
+    related = both_directions(several).distinct()
     partners = salted_join(related, leaders.select(F.col("profile").alias("dst"), "page"), "dst")
     best = top_per_group(partners, ["src"], [F.desc("shared"), "page"], count + 1).select(
         F.col("src").alias("profile"), F.col("page").alias("dst"), "shared"

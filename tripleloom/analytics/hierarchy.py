@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.algorithms.components import strong_components
-from tripleloom.algorithms.traversal import shortest_path_tree, transitive_closure
+from tripleloom.algorithms.traversal import breadth_first, shortest_path_tree, transitive_closure
 from tripleloom.graph import KnowledgeGraph
 from tripleloom.operators.frames import totals
+from tripleloom.operators.relationships import at_both_ends
 from tripleloom.operators.sets import profiles
 from tripleloom.operators.skew import salted_join, tiled_join
 from tripleloom.session import concurrently
-from tripleloom.sources.scratch import Staged
+from tripleloom.sources.scratch import Staged, stage
 
 
 def category_ancestors(graph: KnowledgeGraph) -> DataFrame:
@@ -25,10 +26,7 @@ def category_depths(graph: KnowledgeGraph) -> DataFrame:
 
     All four are null for a category that only cycles lead to.
     """
-    edges = graph.hierarchy.where("src <> dst")
-    categories = graph.categories.rows.select("id", "uri")
-    roots = categories.join(edges.select(F.col("dst").alias("id")).distinct(), "id", "left_anti")
-    tree = shortest_path_tree(edges, roots).join(categories, "id")
+    tree = shortest_path_tree(graph.hierarchy, _roots(graph)).join(graph.categories.rows, "id")
     paths = _paths_from_roots(tree.select("id", "via", F.array("uri").alias("path")))
     return graph.categories.annotated(paths).select(
         "uri",
@@ -39,8 +37,13 @@ def category_depths(graph: KnowledgeGraph) -> DataFrame:
     )
 
 
+def _roots(graph: KnowledgeGraph) -> DataFrame:
+    children = graph.hierarchy.where("src <> dst").selectExpr("dst AS id")
+    return graph.categories.rows.join(children.distinct(), "id", "left_anti")
+
+
 def _paths_from_roots(partial_paths: DataFrame) -> DataFrame:
-    """Complete each `path` by putting that of `via` before it, which doubles its length each time."""
+    """Complete each `path` by putting that of `via` before it, which doubles it each time."""
     unfinished = F.count("via")
     staged = Staged(partial_paths, unfinished=unfinished)
     while staged.measured["unfinished"]:
@@ -68,6 +71,30 @@ def category_cycles(graph: KnowledgeGraph) -> DataFrame:
     return named.select("uri", "group_uri", F.col("size").alias("group_size"), "self_loop")
 
 
+def cycle_closing_edges(graph: KnowledgeGraph) -> DataFrame:
+    """(parent_uri, child_uri, group_uri): edges without which the hierarchy has no cycle.
+
+    Categories are ranked by depth, then by URI. Every cycle has an edge that does not lead down
+    this ranking. No shortest path from a root uses such an edge, so all depths stay as they are.
+    """
+    edges = graph.hierarchy
+    groups, depths = concurrently(
+        graph.spark, lambda: strong_components(edges), lambda: breadth_first(edges, _roots(graph))
+    )
+    ranked = groups.join(depths, "id", "left").selectExpr(
+        "id", "component", "struct(distance IS NULL AS unreached, distance, id) AS rank"
+    )
+    closing = (
+        at_both_ends(edges, stage(ranked), "left")
+        .where("src = dst OR (src_component = dst_component AND dst_rank < src_rank)")
+        .selectExpr("src", "dst", "coalesce(src_component, src) AS group")
+    )
+    named = graph.categories.with_uris(
+        stage(closing), src="parent_uri", dst="child_uri", group="group_uri"
+    )
+    return named.select("parent_uri", "child_uri", "group_uri")
+
+
 def category_rollup(graph: KnowledgeGraph) -> DataFrame:
     """Each category's descendants, own pages, and different pages at all levels below it.
 

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.graph import KnowledgeGraph
@@ -15,9 +15,9 @@ from tripleloom.sources.scratch import stage
 
 def page_degrees(graph: KnowledgeGraph) -> DataFrame:
     """Each page's outgoing, incoming and mutual links, and the `role` that they give it."""
-    pairs = graph.links.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
     mutual = (
-        pairs.count()
+        graph.links.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+        .count()
         .where("count = 2")
         .select(F.explode(F.array("a", "b")).alias("id"), F.lit(1).alias("mutual_links"))
     )
@@ -61,10 +61,14 @@ def two_step_paths(graph: KnowledgeGraph, first: str, middle: str, last: str) ->
     """
     typed = at_both_ends(graph.links, stage(graph.pages_of_classes(first, middle, last)))
 
-    def leads(start: str, end: str):
+    def leads(start: str, end: str) -> Column:
         return F.array_contains("src_classes", start) & F.array_contains("dst_classes", end)
 
-    roles = {"enters": leads(first, middle), "leaves": leads(middle, last), "direct": leads(first, last)}
+    roles = {
+        "enters": leads(first, middle),
+        "leaves": leads(middle, last),
+        "direct": leads(first, last),
+    }
     legs = stage(
         typed.withColumns(roles).where("enters OR leaves OR direct").select("src", "dst", *roles)
     )

@@ -70,6 +70,11 @@ def category_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.category_cycles(load_graph(spark, data_dir))
 
 
+def cycle_closing_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edges to drop for a hierarchy without cycles in which no category changes its depth."""
+    return hierarchy.cycle_closing_edges(load_graph(spark, data_dir))
+
+
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages under every category, through all levels, none counted twice."""
     return hierarchy.category_rollup(load_graph(spark, data_dir))
@@ -85,6 +90,11 @@ def class_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.class_hierarchy(load_graph(spark, data_dir))
 
 
+def implied_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class statements that would complete pages' incomplete chains of classes."""
+    return classes.implied_types(load_graph(spark, data_dir))
+
+
 def most_specific_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's chain of classes reduced to one, for use as a node label."""
     return classes.most_specific_class(load_graph(spark, data_dir))

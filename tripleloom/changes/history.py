@@ -2,12 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.changes.feed import ADD, TRIPLE_KEY
 from tripleloom.changes.triple_store import triple_identity
 from tripleloom.operators.ordering import with_neighbour
+from tripleloom.sources.scratch import stage
+
+_OPENING = ("opened_by", "valid_from")
 
 
 def validity_periods(release: DataFrame, changes: DataFrame) -> DataFrame:
@@ -22,36 +25,33 @@ def validity_periods(release: DataFrame, changes: DataFrame) -> DataFrame:
         (F.col("op") == ADD).alias("adds"),
     )
     # A change that repeats the one before it does nothing. Those that remain alternate.
-    turns = with_neighbour(events, "triple", ["change"], -1, {"earlier": "adds"}).where(
-        ~F.col("adds").eqNullSafe(F.col("earlier"))
-    )
+    events = with_neighbour(stage(events), "triple", ["change"], -1, {"earlier": "adds"})
+    turns = events.where("NOT adds <=> earlier")
     turns = with_neighbour(turns, "triple", ["change"], 1, {"following": "change"})
-    adds, change, following = F.col("adds"), F.col("change"), F.col("following")
-    is_first = F.col("earlier").isNull()
-
-    # Only the meaning of a triple's first change depends on whether the release holds it.
-    released = release.select(triple_identity()).distinct().withColumn("released", F.lit(True))
+    adds, change = F.col("adds"), F.col("change")
+    opening, closing = F.when(adds, change), F.when(adds, F.col("following")).otherwise(change)
+    bounds = {
+        "opened_by": opening["change_id"],
+        "valid_from": opening["changed_at"],
+        "closed_by": closing["change_id"],
+        "valid_to": closing["changed_at"],
+    }
+    periods = turns.withColumns({**bounds, "is_first": F.col("earlier").isNull()})
+    periods = stage(periods.where("is_first OR adds").select("triple.*", *bounds, "is_first"))
+
+    # Only the meaning of a triple's first change depends on whether the release holds it. One
+    # aggregation finds that out and drops the release's repeats, so the release is shuffled once.
+    released = F.col("released")
     first_periods = (
-        released.join(turns.where(is_first), "triple", "full")
-        .where(F.col("released") | adds)
-        .select(
-            _period(
-                F.when(F.col("released").isNull(), change), F.when(adds, following).otherwise(change)
-            )
-        )
+        release.select(*TRIPLE_KEY, F.lit(True).alias("released"))
+        .unionByName(periods.where("is_first"), allowMissingColumns=True)
+        .groupBy(*TRIPLE_KEY)
+        .agg(*(F.max(name).alias(name) for name in bounds), F.bool_or(released).alias("released"))
+        .where(released | F.col("opened_by").isNotNull())
+        .withColumns({name: F.when(released.isNull(), F.col(name)) for name in _OPENING})
+        .drop("released")
     )
-    later_periods = turns.where(~is_first & adds).select(_period(change, following))
-    return first_periods.unionByName(later_periods)
-
-
-def _period(opening: Column, closing: Column) -> list[Column]:
-    return [
-        F.col("triple.*"),
-        opening["change_id"].alias("opened_by"),
-        opening["changed_at"].alias("valid_from"),
-        closing["change_id"].alias("closed_by"),
-        closing["changed_at"].alias("valid_to"),
-    ]
+    return first_periods.unionByName(periods.where("NOT is_first").drop("is_first"))
 
 
 def triples_as_of(periods: DataFrame, moment: datetime) -> DataFrame:

@@ -2,20 +2,34 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripleloom.changes.feed import ADD
 from tripleloom.changes.page_table import KEEP, PageTable
-from tripleloom.changes.triple_store import apply_changes
+from tripleloom.changes.triple_store import apply_changes, latest_changes, triple_identity
 from tripleloom.graph import KnowledgeGraph
 from tripleloom.operators.frames import union_all
-from tripleloom.operators.relationships import ENDS
+from tripleloom.operators.pages import label_title
+from tripleloom.operators.relationships import ENDS, stated_ends
+from tripleloom.operators.rules import taken_from
 from tripleloom.operators.skew import salted_join, salted_joins
 from tripleloom.session import concurrently
 from tripleloom.sources.files import Files
 from tripleloom.sources.scratch import stage
 from tripleloom.sources.tsv import Field, TsvLayout
-from tripleloom.vocabulary import LABELS, NODE_LABELS, RELATIONSHIP_KINDS, WIKI, RelationshipKind
+from tripleloom.vocabulary import (
+    CATEGORIES,
+    CATEGORY,
+    LABELS,
+    ONTOLOGY,
+    PAGE,
+    RELATIONSHIP_KINDS,
+    TYPES,
+    WIKI,
+    RelationshipKind,
+    Vocabulary,
+)
 
 # Ends are named by URI, because new nodes have no id until the store has created them.
 DELTA_LAYOUT = TsvLayout(Field("type"), Field("start_uri"), Field("end_uri"), Field("end_label"))
@@ -28,57 +42,62 @@ def update_pages(table: PageTable, release: KnowledgeGraph, changes: DataFrame)
     Only pages that a change touches are worked out anew, from all of their triples, since removing
     one title may reveal another.
     """
-    about = F.when(F.col("dump") == WIKI, F.col("object")).otherwise(F.col("subject")).alias("uri")
     edits = stage(changes.where(F.col("dump").isin(WIKI, LABELS)))
-    touched = edits.select(about).distinct()
-    stated = release.triples(WIKI).unionByName(release.triples(LABELS)).select("*", about)
+    touched = edits.select(_node_uri()).distinct()
+    stated = release.triples(WIKI).unionByName(release.triples(LABELS)).select("*", _node_uri())
     current = stage(apply_changes(salted_join(stated, touched, "uri", "left_semi"), edits))
     values = KnowledgeGraph.from_triples(current, release.vocabulary).page_values()
     actions = table.set_values(stage(touched.join(values, "uri", "left")))
     others = table.pages().join(touched, "uri", "left_anti")
-    as_before = {"action": F.lit(KEEP), "old_wiki_url": F.col("wiki_url"), "old_title": F.col("title")}
-    return actions.unionByName(others.withColumns(as_before))
+    as_before = (f"'{KEEP}' AS action", "wiki_url AS old_wiki_url", "title AS old_title")
+    return actions.unionByName(others.selectExpr("*", *as_before))
 
 
-def relationship_delta(before: KnowledgeGraph, after: KnowledgeGraph) -> DataFrame:
-    """The relationships that only one graph has, with the `action` that leads to `after`.
+def relationship_delta(release: DataFrame, changes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The relationships that `changes` to the `release`'s triples create or delete (`action`).
 
     That includes those whose triple stayed while one of their ends appeared or vanished. Both
-    graphs are resolved together, so each stated pair is looked up once.
+    releases are resolved together, so each stated pair is looked up once.
     """
-    presence = (
-        partial(stage, _presence(before.named_uris(label), after.named_uris(label)))
-        for label in NODE_LABELS
-    )
-    nodes = dict(zip(NODE_LABELS, concurrently(before.spark, *presence), strict=True))
+    triples = stage(_before_and_after(release, changes), partition_by="dump")
+    presence = [F.bool_or(time).alias(time) for time in ("before", "after")]
+    gives_title = taken_from(LABELS, vocabulary) & label_title(vocabulary).isNotNull()
+    makes_node = {
+        PAGE: taken_from(WIKI, vocabulary) | gives_title,
+        CATEGORY: taken_from(CATEGORIES, vocabulary),
+        ONTOLOGY: taken_from(TYPES, vocabulary),
+    }
+
+    def nodes_of(label: str) -> tuple[str, DataFrame]:
+        return label, stage(triples.where(makes_node[label]).groupBy(_node_uri()).agg(*presence))
+
+    nodes = dict(concurrently(triples.sparkSession, *(partial(nodes_of, x) for x in makes_node)))
+    existed = F.expr("before AND start_before AND end_before")
+    exists = F.expr("after AND start_after AND end_after")
 
     def differences(kind: RelationshipKind) -> DataFrame:
+        stated = triples.where(taken_from(kind.dump, vocabulary)).withColumns(stated_ends(kind))
         ends = {
             f"{side}_uri": nodes[label].toDF(f"{side}_uri", f"{side}_before", f"{side}_after")
-            for side, label in (("start", kind.start_label), ("end", kind.end_label))
+            for side, label in zip(("start", "end"), kind.labels, strict=True)
         }
-        pairs = salted_joins(_presence(before.candidates(kind), after.candidates(kind)), ends)
-        existed, exists = (
-            F.col(time) & F.col(f"start_{time}") & F.col(f"end_{time}") for time in ("before", "after")
-        )
-        return pairs.where(existed != exists).select(
-            F.lit(kind.type).alias("type"),
-            *ENDS,
-            F.lit(kind.end_label).alias("end_label"),
-            F.when(exists, "create").otherwise("delete").alias("action"),
+        return (
+            salted_joins(stated, ends)
+            .withColumns({"before": existed, "after": exists})
+            .groupBy(*ENDS)
+            .agg(*presence)
+            .where("before <> after")
+            .select(
+                F.lit(kind.type).alias("type"),
+                *ENDS,
+                F.lit(kind.end_label).alias("end_label"),
+                F.expr("if(after, 'create', 'delete') AS action"),
+            )
         )
 
     return union_all(map(differences, RELATIONSHIP_KINDS))
 
 
-def _presence(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each different row of either side, with the flags `before` and `after`."""
-    sides = before.withColumn("later", F.lit(False)).unionByName(after.withColumn("later", F.lit(True)))
-    return sides.groupBy(before.columns).agg(
-        F.bool_or(~F.col("later")).alias("before"), F.bool_or("later").alias("after")
-    )
-
-
 def write_delta(delta: DataFrame, folder: str) -> DataFrame:
     """Write `<folder>/creates` and `<folder>/deletes`, and return the delta."""
     paths = {action: f"{folder}/{name}" for action, name in DELTA_FOLDERS.items()}
@@ -90,3 +109,18 @@ def write_delta(delta: DataFrame, folder: str) -> DataFrame:
     )
     concurrently(delta.sparkSession, *writes)
     return delta
+
+
+def _node_uri() -> Column:
+    """The resource that a triple can make a node: a label's subject, and otherwise the object."""
+    return F.when(F.col("dump") == LABELS, F.col("subject")).otherwise(F.col("object")).alias("uri")
+
+
+def _before_and_after(release: DataFrame, changes: DataFrame) -> DataFrame:
+    """The triples of both releases, repeats included, with the flags `before` and `after`."""
+    decided = latest_changes(changes, [triple_identity()])
+    decisions = stage(decided.select("triple", (F.col("op") == ADD).alias("after")))
+    released = salted_join(release.select(triple_identity()), decisions, "triple", "left")
+    return released.selectExpr("triple.*", "true AS before", "after IS NOT FALSE AS after").union(
+        decisions.where("after").selectExpr("triple.*", "false AS before", "after")
+    )

@@ -38,7 +38,7 @@ class PageTable:
         return self._apply(self._beside_stored(values), version=None)
 
     def offer_values(self, values: DataFrame, version: int) -> None:
-        """Add pages, and take over each value that fills a gap or is smaller than the stored one."""
+        """Add pages, and take each value that fills a gap or is smaller than the stored one."""
         if version >= self.table.next_version():
             smallest = {name: F.least(name, f"old_{name}") for name in _VALUES}
             self._apply(self._beside_stored(values).withColumns(smallest), version)

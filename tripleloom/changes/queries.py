@@ -11,10 +11,13 @@ from tripleloom.changes.page_table import PageTable
 from tripleloom.changes.triple_store import TripleStore, apply_changes
 from tripleloom.graph import KnowledgeGraph, load_graph
 from tripleloom.operators.frames import union_all
+from tripleloom.operators.relationships import count_ends
 from tripleloom.operators.triples import parse_triples
+from tripleloom.plans.exports import export_with_ids
+from tripleloom.plans.load_set import LoadSet
 from tripleloom.session import concurrently
-from tripleloom.sources.dumps import Dumps
-from tripleloom.sources.scratch import scratch_path, stage
+from tripleloom.sources.dumps import Dumps, read_vocabulary
+from tripleloom.sources.scratch import scratch_path
 from tripleloom.vocabulary import NODE_LABELS, PAGE
 
 
@@ -57,10 +60,9 @@ def relationship_delta(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the relationships to create and to delete in order to reach the next release."""
-    release = stage(_release(spark, data_dir), partition_by="dump")
     changes = feed.valid_deliveries(feed.read_feed(spark, data_dir))
-    following = stage(apply_changes(release, changes), partition_by="dump")
-    delta = next_release.relationship_delta(*map(KnowledgeGraph.from_triples, (release, following)))
+    vocabulary = read_vocabulary(spark, data_dir)
+    delta = next_release.relationship_delta(_release(spark, data_dir), changes, vocabulary)
     return next_release.write_delta(delta, output_dir or scratch_path(spark, "delta"))
 
 
@@ -68,10 +70,19 @@ def upsert_node_registry(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Give the release's nodes their registered ids, or fresh ones, and retire vanished nodes."""
+    folder = output_dir or scratch_path(spark, "registry")
+    return _register(load_graph(spark, data_dir), data_dir, folder)
+
+
+def import_with_stable_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Import under the ids that earlier loads gave; each node with its relationships counted."""
     graph = load_graph(spark, data_dir)
-    nodes = union_all(graph.named_uris(x).withColumn("label", F.lit(x)) for x in NODE_LABELS)
-    registered = registry.read_registry(spark, f"{data_dir}/node_registry.parquet")
-    return registry.update_registry(registered, nodes, output_dir or scratch_path(spark, "registry"))
+    written = LoadSet(spark, output_dir or scratch_path(spark, "graph"))
+    export_with_ids(graph, _register(graph, data_dir, written.path), written)
+    nodes = count_ends(written.nodes(), written.relationships())
+    return nodes.select("label", "uri", "id", "out_rels", "in_rels")
 
 
 def triple_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -84,4 +95,10 @@ def triple_history(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _release(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_triples(Dumps.tables(spark, data_dir).lines())
+    return parse_triples(Dumps.find(spark, data_dir).lines())
+
+
+def _register(graph: KnowledgeGraph, data_dir: str, folder: str) -> DataFrame:
+    nodes = union_all(graph.named_uris(x).withColumn("label", F.lit(x)) for x in NODE_LABELS)
+    registered = registry.read_registry(graph.spark, f"{data_dir}/node_registry.parquet")
+    return registry.update_registry(registered, nodes, folder)

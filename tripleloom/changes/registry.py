@@ -42,7 +42,7 @@ def update_registry(registry: DataFrame, nodes: DataFrame, folder: str) -> DataF
     )
     fresh = number_rows(matched.where(registry_id.isNull()), ["label", "uri"], "id")
     new = fresh.rows.withColumns(
-        {"id": F.col("id") + highest + 1, "status": F.lit("new"), "loaded_at": F.current_timestamp()}
+        {"id": F.col("id") + highest + 1, "status": F.lit("new"), "loaded_at": F.now()}
     )
     known = matched.where(registry_id.isNotNull()).withColumns(
         {"id": registry_id, "status": F.when(F.col("current"), "kept").otherwise("retired")}

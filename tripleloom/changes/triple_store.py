@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tripleloom.changes.feed import ADD, TRIPLE_KEY
 from tripleloom.functions.ntriples import triple_line
+from tripleloom.operators.skew import salted_join
 from tripleloom.sources.dumps import Dumps, write_dumps
-from tripleloom.sources.scratch import Staged
+from tripleloom.sources.scratch import Staged, stage, temporary_stages
 from tripleloom.sources.table import VersionedTable
-from tripleloom.vocabulary import DUMPS
+from tripleloom.vocabulary import DEFAULT_VOCABULARY, DUMPS, Vocabulary
 
 _TRIPLE_TYPE = f"STRUCT<{', '.join(f'{field}: STRING' for field in TRIPLE_KEY)}>"
 DECISION_FIELDS = "changed_at TIMESTAMP, change_id BIGINT, op STRING"
@@ -43,7 +44,7 @@ def superseding(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
 
 def apply_decisions(release: DataFrame, decisions: DataFrame) -> DataFrame:
     """The triples present after `decisions`, with the deciding `change_id` or null."""
-    untouched = release.select(triple_identity()).join(decisions, "triple", "left_anti")
+    untouched = salted_join(release.select(triple_identity()), decisions, "triple", "left_anti")
     added = decisions.where(F.col("op") == ADD).select("triple", "change_id")
     return untouched.unionByName(added, allowMissingColumns=True).select("triple.*", "change_id")
 
@@ -53,10 +54,16 @@ def apply_changes(release: DataFrame, changes: DataFrame) -> DataFrame:
     return apply_decisions(release, latest_changes(changes, [triple_identity()]))
 
 
-def write_release(triples: DataFrame, folder: str, compression: str = "none") -> Dumps:
+def write_release(
+    triples: DataFrame,
+    folder: str,
+    compression: str = "none",
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+) -> Dumps:
     """Publish triples as six text dumps, ready for a full import."""
     lines = triples.select("dump", triple_line().alias("value"))
-    return write_dumps({d: lines.where(F.col("dump") == d) for d in DUMPS}, folder, compression)
+    by_dump = {dump: lines.where(F.col("dump") == dump) for dump in DUMPS}
+    return write_dumps(by_dump, folder, compression, vocabulary)
 
 
 class TripleStore:
@@ -75,13 +82,12 @@ class TripleStore:
 
     def merge(self, changes: DataFrame) -> int:
         """Merge valid changes, and return for how many triples the deciding change is new."""
-        incoming = Staged(latest_changes(changes, [triple_identity()]))
-        stored = self.decisions.read(matching=incoming.rows.select("triple"))
-        winners = Staged(superseding(incoming.rows, stored, ["triple"]), triples=F.count("*"))
-        if winners.measured["triples"]:
-            self.decisions.commit(winners.rows)
-        incoming.discard()
-        winners.discard()
+        with temporary_stages():
+            incoming = stage(latest_changes(changes, [triple_identity()]))
+            stored = self.decisions.read(matching=incoming.select("triple"))
+            winners = Staged(superseding(incoming, stored, ["triple"]), triples=F.count("*"))
+            if winners.measured["triples"]:
+                self.decisions.commit(winners.rows)
         return winners.measured["triples"]
 
     def triples(self) -> DataFrame:

@@ -16,8 +16,9 @@ from tripleloom.plans.reconcile import ReconciliationError, reconcile
 from tripleloom.session import build_session
 from tripleloom.sources.dumps import Dumps
 from tripleloom.sources.files import Files
-from tripleloom.vocabulary import DEFAULT_VOCABULARY, DUMPS, Vocabulary
+from tripleloom.vocabulary import DUMPS, SUBCATEGORY
 
+_ANY_LANGUAGE = "any"
 _QUERY_PACKAGES = (
     "operators",
     "plans",
@@ -56,7 +57,12 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--resume", action="store_true", help="finish an import that stopped")
     mode.add_argument("--replace", action="store_true", help="take the place of an earlier import")
     importing.add_argument("--archive", help="where earlier output is kept; default OUTPUT-archive")
-    command("check", _check, reads_dumps=True)
+    importing.add_argument("--distinct", action="store_true", help="write each relationship once")
+    importing.add_argument(
+        "--subcategory-type", default=SUBCATEGORY.type, help="type of the hierarchy's relationships"
+    )
+    checking = command("check", _check, reads_dumps=True)
+    checking.add_argument("--distinct", action="store_true", help="the import ran with --distinct")
     command("ingest", _ingest, reads_dumps=True)
 
     merging = command("merge", _merge)
@@ -65,33 +71,32 @@ def _parser() -> argparse.ArgumentParser:
 
     running = command("run", _run)
     running.add_argument("query", choices=_queries(), metavar="query", help="a name from `list`")
-    running.add_argument("tables", help="the folder of Parquet tables")
+    running.add_argument("input", help="the folder of the dumps, change feed and node registry")
     running.add_argument("output", help="a new folder for the result and all that the job writes")
     command("list", _list)
     return parser
 
 
 def _add_dump_options(options: argparse.ArgumentParser) -> None:
-    options.add_argument("input", help="the folder of text dumps, plain or compressed")
+    options.add_argument("input", help="the folder of the dumps: text, archives or tables")
     options.add_argument("output", help="the folder of the result")
     for dump in DUMPS:
         flag = f"--{dump.removeprefix('dump_')}"
         options.add_argument(flag, dest=dump, metavar="NAME", help=f"file name, if not {dump}.nt")
     options.add_argument("--base", help="base IRI of a knowledge base with the standard predicates")
-    options.add_argument("--language", default="en", help="language tag of page titles")
-    options.add_argument("--keep-plus", action="store_true", help="do not read + as a space in titles")
+    options.add_argument("--language", help=f"language tag of page titles, or {_ANY_LANGUAGE}")
+    options.add_argument("--keep-plus", action="store_true", help="+ in a title is not a space")
 
 
 def _dumps(arguments: argparse.Namespace) -> Dumps:
+    """The dumps that the options name. Options go before the folder's own vocabulary file."""
     names = {dump: getattr(arguments, dump) for dump in DUMPS if getattr(arguments, dump)}
-    return Dumps.text(build_session(), arguments.input, names)
-
-
-def _vocabulary(arguments: argparse.Namespace) -> Vocabulary:
-    words = Vocabulary.standard(arguments.base) if arguments.base else DEFAULT_VOCABULARY
-    return dataclasses.replace(
-        words, title_language=arguments.language, plus_as_space=not arguments.keep_plus
-    )
+    spark, folder = build_session(), arguments.input
+    dumps = Dumps.text(spark, folder, names) if names else Dumps.find(spark, folder)
+    fields = {"plus_as_space": False} if arguments.keep_plus else {}
+    if language := arguments.language:
+        fields["title_language"] = None if language == _ANY_LANGUAGE else language
+    return dataclasses.replace(dumps, vocabulary=dumps.vocabulary.changed(arguments.base, **fields))
 
 
 def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -107,7 +112,8 @@ def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _import(arguments: argparse.Namespace) -> None:
     """Turn six dumps into three node folders and three relationship folders."""
     dumps = _dumps(arguments)
-    importer = Importer(dumps, LoadSet(dumps.spark, arguments.output), _vocabulary(arguments))
+    output = LoadSet(dumps.spark, arguments.output)
+    importer = Importer(dumps, output, arguments.distinct, arguments.subcategory_type)
     if arguments.resume:
         importer.resume(arguments.archive)
     elif arguments.replace:
@@ -119,7 +125,7 @@ def _import(arguments: argparse.Namespace) -> None:
 def _check(arguments: argparse.Namespace) -> None:
     """Check a finished import against its dumps and account for every line."""
     dumps = _dumps(arguments)
-    fates = reconcile(dumps, LoadSet(dumps.spark, arguments.output), _vocabulary(arguments))
+    fates = reconcile(dumps, LoadSet(dumps.spark, arguments.output), arguments.distinct)
     fates.orderBy("dump", "fate").show(100, truncate=False)
 
 
@@ -139,7 +145,7 @@ def _run(arguments: argparse.Namespace) -> None:
     Files(spark).require_absent([arguments.output])
     writes = "output_dir" in inspect.signature(query).parameters
     options = {"output_dir": f"{arguments.output}/written"} if writes else {}
-    query(spark, arguments.tables, **options).write.parquet(f"{arguments.output}/result")
+    query(spark, arguments.input, **options).write.parquet(f"{arguments.output}/result")
 
 
 def _list(arguments: argparse.Namespace) -> None:

@@ -6,5 +6,5 @@ from pyspark.sql import Column
 
 
 def at_least(count: Column, share: Fraction, whole: Column) -> Column:
-    """Whether `count` is at least `share` of `whole`, in integers, so that the boundary is exact."""
+    """Whether `count` is at least `share` of `whole`, in integers, so the boundary is exact."""
     return count * share.denominator >= whole * share.numerator

@@ -48,9 +48,10 @@ def resolve_escapes(text: Column) -> Column:
     def resolve(token: Column) -> Column:
         # The byte order mark keeps an escaped U+FEFF from being taken for one.
         utf32 = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.substring(token, 3, 8), 8, "0")))
+        short = F.translate(F.substring(token, 2, 1), "tbnrf", "\t\b\n\r\f")
         return (
             F.when(~token.startswith("\\") | (token == "\\"), token)
-            .when(F.length(token) == 2, F.translate(F.substring(token, 2, 1), "tbnrf", "\t\b\n\r\f"))
+            .when(F.length(token) == 2, short)
             .otherwise(F.decode(utf32, "UTF-32"))
         )
 

@@ -68,10 +68,8 @@ class KnowledgeGraph:
         self._locks: dict[tuple, threading.Lock] = {}
 
     @classmethod
-    def from_dumps(
-        cls, dumps: Dumps, vocabulary: Vocabulary = DEFAULT_VOCABULARY
-    ) -> "KnowledgeGraph":
-        return cls(dumps.spark, dumps.lines, vocabulary)
+    def from_dumps(cls, dumps: Dumps) -> "KnowledgeGraph":
+        return cls(dumps.spark, dumps.lines, dumps.vocabulary)
 
     @classmethod
     def from_triples(
@@ -122,12 +120,16 @@ class KnowledgeGraph:
         """The `uri` of every node of a label, once, for work that needs no ids."""
         return stage(self.named_uris(label).distinct())
 
+    def node_values(self, label: str) -> DataFrame:
+        """The `uri` and the properties of every node of a label."""
+        if label == PAGE:
+            return self.page_values()
+        return nodes.with_spelt_titles(label, self.named_uris(label), self.vocabulary)
+
     @_built_once
     def numbered(self, label: str) -> Nodes:
         """The nodes of a label, numbered from 0."""
-        if label == PAGE:
-            return Nodes.numbered(PAGE, self.page_values())
-        return nodes.titled_nodes(label, self.named_uris(label), self.vocabulary)
+        return Nodes.numbered(label, self.node_values(label))
 
     def node_counts(self, *labels: str) -> dict[str, int]:
         """The numbers of nodes by label. Their tables are built side by side."""
@@ -161,6 +163,11 @@ class KnowledgeGraph:
         sample = partial(self._sample, kind)
         return relationships.encode(self.candidates(kind), starts, ends, kind.type, sample)
 
+    def numbered_relationships(self, kind: RelationshipKind) -> DataFrame:
+        """`relationships` between the `numbered` nodes, whose ids count from 0 for each label."""
+        indexes = {label: self.numbered(label).rows for label in self.node_counts(*kind.labels)}
+        return self.relationships(kind, indexes)
+
     def mark_known_ends(self, kind: RelationshipKind, pairs: DataFrame | None = None) -> DataFrame:
         """The candidates of a kind, or rows made from them, with `has_start` and `has_end`."""
         # Categories and classes are made from the starts of these two kinds.
@@ -259,12 +266,9 @@ class KnowledgeGraph:
         return relationships.candidates(self._relevant(kind.dump, fraction), kind, self.vocabulary)
 
     def _id_pairs(self, kind: RelationshipKind) -> DataFrame:
-        indexes = {label: self.numbered(label).rows for label in self.node_counts(*kind.labels)}
-        return self.relationships(kind, indexes).select("start_id", "end_id").toDF("src", "dst")
+        return self.numbered_relationships(kind).selectExpr("start_id AS src", "end_id AS dst")
 
 
-def load_graph(
-    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
-) -> KnowledgeGraph:
-    """The graph of the dump tables in `data_dir`."""
-    return KnowledgeGraph.from_dumps(Dumps.tables(spark, data_dir), vocabulary)
+def load_graph(spark: SparkSession, data_dir: str) -> KnowledgeGraph:
+    """The graph of the dumps in `data_dir`."""
+    return KnowledgeGraph.from_dumps(Dumps.find(spark, data_dir))

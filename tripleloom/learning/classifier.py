@@ -39,9 +39,9 @@ def class_probabilities(labels: DataFrame, kinds: Sequence[DataFrame], classes:
         return examples.rows.select("page", F.lit(prior).alias("probabilities"))
 
     features = [column for column in examples.rows.columns if column not in labels.columns]
-    training = VectorAssembler(inputCols=features, outputCol="features").transform(
-        examples.rows.where(label.isNotNull()).withColumn("label", F.array_position(F.lit(seen), label) - 1)
-    )
+    place_among_seen = F.array_position(F.lit(seen), label) - 1
+    labelled = examples.rows.where(label.isNotNull()).withColumn("label", place_among_seen)
+    training = VectorAssembler(inputCols=features, outputCol="features").transform(labelled)
     model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=25).fit(training)
     # Rounding keeps the order in which tasks finish from showing in the predictions.
     weights = np.round(model.coefficientMatrix.toArray(), 4).tolist()
@@ -53,15 +53,15 @@ def class_probabilities(labels: DataFrame, kinds: Sequence[DataFrame], classes:
     return _softmax(examples.rows.select("page", F.array(logits).alias("logits")), classes)
 
 
-def _vote_features(labels: DataFrame, page_traits: DataFrame, kinds: int, classes: int) -> DataFrame:
+def _vote_features(
+    labels: DataFrame, page_traits: DataFrame, kinds: int, classes: int
+) -> DataFrame:
     """`labels` with one column per kind and class: the mean share of that class in its traits."""
     label = F.col("label")
     voters = stage(salted_join(page_traits, labels.where(label.isNotNull()), "page", "left"))
-    tallies = (
-        voters.where(label.isNotNull())
-        .groupBy(TRAIT)
-        .agg(F.count("*").alias("votes"), *(F.count_if(label == c).alias(f"for_{c}") for c in range(classes)))
-    )
+    by_class = (F.count_if(label == c).alias(f"for_{c}") for c in range(classes))
+    labelled = voters.where(label.isNotNull())
+    tallies = labelled.groupBy(TRAIT).agg(F.count("*").alias("votes"), *by_class)
     others = F.col("votes") - label.isNotNull().cast("int")
     shares = {
         f"share_{c}": (F.col(f"for_{c}") - label.eqNullSafe(c).cast("int")) / (others + 1)
@@ -129,13 +129,15 @@ def predict_classes(
         _most_likely(class_uris).alias("predicted_class"),
         F.array_max("probabilities").alias("confidence"),
     )
+    is_of = [F.col("known_class") == uri for uri in class_uris]
 
     def sizes_in(part: str) -> Column:
-        return F.array(*(F.count_if((split == part) & (F.col("known_class") == uri)) for uri in class_uris))
+        return F.array(*(F.count_if((split == part) & of_class) for of_class in is_of))
 
     is_hit = (split == "test") & (F.col("known_class") == F.col("predicted_class"))
     predictions = stage(predicted)
-    train, test, hits = predictions.agg(sizes_in("train"), sizes_in("test"), F.count_if(is_hit)).first()
+    counts = predictions.agg(sizes_in("train"), sizes_in("test"), F.count_if(is_hit))
+    train, test, hits = counts.first()
     return predictions, Evaluation(sum(test), hits, test[train.index(max(train))])
 
 
@@ -157,12 +159,17 @@ def flag_wrong_types(
         .groupBy("class", "label")
         .count()
         .groupBy("class")
-        .agg(F.max_by("label", "count").alias("top"), F.max("count").alias("most"), F.sum("count").alias("all"))
+        .agg(
+            F.max_by("label", "count").alias("top"),
+            F.max("count").alias("most"),
+            F.sum("count").alias("all"),
+        )
         .where(at_least(F.col("most"), Fraction(9, 10), F.col("all")))
     )
     flagged = (
         salted_joins(graph.typings, {"class": stage(families), "page": opinions})
-        .withColumns({"support": F.get("probabilities", "top"), "confidence": F.array_max("probabilities")})
+        .withColumn("support", F.get("probabilities", "top"))
+        .withColumn("confidence", F.array_max("probabilities"))
         .where((F.col("support") < max_support) & (F.col("confidence") > 0.5))
     )
     named = graph.classes.with_uris(stage(flagged), **{"class": "class_uri"})

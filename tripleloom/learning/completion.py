@@ -11,8 +11,7 @@ from tripleloom.graph import KnowledgeGraph
 from tripleloom.learning import traits, vectors
 from tripleloom.learning.holdout import Evaluation, is_held_out
 from tripleloom.learning.suggestions import evaluate, suggest
-from tripleloom.operators.nodes import Nodes
-from tripleloom.operators.relationships import both_directions, encode
+from tripleloom.operators.relationships import undirected
 from tripleloom.session import concurrently
 from tripleloom.sources.scratch import stage
 from tripleloom.vocabulary import MEMBERSHIP, PAGE_LINK, RelationshipKind
@@ -24,7 +23,7 @@ def missing_links(
     """Suggest links from what similar pages link to, and from links that are not returned."""
     (visible, hidden), _ = concurrently(
         graph.spark,
-        lambda: _split(graph, PAGE_LINK, graph.pages, held_out),
+        lambda: _split(graph, PAGE_LINK, held_out),
         lambda: graph.prepare("memberships", "typings"),
     )
     kinds = [
@@ -45,29 +44,33 @@ def missing_categories(
     """Suggest categories from those of neighbouring pages and of pages filed alike."""
     (visible, hidden), neighbours = concurrently(
         graph.spark,
-        lambda: _split(graph, MEMBERSHIP, graph.categories, held_out),
+        lambda: _split(graph, MEMBERSHIP, held_out),
         lambda: graph.neighbours,
     )
     kinds = [traits.every_page(graph.pages.rows), traits.circles(graph.pages.rows, neighbours)]
     suggested = stage(suggest(visible, kinds, count))
     evaluation = evaluate(suggested, visible, hidden, count)
-    named = graph.pages.with_uris(graph.categories.with_uris(suggested, item="category_uri"), page="uri")
+    named = graph.categories.with_uris(suggested, item="category_uri")
+    named = graph.pages.with_uris(named, page="uri")
     return named.select("uri", "position", "category_uri", "score"), evaluation
 
 
 def page_embeddings(graph: KnowledgeGraph, held_out: int = 2) -> DataFrame:
     """(uri, embedding) for the pages at either end of a link that is not held out."""
-    visible, _ = _split(graph, PAGE_LINK, graph.pages, held_out)
-    neighbours = stage(both_directions(visible.toDF("src", "dst")).distinct())
+    visible, _ = _split(graph, PAGE_LINK, held_out)
+    neighbours = stage(undirected(visible.toDF("src", "dst")))
     return vectors.embed(neighbours).join(graph.pages.rows, "id").select("uri", "embedding")
 
 
 def _split(
-    graph: KnowledgeGraph, kind: RelationshipKind, starts: Nodes, held_out: int
+    graph: KnowledgeGraph, kind: RelationshipKind, held_out: int
 ) -> tuple[DataFrame, DataFrame]:
     """The visible and the hidden (page, item) pairs; the item is a link's target or a category."""
     page, item = ("start", "end") if kind == PAGE_LINK else ("end", "start")
     hidden = is_held_out(f"{page}_uri", f"{item}_uri", sixteenths=held_out)
-    encoded = encode(graph.candidates(kind), starts.rows, graph.pages.rows, kind.type)
-    pairs = stage(encoded.select(f"{page}_id", f"{item}_id", hidden).toDF("page", "item", "hidden").distinct())
+    encoded = graph.numbered_relationships(kind)
+    if kind == PAGE_LINK:
+        encoded = encoded.where("start_id <> end_id")
+    pairs = encoded.select(f"{page}_id", f"{item}_id", hidden).toDF("page", "item", "hidden")
+    pairs = stage(pairs.distinct())
     return pairs.where("NOT hidden").drop("hidden"), pairs.where("hidden").drop("hidden")

@@ -13,7 +13,7 @@ logger = logging.getLogger(__name__)
 
 
 def is_held_out(*uris: str, sixteenths: int) -> Column:
-    """Picks about `sixteenths` / 16 of the rows by the MD5 of their URIs, alike in every release."""
+    """Picks about `sixteenths` / 16 of the rows by the MD5 of their URIs, alike in all runs."""
     return F.substring(F.md5(F.concat_ws(" ", *uris)), 1, 1) < f"{sixteenths:x}"
 
 

@@ -41,18 +41,14 @@ def suggest(
     """
     known = known.toDF("page", "item")
     kinds = [traits.min_hashes(known), *kinds]
-    evidence = [_matching_rules(known, traits.combined(kinds)), known.withColumn("has", F.lit(True))]
+    rules = _matching_rules(known, traits.combined(kinds))
+    evidence = [rules, known.withColumn("has", F.lit(True))]
     for kind, pairs in enumerate(hints, len(kinds)):
         certain = dict.fromkeys(("confidence", "among_others"), F.lit(1.0))
         evidence.append(pairs.toDF("page", "item").withColumns({"kind": F.lit(kind), **certain}))
 
-    # A page that has the item is judged by the other pages alone. Its features then look as they
-    # would if the item were missing, which is the case that the weights are for.
     has = F.count("has") > 0
-    features = {
-        f"kind_{kind}": F.when(has, _of_kind(kind, "among_others")).otherwise(_of_kind(kind, "confidence"))
-        for kind in range(len(kinds) + len(hints))
-    }
+    features = {f"kind_{kind}": _feature(kind, has) for kind in range(len(kinds) + len(hints))}
     pairs = (
         union_all(evidence)
         .where(F.lit(True) if allowed is None else allowed)
@@ -67,8 +63,17 @@ def suggest(
     return top_per_group(lacking.where("score > 0"), ["page"], [F.desc("score"), "item"], count)
 
 
-def _of_kind(kind: int, column: str) -> Column:
-    return exact_sum(F.when(F.col("kind") == kind, F.col(column)))
+def _feature(kind: int, has_item: Column) -> Column:
+    """The summed confidence of one kind of evidence.
+
+    A page that has the item is judged by the other pages alone. Its features then look as they
+    would if the item were missing, which is the case that the weights are for.
+    """
+
+    def summed(column: str) -> Column:
+        return exact_sum(F.when(F.col("kind") == kind, F.col(column)))
+
+    return F.when(has_item, summed("among_others")).otherwise(summed("confidence"))
 
 
 def _matching_rules(known: DataFrame, page_traits: DataFrame) -> DataFrame:
@@ -90,8 +95,9 @@ def _matching_rules(known: DataFrame, page_traits: DataFrame) -> DataFrame:
     sizes = page_traits.groupBy(TRAIT).agg(F.count("*").alias("pages"))
     rules = (
         salted_join(stage(supported), sizes, TRAIT)
-        .select(*TRAIT, "item", confidence(0).alias("confidence"), confidence(1).alias("among_others"))
+        .withColumns({"confidence": confidence(0), "among_others": confidence(1)})
         .where(F.col("confidence").isNotNull())
+        .drop("support", "pages")
     )
     return tiled_join(page_traits, stage(rules), TRAIT).drop("trait")
 
@@ -106,7 +112,11 @@ def _learn_weights(examples: Staged, features: list[str]) -> list[float]:
 
 
 def evaluate(
-    suggested: DataFrame, known: DataFrame, hidden: DataFrame, count: int, barred: DataFrame | None = None
+    suggested: DataFrame,
+    known: DataFrame,
+    hidden: DataFrame,
+    count: int,
+    barred: DataFrame | None = None,
 ) -> Evaluation:
     """Count the `hidden` pairs among the suggestions, and among each page's most popular items.
 

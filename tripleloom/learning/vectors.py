@@ -1,4 +1,4 @@
-"""Page vectors by random projection (Chen, Sultan, Tian, Chen and Skiena, 2019), and topics from them.
+"""Page vectors by random projection (Chen and others, 2019), and topics made from them.
 
 Every page starts with a random vector and repeatedly takes in those of its neighbours. Pages that
 lie in the same neighbourhoods end up pointing the same way. There is no model to hold or to
@@ -14,7 +14,7 @@ from tripleloom.algorithms.adjacency import Adjacency, with_self_loops
 from tripleloom.graph import KnowledgeGraph
 from tripleloom.operators.frames import union_all
 from tripleloom.operators.ordering import top_per_group
-from tripleloom.operators.skew import salted_join, salted_joins
+from tripleloom.operators.skew import salted_join
 from tripleloom.sources.scratch import stage
 
 DIMENSIONS = 32
@@ -42,10 +42,11 @@ def _unit_sums(vectors: DataFrame) -> DataFrame:
 def _smoothed(start: DataFrame, neighbours: DataFrame, steps: int) -> DataFrame:
     """(id, embedding) after `steps` of summing. A page with many neighbours tells each less."""
     start = stage(_unit_sums(start))
+    damped_axes = [f"{axis} / sqrt(terms) AS {axis}" for axis in _AXES]
     with Adjacency(with_self_loops(neighbours, start), load=DIMENSIONS) as adjacency:
 
         def step(vectors: DataFrame) -> DataFrame:
-            damped = vectors.selectExpr("id", *(f"{axis} / sqrt(terms) AS {axis}" for axis in _AXES))
+            damped = vectors.selectExpr("id", *damped_axes)
             return _unit_sums(adjacency.send(damped).selectExpr("dst AS id", *_AXES))
 
         vectors = adjacency.repeat(start, step, steps)
@@ -72,7 +73,7 @@ def cluster_pages(graph: KnowledgeGraph, topics: int = 24, described_by: int = 5
         ]
     )
     vectors = _smoothed(evidence, graph.neighbours, steps=2)
-    points = vectors.select(F.col("id").alias("page"), array_to_vector("embedding").alias("features"))
+    points = vectors.select("id", array_to_vector("embedding")).toDF("page", "features")
     if vectors.isEmpty():
         assigned = points.select("page", F.lit(0).alias("topic"))
     else:
@@ -86,11 +87,11 @@ def cluster_pages(graph: KnowledgeGraph, topics: int = 24, described_by: int = 5
 def _describe_topics(graph: KnowledgeGraph, assigned: DataFrame, count: int) -> DataFrame:
     """Each topic's size and the categories that are both common in it and rare outside it."""
     shared = salted_join(graph.memberships, assigned, "page").groupBy("topic", "category").count()
-    lookups = {"category": graph.memberships.groupBy("category").agg(F.count("*").alias("pages"))}
-    typicality = F.col("count") * (F.col("count") / F.col("pages"))
-    typical = top_per_group(salted_joins(shared, lookups), ["topic"], [typicality.desc(), "category"], count)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "uri")))["uri"]
-    named = graph.categories.with_uris(typical, category="uri").groupBy("topic").agg(in_order.alias("uris"))
+    members = graph.memberships.groupBy("category").agg(F.count("*").alias("pages"))
+    order = [F.expr("count * (count / pages)").desc(), "category"]
+    typical = top_per_group(salted_join(shared, members, "category"), ["topic"], order, count)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "uri")))["uri"].alias("uris")
+    named = graph.categories.with_uris(typical, category="uri").groupBy("topic").agg(in_order)
     sizes = assigned.groupBy("topic").agg(F.count("*").alias("topic_size"))
     return sizes.join(named, "topic", "left").select(
         "topic", "topic_size", F.coalesce("uris", F.array()).alias("typical_categories")

@@ -22,7 +22,7 @@ def totals(key: str, *counts: DataFrame) -> DataFrame:
     return rows.groupBy(key).agg(*sums)
 
 
-def totals_for(key: str, values: Iterable[str], *counts: DataFrame) -> DataFrame:
+def totals_for(key: str, values: Iterable[str | int], *counts: DataFrame) -> DataFrame:
     """`totals` with a row for each of `values`, even if nothing was counted for it."""
     one_row = counts[0].sparkSession.range(0, 1, 1, 1)
     return totals(key, one_row.select(F.explode(F.lit(list(values))).alias(key)), *counts)

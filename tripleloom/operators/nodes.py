@@ -50,7 +50,7 @@ class Nodes:
         return salted_joins(rows, lookups, "left")
 
 
-def titled_nodes(label: str, uris: DataFrame, vocabulary: Vocabulary) -> Nodes:
-    """A category or class node for every different `uri`, with the title that the URI spells."""
+def with_spelt_titles(label: str, uris: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Every different `uri` of a category or class, with the `title` that it spells."""
     title = title_from_name(NAME_FROM_URI[label](F.col("uri")), vocabulary.plus_as_space)
-    return Nodes.numbered(label, uris.distinct().withColumn("title", title))
+    return uris.distinct().withColumn("title", title)

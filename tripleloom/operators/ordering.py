@@ -85,6 +85,6 @@ def top_per_group(
 
 
 def top_overall(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first `count` rows, with their `position` counted from 1. Each task keeps only as many."""
+    """The first `count` rows, with their `position` from 1. Each task keeps only as many."""
     first = rows.orderBy(*order).limit(count)
     return first.withColumn("position", F.row_number().over(Window.orderBy(*order)))

@@ -15,9 +15,14 @@ def wiki_links(triples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def in_title_language(vocabulary: Vocabulary) -> Column:
+    language = vocabulary.title_language
+    return F.lit(True) if language is None else F.col("lang").eqNullSafe(language)
+
+
 def label_title(vocabulary: Vocabulary) -> Column:
     """The title that a label gives; null if it is in another language, undecodable or empty."""
-    usable = (F.col("lang") == vocabulary.title_language) & (F.col("object") != "")
+    usable = in_title_language(vocabulary) & (F.col("object") != "")
     return F.when(usable, decode_title(F.col("object"), vocabulary.plus_as_space))
 
 

@@ -21,7 +21,7 @@ from tripleloom.vocabulary import (
 
 def scan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of lines in each dump."""
-    dumps = Dumps.tables(spark, data_dir)
+    dumps = Dumps.find(spark, data_dir)
     return union_all(
         dumps.lines(dump).agg(F.lit(dump).alias("dump"), F.count("*").alias("line_count"))
         for dump in DUMPS
@@ -30,7 +30,7 @@ def scan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every triple line of the six dumps, split into its terms."""
-    return triples.parse_triples(Dumps.tables(spark, data_dir).lines())
+    return triples.parse_triples(Dumps.find(spark, data_dir).lines())
 
 
 def wiki_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,11 +51,12 @@ def mark_known_ends(
 ) -> DataFrame:
     """Add `has_start` and `has_end`: whether each end is a `uri` of `starts` and of `ends`.
 
-    Without `starts`, every start counts as known.
+    Without `starts`, every start counts as known. Ends are looked up first, so a filter for missing
+    ones leaves few rows for the second join.
     """
     known = {
         f"{side}_uri": nodes.selectExpr(f"uri AS {side}_uri", f"true AS has_{side}")
-        for side, nodes in (("start", starts), ("end", ends))
+        for side, nodes in (("end", ends), ("start", starts))
         if nodes is not None
     }
     if starts is None:

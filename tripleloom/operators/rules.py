@@ -48,3 +48,8 @@ def dump_rule(dump: str, vocabulary: Vocabulary) -> DumpRule:
         BROADER: filed_under,
         TYPES: DumpRule((vocabulary.type,)),
     }[dump]
+
+
+def taken_from(dump: str, vocabulary: Vocabulary) -> Column:
+    """Among the triples or changes of all dumps, those that the import takes from `dump`."""
+    return (F.col("dump") == dump) & dump_rule(dump, vocabulary).accepts()

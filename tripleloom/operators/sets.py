@@ -27,6 +27,7 @@ def profiles(members: DataFrame, owner: str, item: str) -> Profiles:
     `members` holds each (owner, item) once. Sets are told apart by their size and a 128-bit
     fingerprint that is summed up before the shuffle, so no set is ever gathered.
     """
+    members = members.select(owner, item)
     fingerprints = members.groupBy(owner).agg(
         F.count("*").alias("_size"),
         *(F.bit_xor(F.xxhash64(F.lit(half), item)).alias(f"_bits_{half}") for half in (0, 1)),
@@ -37,7 +38,7 @@ def profiles(members: DataFrame, owner: str, item: str) -> Profiles:
     )
     assigned = stage(salted_join(fingerprints, different, key).drop(*key))
     models = assigned.where(F.col(owner) == F.col("profile"))
-    items = salted_join(members.select(owner, item), models, owner).select("profile", item, "owners")
+    items = salted_join(members, models, owner).select("profile", item, "owners")
     return Profiles(assigned.select(owner, "profile"), stage(items))
 
 
@@ -53,7 +54,8 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_shared: int = 1) -
     """
     members = members.toDF("set", "item")
     frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
-    ranked = position_in_group(salted_join(members, frequencies, "item"), ["set"], ["frequency", "item"])
+    counted = salted_join(members, frequencies, "item")
+    ranked = position_in_group(counted, ["set"], ["frequency", "item"])
     left_over = F.col("group_size") - F.col("position")
     heads = stage(
         ranked.where(

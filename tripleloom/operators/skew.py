@@ -45,7 +45,7 @@ def _rows_per_tile(spark: SparkSession) -> int:
 
 
 def _is_large(rows: DataFrame) -> bool:
-    return input_bytes(rows) >= int(rows.sparkSession.conf.get(MIN_INPUT_BYTES, str(32 << 20)))
+    return input_bytes(rows) >= int(rows.sparkSession.conf.get(MIN_INPUT_BYTES, str(8 << 20)))
 
 
 def _gets_broadcast(rows: DataFrame) -> bool:

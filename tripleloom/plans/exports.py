@@ -1,15 +1,16 @@
-"""Other shapes of the graph for other stores: weighted links, documents and a cut by category."""
+"""Other shapes of the graph for other stores: weighted links, documents and other load sets."""
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.algorithms.traversal import breadth_first
 from tripleloom.graph import KnowledgeGraph
 from tripleloom.operators.frames import union_all
 from tripleloom.operators.skew import salted_join
-from tripleloom.plans.importer import STAGES
+from tripleloom.plans.importer import STAGES, Stage
 from tripleloom.plans.load_set import OUTPUTS, RELATIONSHIP_LAYOUT, LoadSet
 from tripleloom.session import concurrently
 from tripleloom.sources.files import Files
@@ -28,10 +29,10 @@ def export_weighted_links(graph: KnowledgeGraph, folder: str) -> DataFrame:
     start, end = F.col("start_id"), F.col("end_id")
     ascending = start <= end
 
-    def end_of(lower: bool, field: str):
+    def end_of(lower: bool, field: str) -> Column:
         return F.when(ascending == lower, F.col(f"start_{field}")).otherwise(F.col(f"end_{field}"))
 
-    def direction(source: str, target: str):
+    def direction(source: str, target: str) -> Column:
         return F.struct(
             F.col(f"{source}_uri").alias("start_uri"),
             F.col(f"{target}_uri").alias("end_uri"),
@@ -41,7 +42,7 @@ def export_weighted_links(graph: KnowledgeGraph, folder: str) -> DataFrame:
             F.col(f"from_{target}").alias("back_weight"),
         )
 
-    # Both directions of a pair are counted in one group, which saves joining the links to themselves.
+    # Both directions of a pair are counted in one group, which saves a self-join.
     pairs = (
         graph.relationships(PAGE_LINK)
         .groupBy(
@@ -103,17 +104,42 @@ def export_subgraph(graph: KnowledgeGraph, category_uri: str, output: LoadSet) -
     held = salted_join(graph.memberships, categories, "category", "left_semi")
     pages = stage(held.select("page").distinct())
     classes = salted_join(graph.typings, pages, "page", "left_semi").select("class").distinct()
+    chosen = {PAGE: pages, CATEGORY: categories, ONTOLOGY: classes}
 
-    def select(label: str, chosen: DataFrame) -> DataFrame:
-        ids = chosen.select((chosen[0] + graph.first_id(label)).alias("id"))
-        return stage(graph.nodes(label).join(ids, "id", "left_semi"))
+    def selected(label: str) -> DataFrame:
+        ids = chosen[label].select((chosen[label][0] + graph.first_id(label)).alias("id"))
+        return graph.nodes(label).join(ids, "id", "left_semi")
 
-    chosen = {PAGE: pages, CATEGORY: categories, ONTOLOGY: classes}
-    selected = concurrently(graph.spark, *(partial(select, *item) for item in chosen.items()))
-    nodes = dict(zip(chosen, selected, strict=True))
-    writes = []
-    for step in STAGES:
-        relationships = union_all(graph.relationships(kind, nodes) for kind in step.kinds)
-        writes.append(partial(output.write, step.nodes, nodes[step.label]))
-        writes.append(partial(output.write, step.relationships, relationships))
-    concurrently(graph.spark, *writes)
+    _write_load_set(graph, selected, output)
+
+
+def export_with_ids(graph: KnowledgeGraph, ids: DataFrame, output: LoadSet) -> None:
+    """Write the graph as a load set whose nodes have the given (label, uri, id)."""
+    Files(graph.spark).require_absent(map(output.folder, OUTPUTS))
+
+    def identified(label: str) -> DataFrame:
+        own = ids.where(F.col("label") == label).select("label", "uri", "id")
+        return graph.node_values(label).join(own, "uri")
+
+    _write_load_set(graph, identified, output)
+
+
+def _write_load_set(
+    graph: KnowledgeGraph, nodes_of: Callable[[str], DataFrame], output: LoadSet
+) -> None:
+    """Write the nodes that `nodes_of` gives for each label, and the relationships between them."""
+
+    def staged(label: str) -> tuple[str, DataFrame]:
+        return label, stage(nodes_of(label))
+
+    nodes = dict(concurrently(graph.spark, *(partial(staged, step.label) for step in STAGES)))
+
+    def write_relationships(step: Stage) -> None:
+        rows = union_all(graph.relationships(kind, nodes) for kind in step.kinds)
+        output.write(step.relationships, rows)
+
+    concurrently(
+        graph.spark,
+        *(partial(output.write, step.nodes, nodes[step.label]) for step in STAGES),
+        *(partial(write_relationships, step) for step in STAGES),
+    )

@@ -15,7 +15,9 @@ from functools import partial
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripleloom.graph import KnowledgeGraph
 from tripleloom.operators.frames import union_all
 from tripleloom.operators.triples import quarantined
 from tripleloom.plans import load_set
@@ -24,21 +26,21 @@ from tripleloom.plans.load_set import LoadSet, Output
 from tripleloom.session import concurrently
 from tripleloom.sources.dumps import Dumps
 from tripleloom.sources.files import Files
+from tripleloom.sources.scratch import temporary_stages
 from tripleloom.sources.single_file import STAGING_SUFFIX
 from tripleloom.vocabulary import (
     BROADER,
     CATEGORIES,
     CATEGORY,
-    DEFAULT_VOCABULARY,
     LABELS,
     LINKS,
     ONTOLOGY,
     PAGE,
     RELATIONSHIP_KINDS,
+    SUBCATEGORY,
     TYPES,
     WIKI,
     RelationshipKind,
-    Vocabulary,
 )
 
 
@@ -72,14 +74,45 @@ ONTOLOGY_STAGE = Stage(ONTOLOGY, (TYPES,), load_set.ONTOLOGY_NODES, load_set.ONT
 STAGES = (PAGE_STAGE, CATEGORY_STAGE, ONTOLOGY_STAGE)
 
 
-class Importer:
-    """Imports `dumps` into `output`."""
+@dataclass(frozen=True)
+class _IdSpace:
+    """The ids of one run: its `labels` follow each other from `first_id`, after earlier `pages`."""
+
+    graph: KnowledgeGraph
+    labels: list[str]
+    first_id: int
+    pages: DataFrame | None
+
+    def id_after(self, label: str) -> int:
+        counts = self.graph.node_counts(*self.labels[: self.labels.index(label) + 1])
+        return self.first_id + sum(counts.values())
+
+    def nodes(self, label: str) -> DataFrame:
+        if label not in self.labels:
+            return self.pages
+        numbered = self.graph.numbered(label)
+        return numbered.starting_at(self.id_after(label) - numbered.count)
+
 
-    def __init__(self, dumps: Dumps, output: LoadSet, vocabulary: Vocabulary = DEFAULT_VOCABULARY):
+class Importer:
+    """Imports `dumps` into `output`.
+
+    With `distinct`, a relationship that is stated several times is written once. A
+    `subcategory_type` tells the hierarchy apart from the memberships of pages.
+    """
+
+    def __init__(
+        self,
+        dumps: Dumps,
+        output: LoadSet,
+        distinct: bool = False,
+        subcategory_type: str = SUBCATEGORY.type,
+    ):
         self.spark = dumps.spark
         self.dumps = dumps
         self.output = output
-        self.vocabulary = vocabulary
+        self.distinct = distinct
+        self.subcategory_type = subcategory_type
         self._files = Files(self.spark)
 
     def run(
@@ -92,36 +125,11 @@ class Importer:
         if pages is None and stages[0] != PAGE_STAGE:
             raise ValueError(f"the {stages[0].name} stage needs the ids of the pages")
         self._files.require_absent(self._at(name) for s in stages for name in self._written_by(s))
-        landed = LandedDumps(self.dumps, [dump for stage in stages for dump in stage.dumps])
-        graph = landed.graph(self.vocabulary)
-        labels = [stage.label for stage in stages]
-
-        def next_id(label: str) -> int:
-            return first_id + sum(graph.node_counts(*labels[: labels.index(label) + 1]).values())
-
-        def nodes(label: str) -> DataFrame:
-            if label not in labels:
-                return pages
-            numbered = graph.numbered(label)
-            return numbered.starting_at(next_id(label) - numbered.count)
-
-        def relationships(stage: Stage) -> DataFrame:
-            indexes = {label: nodes(label) for label in (stage.label, PAGE)}
-            return union_all(graph.relationships(kind, indexes) for kind in stage.kinds)
-
-        def run_stage(stage: Stage) -> None:
-            quarantine = self._at(self._quarantine(stage))
-            concurrently(
-                self.spark,
-                lambda: self.output.write(stage.nodes, nodes(stage.label)),
-                lambda: self.output.write(stage.relationships, relationships(stage)),
-                lambda: quarantined(landed.lines(*stage.dumps)).write.parquet(quarantine),
-            )
-            self._files.create(self._at(self._marker(stage)), f"{next_id(stage.label)}\n")
-
-        # A stage needs the ids of those before it but not their files, so the stages overlap.
-        concurrently(self.spark, *(partial(run_stage, stage) for stage in stages))
-        landed.discard()
+        with temporary_stages():
+            landed = LandedDumps(self.dumps, [dump for stage in stages for dump in stage.dumps])
+            ids = _IdSpace(landed.graph(), [stage.label for stage in stages], first_id, pages)
+            # A stage needs the ids of those before it but not their files, so the stages overlap.
+            concurrently(self.spark, *(partial(self._run_stage, s, landed, ids) for s in stages))
 
     def resume(self, archive_dir: str | None = None) -> Sequence[Stage]:
         """Finish an import that stopped, and return the stages that had to run.
@@ -149,6 +157,26 @@ class Importer:
         reader = self.spark.read.schema(QUARANTINE_SCHEMA)
         return reader.parquet(self._at("quarantine"), recursiveFileLookup=True)
 
+    def _run_stage(self, stage: Stage, landed: LandedDumps, ids: _IdSpace) -> None:
+        quarantine = self._at(self._quarantine(stage))
+        concurrently(
+            self.spark,
+            lambda: self.output.write(stage.nodes, ids.nodes(stage.label)),
+            lambda: self.output.write(stage.relationships, self._relationships(stage, ids)),
+            lambda: quarantined(landed.lines(*stage.dumps)).write.parquet(quarantine),
+        )
+        self._files.create(self._at(self._marker(stage)), f"{ids.id_after(stage.label)}\n")
+
+    def _relationships(self, stage: Stage, ids: _IdSpace) -> DataFrame:
+        indexes = {label: ids.nodes(label) for label in {stage.label, PAGE}}
+
+        def of_kind(kind: RelationshipKind) -> DataFrame:
+            name = F.lit(self.subcategory_type if kind == SUBCATEGORY else kind.type).alias("type")
+            return ids.graph.relationships(kind, indexes).select("start_id", "end_id", name)
+
+        relationships = union_all(map(of_kind, stage.kinds))
+        return relationships.distinct() if self.distinct else relationships
+
     def _at(self, name: str) -> str:
         return f"{self.output.path}/{name}"
 
@@ -191,13 +219,8 @@ class Importer:
                 self._files.rename(self._at(name), f"{archive}/{name}")
 
 
-def run_import(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
-) -> LoadSet:
-    """Import the text dumps in `input_dir` into `output_dir`, which must hold no import yet."""
+def run_import(spark: SparkSession, input_dir: str, output_dir: str) -> LoadSet:
+    """Import the dumps in `input_dir` into `output_dir`, which must hold no import yet."""
     output = LoadSet(spark, output_dir)
-    Importer(Dumps.text(spark, input_dir), output, vocabulary).run()
+    Importer(Dumps.find(spark, input_dir), output).run()
     return output

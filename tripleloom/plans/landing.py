@@ -13,8 +13,8 @@ from tripleloom.operators.triples import accepted, classify_lines, quarantined
 from tripleloom.session import concurrently
 from tripleloom.sources.dumps import Dumps
 from tripleloom.sources.files import Files
-from tripleloom.sources.scratch import Staged
-from tripleloom.vocabulary import DUMPS, Vocabulary
+from tripleloom.sources.scratch import Staged, stage
+from tripleloom.vocabulary import DUMPS
 
 TRIPLE_SCHEMA = ", ".join(f"{column} STRING" for column in ("dump", *TRIPLE_FIELDS))
 QUARANTINE_SCHEMA = "dump STRING, value STRING, reason STRING"
@@ -40,11 +40,11 @@ class LandedDumps:
             parts.append(classify_lines(self._dumps.lines(*plain)))
         return union_all(parts)
 
-    def graph(self, vocabulary: Vocabulary) -> KnowledgeGraph:
+    def graph(self) -> KnowledgeGraph:
         def stored(name: str) -> DataFrame:
             return accepted(self.lines(name)) if name in self._staged else self._dumps.lines(name)
 
-        return KnowledgeGraph(self._dumps.spark, stored, vocabulary)
+        return KnowledgeGraph(self._dumps.spark, stored, self._dumps.vocabulary)
 
     def discard(self) -> None:
         for staged in self._staged.values():
@@ -65,21 +65,22 @@ def ingest(dumps: Dumps, folder: str) -> DataFrame:
     spark = dumps.spark
     triples_path, quarantine_path = f"{folder}/triples", f"{folder}/quarantine"
     Files(spark).require_absent([triples_path, quarantine_path])
-    lines = LandedDumps(dumps).lines(*DUMPS)
-    concurrently(
+    landed = LandedDumps(dumps)
+    lines = landed.lines(*DUMPS)
+    skipped = F.count_if(F.col("line_kind") == SKIPPED).alias("skipped")
+    line_counts, *_ = concurrently(
         spark,
+        partial(stage, lines.groupBy("dump").agg(F.count("*").alias("line_count"), skipped)),
         partial(accepted(lines).write.partitionBy("dump").parquet, triples_path),
         partial(quarantined(lines).write.parquet, quarantine_path),
     )
+    landed.discard()
     triples = read_triples(spark, folder)
     quarantine = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
     return totals_for(
         "dump",
         DUMPS,
-        lines.groupBy("dump").agg(
-            F.count("*").alias("line_count"),
-            F.count_if(F.col("line_kind") == SKIPPED).alias("skipped"),
-        ),
+        line_counts,
         quarantine.groupBy("dump").agg(F.count("*").alias("quarantined")),
         triples.groupBy(triples.columns)
         .agg(F.count("*").alias("triples"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tripleloom.operators.frames import union_all
 from tripleloom.session import concurrently
 from tripleloom.sources import tsv
+from tripleloom.sources.files import Files
 from tripleloom.sources.single_file import merge_folder
 from tripleloom.sources.tsv import Field, TsvLayout
 
@@ -68,10 +69,8 @@ class LoadSet:
 
     def row_counts(self) -> DataFrame:
         """(folder, row_count) for all six folders."""
-        return union_all(
-            self.read(output).agg(F.lit(output.folder).alias("folder"), F.count("*").alias("row_count"))
-            for output in OUTPUTS
-        )
+        counts = (self.read(output).agg(F.lit(output.folder), F.count("*")) for output in OUTPUTS)
+        return union_all(count.toDF("folder", "row_count") for count in counts)
 
     def describe(self) -> DataFrame:
         """One row per `folder`, as `tsv.describe` reads it back."""
@@ -85,8 +84,7 @@ class LoadSet:
         files' paths by name.
         """
         targets = {output: f"{target_dir or self.path}/{output.merged_file}" for output in OUTPUTS}
-        concurrently(
-            self.spark,
-            *(partial(merge_folder, self.spark, self.folder(o), path) for o, path in targets.items()),
-        )
+        Files(self.spark).require_absent(targets.values())
+        merges = (partial(merge_folder, self.spark, self.folder(o), targets[o]) for o in OUTPUTS)
+        concurrently(self.spark, *merges)
         return {output.merged_file: path for output, path in targets.items()}

@@ -11,7 +11,7 @@ from tripleloom.graph import load_graph
 from tripleloom.operators.frames import totals
 from tripleloom.operators.relationships import count_ends
 from tripleloom.plans import exports, importer, landing, load_set
-from tripleloom.plans.importer import Importer, Stage, run_import
+from tripleloom.plans.importer import Importer, Stage
 from tripleloom.plans.load_set import LoadSet
 from tripleloom.plans.reconcile import reconcile
 from tripleloom.session import concurrently
@@ -77,8 +77,8 @@ def ingest_compressed_dumps(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the triples of bzip2 archives as a table, and account for each dump's lines."""
-    tables = Dumps.tables(spark, data_dir)
-    archives = tables.copy_as_text(scratch_path(spark, "archives"), compression="bzip2")
+    tables = Dumps.find(spark, data_dir)
+    archives = tables.as_text(scratch_path(spark, "archives"), compression="bzip2")
     return landing.ingest(archives, output_dir or scratch_path(spark, "triples"))
 
 
@@ -136,19 +136,20 @@ def _load_set(spark: SparkSession, output_dir: str | None) -> LoadSet:
 
 
 def _imported(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Dumps, LoadSet]:
-    input_dir = scratch_path(spark, "dumps")
-    dumps = Dumps.tables(spark, data_dir).copy_as_text(input_dir)
-    return dumps, run_import(spark, input_dir, output_dir or scratch_path(spark, "graph"))
+    dumps = Dumps.find(spark, data_dir).as_text(scratch_path(spark, "dumps"))
+    written = _load_set(spark, output_dir)
+    Importer(dumps, written).run()
+    return dumps, written
 
 
 def _imported_stage(
     spark: SparkSession, data_dir: str, output_dir: str | None, stage: Stage
 ) -> tuple[LoadSet, int]:
     """Run one stage on the ids of the nodes before it. Returns its output and its first id."""
-    tables, graph = Dumps.tables(spark, data_dir), load_graph(spark, data_dir)
+    tables, graph = Dumps.find(spark, data_dir), load_graph(spark, data_dir)
     dumps, earlier = concurrently(
         spark,
-        lambda: tables.copy_as_text(scratch_path(spark, "dumps"), stage.dumps),
+        lambda: tables.as_text(scratch_path(spark, "dumps"), stage.dumps),
         lambda: graph.node_counts(*NODE_LABELS[: NODE_LABELS.index(stage.label)]),
     )
     written, first_id = _load_set(spark, output_dir), sum(earlier.values())

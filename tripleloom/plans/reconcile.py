@@ -20,7 +20,7 @@ from tripleloom.session import concurrently
 from tripleloom.sources import tsv
 from tripleloom.sources.dumps import Dumps
 from tripleloom.sources.scratch import stage
-from tripleloom.vocabulary import DEFAULT_VOCABULARY, LABELS, RELATIONSHIP_KINDS, WIKI, Vocabulary
+from tripleloom.vocabulary import LABELS, RELATIONSHIP_KINDS, WIKI, RelationshipKind, Vocabulary
 
 USED = "used"
 
@@ -29,12 +29,13 @@ class ReconciliationError(RuntimeError):
     """The written files are damaged, or are not what the dumps should have given."""
 
 
-def reconcile(
-    dumps: Dumps, written: LoadSet, vocabulary: Vocabulary = DEFAULT_VOCABULARY
-) -> DataFrame:
-    """Return (dump, fate, line_count), or raise `ReconciliationError` with all that is wrong."""
+def reconcile(dumps: Dumps, written: LoadSet, distinct: bool = False) -> DataFrame:
+    """Return (dump, fate, line_count), or raise `ReconciliationError` with all that is wrong.
+
+    `distinct` says that the import wrote repeated relationships once.
+    """
     landed = LandedDumps(dumps)
-    graph = landed.graph(vocabulary)
+    graph = landed.graph()
 
     def count_nodes(label: str) -> int:
         return graph.uris(label).count()
@@ -46,12 +47,18 @@ def reconcile(
         partial(_count_bad_ids, written),
         *(partial(count_nodes, step.label) for step in STAGES),
     )
-    landed.discard()
     used = dict(fates.where(F.col("fate") == USED).select("dump", "line_count").collect())
+
+    def count_relationships(kind: RelationshipKind) -> int:
+        if distinct:
+            return graph.mark_known_ends(kind).where("has_start AND has_end").distinct().count()
+        return used.get(kind.dump, 0)
+
     expected_rows = {}
     for step, node_count in zip(STAGES, node_counts, strict=True):
         expected_rows[step.nodes.folder] = node_count
-        expected_rows[step.relationships.folder] = sum(used.get(k.dump, 0) for k in step.kinds)
+        expected_rows[step.relationships.folder] = sum(map(count_relationships, step.kinds))
+    landed.discard()
     problems = list(_folder_problems(written, folders, expected_rows))
     if bad_ids:
         problems.append(f"{bad_ids} node ids are missing, negative or given more than once")

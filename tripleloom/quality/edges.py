@@ -1,52 +1,58 @@
 """Reports on relationships: what the graph holds, and what is lost for want of a node."""
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.functions.text import loose_name
 from tripleloom.graph import KnowledgeGraph
-from tripleloom.operators.frames import union_all
+from tripleloom.operators.frames import totals_for, union_all
 from tripleloom.operators.ordering import top_overall
-from tripleloom.operators.relationships import ENDS
+from tripleloom.operators.relationships import ENDS, encode
 from tripleloom.operators.skew import salted_join
+from tripleloom.sources.scratch import stage
 from tripleloom.vocabulary import NODE_LABELS, PAGE_LINK, RELATIONSHIP_KINDS, RelationshipKind
 
 
 def graph_summary(graph: KnowledgeGraph) -> DataFrame:
     """One row per kind of relationship: size, repeats, self-loops and the nodes that take part."""
     sizes = graph.node_counts(*NODE_LABELS)
-
-    def summarise(kind: RelationshipKind) -> DataFrame:
-        pairs = graph.relationships(kind).groupBy("start_id", "end_id").count()
-        loops = F.when(F.col("start_id") == F.col("end_id"), F.col("count")).alias("loops")
-        ends = F.posexplode(F.array("start_id", "end_id")).alias("side", "id")
-        per_node = (
-            pairs.select(ends, "count", loops)
-            .groupBy("side", "id")
-            .agg(
-                F.sum("count").alias("rel_count"),
-                F.count("*").alias("distinct_rels"),
-                F.sum("loops").alias("self_loops"),
-            )
-        )
-        is_start = F.col("side") == 0
-        return per_node.agg(
-            F.lit(kind.start_label).alias("start_label"),
-            F.lit(kind.type).alias("type"),
-            F.lit(kind.end_label).alias("end_label"),
-            *(
-                F.zeroifnull(F.sum(F.when(is_start, F.col(name)))).alias(name)
-                for name in ("rel_count", "distinct_rels", "self_loops")
-            ),
-            F.lit(sizes[kind.start_label]).cast("bigint").alias("start_nodes"),
-            F.lit(sizes[kind.end_label]).cast("bigint").alias("end_nodes"),
-            F.count_if(is_start).alias("starts_used"),
-            F.count_if(~is_start).alias("ends_used"),
+    relationships = union_all(
+        graph.relationships(kind).withColumn("kind", F.lit(number))
+        for number, kind in enumerate(RELATIONSHIP_KINDS)
+    )
+    # Each pair of ends is counted at its start, which is side 0.
+    per_node = (
+        relationships.groupBy("kind", "start_id", "end_id")
+        .count()
+        .selectExpr("*", "posexplode(array(start_id, end_id)) AS (side, id)")
+        .groupBy("kind", "side", "id")
+        .agg(
+            F.expr("sum(count) FILTER (WHERE side = 0) AS rel_count"),
+            F.expr("count_if(side = 0) AS distinct_rels"),
+            F.expr("sum(count) FILTER (WHERE side = 0 AND start_id = end_id) AS self_loops"),
         )
+        .withColumns({"starts_used": 1 - F.col("side"), "ends_used": F.col("side")})
+        .drop("side", "id")
+    )
 
-    return union_all(map(summarise, RELATIONSHIP_KINDS))
+    def of_kind(value: Callable[[RelationshipKind], object]) -> Column:
+        return F.lit([value(kind) for kind in RELATIONSHIP_KINDS])[F.col("kind")]
+
+    return totals_for("kind", range(len(RELATIONSHIP_KINDS)), per_node).select(
+        of_kind(lambda kind: kind.start_label).alias("start_label"),
+        of_kind(lambda kind: kind.type).alias("type"),
+        of_kind(lambda kind: kind.end_label).alias("end_label"),
+        "rel_count",
+        "distinct_rels",
+        "self_loops",
+        of_kind(lambda kind: sizes[kind.start_label]).cast("bigint").alias("start_nodes"),
+        of_kind(lambda kind: sizes[kind.end_label]).cast("bigint").alias("end_nodes"),
+        "starts_used",
+        "ends_used",
+    )
 
 
 def dangling_edges(graph: KnowledgeGraph) -> DataFrame:
@@ -62,42 +68,32 @@ def dangling_edges(graph: KnowledgeGraph) -> DataFrame:
     return dangling.groupBy(dangling.columns).agg(F.count("*").alias("copies"))
 
 
-def _links_from_pages(graph: KnowledgeGraph) -> DataFrame:
-    links = graph.candidates(PAGE_LINK).withColumnRenamed("end_uri", "uri")
-    return salted_join(links, graph.page_uris.toDF("start_uri"), "start_uri", "left_semi")
-
-
-def _not_pages(targets: DataFrame, graph: KnowledgeGraph) -> DataFrame:
-    """An anti join, written so that it stays above the aggregation that made `uri` unique."""
-    pages = graph.page_uris.withColumn("is_page", F.lit(True))
-    return targets.join(pages, "uri", "left").where(F.col("is_page").isNull()).drop("is_page")
-
-
 def wanted_pages(graph: KnowledgeGraph, count: int = 1000) -> DataFrame:
     """The `count` missing pages that most existing pages link to."""
     targets = (
-        _links_from_pages(graph)
-        .groupBy("uri")
+        _links_to_missing_pages(graph)
+        .groupBy(F.col("end_uri").alias("uri"))
         .agg(F.count_distinct("start_uri").alias("linking_pages"), F.count("*").alias("link_count"))
     )
-    ranked = top_overall(_not_pages(targets, graph), [F.desc("linking_pages"), "uri"], count)
+    ranked = top_overall(targets, [F.desc("linking_pages"), "uri"], count)
     return ranked.select("position", "uri", "linking_pages", "link_count")
 
 
 def repair_dangling_links(graph: KnowledgeGraph) -> DataFrame:
     """Each missing link target with the pages of the same loose name; `page_uri` if just one."""
-    name = loose_name(F.col("uri"), graph.vocabulary.resource_namespace).alias("name")
-    targets = _links_from_pages(graph).groupBy("uri").agg(F.count("*").alias("link_count"))
-    missing = _not_pages(targets, graph).select(F.col("uri").alias("target_uri"), "link_count", name)
-    names = graph.page_uris.groupBy(name).agg(
-        F.count("*").alias("matches"), F.min("uri").alias("page_uri")
-    )
-    return salted_join(missing, names, "name", "left").select(
-        "target_uri",
-        "link_count",
-        F.zeroifnull("matches").alias("matches"),
-        F.when(F.col("matches") == 1, F.col("page_uri")).alias("page_uri"),
-    )
+    return _loose_matches(_links_to_missing_pages(graph), graph)
+
+
+def recovered_links(graph: KnowledgeGraph) -> DataFrame:
+    """The dropped links whose target can mean only one page, as relationships to that page.
+
+    They have the columns and the ids of the imported links, so they can be loaded beside them.
+    """
+    dropped = stage(_links_to_missing_pages(graph.prepare("page_uris", "pages")))
+    meant = stage(_loose_matches(dropped, graph).where("matches = 1"))
+    mended = salted_join(dropped.toDF("start_uri", "target_uri"), meant, "target_uri")
+    pairs, pages = mended.select("start_uri", "page_uri").toDF(*ENDS), graph.pages.rows
+    return encode(pairs, pages, pages, PAGE_LINK.type)
 
 
 def heavy_targets(links: DataFrame, share: float = 0.002) -> DataFrame:
@@ -114,3 +110,24 @@ def heavy_targets(links: DataFrame, share: float = 0.002) -> DataFrame:
     return sketched.select(F.inline("top").alias("target_uri", "estimate"), "total_links").where(
         F.col("estimate") >= 0.75 * share * F.col("total_links")
     )
+
+
+def _links_to_missing_pages(graph: KnowledgeGraph) -> DataFrame:
+    return graph.mark_known_ends(PAGE_LINK).where("has_start AND NOT has_end").select(*ENDS)
+
+
+def _loose_matches(links: DataFrame, graph: KnowledgeGraph) -> DataFrame:
+    def name_of(uri: str) -> Column:
+        return loose_name(F.col(uri), graph.vocabulary.resource_namespace).alias("name")
+
+    targets = links.groupBy("end_uri").count().toDF("target_uri", "link_count")
+    names = graph.page_uris.groupBy(name_of("uri")).agg(
+        F.count("*").alias("matches"), F.min("uri").alias("page_uri")
+    )
+    named = stage(targets.select("*", name_of("target_uri")))
+    return salted_join(named, names, "name", "left").select(
+        "target_uri",
+        "link_count",
+        F.zeroifnull("matches").alias("matches"),
+        F.when(F.col("matches") == 1, F.col("page_uri")).alias("page_uri"),
+    )

@@ -4,19 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.functions.ntriples import IRI
-from tripleloom.functions.text import (
-    base_name,
-    category_name,
-    class_name,
-    has_bad_percent,
-    resolve_escapes,
-)
+from tripleloom.functions.text import base_name, has_bad_percent, resolve_escapes
 from tripleloom.graph import KnowledgeGraph
 from tripleloom.operators.frames import union_all
+from tripleloom.operators.nodes import NAME_FROM_URI
+from tripleloom.operators.pages import in_title_language
 from tripleloom.operators.rules import DumpRule, dump_rule
 from tripleloom.operators.skew import salted_join
 from tripleloom.sources.scratch import stage
-from tripleloom.vocabulary import CATEGORY, LABELS, ONTOLOGY, PAGE, WIKI
+from tripleloom.vocabulary import LABELS, PAGE, WIKI
 
 
 def _with_is_page(rows: DataFrame, graph: KnowledgeGraph) -> DataFrame:
@@ -25,19 +21,20 @@ def _with_is_page(rows: DataFrame, graph: KnowledgeGraph) -> DataFrame:
 
 
 def dropped_labels(graph: KnowledgeGraph) -> DataFrame:
-    """The labels that give no title, with the reason and whether their resource is a page anyway."""
+    """The labels that give no title, why, and whether their resource is a page anyway."""
     rule, text = dump_rule(LABELS, graph.vocabulary), F.col("object")
     reason = (
         F.when(~rule.has_object_kind(), "not_literal")
         .when(rule.is_excluded(), "file")
-        .when(~F.col("lang").eqNullSafe(graph.vocabulary.title_language), "language")
+        .when(~in_title_language(graph.vocabulary), "language")
         .when(has_bad_percent(text), "undecodable")
         .when(text == "", "empty")
     )
     dropped = (
         graph.triples(LABELS)
         .where(rule.has_predicate() & reason.isNotNull())
-        .select(F.col("subject").alias("uri"), text.alias("raw_text"), "lang", reason.alias("reason"))
+        .select("subject", text, "lang", reason)
+        .toDF("uri", "raw_text", "lang", "reason")
     )
     return _with_is_page(dropped, graph)
 
@@ -45,14 +42,16 @@ def dropped_labels(graph: KnowledgeGraph) -> DataFrame:
 def untitled_nodes(graph: KnowledgeGraph) -> DataFrame:
     """(label, uri, reason) of the nodes without a title: its text is 'undecodable' or 'absent'."""
     words, uri = graph.vocabulary, F.col("uri")
-    in_language = F.col("lang") == words.title_language
-    labels = graph.triples(LABELS).where(dump_rule(LABELS, words).accepts() & in_language)
-    broken = labels.where(has_bad_percent(F.col("object"))).select(
-        F.col("subject").alias("uri"), F.lit(True).alias("undecodable")
+    broken = (
+        graph.triples(LABELS)
+        .where(dump_rule(LABELS, words).accepts() & in_title_language(words))
+        .where(has_bad_percent(F.col("object")))
+        .selectExpr("subject AS uri", "true AS undecodable")
     )
-    pages = graph.page_values().where(F.col("title").isNull()).join(broken.distinct(), "uri", "left")
+    pages = graph.page_values().where("title IS NULL").join(broken.distinct(), "uri", "left")
     untitled = [pages.select(F.lit(PAGE).alias("label"), uri, "undecodable")]
-    for label, name in ((CATEGORY, category_name(uri)), (ONTOLOGY, class_name(uri))):
+    for label, name_in in NAME_FROM_URI.items():
+        name = name_in(uri)
         untitled.append(
             graph.uris(label)
             .where(has_bad_percent(name) | (name == ""))
@@ -64,15 +63,9 @@ def untitled_nodes(graph: KnowledgeGraph) -> DataFrame:
 
 def value_conflicts(graph: KnowledgeGraph) -> DataFrame:
     """Pages with several titles or addresses, and addresses of several pages, with the choices."""
-
-    def claim(kind: str, item: str, choice: str):
-        return F.struct(
-            F.lit(kind).alias("kind"), F.col(item).alias("item"), F.col(choice).alias("choice")
-        )
-
-    titles = graph.page_names().select(F.inline(F.array(claim("title", "uri", "title"))))
-    addresses = graph.wiki_links().select(
-        F.inline(F.array(claim("wiki_url", "uri", "wiki_url"), claim("shared_url", "wiki_url", "uri")))
+    titles = graph.page_names().selectExpr("'title' AS kind", "uri AS item", "title AS choice")
+    addresses = graph.wiki_links().selectExpr(
+        "stack(2, 'wiki_url', uri, wiki_url, 'shared_url', wiki_url, uri) AS (kind, item, choice)"
     )
     return (
         titles.unionByName(addresses)

@@ -11,17 +11,17 @@ from tripleloom.vocabulary import PAGE_LINK
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that cannot be parsed, and why."""
-    return lines.rejected_lines(Dumps.tables(spark, data_dir).lines())
+    return lines.rejected_lines(Dumps.find(spark, data_dir).lines())
 
 
 def predicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which predicates each dump holds and how skewed their objects are."""
-    return lines.predicate_profile(parse_triples(Dumps.tables(spark, data_dir).lines()))
+    return lines.predicate_profile(parse_triples(Dumps.find(spark, data_dir).lines()))
 
 
 def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different subjects and objects there are, for sizing the store."""
-    return lines.estimate_distinct_terms(parse_triples(Dumps.tables(spark, data_dir).lines()))
+    return lines.estimate_distinct_terms(parse_triples(Dumps.find(spark, data_dir).lines()))
 
 
 def approx_heavy_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +77,8 @@ def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Existing pages that misspelt link targets probably mean."""
     return edges.repair_dangling_links(load_graph(spark, data_dir))
+
+
+def recovered_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dropped links that can be mended beyond doubt, as relationships ready to load."""
+    return edges.recovered_links(load_graph(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,8 @@ _START_SETTINGS = {
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lookups skip the sort wherever Spark has measured that each partition's table fits.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Equal stages share one compiled class, wherever they stand in their plans.
     "spark.sql.codegen.useIdInClassName": "false",
     # Dump lines compress tenfold, so a small file is more work than its size suggests.
@@ -56,5 +59,6 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     if len(jobs) < 2:
         return [job() for job in jobs]
     with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        targets = (inheritable_thread_target(spark)(job) for job in jobs)
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [job.result() for job in running]

@@ -1,5 +1,6 @@
 """The six dumps of a release, as text files (plain or compressed) or as tables of raw lines."""
 
+import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -9,19 +10,29 @@ from pyspark.sql import functions as F
 
 from tripleloom.session import concurrently, shuffle_partitions
 from tripleloom.sources.files import Files
-from tripleloom.vocabulary import DUMPS
+from tripleloom.vocabulary import DEFAULT_VOCABULARY, DUMPS, Vocabulary
 
 ARCHIVE_SUFFIXES = (".bz2", ".gz")
 TEXT_SUFFIXES = ("", ".nt", *(f".nt{suffix}" for suffix in ARCHIVE_SUFFIXES))
+VOCABULARY_FILE = "vocabulary.json"
 
 
 @dataclass(frozen=True)
 class Dumps:
-    """Where the lines of each dump are stored."""
+    """Where the lines of each dump are stored, and which vocabulary they use."""
 
     spark: SparkSession
     paths: Mapping[str, str]
     format: str = "text"
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY
+
+    @classmethod
+    def find(cls, spark: SparkSession, folder: str) -> "Dumps":
+        """The dumps in `folder`: tables `<dump>.parquet` with a line per `value`, or else text."""
+        if not Files(spark).matches(f"{folder}/dump_*.parquet"):
+            return cls.text(spark, folder)
+        paths = {dump: f"{folder}/{dump}.parquet" for dump in DUMPS}
+        return cls(spark, paths, "parquet", read_vocabulary(spark, folder))
 
     @classmethod
     def text(
@@ -38,12 +49,8 @@ class Dumps:
             for dump in DUMPS
         }
         names.update(file_names or {})
-        return cls(spark, {dump: f"{folder}/{name}" for dump, name in names.items()})
-
-    @classmethod
-    def tables(cls, spark: SparkSession, folder: str) -> "Dumps":
-        """Dumps stored as `<folder>/<dump>.parquet`, with one raw line per row in `value`."""
-        return cls(spark, {dump: f"{folder}/{dump}.parquet" for dump in DUMPS}, "parquet")
+        paths = {dump: f"{folder}/{name}" for dump, name in names.items()}
+        return cls(spark, paths, "text", read_vocabulary(spark, folder))
 
     def require(self, dumps: Iterable[str] = DUMPS) -> None:
         """Fail unless all of `dumps` are there."""
@@ -67,23 +74,40 @@ class Dumps:
         )
         return reduce(DataFrame.unionByName, scans)
 
-    def copy_as_text(
+    def as_text(
         self, folder: str, dumps: Iterable[str] = DUMPS, compression: str = "none"
     ) -> "Dumps":
-        """Lay the lines out, unchanged, as text files in `folder`."""
-        return write_dumps({dump: self.lines(dump) for dump in dumps}, folder, compression)
-
-
-def write_dumps(lines: Mapping[str, DataFrame], folder: str, compression: str = "none") -> Dumps:
+        """Text dumps as they are, and tables laid out, unchanged, as text files in `folder`."""
+        if self.format == "text":
+            return self
+        lines = {dump: self.lines(dump) for dump in dumps}
+        return write_dumps(lines, folder, compression, self.vocabulary)
+
+
+def read_vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
+    """What `<folder>/vocabulary.json` says, in the arguments of `Vocabulary.changed`, if any."""
+    files, path = Files(spark), f"{folder}/{VOCABULARY_FILE}"
+    options = json.loads(files.read(path)) if files.exists(path) else {}
+    return DEFAULT_VOCABULARY.changed(**options)
+
+
+def write_dumps(
+    lines: Mapping[str, DataFrame],
+    folder: str,
+    compression: str = "none",
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+) -> Dumps:
     """Write the `value` column of each dump to `<folder>/<dump>` as UTF-8 text files."""
     spark = next(iter(lines.values())).sparkSession
+    paths = {dump: f"{folder}/{dump}" for dump in DUMPS}
 
     def write(dump: str) -> None:
         texts = lines[dump].select("value")
         if compression == "bzip2":
             # This codec costs far more than the shuffle that spreads it evenly.
             texts = texts.repartition(shuffle_partitions(spark))
-        texts.write.text(f"{folder}/{dump}", compression)
+        texts.write.text(paths[dump], compression)
 
     concurrently(spark, *(partial(write, dump) for dump in lines))
-    return Dumps.text(spark, folder)
+    Files(spark).create(f"{folder}/{VOCABULARY_FILE}", json.dumps(vars(vocabulary), indent=2))
+    return Dumps(spark, paths, "text", vocabulary)

@@ -1,6 +1,7 @@
 """Listing, markers and renames on any file system that Spark can read."""
 
 from collections.abc import Iterable, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -83,17 +84,17 @@ class Files:
     def create(self, path: str, text: str = "") -> None:
         """Write a small file that must not exist yet."""
         system, location = self.locate(path)
-        stream = system.create(location, False)
-        try:
+        with closing(system.create(location, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
+
+    def read(self, path: str) -> str:
+        """The text of a small file."""
+        system, location = self.locate(path)
+        with closing(system.open(location)) as stream:
+            return stream.readAllBytes().decode()
 
     def first_line(self, path: str) -> str | None:
         system, location = self.locate(path)
         io = self._gateway.jvm.java.io
-        reader = io.BufferedReader(io.InputStreamReader(system.open(location), "UTF-8"))
-        try:
-            return reader.readLine()
-        finally:
-            reader.close()
+        with closing(system.open(location)) as stream:
+            return io.BufferedReader(io.InputStreamReader(stream, "UTF-8")).readLine()

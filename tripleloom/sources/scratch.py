@@ -7,11 +7,12 @@ Each application works in a folder of its own, which goes away when the applicat
 else in the shared folder is touched.
 """
 
-import copy
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 from typing import Any
 
@@ -21,6 +22,7 @@ from tripleloom.sources.files import Files
 
 _application_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_temporary: ContextVar[list["Staged"] | None] = ContextVar("temporary stages", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,29 +51,35 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 class Staged:
-    """A table written to scratch space, with aggregates measured while it was written."""
-
-    def __init__(self, rows: DataFrame, partition_by: str | None = None, **measures: Column):
-        spark = rows.sparkSession
-        self._folder = scratch_path(spark, "stage")
+    """A table written to scratch space, with aggregates `measured` while it was written.
+
+    Its `rows` are read in the session that wrote them, or in the session `read_in`.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        read_in: SparkSession | None = None,
+        **measures: Column,
+    ):
+        self._spark = read_in or rows.sparkSession
+        self._schema = rows.schema
+        self._folder = scratch_path(self._spark, "stage")
+        if (temporary := _temporary.get()) is not None:
+            temporary.append(self)
         observation = Observation()
         if measures:
             rows = rows.observe(observation, *(m.alias(name) for name, m in measures.items()))
         rows.write.parquet(self._folder, partitionBy=partition_by)
         self.measured: dict[str, Any] = observation.get if measures else {}
-        self._schema = rows.schema
-        self._spark = spark
 
     @cached_property
     def rows(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self._folder)
+        return self.read(self._spark)
 
-    def moved_to(self, spark: SparkSession) -> "Staged":
-        """The same table, read under the settings of another session."""
-        moved = copy.copy(self)
-        moved._spark = spark
-        vars(moved).pop("rows", None)
-        return moved
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self._schema).parquet(self._folder)
 
     def discard(self) -> None:
         """Free the space early. Nothing may read the rows afterwards."""
@@ -84,7 +92,14 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return Staged(rows, partition_by).rows
 
 
-def read_together(tables: Sequence[Staged]) -> DataFrame:
-    """The rows of staged tables with equal columns, as one scan."""
-    first = tables[0]
-    return first._spark.read.schema(first._schema).parquet(*(table._folder for table in tables))
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Discard every table staged in the block when it ends, for jobs that only write."""
+    staged: list[Staged] = []
+    outer = _temporary.set(staged)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for table in staged:
+            table.discard()

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripleloom.operators.skew import salted_join
 from tripleloom.sources.files import Files
 
 _SNAPSHOT = "snapshot"
@@ -105,7 +106,12 @@ class VersionedTable:
         rows = self.spark.read.schema(self._stored_schema).parquet(*folders)
         if not commits:
             return rows.limit(0)
-        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+        if matching is None:
+            return rows
+        # Whole keys are unique in a commit, but a part of the key may be hot.
+        if matching.columns == self.key:
+            return rows.join(matching, self.key, "left_semi")
+        return salted_join(rows, matching, matching.columns, "left_semi")
 
     def _merge(self, commits: Sequence[_Commit], matching: DataFrame | None = None) -> DataFrame:
         if not self.key or len(commits) < 2:

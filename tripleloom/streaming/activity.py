@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripleloom.changes.feed import ADD, REMOVE, changes_to, micros_between, valid_deliveries
+from tripleloom.changes.feed import ADD, REMOVE, micros_between, valid_deliveries
 from tripleloom.operators.ordering import top_per_group
+from tripleloom.operators.rules import taken_from
 from tripleloom.sources.scratch import stage
 from tripleloom.sources.table import VersionedTable
 from tripleloom.streaming.inbox import for_each_batch, once_each
@@ -29,8 +30,9 @@ class HourlyChanges:
         )
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
+        changes = valid_deliveries(feed).select("change_id", "changed_at", "dump", "op", "late")
         counts = (
-            once_each(valid_deliveries(feed).select("change_id", "changed_at", "dump", "op", "late"))
+            once_each(changes)
             .groupBy(F.window("changed_at", "1 hour"), "dump")
             .agg(*_op_counts(), F.count_if("late").alias("late_changes"))
             .withColumn("window_start", F.col("window.start"))
@@ -61,7 +63,8 @@ class TrendingTargets:
         )
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        added = valid_deliveries(feed).where(changes_to(LINKS, self.vocabulary) & (F.col("op") == ADD))
+        adds_link = taken_from(LINKS, self.vocabulary) & (F.col("op") == ADD)
+        added = valid_deliveries(feed).where(adds_link)
         counts = (
             once_each(added.select("change_id", "changed_at", F.col("object").alias("target_uri")))
             .groupBy(F.window("changed_at", "24 hours", "6 hours"), "target_uri")
@@ -79,7 +82,8 @@ class TrendingTargets:
             .agg(F.max("adds").alias("adds"))
         )
         order = [F.desc("adds"), "target_uri"]
-        self.table.commit(top_per_group(contenders, ["window_start"], order, self.count), version=batch)
+        ranked = top_per_group(contenders, ["window_start"], order, self.count)
+        self.table.commit(ranked, version=batch)
 
 
 class EditSessions:

@@ -29,7 +29,7 @@ class DumpIngest:
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return for_each_batch(classify_lines(lines), self._append)
+        return classify_lines(lines).writeStream.foreachBatch(self._append)
 
     def _append(self, lines: DataFrame, batch: int) -> None:
         concurrently(

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from tripleloom.changes.feed import FEED_SCHEMA
 from tripleloom.operators.frames import union_all
 from tripleloom.session import session_with
-from tripleloom.sources.scratch import Staged
+from tripleloom.sources.scratch import Staged, temporary_stages
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-# Changes count however late they come, so no watermark can expire state. It must not sit on the heap.
+# Changes count however late they come, so no watermark can expire state. It is kept off the heap.
 _STATE_ON_DISK = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -49,9 +49,8 @@ def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -
     """
 
     def run(batch: DataFrame, number: int) -> None:
-        staged = Staged(batch).moved_to(stream.sparkSession)
-        apply(staged.rows, number)
-        staged.discard()
+        with temporary_stages():
+            apply(Staged(batch, read_in=stream.sparkSession).rows, number)
 
     return stream.writeStream.foreachBatch(run)
 

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripleloom.changes.feed import ADD, HOUR_MICROS, changes_to, valid_deliveries
+from tripleloom.changes.feed import ADD, HOUR_MICROS, valid_deliveries
 from tripleloom.changes.triple_store import DECISION_FIELDS, latest_changes, superseding
 from tripleloom.operators.frames import totals
+from tripleloom.operators.rules import taken_from
 from tripleloom.operators.skew import tiled_join
 from tripleloom.session import concurrently
 from tripleloom.sources.scratch import stage
@@ -35,7 +36,10 @@ class LinkCounts:
     ):
         self.vocabulary = vocabulary
         self.links = VersionedTable(
-            spark, f"{folder}/links", f"source_uri STRING, target_uri STRING, {DECISION_FIELDS}", _LINK
+            spark,
+            f"{folder}/links",
+            f"source_uri STRING, target_uri STRING, {DECISION_FIELDS}",
+            _LINK,
         )
         self.counts = VersionedTable(
             spark,
@@ -56,7 +60,7 @@ class LinkCounts:
         self.counts.commit(counts.select("*", "count").toDF(*self.counts.columns), version=0)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        changes = valid_deliveries(feed).where(changes_to(LINKS, self.vocabulary))
+        changes = valid_deliveries(feed).where(taken_from(LINKS, self.vocabulary))
         return for_each_batch(
             changes.select(*_link_columns(), "changed_at", "change_id", "op"), self._apply
         )
@@ -64,8 +68,10 @@ class LinkCounts:
     def _apply(self, changes: DataFrame, batch: int) -> None:
         version = batch + 1
         incoming = latest_changes(changes, _LINK)
-        winners = stage(superseding(incoming, self.links.read(version, incoming.select(_LINK)), _LINK))
-        is_present, was_present = (F.col(op).eqNullSafe(ADD).cast("int") for op in ("op", "previous_op"))
+        stored = self.links.read(version, incoming.select(_LINK))
+        winners = stage(superseding(incoming, stored, _LINK))
+        is_present = (F.col("op") == ADD).cast("int")
+        was_present = F.col("previous_op").eqNullSafe(ADD).cast("int")
         counts = totals(
             "target_uri",
             self.counts.read(version, winners.select("target_uri").distinct()),
@@ -97,7 +103,8 @@ class LinksToNewPages:
         self.events = VersionedTable(
             spark,
             f"{folder}/events",
-            "change_id BIGINT, source_uri STRING, target_uri STRING, micros BIGINT, is_link BOOLEAN",
+            "change_id BIGINT, source_uri STRING, target_uri STRING, micros BIGINT, "
+            "is_link BOOLEAN",
         )
         self.matches = VersionedTable(
             spark,
@@ -107,7 +114,7 @@ class LinksToNewPages:
         )
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        is_link, is_page = changes_to(LINKS, self.vocabulary), changes_to(WIKI, self.vocabulary)
+        is_link, is_page = taken_from(LINKS, self.vocabulary), taken_from(WIKI, self.vocabulary)
         events = (
             valid_deliveries(feed)
             .where((F.col("op") == ADD) & (is_link | is_page))
@@ -143,7 +150,7 @@ class LinksToNewPages:
             .withColumn("span", F.explode(F.array(span - 1, span)))
             .withColumn("new_link", F.explode(F.lit([True, False])))
             .where("is_new OR new_link")
-            .select("target_uri", "span", "new_link", F.col("change_id").alias("page_change_id"), "micros")
+            .selectExpr("target_uri", "span", "new_link", "change_id AS page_change_id", "micros")
         )
         matches = (
             tiled_join(links, pages, ["target_uri", "span", "new_link"])

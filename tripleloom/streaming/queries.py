@@ -10,7 +10,7 @@ from tripleloom.changes.feed import read_feed
 from tripleloom.changes.page_table import PageTable
 from tripleloom.graph import load_graph
 from tripleloom.operators.frames import union_all
-from tripleloom.sources.dumps import Dumps
+from tripleloom.sources.dumps import Dumps, read_vocabulary
 from tripleloom.sources.files import Files
 from tripleloom.sources.scratch import scratch_path
 from tripleloom.streaming.activity import EditSessions, HourlyChanges, TrendingTargets
@@ -25,7 +25,7 @@ def stream_ingest_dumps(
 ) -> DataFrame:
     """Parse dump files as they land; the stored triples and quarantined lines, counted by dump."""
     job = DumpIngest(spark, _new_folder(spark, output_dir))
-    replay_dumps(Dumps.tables(spark, data_dir), DUMPS, job.writer)
+    replay_dumps(Dumps.find(spark, data_dir), DUMPS, job.writer)
     different = union_all(
         table.read().groupBy(table.columns).count().withColumn("outcome", F.lit(outcome))
         for outcome, table in (("triple", job.triples), ("quarantined", job.quarantine))
@@ -40,8 +40,8 @@ def stream_page_rels(
 ) -> DataFrame:
     """Encode link lines as they land; the written relationships with the URIs of their ends."""
     pages = load_graph(spark, data_dir).pages
-    job = LinkEncoder(pages.rows, _new_folder(spark, output_dir))
-    replay_dumps(Dumps.tables(spark, data_dir), [LINKS], job.writer)
+    job = LinkEncoder(pages.rows, _new_folder(spark, output_dir), read_vocabulary(spark, data_dir))
+    replay_dumps(Dumps.find(spark, data_dir), [LINKS], job.writer)
     named = pages.with_uris(job.read(), start_id="start_uri", end_id="end_uri")
     return named.select("start_id", "end_id", "type", "start_uri", "end_uri")
 
@@ -50,8 +50,9 @@ def stream_page_nodes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert pages as their wiki addresses and labels land."""
-    job = PageUpserts(PageTable(spark, _new_folder(spark, output_dir)))
-    replay_dumps(Dumps.tables(spark, data_dir), [WIKI, LABELS], job.writer)
+    dumps = Dumps.find(spark, data_dir)
+    job = PageUpserts(PageTable(spark, _new_folder(spark, output_dir)), dumps.vocabulary)
+    replay_dumps(dumps, [WIKI, LABELS], job.writer)
     return job.table.pages()
 
 
@@ -68,7 +69,8 @@ def stream_trending_targets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The ten resources that gain most links in each sliding day."""
-    job = TrendingTargets(spark, _new_folder(spark, output_dir))
+    folder = _new_folder(spark, output_dir)
+    job = TrendingTargets(spark, folder, vocabulary=read_vocabulary(spark, data_dir))
     replay_feed(read_feed(spark, data_dir), job.writer)
     return job.table.read()
 
@@ -86,8 +88,9 @@ def stream_link_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Every target's number of incoming links, in the release and now."""
-    job = LinkCounts(spark, _new_folder(spark, output_dir))
-    job.load(load_graph(spark, data_dir).candidates(PAGE_LINK))
+    release = load_graph(spark, data_dir)
+    job = LinkCounts(spark, _new_folder(spark, output_dir), release.vocabulary)
+    job.load(release.candidates(PAGE_LINK))
     replay_feed(read_feed(spark, data_dir), job.writer)
     return job.counts.read()
 
@@ -96,7 +99,8 @@ def stream_links_to_new_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Added links matched with the creation of their target page within a day."""
-    job = LinksToNewPages(spark, _new_folder(spark, output_dir))
+    folder = _new_folder(spark, output_dir)
+    job = LinksToNewPages(spark, folder, vocabulary=read_vocabulary(spark, data_dir))
     replay_feed(read_feed(spark, data_dir), job.writer)
     return job.matches.read()
 

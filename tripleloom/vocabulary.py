@@ -1,6 +1,6 @@
 """The names that the dumps use, and the names that the property graph gets."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 # The six dumps of one release.
 WIKI = "dump_wiki"
@@ -43,10 +43,23 @@ SUBCATEGORY = RelationshipKind(BROADER, CATEGORY, HAS_CATEGORY, CATEGORY)
 TYPING = RelationshipKind(TYPES, ONTOLOGY, HAS_ONTOLOGY, PAGE)
 RELATIONSHIP_KINDS = (PAGE_LINK, MEMBERSHIP, SUBCATEGORY, TYPING)
 
+# The predicates as FOAF, RDF Schema, RDF, Dublin Core and SKOS publish them.
+STANDARD_PREDICATES = {
+    "primary_topic": "http://xmlns.com/foaf/0.1/primaryTopic",
+    "primary_topic_of": "http://xmlns.com/foaf/0.1/isPrimaryTopicOf",
+    "label": "http://www.w3.org/2000/01/rdf-schema#label",
+    "type": "http://www.w3.org/1999/02/22-rdf-syntax-ns#type",
+    "subject": "http://purl.org/dc/terms/subject",
+    "broader": "http://www.w3.org/2004/02/skos/core#broader",
+}
+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The namespaces and predicates of one knowledge base, and how its titles are written."""
+    """The namespaces and predicates of one knowledge base, and how its titles are written.
+
+    Without a `title_language`, a label in any language or in none can be a page's title.
+    """
 
     resource_namespace: str = "http://kb.example/resource/"
     ontology_namespace: str = "http://kb.example/ontology/"
@@ -56,23 +69,18 @@ class Vocabulary:
     type: str = "http://vocab.example/rdf#type"
     subject: str = "http://vocab.example/terms/subject"
     broader: str = "http://vocab.example/skos#broader"
-    title_language: str = "en"
+    title_language: str | None = "en"
     plus_as_space: bool = True
 
-    @classmethod
-    def standard(cls, base: str) -> "Vocabulary":
-        """The FOAF, RDF, Dublin Core and SKOS predicates, for a knowledge base under `base`."""
-        base = base.rstrip("/")
-        return cls(
-            resource_namespace=f"{base}/resource/",
-            ontology_namespace=f"{base}/ontology/",
-            primary_topic="http://xmlns.com/foaf/0.1/primaryTopic",
-            primary_topic_of="http://xmlns.com/foaf/0.1/isPrimaryTopicOf",
-            label="http://www.w3.org/2000/01/rdf-schema#label",
-            type="http://www.w3.org/1999/02/22-rdf-syntax-ns#type",
-            subject="http://purl.org/dc/terms/subject",
-            broader="http://www.w3.org/2004/02/skos/core#broader",
-        )
+    def changed(self, base: str | None = None, **fields: str | bool | None) -> "Vocabulary":
+        """A copy with other `fields`. A `base` IRI sets the namespaces and standard predicates."""
+        if base is None:
+            return replace(self, **fields)
+        namespaces = {
+            "resource_namespace": f"{base.rstrip('/')}/resource/",
+            "ontology_namespace": f"{base.rstrip('/')}/ontology/",
+        }
+        return replace(self, **STANDARD_PREDICATES | namespaces | fields)
 
     @property
     def page_link(self) -> str:
