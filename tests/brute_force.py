@@ -16,7 +16,9 @@ class Graph:
 
     @classmethod
     def of_pages(cls, data_dir: str) -> "Graph":
-        return cls(defined("page_nodes", data_dir)["uri"].to_pylist(), rows_of(defined("links", data_dir)))
+        return cls(
+            defined("page_nodes", data_dir)["uri"].to_pylist(), rows_of(defined("links", data_dir))
+        )
 
     def reversed(self) -> "Graph":
         return Graph(self.vertices, ((target, source) for source, target in self.edges))
@@ -65,8 +67,12 @@ class Graph:
     def propagated_labels(self) -> dict:
         labels = {vertex: vertex for vertex in self.vertices}
         for _ in range(10):
-            votes = {v: Counter(labels[w] for w in others | {v}) for v, others in self.after.items()}
-            labels = {v: min((-n, label) for label, n in tally.items())[1] for v, tally in votes.items()}
+            votes = {
+                v: Counter(labels[w] for w in others | {v}) for v, others in self.after.items()
+            }
+            labels = {
+                v: min((-n, label) for label, n in tally.items())[1] for v, tally in votes.items()
+            }
         return labels
 
     def modularity(self, community: dict) -> float:

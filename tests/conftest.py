@@ -4,6 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.compare import defined, rows_of
 from tests.releases import Release, awkward_release
 from tests.side_by_side import SideBySide
 from tripleloom.operators import skew
@@ -68,6 +69,17 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward_release().write_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def next_dir(awkward_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The awkward release after its feed, as tables of lines."""
+    release = Release()
+    for dump, s, p, o, kind, lang, datatype, _ in rows_of(defined("merged_triples", awkward_dir)):
+        suffix = f"@{lang}" if lang else f"^^<{datatype}>" if datatype else ""
+        term = f"<{o}>" if kind == "iri" else f'"{o}"{suffix}'
+        release.lines[dump].append(f"<{s}> <{p}> {term} .")
+    return release.write_tables(tmp_path_factory.mktemp("next"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return Release().write_tables(tmp_path_factory.mktemp("empty"))

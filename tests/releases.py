@@ -65,7 +65,12 @@ def typed(name: str, class_name: str) -> str:
 
 
 def change(
-    change_id: int, minutes: float, dump: str | None, op: str | None, line: str | None, delay: float = 1
+    change_id: int,
+    minutes: float,
+    dump: str | None,
+    op: str | None,
+    line: str | None,
+    delay: float = 1,
 ) -> tuple:
     """A delivery of an edit made `minutes` after `START` and published `delay` minutes later."""
     changed_at = START + timedelta(minutes=minutes)
@@ -104,7 +109,9 @@ class Release:
 def tiny_release() -> Release:
     """A release that is small enough to work out by hand."""
     return Release(
-        dump_wiki=["# started", topic("Alpha"), topic("Beta"), topic("File:X.png"), topic("Bad")[:-2]],
+        dump_wiki=[
+            "# started", topic("Alpha"), topic("Beta"), topic("File:X.png"), topic("Bad")[:-2]
+        ],
         dump_labels=[
             label("Alpha", r'The \"A\" + "B" '),
             label("Cpp", "C%2B%2B"),
@@ -130,7 +137,9 @@ def awkward_release() -> Release:
     rng = random.Random(7)
     release = Release()
     # U+FF5E sorts before the emoji by code point, but after it in UTF-16.
-    pages = [f"P{i}" for i in range(90)] + ["Hub", "\uff5e", "\U0001f600", "Caf%C3%A9", "café", "A+B"]
+    pages = [f"P{i}" for i in range(90)] + [
+        "Hub", "\uff5e", "\U0001f600", "Caf%C3%A9", "café", "A+B"
+    ]
     chain = [f"Chain{rng.random():.6f}" for _ in range(13)]
     ring = [f"Ring{i}" for i in range(4)]
     _add_pages(release, rng, [*pages, *chain, *ring, "Alone", "Category:C1"])
@@ -183,17 +192,22 @@ def _add_pages(release: Release, rng: random.Random, names: list[str]) -> None:
             wiki.append(statement(uri(name), WORDS.primary_topic_of, address(name)))
         if i % 7 != 3:
             qualifier = rng.choice(["", " (town)", " (a) (b)", " (a (b))", "(c)", " () "])
-            labels.append(label(name, rng.choice(["Name", "NAME", " Name"]) + f" {i % 30}{qualifier}"))
+            labels.append(
+                label(name, rng.choice(["Name", "NAME", " Name"]) + f" {i % 30}{qualifier}")
+            )
     wiki += [topic("P1", "Another"), topic("P2", "P1"), topic("File:A.png"), label("P1", "stray")]
     wiki.append(f'<{address("P9")}> <{WORDS.primary_topic}> "a literal" .')
     texts = [
-        *("", "+", "100%", "%+1", "%zz", "%FF%C3%A9", "%E2%82", "a%09b%0D%0Ac", "%2525", "tab\there"),
+        *("", "+", "100%", "%+1", "%zz", "%FF%C3%A9", "%E2%82"),
+        *("a%09b%0D%0Ac", "%2525", "tab\there"),
         *('bare " quote', '"@de . "', "> <", "\u2028\u0085", "ΟΔΟΣ", "οδος", "İz", "x" * 100_000),
         *(r"\u00E9\t\\u0041\"", r"\U0001F600\ufeff", r"\uD83D\U00110000\x\u12", "end\\"),
     ]
     labels += [label(f"Text{i}", text) for i, text in enumerate(texts)]
     labels += [label("P4", text, rng.choice(["@de", "@DE", "@en-GB"])) for text in texts]
-    labels += [label("P5", "odd", suffix) for suffix in ("", "@EN", "^^<http://type.example/t>", "@")]
+    labels += [
+        label("P5", "odd", suffix) for suffix in ("", "@EN", "^^<http://type.example/t>", "@")
+    ]
     labels += [label("P6", "Aardvark"), label("File:A.png", "A")]
     labels.append(statement(uri("P8"), WORDS.label, uri("P9")))
 
@@ -208,7 +222,9 @@ def _add_links(
     template = rng.sample(pages, 7)
     pairs += [(f"P{i}", target) for i in range(4, 10) for target in rng.sample(template, 4 + i % 3)]
     pairs += pairwise(["Hub", *chain])
-    pairs += [(chain[8], chain[5]), (chain[11], chain[10]), ("Hub", "P20"), *pairwise([*ring, ring[0]])]
+    pairs += [
+        (chain[8], chain[5]), (chain[11], chain[10]), ("Hub", "P20"), *pairwise([*ring, ring[0]])
+    ]
     strays = ["hub", "Hub#Top", "H%75b_", "CAF%C3%A9", "A%2Bb", "100%", "Nowhere", "File:A.png"]
     pairs += [(rng.choice(pages), stray) for stray in [*strays, *strays, "Category:C1"]]
     pairs += [("Nowhere", "Hub"), ("Nowhere", "Neither"), ("File:A.png", "P1"), ("Alone", "Alone")]
@@ -232,18 +248,24 @@ def _add_categories(release: Release, rng: random.Random, pages: list[str]) -> N
     edges = [*pairwise(names[:9]), ("C3", "Lives"), ("C4", "C2"), ("C1", "C7"), ("C8", "C8")]
     edges += [*pairwise(["Under", "Loop0", "Loop1", "Loop2", "Loop0"]), ("Loop1", "Loop1")]
     edges += [("C9", "Unlisted"), ("Unlisted", "C10"), ("C11", "Twin"), ("C11", "Half")]
-    release.lines[BROADER] += [broader(*edge) for edge in edges] + [filed("Category:Empty", "Lives")]
+    release.lines[BROADER] += [broader(*edge) for edge in edges] + [
+        filed("Category:Empty", "Lives")
+    ]
 
 
 def _add_types(release: Release, rng: random.Random, pages: list[str]) -> None:
     lines = release.lines[TYPES]
     for i, page in enumerate(pages[:75]):
         top = ("Person", "Organisation", "Place")[i % 3]
-        lines += [typed(page, top), statement(uri(page), WORDS.type, "http://vocab.example/owl#Thing")]
+        lines += [
+            typed(page, top), statement(uri(page), WORDS.type, "http://vocab.example/owl#Thing")
+        ]
         lines.append(typed(page, f"{top}_{rng.randrange(3)}"))
         if top == "Person" and i:
             lines.append(statement(uri(page), WORDS.type, "http://schema.example/Person"))
-    lines += [typed("Hub", name) for name in ("Person", "Organisation", "Place", "", "10%", "a#b/R%26D")]
+    lines += [
+        typed("Hub", name) for name in ("Person", "Organisation", "Place", "", "10%", "a#b/R%26D")
+    ]
     lines += [typed("P1__1", "Step"), statement(uri("P2"), WORDS.type, "urn:kind:Unsorted")]
 
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import Graph, grouped
 from tests.compare import assert_same_rows, defined, frame, rows_of
-from tests.releases import Release, link, topic, uri
+from tests.releases import Release, broader, filed, link, topic, uri
 from tripleloom import load_graph
 from tripleloom.algorithms import communities, components, estimates, pages
 from tripleloom.algorithms.adjacency import Adjacency
+from tripleloom.analytics.hierarchy import cycle_closing_edges
 from tripleloom.sources.scratch import stage
 
 
@@ -39,16 +40,24 @@ def tables(spark, model: Graph):
 
 def bow_tie(model: Graph) -> list[tuple]:
     below = {vertex: model.reachable(vertex) for vertex in model.vertices}
-    group = {vertex: {other for other in below[vertex] if vertex in below[other]} for vertex in below}
+    group = {
+        vertex: {other for other in below[vertex] if vertex in below[other]} for vertex in below
+    }
     core = min(model.vertices, key=lambda vertex: (-len(group[vertex]), vertex))
-    zones = {(True, True): "core", (True, False): "in", (False, True): "out", (False, False): "other"}
-    return [(v, min(group[v]), len(group[v]), zones[core in below[v], v in below[core]]) for v in below]
+    zones = {
+        (True, True): "core", (True, False): "in", (False, True): "out", (False, False): "other"
+    }
+    return [
+        (v, min(group[v]), len(group[v]), zones[core in below[v], v in below[core]]) for v in below
+    ]
 
 
 def test_personalized_page_rank(graph, model, awkward_dir):
     seeds = grouped(rows_of(defined("typings", awkward_dir)))
     topics = map(graph.vocabulary.class_uri, ("Person", "Place"))
-    expected = [(name, *scored) for name in topics for scored in model.page_rank(seeds[name]).items()]
+    expected = [
+        (name, *scored) for name in topics for scored in model.page_rank(seeds[name]).items()
+    ]
     assert_same_rows(pages.personalized_page_rank(graph), expected)
 
 
@@ -63,14 +72,18 @@ def test_category_page_rank(graph, model, awkward_dir):
 
 def test_hubs_and_authorities(graph, model):
     def gathered(direction: Graph, scores: dict) -> dict:
-        sums = {vertex: sum(scores[v] for v in others) for vertex, others in direction.after.items()}
+        sums = {
+            vertex: sum(scores[v] for v in others) for vertex, others in direction.after.items()
+        }
         return {vertex: value / sum(sums.values()) for vertex, value in sums.items()}
 
     hubs = dict.fromkeys(model.vertices, 1.0)
     for _ in range(10):
         authorities = gathered(model.reversed(), hubs)
         hubs = gathered(model, authorities)
-    assert_same_rows(pages.hubs_and_authorities(graph), [(v, hubs[v], authorities[v]) for v in hubs])
+    assert_same_rows(
+        pages.hubs_and_authorities(graph), [(v, hubs[v], authorities[v]) for v in hubs]
+    )
 
 
 def test_strong_components(graph, model):
@@ -92,6 +105,27 @@ def test_components_of_long_chains(spark):
     assert_same_rows(components.connected_components(tables(spark, model)[1]), expected)
 
 
+def test_dropping_the_closing_edges_ends_all_cycles_and_keeps_all_depths(spark, tmp_path):
+    rng = random.Random(11)
+    names = [f"C{i}" for i in range(40)]
+    edges = {(rng.choice(names), rng.choice(names[3:])) for _ in range(90)}
+
+    def tables_with(edges: set, folder: str) -> str:
+        release = Release(
+            dump_categories=[filed("A", name) for name in names],
+            dump_broader=[broader(child, parent) for parent, child in edges],
+        )
+        return release.write_tables(tmp_path / folder)
+
+    tangled = tables_with(edges, "tangled")
+    found = rows_of(cycle_closing_edges(load_graph(spark, tangled)))
+    closing = {tuple(end.rpartition(":")[2] for end in row[:2]) for row in found}
+    mended = tables_with(edges - closing, "mended")
+    assert 0 < len(closing) < len(edges) / 2
+    assert defined("category_cycles", mended).num_rows == 0
+    assert_same_rows(defined("category_depths", mended), defined("category_depths", tangled))
+
+
 def test_core_numbers(graph, model):
     both_ways = model.undirected()
     expected = [(v, len(both_ways.after[v]), core) for v, core in both_ways.core_numbers().items()]
@@ -104,7 +138,9 @@ def test_label_communities(graph, model):
     assert_same_rows(pages.label_communities(graph), [(v, x, sizes[x]) for v, x in labels.items()])
 
 
-def test_modularity_communities_are_connected_good_and_reproducible(spark, graph, model, awkward_dir):
+def test_modularity_communities_are_connected_good_and_reproducible(
+    spark, graph, model, awkward_dir
+):
     rows, both_ways = rows_of(pages.modularity_communities(graph)), model.undirected()
     division = {page: community for page, community, _ in rows}
     assert sorted(division) == model.vertices

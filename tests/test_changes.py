@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, defined, frame, rows_of
-from tests.releases import START, Release
+from tests.releases import START
 from tripleloom import Dumps, load_graph
 from tripleloom.changes import feed, history, next_release, queries, registry
 from tripleloom.changes.page_table import PageTable
@@ -14,17 +14,6 @@ from tripleloom.changes.triple_store import TripleStore, apply_changes, write_re
 from tripleloom.operators.triples import parse_triples
 
 
-@pytest.fixture(scope="module")
-def next_dir(awkward_dir, tmp_path_factory) -> str:
-    """The awkward release after its feed, as tables of lines."""
-    release = Release()
-    for dump, s, p, o, kind, lang, datatype, _ in rows_of(defined("merged_triples", awkward_dir)):
-        suffix = f"@{lang}" if lang else f"^^<{datatype}>" if datatype else ""
-        term = f"<{o}>" if kind == "iri" else f'"{o}"{suffix}'
-        release.lines[dump].append(f"<{s}> <{p}> {term} .")
-    return release.write_tables(tmp_path_factory.mktemp("next"))
-
-
 @pytest.fixture
 def release(spark, awkward_dir):
     return parse_triples(Dumps.find(spark, awkward_dir).lines())
@@ -38,14 +27,18 @@ def changes(spark, awkward_dir):
 def test_validation_stores_each_change_in_one_place(spark, awkward_dir, tmp_path):
     statuses = queries.validate_changes(spark, awkward_dir, str(tmp_path))
     expected = defined("valid_changes", awkward_dir)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/changes").select(expected.column_names), expected)
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/changes").select(expected.column_names), expected
+    )
     assert_same_rows(
         spark.read.parquet(f"{tmp_path}/quarantine").select("change_id", "status"),
         statuses.where("status <> 'valid'").select("change_id", "status"),
     )
 
 
-def test_merging_newest_first_and_twice_changes_nothing(spark, awkward_dir, release, changes, tmp_path):
+def test_merging_newest_first_and_twice_changes_nothing(
+    spark, awkward_dir, release, changes, tmp_path
+):
     store = TripleStore(spark, str(tmp_path))
     store.load_release(release)
     is_recent = F.col("changed_at") > START + timedelta(days=1)
@@ -64,11 +57,15 @@ def test_history_rebuilds_the_triples_of_any_moment(release, changes):
     moment = START + timedelta(hours=20)
     assert_same_rows(
         history.triples_as_of(history.validity_periods(release, changes), moment),
-        apply_changes(release.distinct(), changes.where(F.col("changed_at") <= moment)).drop("change_id"),
+        apply_changes(
+            release.distinct(), changes.where(F.col("changed_at") <= moment)
+        ).drop("change_id"),
     )
 
 
-def test_page_upsert_reaches_the_next_release_and_keeps_ids(strained, awkward_dir, next_dir, tmp_path):
+def test_page_upsert_reaches_the_next_release_and_keeps_ids(
+    strained, awkward_dir, next_dir, tmp_path
+):
     before = {row[0]: row[1:] for row in rows_of(defined("pages_joined", awkward_dir))}
     after = {row[0]: row[1:] for row in rows_of(defined("pages_joined", next_dir))}
 
@@ -81,7 +78,10 @@ def test_page_upsert_reaches_the_next_release_and_keeps_ids(strained, awkward_di
     missing = (None, None)
     assert_same_rows(
         [(uri, *rest) for uri, _, *rest in rows],
-        [(uri, action(uri), *after.get(uri, missing), *before.get(uri, missing)) for uri in before | after],
+        [
+            (uri, action(uri), *after.get(uri, missing), *before.get(uri, missing))
+            for uri in before | after
+        ],
     )
     assert {row[2] for row in rows} == {"insert", "update", "delete", "keep"}
     ids = {row[0]: row[1] for row in rows}
@@ -104,30 +104,42 @@ def test_a_deleted_page_leaves_its_id_to_nobody_but_itself(spark, tmp_path):
 
 def test_relationship_delta_leads_to_the_next_release(strained, awkward_dir, next_dir, tmp_path):
     columns = ["type", "start_uri", "end_uri", "end_label"]
-    before, after = (set(rows_of(defined("relationships", d).select(columns))) for d in (awkward_dir, next_dir))
+    before, after = (
+        set(rows_of(defined("relationships", d).select(columns))) for d in (awkward_dir, next_dir)
+    )
     assert after - before and before - after
     assert_same_rows(
         queries.relationship_delta(strained, awkward_dir, str(tmp_path)),
         [(*row, "create") for row in after - before] + [(*row, "delete") for row in before - after],
     )
-    assert_same_rows(next_release.DELTA_LAYOUT.read(strained, f"{tmp_path}/creates"), after - before)
-    assert_same_rows(next_release.DELTA_LAYOUT.read(strained, f"{tmp_path}/deletes"), before - after)
+    assert_same_rows(
+        next_release.DELTA_LAYOUT.read(strained, f"{tmp_path}/creates"), after - before
+    )
+    assert_same_rows(
+        next_release.DELTA_LAYOUT.read(strained, f"{tmp_path}/deletes"), before - after
+    )
 
 
 def test_a_second_run_on_the_updated_registry_changes_nothing(spark, awkward_dir, tmp_path):
     first = queries.upsert_node_registry(spark, awkward_dir, f"{tmp_path}/first")
     quarantine = spark.read.parquet(f"{tmp_path}/first/quarantine").select("node_id", "reason")
-    assert_same_rows(quarantine, [(5, "duplicate"), *((2**bits, "unusable") for bits in (33, 34, 35))])
+    assert_same_rows(
+        quarantine, [(5, "duplicate"), *((2**bits, "unusable") for bits in (33, 34, 35))]
+    )
     second = registry.update_registry(
         registry.read_registry(spark, f"{tmp_path}/first/registry"),
         load_graph(spark, awkward_dir).node_index().drop("id"),
         f"{tmp_path}/second",
     )
-    assert_same_rows(second.select("label", "uri", "registry_id"), first.select("label", "uri", "id"))
+    assert_same_rows(
+        second.select("label", "uri", "registry_id"), first.select("label", "uri", "id")
+    )
 
 
 def test_the_id_of_a_quarantined_row_is_never_given_again(spark, tmp_path):
-    registered = frame(spark, [(1, "Page", "a", None), (9, None, None, None)], registry.REGISTRY_SCHEMA)
+    registered = frame(
+        spark, [(1, "Page", "a", None), (9, None, None, None)], registry.REGISTRY_SCHEMA
+    )
     for run, uris in enumerate(("a", "ab")):
         nodes = frame(spark, [("Page", uri) for uri in uris], "label STRING, uri STRING")
         assigned = registry.update_registry(registered, nodes, f"{tmp_path}/{run}")

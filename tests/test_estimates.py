@@ -35,14 +35,16 @@ def test_distinct_terms(spark, data_dir):
 def test_heavy_targets(spark, data_dir):
     counts = Counter(defined("page_links", data_dir)["end_uri"].to_pylist())
     rows, total = rows_of(approx_heavy_targets(spark, data_dir)), counts.total()
-    assert {row[0] for row in rows} >= {target for target, n in counts.items() if n >= 0.002 * total}
+    assert {row[0] for row in rows} >= {
+        target for target, n in counts.items() if n >= 0.002 * total
+    }
     for target, estimate, total_links in rows:
         assert counts[target] >= 0.001 * total >= abs(estimate - counts[target])
         assert total_links == total
 
 
 def test_heavy_targets_among_far_more_targets_than_the_sketch_holds(spark):
-    target = "CASE WHEN id % 500 = 0 THEN 'heavy' WHEN id % 1001 = 1 THEN 'light' ELSE string(id) END"
+    target = "if(id % 500 = 0, 'heavy', if(id % 1001 = 1, 'light', string(id)))"
     links = spark.range(0, 2_000_000, 1, 8).selectExpr(f"{target} AS end_uri")
     assert rows_of(heavy_targets(links)) == [("heavy", pytest.approx(4000, abs=400), 2_000_000)]
 
@@ -51,7 +53,9 @@ def test_degree_quantiles(spark, data_dir):
     in_links = {row[0]: row[2] for row in rows_of(defined("page_degrees", data_dir))}
     members = grouped(rows_of(defined("typings", data_dir)))
     rows = rows_of(approx_degree_quantiles(spark, data_dir))
-    assert [row[:2] for row in rows] == [(c, percent) for c in sorted(members) for percent in (50, 90, 99)]
+    assert [row[:2] for row in rows] == [
+        (c, percent) for c in sorted(members) for percent in (50, 90, 99)
+    ]
     for class_uri, percent, pages, found in rows:
         degrees = sorted(in_links[page] for page in members[class_uri])
         lowest, highest = pages * (percent - 1) // 100, math.ceil(pages * (percent + 1) / 100)
@@ -61,12 +65,17 @@ def test_degree_quantiles(spark, data_dir):
 
 def test_page_reach(spark, medium_dir):
     model = Graph.of_pages(medium_dir)
-    found = {(uri, hops): reach for uri, hops, reach in rows_of(approx_page_reach(spark, medium_dir))}
+    found = {
+        (uri, hops): reach for uri, hops, reach in rows_of(approx_page_reach(spark, medium_dir))
+    }
     assert len(found) == 4 * len(model.vertices)
     within = {vertex: {vertex} for vertex in model.vertices}
     for hops in range(1, 5):
         within = {v: within[v].union(*(within[w] for w in model.after[v])) for v in within}
-        close = [abs(found[v, hops] - len(pages)) <= max(0.1 * len(pages), 2) for v, pages in within.items()]
+        close = [
+            abs(found[v, hops] - len(pages)) <= max(0.1 * len(pages), 2)
+            for v, pages in within.items()
+        ]
         assert np.mean(close) >= 0.98
         assert all(found[v, hops] >= found.get((v, hops - 1), 1) for v in within)
 

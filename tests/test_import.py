@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows, concatenated
 from tests.releases import Release, address, label, tiny_release, topic, uri
 from tripleloom import Dumps, Vocabulary
 from tripleloom.cli import main
+from tripleloom.operators.queries import page_rels
 from tripleloom.plans import importer
 from tripleloom.plans.importer import Importer, run_import
 from tripleloom.plans.landing import ingest
@@ -74,7 +75,10 @@ def test_files_are_those_worked_out_by_hand(undisturbed):
 def test_malformed_lines_are_quarantined_with_their_dump(spark, input_dir, undisturbed):
     assert_same_rows(
         importing(spark, input_dir, undisturbed).quarantine(),
-        [("dump_wiki", topic("Bad")[:-2], "no_final_dot"), ("dump_categories", "log text", "no_final_dot")],
+        [
+            ("dump_wiki", topic("Bad")[:-2], "no_final_dot"),
+            ("dump_categories", "log text", "no_final_dot"),
+        ],
     )
 
 
@@ -97,8 +101,12 @@ def test_a_missing_dump_stops_every_job_before_it_touches_the_output(spark, fini
     assert not (tmp_path / "triples").exists()
 
 
-@pytest.mark.parametrize(("failing", "kept"), [(PAGE_RELS, 0), (CATEGORY_RELS, 1), (ONTOLOGY_NODES, 2)])
-def test_resume_keeps_finished_stages_and_redoes_the_rest(spark, input_dir, undisturbed, tmp_path, failing, kept):
+@pytest.mark.parametrize(
+    ("failing", "kept"), [(PAGE_RELS, 0), (CATEGORY_RELS, 1), (ONTOLOGY_NODES, 2)]
+)
+def test_resume_keeps_finished_stages_and_redoes_the_rest(
+    spark, input_dir, undisturbed, tmp_path, failing, kept
+):
     class Failing(LoadSet):
         def write(self, output, rows):
             super().write(output, rows.limit(1) if output == failing else rows)
@@ -155,7 +163,9 @@ def test_reconcile_names_every_kind_of_damage(spark, input_dir, finished):
     }
 
 
-def test_command_line_imports_archives_in_the_standard_vocabulary(spark, undisturbed, tmp_path, capsys):
+def test_command_line_imports_archives_in_the_standard_vocabulary(
+    spark, undisturbed, tmp_path, capsys
+):
     standard = Vocabulary().changed(base="http://kb.example")
     names = []
     for dump, lines in tiny_release().lines.items():
@@ -182,5 +192,32 @@ def test_command_line_runs_a_query_by_name(spark, tmp_path):
     tables = tiny_release().write_tables(tmp_path / "tables")
     main(["run", "weighted_links", tables, str(tmp_path / "out")])
     header, *rows = concatenated(tmp_path / "out/written")
-    assert (header, sorted(rows)) == ("start\tend\ttype\tweight", ["0\t1\tHAS_LINK\t2", "1\t1\tHAS_LINK\t1"])
+    assert (header, sorted(rows)) == (
+        "start\tend\ttype\tweight", ["0\t1\tHAS_LINK\t2", "1\t1\tHAS_LINK\t1"]
+    )
     assert spark.read.parquet(str(tmp_path / "out/result")).count() == 2
+
+
+def test_command_line_options_change_repeats_types_and_titles(spark, input_dir, tmp_path):
+    arguments = [input_dir, str(tmp_path), "--distinct", "--language", "any", "--keep-plus"]
+    main(["import", *arguments, "--subcategory-type", "HAS_SUBCATEGORY"])
+    main(["check", *arguments])
+    written = {name: rows for name, (_, *rows) in contents(tmp_path).items()}
+    titles = [row.split("\t")[-1] for row in written["pagenodes"]]
+    assert titles == [r'The \"A\" + "B" ', "", "C++", "Titel"]
+    assert written["pagerels"] == ["0\t1\tHAS_LINK", "1\t1\tHAS_LINK"]
+    assert written["categoryrels"] == ["4\t0\tHAS_CATEGORY", "5\t4\tHAS_SUBCATEGORY"]
+
+
+def test_queries_read_text_dumps_in_the_vocabulary_stored_beside_them(spark, tmp_path):
+    release = tiny_release()
+    for lines in release.lines.values():
+        lines[:] = [line.replace("kb.example/ontology", "other.example/terms") for line in lines]
+    folder = release.write_text(tmp_path)
+    assert page_rels(spark, folder).count() == 0
+    (tmp_path / "vocabulary.json").write_text(
+        '{"ontology_namespace": "http://other.example/terms/"}'
+    )
+    assert_same_rows(
+        page_rels(spark, folder).select("start_id", "end_id"), [(0, 1), (0, 1), (1, 1)]
+    )

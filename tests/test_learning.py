@@ -30,8 +30,12 @@ def planted_release() -> Release:
         name, topic = f"P{i}", i % 3
         release.lines["dump_labels"].append(label(name, name))
         release.lines["dump_types"].append(typed(name, TOPICS[topic] if i else "Place"))
-        release.lines["dump_categories"] += [filed(name, f"T{topic}_{rng.randrange(4)}") for _ in range(3)]
-        release.lines["dump_links"] += [link(name, f"P{rng.randrange(topic, 150, 3)}") for _ in range(6)]
+        release.lines["dump_categories"] += [
+            filed(name, f"T{topic}_{rng.randrange(4)}") for _ in range(3)
+        ]
+        release.lines["dump_links"] += [
+            link(name, f"P{rng.randrange(topic, 150, 3)}") for _ in range(6)
+        ]
     return release
 
 
@@ -42,13 +46,17 @@ def planted_dir(tmp_path_factory) -> str:
 
 def test_class_predictions_beat_the_commonest_class(spark, medium_dir, tmp_path):
     rows = queries.predict_page_class(spark, medium_dir, str(tmp_path)).collect()
-    assert sorted(row.uri for row in rows) == sorted(defined("page_nodes", medium_dir)["uri"].to_pylist())
+    assert sorted(row.uri for row in rows) == sorted(
+        defined("page_nodes", medium_dir)["uri"].to_pylist()
+    )
     for row in rows:
         labelled_split = "test" if held_out(row.uri, digits="012") else "train"
         assert row.split == (labelled_split if row.known_class else "unlabelled")
         assert row.predicted_class and 0 < row.confidence <= 1
     test = [row for row in rows if row.split == "test"]
-    ((commonest, _),) = Counter(row.known_class for row in rows if row.split == "train").most_common(1)
+    ((commonest, _),) = Counter(
+        row.known_class for row in rows if row.split == "train"
+    ).most_common(1)
     report = json.loads((tmp_path / "evaluation.json").read_text())
     assert report["model_rate"] == np.mean([row.predicted_class == row.known_class for row in test])
     assert report["baseline_rate"] == np.mean([row.known_class == commonest for row in test])
@@ -76,7 +84,10 @@ def test_suggestions_beat_popularity(spark, medium_dir, tmp_path, query, facts,
 
     uses = Counter(item for _, item in pairs - hidden)
     popular = sorted(uses, key=lambda item: (-uses[item], item))
-    baseline = sum(item in islice((x for x in popular if (page, x) not in barred), count) for page, item in hidden)
+    baseline = sum(
+        item in islice((x for x in popular if (page, x) not in barred), count)
+        for page, item in hidden
+    )
     report = json.loads((tmp_path / "evaluation.json").read_text())
     assert (report["model_hits"], report["baseline_hits"]) == (len(suggested & hidden), baseline)
     assert report["model_hits"] >= 2 * baseline
@@ -118,8 +129,19 @@ def test_results_depend_neither_on_held_out_facts_nor_on_the_session(
     )
 
 
+def test_a_link_to_itself_gives_a_page_no_embedding(spark, tmp_path):
+    names = [f"P{i}" for i in range(8)]
+    release = Release(
+        dump_labels=[label(name, name) for name in names],
+        dump_links=[link(name, name) for name in names],
+    )
+    assert queries.page_embeddings(spark, release.write_tables(tmp_path)).count() == 0
+
+
 def test_the_planted_wrong_type_is_flagged(spark, planted_dir):
-    flagged = queries.flag_wrong_types(spark, planted_dir).select("uri", "class_uri", "likely_class")
+    flagged = queries.flag_wrong_types(spark, planted_dir).select(
+        "uri", "class_uri", "likely_class"
+    )
     assert_same_rows(flagged, [(uri("P0"), *map(Vocabulary().class_uri, ("Place", "Person")))])
 
 
@@ -128,7 +150,9 @@ def test_clusters_recover_the_planted_topics(spark, planted_dir):
     assert (uri("Alone"), None, None, None) in rows
     found = grouped(((size, frozenset(typical)), page) for page, _, size, typical in rows if size)
     assert found == {
-        (50, frozenset(uri(f"Category:T{topic}_{n}") for n in range(4))): {uri(f"P{i}") for i in range(topic, 150, 3)}
+        (50, frozenset(uri(f"Category:T{topic}_{n}") for n in range(4))): {
+            uri(f"P{i}") for i in range(topic, 150, 3)
+        }
         for topic in range(3)
     }
 

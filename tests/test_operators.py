@@ -13,7 +13,12 @@ from tests.releases import awkward_release
 from tripleloom import load_graph
 from tripleloom.analytics.cocitation import co_cited_pages
 from tripleloom.operators import queries
-from tripleloom.operators.ordering import number_rows, position_in_group, top_per_group, with_neighbour
+from tripleloom.operators.ordering import (
+    number_rows,
+    position_in_group,
+    top_per_group,
+    with_neighbour,
+)
 from tripleloom.operators.relationships import group_members
 from tripleloom.operators.sets import profiles, similar_sets
 from tripleloom.operators.skew import salted_join, tiled_join
@@ -63,7 +68,9 @@ def test_rows_are_numbered_in_order_across_partitions(strained):
 
 def test_positions_and_neighbours_in_a_group_that_spans_partitions(strained):
     sizes = {"a": 2, "hot": 300, "z": 1}
-    rows = frame(strained, [(g, 10 * i) for g, n in sizes.items() for i in range(n)], "g STRING, x INT")
+    rows = frame(
+        strained, [(g, 10 * i) for g, n in sizes.items() for i in range(n)], "g STRING, x INT"
+    )
     assert_same_rows(
         position_in_group(rows, ["g"], ["x"]),
         [(g, 10 * i, i, n) for g, n in sizes.items() for i in range(n)],
@@ -75,7 +82,9 @@ def test_positions_and_neighbours_in_a_group_that_spans_partitions(strained):
 
 
 def test_member_blocks_cut_through_runs_of_repeats(strained):
-    entries = frame(strained, [("L", "u", m) for m in "cbbbbba"], "label STRING, uri STRING, member STRING")
+    entries = frame(
+        strained, [("L", "u", m) for m in "cbbbbba"], "label STRING, uri STRING, member STRING"
+    )
     blocks = group_members(entries, block_size=3).select("block_no", "members", "group_size")
     assert_same_rows(blocks, [(0, list("abb"), 7), (1, list("bbb"), 7), (2, ["c"], 7)])
 
@@ -91,7 +100,9 @@ def test_top_per_group_limits_before_the_shuffle(spark):
 def test_similar_sets_finds_exactly_the_similar_pairs(spark, threshold, min_shared):
     rng = random.Random(5)
     sets = [{0, *rng.sample(range(14), rng.randint(0, 9))} for _ in range(80)]
-    members = frame(spark, [(s, item) for s, items in enumerate(sets) for item in items], "s INT, i INT")
+    members = frame(
+        spark, [(s, item) for s, items in enumerate(sets) for item in items], "s INT, i INT"
+    )
     expected = [
         (a, b, len(x), len(y), len(x & y), len(x & y) / len(x | y))
         for (a, x), (b, y) in combinations(enumerate(sets), 2)
@@ -103,11 +114,14 @@ def test_similar_sets_finds_exactly_the_similar_pairs(spark, threshold, min_shar
 def test_owners_of_equal_sets_share_a_profile(spark):
     rng = random.Random(6)
     sets = [frozenset(rng.sample(range(5), rng.randint(1, 4))) for _ in range(100)]
-    members = frame(spark, [(s, item) for s, items in enumerate(sets) for item in items], "s INT, i INT")
+    members = frame(
+        spark, [(s, item) for s, items in enumerate(sets) for item in items], "s INT, i INT"
+    )
     found = profiles(members, "s", "i")
     assert_same_rows(found.owners, [(s, sets.index(items)) for s, items in enumerate(sets)])
     assert_same_rows(
-        found.items, [(sets.index(items), i, n) for items, n in Counter(sets).items() for i in items]
+        found.items,
+        [(sets.index(items), i, n) for items, n in Counter(sets).items() for i in items],
     )
 
 

@@ -6,24 +6,39 @@ from types import SimpleNamespace
 import pytest
 
 from tests.compare import assert_same_rows, concatenated, frame
-from tripleloom.session import session_with
+from tripleloom.session import concurrently, session_with
 from tripleloom.sources import scratch, single_file, tsv
 from tripleloom.sources.table import VersionedTable
 from tripleloom.sources.tsv import Field, TsvLayout
 
-LAYOUT = TsvLayout(Field("id", "bigint"), Field("note", optional=True), Field("text", heading="t:text"))
+LAYOUT = TsvLayout(
+    Field("id", "bigint"), Field("note", optional=True), Field("text", heading="t:text")
+)
 SCHEMA = "id BIGINT, note STRING, text STRING"
-ROWS = [(1, None, ""), (2, ' "a\\" ', "é\u2028 "), (2, ' "a\\" ', "é\u2028 "), (3, "#", "x" * 100_000)]
+ROWS = [
+    (1, None, ""), (2, ' "a\\" ', "é\u2028 "), (2, ' "a\\" ', "é\u2028 "), (3, "#", "x" * 100_000)
+]
 
 
 def test_staged_tables_lie_in_the_checkpoint_folder(spark):
     staged = scratch.Staged(spark.range(3))
     files = [Path(name.removeprefix("file:")) for name in staged.rows.inputFiles()]
-    assert all(file.is_relative_to(scratch.shared_folder(spark).removeprefix("file:")) for file in files)
+    assert all(
+        file.is_relative_to(scratch.shared_folder(spark).removeprefix("file:")) for file in files
+    )
     staged.discard()
     assert not any(file.exists() for file in files)
 
 
+def test_temporary_tables_go_and_others_stay(spark):
+    kept = scratch.stage(spark.range(3))
+    with scratch.temporary_scratch(spark):
+        tables = concurrently(spark, *[lambda: scratch.stage(kept)] * 2)
+        files = [name.removeprefix("file:") for table in tables for name in table.inputFiles()]
+    assert files and not any(Path(name).exists() for name in files)
+    assert kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -41,16 +56,25 @@ def test_folder_round_trip(spark, tmp_path, rows):
 
 def test_describe_counts_what_the_text_holds(spark, tmp_path):
     (tmp_path / "f").write_text("x\tid\na\t7\na\t7\nb\t3\textra\nx\tid\n")
-    assert_same_rows(tsv.describe(spark, {"f": str(tmp_path / "f")}), [("f", "x\tid", 4, 3, 1, 3, 7)])
+    (tmp_path / "empty").touch()
+    described = tsv.describe(spark, {name: str(tmp_path / name) for name in ("f", "empty")})
+    assert_same_rows(described, [("f", "x\tid", 4, 3, 1, 3, 7), ("empty", "", 0, 0, 0, None, None)])
 
 
 @pytest.mark.parametrize(
     "assemble",
-    [single_file.write_at_offsets, single_file.concatenate_blocks, single_file.fetch_and_write_at_offsets],
+    [
+        single_file.write_at_offsets,
+        single_file.concatenate_blocks,
+        single_file.fetch_and_write_at_offsets,
+    ],
 )
 def test_every_way_of_merging_gives_the_folder_as_one_file(spark, tmp_path, assemble):
     # Unlike the default local file system, this one can concatenate as HDFS does.
-    raw_files = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    raw_files = {
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
     LAYOUT.write(frame(spark, ROWS, SCHEMA).repartition(3), str(tmp_path / "parts"))
     header, *lines = concatenated(tmp_path / "parts")
     assemble(session_with(spark, raw_files), str(tmp_path / "parts"), str(tmp_path / "merged"))
@@ -74,7 +98,9 @@ def test_table_follows_upserts_and_deletes_through_compaction(spark, tmp_path):
     for version in range(6):
         upserts = {key: version for key in (version, version + 1, 50)}
         deletes = [version - 1, 50] if version % 2 else []
-        table.commit(frame(spark, upserts.items(), schema), frame(spark, [(k,) for k in deletes], "key INT"))
+        table.commit(
+            frame(spark, upserts.items(), schema), frame(spark, [(k,) for k in deletes], "key INT")
+        )
         states.append({k: v for k, v in states[-1].items() if k not in deletes} | upserts)
     for version, state in enumerate(states):
         assert_same_rows(table.read(before=version), state.items())

@@ -71,7 +71,11 @@ def dumps_in_disorder(spark, job, dumps, fragile: VersionedTable | None, folder:
 
 @pytest.mark.parametrize(
     ("monitor", "definition"),
-    [(HourlyChanges, "hourly_changes"), (TrendingTargets, "trending_targets"), (EditSessions, "edit_sessions")],
+    [
+        (HourlyChanges, "hourly_changes"),
+        (TrendingTargets, "trending_targets"),
+        (EditSessions, "edit_sessions"),
+    ],
 )
 def test_feed_monitor(spark, awkward_dir, tmp_path, monitor, definition):
     job = monitor(spark, f"{tmp_path}/table")
@@ -115,7 +119,9 @@ def test_dump_ingest(spark, awkward_dir, tmp_path):
 def test_link_encoder(spark, awkward_dir, tmp_path):
     job = LinkEncoder(load_graph(spark, awkward_dir).pages.rows, f"{tmp_path}/pagerels")
     dumps_in_disorder(spark, job, [LINKS], None, tmp_path)
-    assert_same_rows(job.read(), defined("page_rels", awkward_dir).select(["start_id", "end_id", "type"]))
+    assert_same_rows(
+        job.read(), defined("page_rels", awkward_dir).select(["start_id", "end_id", "type"])
+    )
 
 
 def test_page_upserts_never_change_an_id(spark, awkward_dir, tmp_path):
@@ -130,4 +136,6 @@ def test_page_upserts_never_change_an_id(spark, awkward_dir, tmp_path):
 @pytest.mark.parametrize("tables", ["small_dir", "empty_dir"])
 def test_page_backfill(spark, tables, request):
     data_dir = request.getfixturevalue(tables)
-    assert_same_rows(queries.stream_page_nodes(spark, data_dir).drop("id"), defined("pages_joined", data_dir))
+    assert_same_rows(
+        queries.stream_page_nodes(spark, data_dir).drop("id"), defined("pages_joined", data_dir)
+    )

@@ -36,9 +36,13 @@ def test_terms_of_hand_written_lines(spark):
         '<s> <p> "" .': ("s", "p", "", "literal", None, None),
         '<s> <p> " a > "b" "@en-GB.': ("s", "p", ' a > "b" ', "literal", "en-GB", None),
         '<s> <p> "1"^^<int> .': ("s", "p", "1", "literal", None, "int"),
-        '<s> <p> "a"@en . <s> <p> "b"@de .': ("s", "p", 'a"@en . <s> <p> "b', "literal", "de", None),
+        '<s> <p> "a"@en . <s> <p> "b"@de .': (
+            "s", "p", 'a"@en . <s> <p> "b', "literal", "de", None
+        ),
     }
-    rejected = ["<s> <p> <o>", "<s> <p> <o> .\n", "<s> <p> <o o> .", '<s> <p> "a" @en .', "_:b <p> <o> ."]
+    rejected = [
+        "<s> <p> <o>", "<s> <p> <o> .\n", "<s> <p> <o o> .", '<s> <p> "a" @en .', "_:b <p> <o> ."
+    ]
     assert_same_rows(parsed(spark, [*cases, *rejected]), cases.values())
 
 
@@ -49,7 +53,9 @@ def test_mutated_lines_parse_as_one_expression_would(spark):
         line = list(rng.choice(["<s> <p> <o> .", '<s> <p> "t"@en .', '<s> <p> "t"^^<d> .']))
         for _ in range(rng.randint(0, 3)):
             place = rng.randrange(len(line))
-            line[place : place + rng.randint(0, 1)] = rng.choice([*'<>" \t.@^x\u00a0\u2028', "^^<", ""])
+            line[place : place + rng.randint(0, 1)] = rng.choice(
+                [*'<>" \t.@^x\u00a0\u2028', "^^<", ""]
+            )
         lines.append("".join(line))
     matches = (match.groups() for match in map(GRAMMAR.fullmatch, lines) if match)
     expected = [
@@ -76,10 +82,14 @@ def test_a_huge_literal_is_processed_whole(spark):
 
 def test_titles_decode_like_form_data(spark):
     rng = random.Random(2)
-    pieces = ["a", "é", "+", "%", "%2", "%2B", "%25", "%09", "%0a", "%C3", "%A9", "%E2%82", "%FF", "-"]
+    pieces = [
+        "a", "é", "+", "%", "%2", "%2B", "%25", "%09", "%0a", "%C3", "%A9", "%E2%82", "%FF", "-"
+    ]
     texts = {"".join(rng.choices(pieces, k=rng.randint(0, 5))) for _ in range(3000)}
     expected = {
-        value: None if re.search("%(?![0-9A-Fa-f]{2})", value) else re.sub("[\t\r\n]", " ", unquote_plus(value))
+        value: None
+        if re.search("%(?![0-9A-Fa-f]{2})", value)
+        else re.sub("[\t\r\n]", " ", unquote_plus(value))
         for value in texts
     }
     assert applied(spark, text.decode_title, texts) == expected
@@ -90,7 +100,12 @@ def test_titles_decode_like_form_data(spark):
     [
         pytest.param(
             lambda uri: text.title_from_name(text.category_name(uri)),
-            {"r/Category:A_b%5Fc+d": "A b_c d", "Category:Category:X": "Category:X", "r/X": "", "Category:5%": ""},
+            {
+                "r/Category:A_b%5Fc+d": "A b_c d",
+                "Category:Category:X": "Category:X",
+                "r/X": "",
+                "Category:5%": "",
+            },
             id="category title",
         ),
         pytest.param(
@@ -115,7 +130,13 @@ def test_titles_decode_like_form_data(spark):
         ),
         pytest.param(
             lambda uri: text.loose_name(uri, "r/"),
-            {"r/_A__b%20C#x": "a b c", "r/%C3%89+": "É+", "r/%41%": "%41%", "r/A%23b": "a#b", "x/A": None},
+            {
+                "r/_A__b%20C#x": "a b c",
+                "r/%C3%89+": "É+",
+                "r/%41%": "%41%",
+                "r/A%23b": "a#b",
+                "x/A": None,
+            },
             id="loose name",
         ),
         pytest.param(

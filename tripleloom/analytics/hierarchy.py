@@ -75,7 +75,7 @@ def cycle_closing_edges(graph: KnowledgeGraph) -> DataFrame:
     """(parent_uri, child_uri, group_uri): edges without which the hierarchy has no cycle.
 
     Categories are ranked by depth, then by URI. Every cycle has an edge that does not lead down
-    this ranking. No shortest path from a root uses such an edge, so all depths stay as they are.
+    this ranking. No shortest path from a root uses such an edge, so no known depth changes.
     """
     edges = graph.hierarchy
     groups, depths = concurrently(

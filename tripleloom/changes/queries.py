@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripleloom.changes import feed, history, next_release, registry
 from tripleloom.changes.page_table import PageTable
-from tripleloom.changes.triple_store import TripleStore, apply_changes
+from tripleloom.changes.triple_store import TripleStore
 from tripleloom.graph import KnowledgeGraph, load_graph
 from tripleloom.operators.frames import union_all
 from tripleloom.operators.relationships import count_ends

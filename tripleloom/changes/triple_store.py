@@ -14,7 +14,7 @@ from tripleloom.changes.feed import ADD, TRIPLE_KEY
 from tripleloom.functions.ntriples import triple_line
 from tripleloom.operators.skew import salted_join
 from tripleloom.sources.dumps import Dumps, write_dumps
-from tripleloom.sources.scratch import Staged, stage, temporary_stages
+from tripleloom.sources.scratch import Staged, stage, temporary_scratch
 from tripleloom.sources.table import VersionedTable
 from tripleloom.vocabulary import DEFAULT_VOCABULARY, DUMPS, Vocabulary
 
@@ -82,7 +82,7 @@ class TripleStore:
 
     def merge(self, changes: DataFrame) -> int:
         """Merge valid changes, and return for how many triples the deciding change is new."""
-        with temporary_stages():
+        with temporary_scratch(self.spark):
             incoming = stage(latest_changes(changes, [triple_identity()]))
             stored = self.decisions.read(matching=incoming.select("triple"))
             winners = Staged(superseding(incoming, stored, ["triple"]), triples=F.count("*"))

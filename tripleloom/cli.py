@@ -70,7 +70,9 @@ def _parser() -> argparse.ArgumentParser:
     merging.add_argument("--to", help="another folder or file system for the merged files")
 
     running = command("run", _run)
-    running.add_argument("query", choices=_queries(), metavar="query", help="a name from `list`")
+    running.add_argument(
+        "query", choices=queries_by_name(), metavar="query", help="a name from `list`"
+    )
     running.add_argument("input", help="the folder of the dumps, change feed and node registry")
     running.add_argument("output", help="a new folder for the result and all that the job writes")
     command("list", _list)
@@ -99,7 +101,8 @@ def _dumps(arguments: argparse.Namespace) -> Dumps:
     return dataclasses.replace(dumps, vocabulary=dumps.vocabulary.changed(arguments.base, **fields))
 
 
-def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def queries_by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of the `queries` modules."""
     modules = (import_module(f"tripleloom.{package}.queries") for package in _QUERY_PACKAGES)
     return {
         name: function
@@ -141,7 +144,7 @@ def _merge(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     """Run one query and store its result as Parquet."""
-    query, spark = _queries()[arguments.query], build_session()
+    query, spark = queries_by_name()[arguments.query], build_session()
     Files(spark).require_absent([arguments.output])
     writes = "output_dir" in inspect.signature(query).parameters
     options = {"output_dir": f"{arguments.output}/written"} if writes else {}
@@ -150,5 +153,5 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _list(arguments: argparse.Namespace) -> None:
     """List the queries."""
-    for name, query in _queries().items():
+    for name, query in queries_by_name().items():
         print(f"{name:28}{query.__doc__}")

@@ -8,8 +8,7 @@ that rules lead to is ranking them all.
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,10 +55,9 @@ def suggest(
         .agg(has.cast("double").alias("label"), *(f.alias(name) for name, f in features.items()))
         .where(F.greatest(F.lit(0), *features) > 0)
     )
-    examples = Staged(pairs, positives=F.count_if(F.col("label") > 0))
-    weights = _learn_weights(examples, list(features))
+    examples, weights = _stage_and_fit(pairs, list(features))
     score = sum(F.col(name) * weight for name, weight in zip(features, weights, strict=True))
-    lacking = examples.rows.where("label = 0").select("page", "item", score.alias("score"))
+    lacking = examples.where("label = 0").select("page", "item", score.alias("score"))
     return top_per_group(lacking.where("score > 0"), ["page"], [F.desc("score"), "item"], count)
 
 
@@ -102,13 +100,21 @@ def _matching_rules(known: DataFrame, page_traits: DataFrame) -> DataFrame:
     return tiled_join(page_traits, stage(rules), TRAIT).drop("trait")
 
 
-def _learn_weights(examples: Staged, features: list[str]) -> list[float]:
-    """Least squares weights, rounded so that the order of summation cannot show in the scores."""
-    if not examples.measured["positives"]:
-        return [1.0] * len(features)
-    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples.rows)
-    model = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-4).fit(vectors)
-    return [round(float(weight), 4) for weight in model.coefficients]
+def _stage_and_fit(examples: DataFrame, features: list[str]) -> tuple[DataFrame, list[float]]:
+    """Stage the examples, and find the weights that fit their `label` by least squares.
+
+    The normal equations are summed up during the write, so fitting takes no pass of its own. The
+    weights keep four decimals, so that the order of summation cannot show in the scores.
+    """
+    columns = [*features, "label"]
+    products = {f"{a}_{b}": F.expr(f"sum({a} * {b})") for a in features for b in columns}
+    staged = Staged(examples, **products)
+    sums = np.array([[staged.measured[f"{a}_{b}"] or 0.0 for b in columns] for a in features])
+    gram, moments = sums[:, :-1], sums[:, -1]
+    if not moments.any():
+        return staged.rows, [1.0] * len(features)
+    weights, *_ = np.linalg.lstsq(gram, moments, rcond=1e-9)
+    return staged.rows, np.round(weights, 4).tolist()
 
 
 def evaluate(

@@ -26,7 +26,7 @@ from tripleloom.plans.load_set import LoadSet, Output
 from tripleloom.session import concurrently
 from tripleloom.sources.dumps import Dumps
 from tripleloom.sources.files import Files
-from tripleloom.sources.scratch import temporary_stages
+from tripleloom.sources.scratch import temporary_scratch
 from tripleloom.sources.single_file import STAGING_SUFFIX
 from tripleloom.vocabulary import (
     BROADER,
@@ -125,7 +125,7 @@ class Importer:
         if pages is None and stages[0] != PAGE_STAGE:
             raise ValueError(f"the {stages[0].name} stage needs the ids of the pages")
         self._files.require_absent(self._at(name) for s in stages for name in self._written_by(s))
-        with temporary_stages():
+        with temporary_scratch(self.spark):
             landed = LandedDumps(self.dumps, [dump for stage in stages for dump in stage.dumps])
             ids = _IdSpace(landed.graph(), [stage.label for stage in stages], first_id, pages)
             # A stage needs the ids of those before it but not their files, so the stages overlap.

@@ -13,7 +13,7 @@ from tripleloom.operators.triples import accepted, classify_lines, quarantined
 from tripleloom.session import concurrently
 from tripleloom.sources.dumps import Dumps
 from tripleloom.sources.files import Files
-from tripleloom.sources.scratch import Staged, stage
+from tripleloom.sources.scratch import Staged, temporary_scratch
 from tripleloom.vocabulary import DUMPS
 
 TRIPLE_SCHEMA = ", ".join(f"{column} STRING" for column in ("dump", *TRIPLE_FIELDS))
@@ -57,26 +57,27 @@ def read_triples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest(dumps: Dumps, folder: str) -> DataFrame:
-    """Store the parsed triples, divided by dump, and the malformed lines under `folder`.
+    """Write the tables `triples`, divided by dump, `quarantine` and `line_counts` under `folder`.
 
-    Nothing is written unless all six dumps are there. Returns each dump's account of lines, in
-    which `quarantined`, `triples` and `distinct_triples` are counted from the stored tables.
+    Nothing is written unless all six dumps are there. Returns each dump's account of lines, as
+    counted from the stored tables.
     """
     spark = dumps.spark
-    triples_path, quarantine_path = f"{folder}/triples", f"{folder}/quarantine"
-    Files(spark).require_absent([triples_path, quarantine_path])
-    landed = LandedDumps(dumps)
-    lines = landed.lines(*DUMPS)
-    skipped = F.count_if(F.col("line_kind") == SKIPPED).alias("skipped")
-    line_counts, *_ = concurrently(
-        spark,
-        partial(stage, lines.groupBy("dump").agg(F.count("*").alias("line_count"), skipped)),
-        partial(accepted(lines).write.partitionBy("dump").parquet, triples_path),
-        partial(quarantined(lines).write.parquet, quarantine_path),
-    )
-    landed.discard()
+    paths = {table: f"{folder}/{table}" for table in ("triples", "quarantine", "line_counts")}
+    Files(spark).require_absent(paths.values())
+    with temporary_scratch(spark):
+        lines = LandedDumps(dumps).lines(*DUMPS)
+        skipped = F.count_if(F.col("line_kind") == SKIPPED).alias("skipped")
+        counts = lines.groupBy("dump").agg(F.count("*").alias("line_count"), skipped)
+        concurrently(
+            spark,
+            partial(accepted(lines).write.partitionBy("dump").parquet, paths["triples"]),
+            partial(quarantined(lines).write.parquet, paths["quarantine"]),
+            partial(counts.write.parquet, paths["line_counts"]),
+        )
     triples = read_triples(spark, folder)
-    quarantine = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
+    quarantine = spark.read.schema(QUARANTINE_SCHEMA).parquet(paths["quarantine"])
+    line_counts = spark.read.schema(counts.schema).parquet(paths["line_counts"])
     return totals_for(
         "dump",
         DUMPS,

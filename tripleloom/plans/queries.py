@@ -4,6 +4,9 @@ Jobs that read text get the tables' lines laid out, unchanged, as files. Output
 `output_dir`, or to scratch space that lasts as long as the application.
 """
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,18 +17,16 @@ from tripleloom.plans import exports, importer, landing, load_set
 from tripleloom.plans.importer import Importer, Stage
 from tripleloom.plans.load_set import LoadSet
 from tripleloom.plans.reconcile import reconcile
-from tripleloom.session import concurrently
 from tripleloom.sources import tsv
 from tripleloom.sources.dumps import Dumps
-from tripleloom.sources.scratch import scratch_path
+from tripleloom.sources.scratch import scratch_path, temporary_scratch
 from tripleloom.sources.single_file import merge_folder
-from tripleloom.vocabulary import NODE_LABELS, PAGE
+from tripleloom.vocabulary import DUMPS, NODE_LABELS, PAGE
 
 
 def import_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole import and describe the six folders."""
-    _, written = _imported(spark, data_dir, output_dir)
-    return written.describe().drop("ragged_rows")
+    return _imported(spark, data_dir, output_dir).describe().drop("ragged_rows")
 
 
 def import_page_graph(
@@ -77,17 +78,16 @@ def ingest_compressed_dumps(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the triples of bzip2 archives as a table, and account for each dump's lines."""
-    tables = Dumps.find(spark, data_dir)
-    archives = tables.as_text(scratch_path(spark, "archives"), compression="bzip2")
-    return landing.ingest(archives, output_dir or scratch_path(spark, "triples"))
+    folder = output_dir or scratch_path(spark, "triples")
+    with _text_dumps(spark, data_dir, compression="bzip2") as archives:
+        return landing.ingest(archives, folder)
 
 
 def export_merged_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Import, merge each folder into one file, and describe the six files."""
-    _, written = _imported(spark, data_dir, output_dir)
-    described = tsv.describe(spark, written.merge_files())
+    described = tsv.describe(spark, _imported(spark, data_dir, output_dir).merge_files())
     return described.withColumnRenamed("name", "file_name").drop("min_id", "max_id")
 
 
@@ -106,7 +106,7 @@ def reconcile_import(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Import, check the written files against the dumps, and count the lines by their fate."""
-    return reconcile(*_imported(spark, data_dir, output_dir))
+    return reconcile(Dumps.find(spark, data_dir), _imported(spark, data_dir, output_dir))
 
 
 def weighted_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -135,23 +135,28 @@ def _load_set(spark: SparkSession, output_dir: str | None) -> LoadSet:
     return LoadSet(spark, output_dir or scratch_path(spark, "graph"))
 
 
-def _imported(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Dumps, LoadSet]:
-    dumps = Dumps.find(spark, data_dir).as_text(scratch_path(spark, "dumps"))
+@contextmanager
+def _text_dumps(
+    spark: SparkSession, data_dir: str, names: Sequence[str] = DUMPS, compression: str = "none"
+) -> Iterator[Dumps]:
+    with temporary_scratch(spark):
+        yield Dumps.find(spark, data_dir).as_text(scratch_path(spark, "dumps"), names, compression)
+
+
+def _imported(spark: SparkSession, data_dir: str, output_dir: str | None) -> LoadSet:
     written = _load_set(spark, output_dir)
-    Importer(dumps, written).run()
-    return dumps, written
+    with _text_dumps(spark, data_dir) as dumps:
+        Importer(dumps, written).run()
+    return written
 
 
 def _imported_stage(
     spark: SparkSession, data_dir: str, output_dir: str | None, stage: Stage
 ) -> tuple[LoadSet, int]:
     """Run one stage on the ids of the nodes before it. Returns its output and its first id."""
-    tables, graph = Dumps.find(spark, data_dir), load_graph(spark, data_dir)
-    dumps, earlier = concurrently(
-        spark,
-        lambda: tables.as_text(scratch_path(spark, "dumps"), stage.dumps),
-        lambda: graph.node_counts(*NODE_LABELS[: NODE_LABELS.index(stage.label)]),
-    )
-    written, first_id = _load_set(spark, output_dir), sum(earlier.values())
-    Importer(dumps, written).run([stage], graph.pages.rows if earlier else None, first_id)
+    written, graph = _load_set(spark, output_dir), load_graph(spark, data_dir)
+    with _text_dumps(spark, data_dir, stage.dumps) as dumps:
+        earlier = graph.node_counts(*NODE_LABELS[: NODE_LABELS.index(stage.label)])
+        first_id = sum(earlier.values())
+        Importer(dumps, written).run([stage], graph.pages.rows if earlier else None, first_id)
     return written, first_id

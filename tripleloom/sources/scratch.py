@@ -22,7 +22,7 @@ from tripleloom.sources.files import Files
 
 _application_folders: dict[str, str] = {}
 _lock = threading.Lock()
-_temporary: ContextVar[list["Staged"] | None] = ContextVar("temporary stages", default=None)
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary paths", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,7 +47,28 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
             system.mkdirs(location)
             system.deleteOnExit(location)
             _application_folders[shared] = location.toString()
-    return f"{_application_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{_application_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
+    if (temporary := _temporary.get()) is not None:
+        temporary.append(path)
+    return path
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch paths and staged tables that the block makes as soon as it ends."""
+    made: list[str] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        _free(spark, made)
+
+
+def _free(spark: SparkSession, own_paths: list[str]) -> None:
+    files = Files(spark)
+    for system, location in map(files.locate, own_paths):
+        system.delete(location, True)
 
 
 class Staged:
@@ -66,8 +87,6 @@ class Staged:
         self._spark = read_in or rows.sparkSession
         self._schema = rows.schema
         self._folder = scratch_path(self._spark, "stage")
-        if (temporary := _temporary.get()) is not None:
-            temporary.append(self)
         observation = Observation()
         if measures:
             rows = rows.observe(observation, *(m.alias(name) for name, m in measures.items()))
@@ -83,23 +102,9 @@ class Staged:
 
     def discard(self) -> None:
         """Free the space early. Nothing may read the rows afterwards."""
-        system, location = Files(self._spark).locate(self._folder)
-        system.delete(location, True)
+        _free(self._spark, [self._folder])
 
 
 def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once and return a DataFrame that reads the stored result."""
     return Staged(rows, partition_by).rows
-
-
-@contextmanager
-def temporary_stages() -> Iterator[None]:
-    """Discard every table staged in the block when it ends, for jobs that only write."""
-    staged: list[Staged] = []
-    outer = _temporary.set(staged)
-    try:
-        yield
-    finally:
-        _temporary.reset(outer)
-        for table in staged:
-            table.discard()

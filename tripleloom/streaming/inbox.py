@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tripleloom.changes.feed import FEED_SCHEMA
 from tripleloom.operators.frames import union_all
 from tripleloom.session import session_with
-from tripleloom.sources.scratch import Staged, temporary_stages
+from tripleloom.sources.scratch import Staged, temporary_scratch
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 # Changes count however late they come, so no watermark can expire state. It is kept off the heap.
@@ -49,7 +49,7 @@ def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -
     """
 
     def run(batch: DataFrame, number: int) -> None:
-        with temporary_stages():
+        with temporary_scratch(stream.sparkSession):
             apply(Staged(batch, read_in=stream.sparkSession).rows, number)
 
     return stream.writeStream.foreachBatch(run)

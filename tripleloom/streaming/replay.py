@@ -22,24 +22,28 @@ Job = Callable[[DataFrame], DataStreamWriter]
 def replay_dumps(dumps: Dumps, names: Sequence[str], job: Job, instalments: int = 3) -> None:
     """Run `job` over the lines of the dumps `names`, which arrive in no particular order."""
     spark, files = dumps.spark, Files(dumps.spark)
-    folder = scratch_path(spark, "replay")
+    checkpoint = scratch_path(spark, "progress")
     lines = dumps.lines(*names).withColumn("instalment", F.floor(F.rand(0) * instalments))
-    lines.write.partitionBy("dump", "instalment").text(f"{folder}/waiting")
-    for instalment in range(instalments):
-        for name in names:
-            _deliver(files, f"{folder}/waiting/dump={name}", instalment, f"{folder}/inbox/{name}")
-        catch_up(job(dump_stream(spark, f"{folder}/inbox", *names)), f"{folder}/checkpoint")
+    with temporary_scratch(spark):
+        waiting, inbox = scratch_path(spark, "waiting"), scratch_path(spark, "inbox")
+        lines.write.partitionBy("dump", "instalment").text(waiting)
+        for instalment in range(instalments):
+            for name in names:
+                _deliver(files, f"{waiting}/dump={name}", instalment, f"{inbox}/{name}")
+            catch_up(job(dump_stream(spark, inbox, *names)), checkpoint)
 
 
 def replay_feed(feed: DataFrame, job: Job, instalments: int = 3) -> None:
     """Run `job` over the deliveries of `feed`, which arrive in order of publication."""
     spark, files = feed.sparkSession, Files(feed.sparkSession)
-    folder = scratch_path(spark, "replay")
+    checkpoint = scratch_path(spark, "progress")
     deliveries = feed.withColumn("instalment", instalment_number(feed, instalments))
-    deliveries.write.partitionBy("instalment").parquet(f"{folder}/waiting")
-    for instalment in range(instalments):
-        _deliver(files, f"{folder}/waiting", instalment, f"{folder}/inbox")
-        catch_up(job(feed_stream(spark, f"{folder}/inbox")), f"{folder}/checkpoint")
+    with temporary_scratch(spark):
+        waiting, inbox = scratch_path(spark, "waiting"), scratch_path(spark, "inbox")
+        deliveries.write.partitionBy("instalment").parquet(waiting)
+        for instalment in range(instalments):
+            _deliver(files, waiting, instalment, inbox)
+            catch_up(job(feed_stream(spark, inbox)), checkpoint)
 
 
 def _deliver(files: Files, waiting: str, instalment: int, inbox: str) -> None:
