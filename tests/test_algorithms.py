@@ -33,6 +33,13 @@ def unlinked(spark, tmp_path_factory):
     return load_graph(spark, release.write_tables(tmp_path_factory.mktemp("unlinked")))
 
 
+@pytest.fixture(params=[("strained", "awkward_dir"), ("spark", "small_dir")], ids=["hot", "even"])
+def either_graph(request) -> tuple:
+    """A graph and its model, with hot vertices or without; their messages take different ways."""
+    session, data_dir = map(request.getfixturevalue, request.param)
+    return load_graph(session, data_dir), Graph.of_pages(data_dir)
+
+
 def tables(spark, model: Graph):
     vertices = frame(spark, [(vertex,) for vertex in model.vertices], "id BIGINT")
     return vertices, stage(frame(spark, model.edges, "src BIGINT, dst BIGINT").coalesce(1))
@@ -126,13 +133,15 @@ def test_dropping_the_closing_edges_ends_all_cycles_and_keeps_all_depths(spark,
     assert_same_rows(defined("category_depths", mended), defined("category_depths", tangled))
 
 
-def test_core_numbers(graph, model):
+def test_core_numbers(either_graph):
+    graph, model = either_graph
     both_ways = model.undirected()
     expected = [(v, len(both_ways.after[v]), core) for v, core in both_ways.core_numbers().items()]
     assert_same_rows(pages.core_numbers(graph), expected)
 
 
-def test_label_communities(graph, model):
+def test_label_communities(either_graph):
+    graph, model = either_graph
     labels = model.undirected().propagated_labels()
     sizes = Counter(labels.values())
     assert_same_rows(pages.label_communities(graph), [(v, x, sizes[x]) for v, x in labels.items()])

@@ -43,9 +43,10 @@ def test_heavy_targets(spark, data_dir):
         assert total_links == total
 
 
-def test_heavy_targets_among_far_more_targets_than_the_sketch_holds(spark):
+@pytest.mark.parametrize("tasks", [8, 150])
+def test_heavy_targets_among_far_more_targets_than_the_sketch_holds(spark, tasks):
     target = "if(id % 500 = 0, 'heavy', if(id % 1001 = 1, 'light', string(id)))"
-    links = spark.range(0, 2_000_000, 1, 8).selectExpr(f"{target} AS end_uri")
+    links = spark.range(0, 2_000_000, 1, tasks).selectExpr(f"{target} AS end_uri")
     assert rows_of(heavy_targets(links)) == [("heavy", pytest.approx(4000, abs=400), 2_000_000)]
 
 

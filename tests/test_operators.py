@@ -21,7 +21,7 @@ from tripleloom.operators.ordering import (
 )
 from tripleloom.operators.relationships import group_members
 from tripleloom.operators.sets import profiles, similar_sets
-from tripleloom.operators.skew import salted_join, tiled_join
+from tripleloom.operators.skew import Tiling, salted_join, tiled_join
 from tripleloom.sources.scratch import stage
 
 
@@ -51,6 +51,16 @@ def test_salted_join_spreads_a_hot_key(strained, payload):
     assert largest_share(salted_join(rows, lookup, "key")) < 0.7
 
 
+def test_a_row_keeps_its_tile_when_a_rerun_changes_the_last_bits_of_a_sum(strained):
+    def rows(noise: float):
+        return strained.range(0, 500, 1, 2).selectExpr("id", "0 AS key", f"id + {noise}D AS total")
+
+    tiling = Tiling.for_lookup(rows(0.0), "key")
+    first, again = (rows_of(tiling.left(rows(noise)).drop("total")) for noise in (0.0, 1e-9))
+    assert first == again
+    assert len({tile for *_, tile in first}) > 5
+
+
 def test_tiled_join_makes_each_pair_once_and_spreads_them(strained):
     left = frame(strained, [(int(i > 80), i % 70) for i in range(90)], "key INT, x INT")
     right = frame(strained, [(int(i > 50), i) for i in range(55)], "key INT, y INT")

@@ -3,9 +3,11 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_TASKS_PER_GROUP = 64
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, matched by column name. A column that a frame lacks is null."""
@@ -26,3 +28,8 @@ def totals_for(key: str, values: Iterable[str | int], *counts: DataFrame) -> Dat
     """`totals` with a row for each of `values`, even if nothing was counted for it."""
     one_row = counts[0].sparkSession.range(0, 1, 1, 1)
     return totals(key, one_row.select(F.explode(F.lit(list(values))).alias(key)), *counts)
+
+
+def task_group() -> Column:
+    """A key to group sketches by before their final merge, so that no task merges them all."""
+    return F.expr(f"spark_partition_id() div {_TASKS_PER_GROUP} AS task_group")

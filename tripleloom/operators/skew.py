@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegralType, StringType, TimestampType
 
 from tripleloom.session import shuffle_partitions
 from tripleloom.sources.scratch import stage
@@ -29,6 +30,7 @@ MIN_INPUT_BYTES = "spark.tripleloom.skew.minInputBytes"
 MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_TILE = 200
 _TILE = "_tile"
+_EXACT_TYPES = (BooleanType, IntegralType, StringType, TimestampType)
 
 # Gives about this fraction of some rows, more cheaply than computing them all and sampling then.
 Sampler = Callable[[float], DataFrame]
@@ -116,38 +118,38 @@ class Tiling:
 
     def left(self, rows: DataFrame) -> DataFrame:
         """Put each row into all tiles of one row of its key's grid."""
-        height, width = self._grid_size()
-        first = F.pmod(_salt(rows), height) * width
-        return self._place(rows, F.sequence(first, first + width - 1))
+        first = self._pick(rows, F.col("_height")) * F.col("_width")
+        return self._place(rows, F.sequence(first, first + F.col("_width") - 1))
 
     def right(self, rows: DataFrame) -> DataFrame:
         """Put each row into all tiles of one column of its key's grid."""
-        height, width = self._grid_size()
-        first = F.when(width > 1, F.pmod(_salt(rows), width)).otherwise(0)
-        return self._place(rows, F.sequence(first, height * width - 1, width))
+        first = self._pick(rows, F.col("_width"))
+        return self._place(rows, F.sequence(first, F.expr("_height * _width - 1"), "_width"))
 
     def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         if self.grids is None:
             return left.join(right, self.keys, how)
         return self.left(left).join(self.right(right), self.join_keys, how).drop(_TILE)
 
-    @staticmethod
-    def _grid_size() -> tuple[Column, Column]:
-        return F.coalesce("_height", F.lit(1)), F.coalesce("_width", F.lit(1))
+    def _pick(self, rows: DataFrame, choices: Column) -> Column:
+        """A number below `choices` that spreads even identical rows, by their partition.
+
+        It must be the same when a lost task runs again. So it ignores floats and collections,
+        whose last bits and order depend on the order in which a shuffle delivered their parts.
+        """
+        exact = (field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES))
+        salt = F.xxhash64(F.spark_partition_id(), *(c for c in exact if c not in self.keys))
+        return F.pmod(salt, choices)
 
     def _place(self, rows: DataFrame, tiles: Column) -> DataFrame:
         if self.grids is None:
             return rows
         is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
         marked = rows.join(F.broadcast(self.grids), is_hot, "left")
+        tiles = F.when(F.col("_height").isNotNull(), tiles).otherwise(F.expr("array(0L)"))
         return marked.select(*rows.columns, F.explode(tiles).alias(_TILE))
 
 
-def _salt(rows: DataFrame) -> Column:
-    """Spreads even identical rows, by their partition, and is the same when a task is retried."""
-    return F.xxhash64(*rows.columns, F.spark_partition_id())
-
-
 def _key_sample(rows: DataFrame, keys: Sequence[str], sample: Sampler | None = None) -> DataFrame:
     """Enough keys to size the hot ones. The sample steers where rows go, never which are kept."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_TILE / _rows_per_tile(rows.sparkSession))

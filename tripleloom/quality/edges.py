@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tripleloom.functions.text import loose_name
 from tripleloom.graph import KnowledgeGraph
-from tripleloom.operators.frames import totals_for, union_all
+from tripleloom.operators.frames import task_group, totals_for, union_all
 from tripleloom.operators.ordering import top_overall
 from tripleloom.operators.relationships import ENDS, encode
 from tripleloom.operators.skew import salted_join
-from tripleloom.sources.scratch import stage
+from tripleloom.sources.scratch import Staged, stage
 from tripleloom.vocabulary import NODE_LABELS, PAGE_LINK, RELATIONSHIP_KINDS, RelationshipKind
 
 
@@ -99,16 +99,21 @@ def recovered_links(graph: KnowledgeGraph) -> DataFrame:
 def heavy_targets(links: DataFrame, share: float = 0.002) -> DataFrame:
     """The targets of at least `share` of the links, and none of less than half that share.
 
-    One scan feeds a frequent-items sketch of fixed size; only the sketches are shuffled. Its error
-    is below 3.5 / tracked items of all links, which is under a tenth of `share`.
+    One scan feeds frequent-items sketches of fixed size; only the sketches are shuffled. Each group
+    of tasks then reports its leaders. A sketch is off by less than a tenth of `share` of its links,
+    and a target that it does not report has less than an eighth of `share` of them.
     """
-    most, tracked = math.ceil(2 / share), math.ceil(40 / share)
-    sketched = links.agg(
-        F.expr(f"approx_top_k(end_uri, {most}, {tracked})").alias("top"),
-        F.count("*").alias("total_links"),
+    reported, tracked = math.ceil(8 / share), math.ceil(40 / share)
+    leaders = F.expr(f"approx_top_k(end_uri, {reported}, {tracked}) AS leaders")
+    groups = Staged(
+        links.groupBy(task_group()).agg(leaders, F.count("*").alias("links")), total=F.sum("links")
     )
-    return sketched.select(F.inline("top").alias("target_uri", "estimate"), "total_links").where(
-        F.col("estimate") >= 0.75 * share * F.col("total_links")
+    total = groups.measured["total"] or 0
+    return (
+        groups.rows.select(F.inline("leaders").alias("target_uri", "estimate"))
+        .groupBy("target_uri")
+        .agg(F.sum("estimate").alias("estimate"), F.lit(total).cast("bigint").alias("total_links"))
+        .where(F.col("estimate") >= 0.7 * share * total)
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.functions.ntriples import IRI
-from tripleloom.operators.frames import totals_for
+from tripleloom.operators.frames import task_group, totals_for
 from tripleloom.operators.triples import classify_lines, quarantined
 from tripleloom.vocabulary import DUMPS
 
@@ -44,7 +44,7 @@ def estimate_distinct_terms(triples: DataFrame) -> DataFrame:
     Only HyperLogLog sketches are shuffled, and the total is the union of the dumps' sketches.
     """
     iri_object = F.when(F.col("object_kind") == IRI, F.col("object"))
-    sketches = triples.groupBy("dump").agg(
+    sketches = triples.groupBy("dump", task_group()).agg(
         F.count("*").alias("triples"),
         F.hll_sketch_agg("subject", _SKETCH_BITS).alias("subjects"),
         F.hll_sketch_agg(iri_object, _SKETCH_BITS).alias("iri_objects"),

@@ -33,6 +33,10 @@ class Files:
         system, location = self.locate(path)
         return system.exists(location)
 
+    def is_folder(self, path: str) -> bool:
+        system, location = self.locate(path)
+        return system.isDirectory(location)
+
     def matches(self, pattern: str) -> bool:
         """Whether any file matches a glob pattern."""
         system, location = self.locate(pattern)

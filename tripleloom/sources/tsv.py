@@ -66,8 +66,10 @@ def numbered_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
 
 
 def read_header(spark: SparkSession, path: str) -> str | None:
-    """The first line of a file, or of a folder's data files in name order."""
+    """The first line of a file, or of a folder's header file, or else of its first data file."""
     files = Files(spark)
+    if files.is_folder(path) and files.exists(f"{path}/{HEADER_FILE}"):
+        return files.first_line(f"{path}/{HEADER_FILE}")
     filled = [entry for entry in files.data_files(path) if entry.size]
     return files.first_line(filled[0].path) if filled else None
 
