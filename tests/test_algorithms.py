@@ -168,6 +168,21 @@ def test_modularity_communities_recover_a_ring_of_cliques(spark):
     assert_same_rows(communities.modularity_communities(tables(spark, model)[1]), expected)
 
 
+def test_modularity_communities_find_loose_topics_that_a_hub_hides_from_labels(spark):
+    rng = random.Random(12)
+    members = range(1, 241)
+    inside = [
+        (page, rng.choice(members[(page - 1) % 8 :: 8])) for page in members for _ in range(3)
+    ]
+    across = [(page, rng.choice(members)) for page in members] + [(page, 0) for page in members]
+    model = Graph(range(241), [(a, b) for a, b in inside + across if a != b]).undirected()
+    planted = model.modularity({page: page % 8 for page in model.vertices})
+    assert model.modularity(model.propagated_labels()) < planted / 2
+
+    rows = rows_of(communities.modularity_communities(tables(spark, model)[1]))
+    assert model.modularity({page: community for page, community, _ in rows}) > 0.9 * planted
+
+
 def test_betweenness_is_exact_when_every_vertex_is_a_pivot(strained):
     rng = random.Random(9)
     model = Graph(range(25), [tuple(rng.sample(range(24), 2)) for _ in range(70)])

@@ -133,9 +133,12 @@ def test_page_upserts_never_change_an_id(spark, awkward_dir, tmp_path):
     assert sorted(last.values()) == list(range(len(last)))
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "empty_dir"])
-def test_page_backfill(spark, tables, request):
-    data_dir = request.getfixturevalue(tables)
+@pytest.fixture(params=["small_dir", "empty_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def test_page_backfill(spark, data_dir):
     assert_same_rows(
         queries.stream_page_nodes(spark, data_dir).drop("id"), defined("pages_joined", data_dir)
     )

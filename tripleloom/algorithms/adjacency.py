@@ -64,12 +64,12 @@ class Adjacency:
         return joined.drop(*self._edge_keys.values())
 
     def by_receiver(self, messages: DataFrame, *keys: str) -> GroupedData:
-        """Group the messages of an undirected graph by their `dst`, as `id`, and by `keys`.
+        """Group the messages of an undirected graph by receiver, now `id`, and by `keys`.
 
-        Where no vertex is hot, a later grouping by `id` alone needs no shuffle of its own.
-        Otherwise messages are combined before they move, so that a hub's never gather.
+        The sender becomes `src`. Where no vertex is hot, a later grouping by `id` alone needs no
+        shuffle of its own. Otherwise messages are combined first, so that a hub's never gather.
         """
-        addressed = messages.withColumn("id", F.col("dst"))
+        addressed = messages.withColumnRenamed("id", "src").withColumnRenamed("dst", "id")
         if self._tiling.grids is None:
             addressed = addressed.repartition("id")
         return addressed.groupBy("id", *keys)
