@@ -1,20 +1,18 @@
 """Edges laid out once for many steps of message passing."""
 
-import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tripleloom.operators.skew import Tiling, input_bytes
-from tripleloom.session import session_with, shuffle_partitions
+from tripleloom.operators.sizes import fixed_partitions
+from tripleloom.operators.skew import Tiling
+from tripleloom.session import session_with
 from tripleloom.sources.scratch import Staged
 
 Step = Callable[[DataFrame], DataFrame]
 
 STEPS_PER_STAGE = 5
-_MIN_PARTITION_BYTES = 128 << 10
-_MAX_PARTITION_BYTES = 64 << 20
 # Every step has the same plan, whose shuffles must match the edges', and the same compiled code.
 _STEP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
@@ -34,7 +32,7 @@ class Adjacency:
 
     def __init__(self, edges: DataFrame, within: Sequence[str] = (), load: int = 1):
         self._spark = edges.sparkSession
-        partitions = _partitions_for(self._spark, load * input_bytes(edges))
+        partitions = fixed_partitions(edges, load)
         self._session = session_with(
             self._spark, {**_STEP_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
         )
@@ -108,12 +106,6 @@ class Adjacency:
         return advanced
 
 
-def _partitions_for(spark: SparkSession, size: int) -> int:
-    """The session's parallelism, but no more than the edges can fill and no less than they need."""
-    worthwhile = min(shuffle_partitions(spark), math.ceil(size / _MIN_PARTITION_BYTES))
-    return max(worthwhile, math.ceil(size / _MAX_PARTITION_BYTES), 2)
-
-
 def with_self_loops(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Add an edge from each `id` to itself, along which a vertex keeps its own state."""
     loops = vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"))

@@ -14,12 +14,17 @@ def spread_minimum(
     start: DataFrame,
     per_edge: int = 0,
     within: Sequence[str] = (),
+    apart: Sequence[str] = (),
+    load: int = 1,
     steps: int | None = None,
 ) -> DataFrame:
     """Give every vertex the smallest `value` that reaches it from the (id, value) in `start`.
 
     A value grows by `per_edge` at each edge. Only vertices whose value has just fallen send. Runs
     until nothing changes, or for `steps` steps. Vertices that nothing reaches have no row.
+
+    Rows that differ in the columns `apart` spread independently over the same edges. `within` and
+    `load` are those of `Adjacency`.
     """
     value = F.col("value")
     kept = F.struct("id", value, value.alias("before"))
@@ -27,16 +32,17 @@ def spread_minimum(
         F.col("dst").alias("id"), (value + per_edge).alias("value"), F.lit(None).alias("before")
     )
     has_fallen = ~F.min("value").eqNullSafe(F.min("before"))
-    start = start.select(*within, "id", "value", F.lit(True).alias("active"))
+    searches = [*within, *apart]
+    start = start.select(*searches, "id", "value", F.lit(True).alias("active"))
 
-    with Adjacency(edges, within) as adjacency:
+    with Adjacency(edges, within, load) as adjacency:
 
         def step(state: DataFrame) -> DataFrame:
             return (
                 adjacency.send(state, F.col("active"), "left")
-                .select(*within, F.inline(F.array(kept, offered)))
+                .select(*searches, F.inline(F.array(kept, offered)))
                 .where(F.col("id").isNotNull())
-                .groupBy("id", *within)
+                .groupBy("id", *searches)
                 .agg(F.min("value").alias("value"), has_fallen.alias("active"))
             )
 
@@ -64,23 +70,6 @@ def shortest_path_tree(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """(origin, id, distance) for every two different vertices that a path leads between."""
-    edges = edges.where(F.col("src") != F.col("dst"))
-    start = edges.select(
-        F.col("src").alias("origin"),
-        F.col("dst").alias("id"),
-        F.lit(1).alias("distance"),
-        F.lit(True).alias("active"),
-    )
-    with Adjacency(edges, load=32) as adjacency:
-
-        def step(paths: DataFrame) -> DataFrame:
-            sent = adjacency.send(paths.where("active"), F.expr("dst <> origin"))
-            longer = sent.selectExpr("origin", "dst AS id", "distance + 1 AS distance", "active")
-            return (
-                paths.withColumn("active", F.lit(False))
-                .unionByName(longer)
-                .groupBy("origin", "id")
-                .agg(F.min("distance").alias("distance"), F.bool_and("active").alias("active"))
-            )
-
-        return adjacency.settle(start, step, per_stage=1)
+    origins = edges.selectExpr("src AS origin", "src AS id", "0 AS value").distinct()
+    paths = spread_minimum(edges, origins, per_edge=1, apart=["origin"], load=32)
+    return paths.where("origin <> id").selectExpr("origin", "id", "value AS distance")

@@ -61,8 +61,9 @@ class PageTable:
         unknown = F.col("id").isNull()
         fresh = number_rows(actions.where(unknown), ["uri"], "id")
         if fresh.count:
-            highest = self.table.read().agg(F.coalesce(F.max("id"), F.lit(-1))).first()[0]
-            numbered = fresh.rows.withColumn("id", F.col("id") + (highest + 1))
+            highest = self.table.highest("id")
+            first_id = 0 if highest is None else highest + 1
+            numbered = fresh.rows.withColumn("id", F.col("id") + first_id)
             actions = actions.where(~unknown).unionByName(numbered)
         changed = actions.where(F.col("action") != KEEP)
         if fresh.count or not changed.isEmpty():

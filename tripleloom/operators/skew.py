@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegralType, StringType, TimestampType
 
+from tripleloom.operators.sizes import gets_broadcast, input_bytes
 from tripleloom.session import shuffle_partitions
 from tripleloom.sources.scratch import stage
 
@@ -36,12 +37,6 @@ _EXACT_TYPES = (BooleanType, IntegralType, StringType, TimestampType)
 Sampler = Callable[[float], DataFrame]
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of all the stored data that a DataFrame reads."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-
-
 def _rows_per_tile(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TILE, "250000"))
 
@@ -50,12 +45,6 @@ def _is_large(rows: DataFrame) -> bool:
     return input_bytes(rows) >= int(rows.sparkSession.conf.get(MIN_INPUT_BYTES, str(8 << 20)))
 
 
-def _gets_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size check will broadcast `rows`, so that a join shuffles nothing."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
@@ -164,7 +153,7 @@ def salted_join(
 
     `how` is inner, left, left_semi or left_anti.
     """
-    if _is_large(rows) and not _gets_broadcast(lookup):
+    if _is_large(rows) and not gets_broadcast(lookup):
         return Tiling.for_lookup(rows, on).join(rows, lookup, how)
     return rows.join(lookup, _as_list(on), how)
 
@@ -177,7 +166,7 @@ def salted_joins(
 ) -> DataFrame:
     """One `salted_join` per key column in `lookups`, with a single pass to find all hot keys."""
     large = _is_large(rows)
-    shuffled = [key for key, lookup in lookups.items() if large and not _gets_broadcast(lookup)]
+    shuffled = [key for key, lookup in lookups.items() if large and not gets_broadcast(lookup)]
     keys = stage(_key_sample(rows, shuffled, sample)) if shuffled else None
     for key, lookup in lookups.items():
         tiling = Tiling.from_sample(keys, [key]) if key in shuffled else Tiling([key])

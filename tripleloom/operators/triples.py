@@ -21,25 +21,23 @@ from tripleloom.functions.ntriples import IRI, LITERAL, MALFORMED, SKIPPED, TRIP
 # between characters and escapes recurses once per character in Java and overflows the stack.
 _LITERAL_END = r'(?s)\A".*("(?:@[A-Za-z0-9-]+|\^\^<[^<> \t]+>)?[ \t]*\.[ \t]*)\z'
 
-# Each step adds working columns that the later steps use more than once.
-_STEPS = (
-    ["split(value, '>', 4) AS _pieces"],
-    [f"trim(LEADING ' \t' FROM get(_pieces, {i})) AS _term{i}" for i in range(3)],
-    [
-        *(f"if(startswith(_term{i}, '<'), substr(_term{i}, 2), NULL) AS _iri{i}" for i in range(3)),
-        "if(startswith(_term2, '\"'), concat_ws('>', _term2, get(_pieces, 3)), NULL) AS _literal",
-    ],
-    [
-        "concat_ws('', _iri0, _iri1, _iri2) AS _iris",
-        f"regexp_extract(_literal, r'{_LITERAL_END}', 1) AS _end",
-    ],
+# Each working column may use those before it, and is computed once however often it is used.
+_WORKING_COLUMNS = (
+    "split(value, '>', 4) AS _pieces",
+    *(f"trim(LEADING ' \t' FROM get(_pieces, {i})) AS _term{i}" for i in range(3)),
+    *(f"if(startswith(_term{i}, '<'), substr(_term{i}, 2), NULL) AS _iri{i}" for i in range(3)),
+    "if(startswith(_term2, '\"'), concat_ws('>', _term2, get(_pieces, 3)), NULL) AS _literal",
+    "concat_ws('', _iri0, _iri1, _iri2) AS _iris",
+    f"regexp_extract(_literal, r'{_LITERAL_END}', 1) AS _end",
 )
 
 _IS_TRIPLE = """
     _iri0 <> '' AND _iri1 <> ''
     AND NOT (contains(_iris, '<') OR contains(_iris, ' ') OR contains(_iris, '\t'))
+    -- There was white space to trim before the predicate and before the object.
     AND _term1 <> get(_pieces, 1) AND _term2 <> get(_pieces, 2)
-    AND (_iri2 <> '' AND btrim(get(_pieces, 3), ' \t') = '.' OR _end <> '')
+    -- Only the dot follows the object.
+    AND ((_iri2 <> '' AND btrim(get(_pieces, 3), ' \t') = '.') OR _end <> '')
 """
 
 _FIELDS = f"""
@@ -54,11 +52,10 @@ _FIELDS = f"""
 
 def with_triple_fields(lines: DataFrame) -> DataFrame:
     """Add the `TRIPLE_FIELDS` of the line in `value`. They are null if it is no triple."""
-    worked = reduce(lambda rows, step: rows.selectExpr("*", *step), _STEPS, lines)
     # Filters are not pushed through a generator, so later conditions on the fields reuse this one
     # parse and do not each repeat it.
     fields = F.expr(f"inline_outer(if({_IS_TRIPLE}, array(struct({_FIELDS})), NULL))")
-    return worked.select(*lines.columns, fields)
+    return lines.selectExpr("*", *_WORKING_COLUMNS).select(*lines.columns, fields)
 
 
 def parse_triples(lines: DataFrame) -> DataFrame:

@@ -83,7 +83,8 @@ class LoadSet:
         The target may be on another file system, such as the one the loader reads. Returns the
         files' paths by name.
         """
-        targets = {output: f"{target_dir or self.path}/{output.merged_file}" for output in OUTPUTS}
+        folder = (target_dir or self.path).rstrip("/")
+        targets = {output: f"{folder}/{output.merged_file}" for output in OUTPUTS}
         Files(self.spark).require_absent(targets.values())
         merges = (partial(merge_folder, self.spark, self.folder(o), targets[o]) for o in OUTPUTS)
         concurrently(self.spark, *merges)

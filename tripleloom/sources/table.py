@@ -61,6 +61,10 @@ class VersionedTable:
         """
         return self._merge(self._commits(before), matching).select(self.columns)
 
+    def highest(self, column: str) -> int | None:
+        """The largest value of a column that never falls, found without merging versions."""
+        return self._scan(self._commits(), None).agg(F.max(column)).first()[0]
+
     def commit(
         self, rows: DataFrame, delete: DataFrame | None = None, version: int | None = None
     ) -> None:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripleloom.changes.feed import instalment_number
+from tripleloom.operators.sizes import fixed_partitions
+from tripleloom.session import session_with
 from tripleloom.sources.dumps import Dumps
 from tripleloom.sources.files import Files
 from tripleloom.sources.scratch import scratch_path, temporary_scratch
@@ -35,8 +37,10 @@ def replay_dumps(dumps: Dumps, names: Sequence[str], job: Job, instalments: int
 
 def replay_feed(feed: DataFrame, job: Job, instalments: int = 3) -> None:
     """Run `job` over the deliveries of `feed`, which arrive in order of publication."""
-    spark, files = feed.sparkSession, Files(feed.sparkSession)
-    checkpoint = scratch_path(spark, "progress")
+    # Each partition has a state store of its own, which costs files in every batch.
+    state_partitions = {"spark.sql.shuffle.partitions": str(fixed_partitions(feed))}
+    spark = session_with(feed.sparkSession, state_partitions)
+    files, checkpoint = Files(spark), scratch_path(spark, "progress")
     deliveries = feed.withColumn("instalment", instalment_number(feed, instalments))
     with temporary_scratch(spark):
         waiting, inbox = scratch_path(spark, "waiting"), scratch_path(spark, "inbox")
