@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, defined, frame, rows_of
-from tests.releases import awkward_release
+from tests.releases import awkward_release, filed
 from tripleloom import load_graph
+from tripleloom.analytics.categories import category_link_graph, category_stats
 from tripleloom.analytics.cocitation import co_cited_pages
 from tripleloom.operators import queries
 from tripleloom.operators.ordering import (
@@ -20,7 +21,7 @@ from tripleloom.operators.ordering import (
     with_neighbour,
 )
 from tripleloom.operators.relationships import group_members
-from tripleloom.operators.sets import profiles, similar_sets
+from tripleloom.operators.sets import profiles, repeated_pairs, similar_sets
 from tripleloom.operators.skew import Tiling, salted_join, tiled_join
 from tripleloom.sources.scratch import stage
 
@@ -121,6 +122,35 @@ def test_similar_sets_finds_exactly_the_similar_pairs(spark, threshold, min_shar
     assert_same_rows(similar_sets(members, threshold, min_shared), expected)
 
 
+def test_repeated_pairs_count_the_owner_that_is_not_expanded(strained):
+    rng = random.Random(13)
+    left, right = (
+        [(owner, item) for owner in range(1, 20) for item in rng.sample(range(12), 3)]
+        + [(0, item) for item in range(2, 30)]
+        for _ in range(2)
+    )
+    counts = Counter((x, y) for a, x in left for b, y in right if a == b)
+    found = repeated_pairs(
+        frame(strained, left, "owner INT, x INT"),
+        frame(strained, right, "owner INT, y INT"),
+        "owner",
+    )
+    assert_same_rows(found, [(*pair, count) for pair, count in counts.items() if count > 1])
+
+
+@pytest.mark.parametrize("analysis", [category_link_graph, category_stats])
+def test_pages_that_are_filed_nearly_everywhere(strained, tmp_path, analysis):
+    release, rng = awkward_release(), random.Random(14)
+    counts = {"Hub": 60, "P11": 40, "P12": 40, **{f"P{i}": 2 for i in range(20, 60)}}
+    release.lines["dump_categories"] += [
+        filed(page, f"W{n}") for page, count in counts.items() for n in rng.sample(range(70), count)
+    ]
+    tables = release.write_tables(tmp_path)
+    graph = load_graph(strained, tables)
+    assert graph.widely_filed.count() == 3
+    assert_same_rows(analysis(graph), defined(analysis.__name__, tables))
+
+
 def test_owners_of_equal_sets_share_a_profile(spark):
     rng = random.Random(6)
     sets = [frozenset(rng.sample(range(5), rng.randint(1, 4))) for _ in range(100)]

@@ -1,6 +1,7 @@
 """Categories seen through their pages."""
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from tripleloom.operators.ordering import top_per_group
 from tripleloom.operators.sets import similar_sets
 from tripleloom.operators.skew import salted_join, tiled_join
 from tripleloom.session import concurrently
-from tripleloom.sources.scratch import stage
+from tripleloom.sources.scratch import Staged, stage
+
+_LINK_COUNTS = ("link_count", "source_pages", "target_pages")
 
 
 def category_stats(graph: KnowledgeGraph) -> DataFrame:
@@ -60,32 +63,55 @@ def category_overlap(
 
 
 def category_link_graph(graph: KnowledgeGraph, min_links: int = 3) -> DataFrame:
-    """For two different categories, the links between their pages and the pages at either end.
-
-    One end is replaced by its categories and combined before the other is. A page then occurs once
-    per pair of categories, so counting rows counts different pages.
-    """
-    graph.prepare("links", "memberships")
-    sides = {"src": "from_id", "dst": "to_id"}
-
-    def pages_at(end: str, other_end: str) -> DataFrame:
-        far = graph.memberships.toDF(sides[other_end], other_end)
-        reached = tiled_join(graph.links, far, other_end).groupBy(end, sides[other_end]).count()
-        return tiled_join(stage(reached), graph.memberships.toDF(sides[end], end), end)
-
+    """For two different categories, the links between their pages and the pages at either end."""
+    links = graph.prepare("links", "widely_filed").links
     sources, targets = concurrently(
-        graph.spark, lambda: pages_at("src", "dst"), lambda: pages_at("dst", "src")
+        graph.spark,
+        partial(_category_reach, graph, links.select("src", "dst")),
+        partial(_category_reach, graph, links.select("dst", "src")),
     )
     pairs = (
-        sources.unionByName(targets.drop("count"), allowMissingColumns=True)
+        sources.toDF("from_id", "to_id", "link_count", "source_pages")
+        .unionByName(
+            targets.drop("links").toDF("to_id", "from_id", "target_pages"), allowMissingColumns=True
+        )
         .where("from_id <> to_id")
         .groupBy("from_id", "to_id")
-        .agg(
-            F.sum("count").alias("link_count"),
-            F.count("src").alias("source_pages"),
-            F.count("dst").alias("target_pages"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in _LINK_COUNTS))
         .where(F.col("link_count") >= min_links)
     )
     named = graph.categories.with_uris(stage(pairs), from_id="from_category", to_id="to_category")
-    return named.select("from_category", "to_category", *pairs.columns[2:])
+    return named.select("from_category", "to_category", *_LINK_COUNTS)
+
+
+def _category_reach(graph: KnowledgeGraph, links: DataFrame) -> DataFrame:
+    """(near, far, links, pages): summands of the links from one category to another, and of the
+    different pages at their near end.
+
+    The far end is replaced by its categories and combined first, so a page counts once for each.
+    Links to a page's most widely filed neighbour are bundled by `near` before they are expanded.
+    """
+    links = links.toDF("page", "neighbour")
+    near, far = graph.memberships.toDF("near", "page"), graph.memberships.toDF("far", "neighbour")
+    widest = Staged(
+        salted_join(links, graph.widely_filed.toDF("neighbour", "categories"), "neighbour")
+        .groupBy("page")
+        .agg(F.expr("max(struct(categories, neighbour)).neighbour AS widest")),
+        pages=F.count("*"),
+    )
+    if not widest.measured["pages"]:
+        reached = stage(tiled_join(links, far, "neighbour").groupBy("page", "far").count())
+        expanded = tiled_join(reached, near, "page")
+        return expanded.selectExpr("near", "far", "count AS links", "1 AS pages")
+
+    others = salted_join(links, widest.rows, "page", "left").where("NOT neighbour <=> widest")
+    reached = tiled_join(others, far, "neighbour").groupBy("page", "widest", "far").count()
+    covered = far.selectExpr("far", "neighbour AS widest", "0 AS pages")
+    reached = salted_join(stage(reached), covered, ["widest", "far"], "left").fillna({"pages": 1})
+    bundles = stage(salted_join(near, widest.rows, "page").groupBy("near", "widest").count())
+    bundled = tiled_join(bundles, far.toDF("far", "widest"), "widest")
+    return (
+        tiled_join(stage(reached), near, "page")
+        .selectExpr("near", "far", "count AS links", "pages")
+        .union(bundled.select("near", "far", "count", "count"))
+    )

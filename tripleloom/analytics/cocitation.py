@@ -16,7 +16,8 @@ from tripleloom.graph import KnowledgeGraph
 from tripleloom.operators.ordering import top_per_group
 from tripleloom.operators.relationships import at_both_ends, both_directions
 from tripleloom.operators.sets import Profiles, profiles
-from tripleloom.operators.skew import salted_join, tiled_join
+from tripleloom.operators.skew import rows_per_tile, salted_join, tiled_join
+from tripleloom.session import concurrently
 from tripleloom.sources.scratch import stage
 
 _PROFILE_PAIR = ["low_profile", "high_profile"]
@@ -29,7 +30,7 @@ def co_cited_pages(graph: KnowledgeGraph, count: int = 5, short_list: int = 64)
     """
     lengths = stage(graph.out_links().where("out_links > 1").toDF("list", "length"))
     listed = stage(salted_join(graph.links.toDF("list", "page"), lengths, "list"))
-    on_long_lists = profiles(listed.where(F.col("length") > short_list), "page", "list")
+    short_list, on_long_lists = _divide_lists(listed, lengths, short_list)
     short_pairs = _short_list_pairs(listed.where(F.col("length") <= short_list), on_long_lists)
     wanted = short_pairs.select(_PROFILE_PAIR).dropna()
     overlaps = _overlaps(on_long_lists, lengths, wanted)
@@ -48,6 +49,27 @@ def co_cited_pages(graph: KnowledgeGraph, count: int = 5, short_list: int = 64)
     return named.select("uri", "position", "related_uri", "shared_sources")
 
 
+def _divide_lists(listed: DataFrame, lengths: DataFrame, short_list: int) -> tuple[int, Profiles]:
+    """The length up to which a list is short, and the pages' profiles of longer lists.
+
+    Lists of middling length can split the pages of a giant list into very many profiles. The length
+    is therefore raised for as long as pairing the shorter lists directly is the lesser work.
+    """
+    while True:
+        on_long_lists = profiles(listed.where(F.col("length") > short_list), "page", "list")
+        raised = 4 * short_list + 4
+        by_profile = on_long_lists.items.groupBy("list").agg(F.expr("pow(count(*), 2) AS pairs"))
+        directly = lengths.where(F.col("length") <= raised).agg(F.expr("sum(pow(length, 2))"))
+        (now,), (then,) = concurrently(
+            listed.sparkSession,
+            by_profile.agg(F.sum("pairs") - F.max("pairs")).first,
+            directly.first,
+        )
+        if (now or 0) <= max(then or 0, rows_per_tile(listed.sparkSession)):
+            return short_list, on_long_lists
+        short_list = raised
+
+
 def _short_list_pairs(listed: DataFrame, on_long_lists: Profiles) -> DataFrame:
     """The pairs (src < dst) that short lists hold and that can reach two lists in all."""
     entries = F.sort_array(F.collect_list(F.struct("page", "profile"))).alias("entries")

@@ -32,6 +32,8 @@ from tripleloom.vocabulary import (
     Vocabulary,
 )
 
+_MANY_CATEGORIES = 32
+
 
 def _built_once(build: Callable) -> Callable:
     """Remember a method's results in its graph. Several threads may ask at the same time."""
@@ -224,14 +226,29 @@ class KnowledgeGraph:
         """(class, page): the different pages of each class."""
         return stage(self._id_pairs(TYPING).distinct().toDF("class", "page"))
 
+    @property
+    @_built_once
+    def widely_filed(self) -> DataFrame:
+        """(id, categories) of the pages with too many categories to list them for every link."""
+        counts = self.memberships.groupBy("page").count().toDF("id", "categories")
+        return stage(counts.where(F.col("categories") > _MANY_CATEGORIES))
+
     @property
     @_built_once
     def inner_links(self) -> DataFrame:
-        """(category, src, dst): the links between two pages of one category."""
-        self.prepare("links", "memberships")
-        leaving = tiled_join(self.links, self.memberships.toDF("category", "src"), "src")
-        members = self.memberships.toDF("category", "dst")
-        return stage(salted_join(leaving, members, ["category", "dst"], "left_semi"))
+        """(category, src, dst): the links between two pages of one category.
+
+        The categories of one end are looked up at the other. If an end has very many, the end with
+        fewer is the one that is listed.
+        """
+        self.prepare("links", "widely_filed")
+        links = relationships.at_both_ends(self.links, self.widely_filed, "left").selectExpr(
+            "src", "dst", "if(src_categories > zeroifnull(dst_categories), dst, src) AS page"
+        )
+        listed = tiled_join(links, self.memberships, "page")
+        probes = listed.withColumn("page", F.expr("if(page = src, dst, src)"))
+        inner = salted_join(probes, self.memberships, ["category", "page"], "left_semi")
+        return stage(inner.select("category", "src", "dst"))
 
     def in_links(self) -> DataFrame:
         """(id, in_links) of the pages that some other page links to."""

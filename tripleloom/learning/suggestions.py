@@ -17,10 +17,10 @@ from tripleloom.learning.holdout import Evaluation
 from tripleloom.learning.traits import TRAIT, exact_sum
 from tripleloom.operators.frames import union_all
 from tripleloom.operators.ordering import number_rows, position_in_group, top_per_group
+from tripleloom.operators.sets import repeated_pairs
 from tripleloom.operators.skew import salted_join, salted_joins, tiled_join
 from tripleloom.sources.scratch import Staged, stage
 
-MIN_SUPPORT = 2
 MIN_CONFIDENCE = 0.02
 # Pages without the item that are added to every trait, so that tiny traits prove little.
 _DOUBT = 2
@@ -75,20 +75,21 @@ def _feature(kind: int, has_item: Column) -> Column:
 
 
 def _matching_rules(known: DataFrame, page_traits: DataFrame) -> DataFrame:
-    """Every page with every rule of its traits. `among_others` leaves one supporting page out."""
+    """Every page with every rule of its traits. `among_others` leaves one supporting page out.
+
+    A rule needs two pages that support it and `MIN_CONFIDENCE`.
+    """
 
     def confidence(left_out: int) -> Column:
         support = F.col("support") - left_out
         share = support / (F.col("pages") - left_out + _DOUBT)
-        return F.when((support >= MIN_SUPPORT) & (share >= MIN_CONFIDENCE), share)
+        return F.when((support > 1) & (share >= MIN_CONFIDENCE), share)
 
     restates_own_item = (F.col("kind") == 0) & (F.col("trait") == F.col("item"))
     supported = (
-        tiled_join(page_traits, known, "page")
+        repeated_pairs(page_traits, known, "page")
         .where(~restates_own_item)
-        .groupBy(*TRAIT, "item")
-        .agg(F.count("*").alias("support"))
-        .where(F.col("support") >= MIN_SUPPORT)
+        .withColumnRenamed("count", "support")
     )
     sizes = page_traits.groupBy(TRAIT).agg(F.count("*").alias("pages"))
     rules = (

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.functions.shares import at_least
+from tripleloom.operators.frames import totals
 from tripleloom.operators.ordering import position_in_group
-from tripleloom.operators.skew import salted_join, tiled_join
+from tripleloom.operators.skew import rows_per_tile, salted_join, tiled_join
 from tripleloom.sources.scratch import stage
 
 
@@ -42,6 +43,33 @@ def profiles(members: DataFrame, owner: str, item: str) -> Profiles:
     return Profiles(assigned.select(owner, "profile"), stage(items))
 
 
+def repeated_pairs(left: DataFrame, right: DataFrame, owner: str) -> DataFrame:
+    """The pairs of a left and a right item that several owners have, with their `count`.
+
+    Both tables hold each item of an `owner` once; an item is all their other columns. An owner with
+    a huge set on both sides is not expanded. A pair that it shares turns up at some other owner,
+    where a flag on each of the two items tells that it has them too.
+    """
+    left_item, right_item = ([c for c in side.columns if c != owner] for side in (left, right))
+    sizes = totals(
+        owner, left.selectExpr(owner, "1 AS lefts"), right.selectExpr(owner, "1 AS rights")
+    )
+    loads = sizes.selectExpr(owner, "double(lefts) * rights AS pairs")
+    heavy = loads.where(F.col("pairs") > rows_per_tile(left.sparkSession))
+    count = F.count("*")
+    if heaviest := heavy.orderBy(F.desc("pairs"), owner).first():
+        is_own = F.col(owner) == heaviest[owner]
+
+        def of_others(side: DataFrame, item: list[str], flag: str) -> DataFrame:
+            own = stage(side.where(is_own).select(*item, F.lit(1).alias(flag)))
+            return salted_join(side.where(~is_own), own, item, "left")
+
+        left, right = of_others(left, left_item, "_left"), of_others(right, right_item, "_right")
+        count += F.zeroifnull(F.max(F.col("_left") * F.col("_right")))
+    pairs = tiled_join(left, right, owner).groupBy(*left_item, *right_item)
+    return pairs.agg(count.alias("count")).where("count > 1")
+
+
 def similar_sets(members: DataFrame, threshold: Fraction, min_shared: int = 1) -> DataFrame:
     """Every pair of sets with at least `threshold` Jaccard similarity and `min_shared` items.
 

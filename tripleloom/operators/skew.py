@@ -29,6 +29,8 @@ MIN_INPUT_BYTES = "spark.tripleloom.skew.minInputBytes"
 # Bounds the broadcast list of hot keys. A key that misses the list holds at most this fraction of
 # the work, and is joined like any other.
 MAX_HOT_KEYS = 10_000
+# Tiles go to partitions by hash, which is even only if there are many more tiles than partitions.
+_TILES_PER_PARTITION = 16
 _SAMPLED_ROWS_PER_TILE = 200
 _TILE = "_tile"
 _EXACT_TYPES = (BooleanType, IntegralType, StringType, TimestampType)
@@ -37,7 +39,7 @@ _EXACT_TYPES = (BooleanType, IntegralType, StringType, TimestampType)
 Sampler = Callable[[float], DataFrame]
 
 
-def _rows_per_tile(spark: SparkSession) -> int:
+def rows_per_tile(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TILE, "250000"))
 
 
@@ -84,8 +86,8 @@ class Tiling:
     def _from_sizes(cls, sizes: DataFrame, keys: list[str]) -> "Tiling":
         spark = sizes.sparkSession
         left, right = F.col("_left").cast("double"), F.col("_right").cast("double")
-        most_tiles = 4 * shuffle_partitions(spark)
-        tiles = F.least(F.ceil(left * right / _rows_per_tile(spark)), F.lit(most_tiles))
+        most_tiles = _TILES_PER_PARTITION * shuffle_partitions(spark)
+        tiles = F.least(F.ceil(left * right / rows_per_tile(spark)), F.lit(most_tiles))
         # Square tiles copy the fewest rows.
         width = F.greatest(F.least(F.floor(F.sqrt(tiles * right / left)), tiles), F.lit(1))
         grids = (
@@ -141,7 +143,7 @@ class Tiling:
 
 def _key_sample(rows: DataFrame, keys: Sequence[str], sample: Sampler | None = None) -> DataFrame:
     """Enough keys to size the hot ones. The sample steers where rows go, never which are kept."""
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TILE / _rows_per_tile(rows.sparkSession))
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TILE / rows_per_tile(rows.sparkSession))
     drawn = sample(fraction) if sample else rows.sample(fraction, seed=0)
     return drawn.select(*keys, F.lit(1 / fraction).alias("_weight"))
 
