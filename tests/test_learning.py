@@ -117,15 +117,18 @@ def test_embeddings_put_hidden_links_close(spark, medium_dir):
     ],
 )
 def test_results_depend_neither_on_held_out_facts_nor_on_the_session(
-    spark, strained, planted_dir, tmp_path, query, dump, is_hidden
+    spark, strained, tmp_path, query, dump, is_hidden
 ):
     release = planted_release()
+    # Some of these categories vanish with their only membership, which shifts the others' ids.
+    release.lines["dump_categories"] += [filed(f"P{i}", f"Rare{i}") for i in range(40)]
+    with_all_facts = release.write_tables(tmp_path / "all")
     ends = {line: [term.strip("<>") for term in line.split()[:3:2]] for line in release.lines[dump]}
     release.lines[dump] = [line for line in ends if not is_hidden(*ends[line])]
     assert len(release.lines[dump]) < len(ends)
     assert_same_rows(
         query(strained, release.write_tables(tmp_path)).drop("split", "known_class"),
-        query(spark, planted_dir).drop("split", "known_class"),
+        query(spark, with_all_facts).drop("split", "known_class"),
     )
 
 

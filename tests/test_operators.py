@@ -69,6 +69,11 @@ def test_tiled_join_makes_each_pair_once_and_spreads_them(strained):
     assert largest_share(tiled_join(left, right, "key")) < 0.7
 
 
+def test_a_hot_key_without_a_partner_is_cut_too(strained):
+    left = strained.range(200).selectExpr("0 AS key", "id")
+    assert Tiling.for_pairs(left, frame(strained, [(1,)], "key INT"), "key").grids.count() == 1
+
+
 def test_rows_are_numbered_in_order_across_partitions(strained):
     values = random.Random(4).sample(range(10**6), 500)
     rows = frame(strained, [(value,) for value in values], "value INT").repartition(7)

@@ -11,10 +11,13 @@ from tests.compare import assert_same_rows, defined, rows_of
 from tests.releases import FEED_SCHEMA, START, awkward_release, change, link, uri, write_rows
 from tripleloom import load_graph
 from tripleloom.changes.page_table import PageTable
+from tripleloom.cli import main
+from tripleloom.plans.load_set import RELATIONSHIP_LAYOUT
 from tripleloom.sources.table import VersionedTable
 from tripleloom.streaming import queries
 from tripleloom.streaming.activity import EditSessions, HourlyChanges, TrendingTargets
 from tripleloom.streaming.dumps import DumpIngest, LinkEncoder, PageUpserts
+from tripleloom.streaming.follow import JOBS
 from tripleloom.streaming.inbox import catch_up, dump_stream, feed_stream
 from tripleloom.streaming.links import LinkCounts, LinksToNewPages
 from tripleloom.vocabulary import DUMPS, LABELS, LINKS, PAGE_LINK, WIKI
@@ -142,3 +145,31 @@ def test_page_backfill(spark, data_dir):
     assert_same_rows(
         queries.stream_page_nodes(spark, data_dir).drop("id"), defined("pages_joined", data_dir)
     )
+
+
+# For each job: the definition of its result, and how to read it from (spark, folder).
+FOLLOWED = {
+    "ingest_dumps": ("parse_triples", lambda *at: DumpIngest(*at).triples.read()),
+    "page_nodes": ("pages_joined", lambda *at: PageTable(*at).pages().drop("id")),
+    "page_rels": ("page_rels", lambda spark, at: RELATIONSHIP_LAYOUT.read(spark, f"{at}/batch-*")),
+    "change_windows": ("hourly_changes", lambda *at: HourlyChanges(*at).table.read()),
+    "edit_sessions": ("edit_sessions", lambda *at: EditSessions(*at).table.read()),
+    "trending_targets": ("trending_targets", lambda *at: TrendingTargets(*at).table.read()),
+    "link_counts": ("link_counts", lambda *at: LinkCounts(*at).counts.read()),
+    "links_to_new_pages": ("links_to_new_pages", lambda *at: LinksToNewPages(*at).matches.read()),
+}
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_command_line_follows_an_inbox(spark, awkward_dir, tmp_path, job):
+    definition, stored = FOLLOWED[job]
+    release = awkward_release()
+    write_rows(release.feed, FEED_SCHEMA, tmp_path / "feed/all.parquet")
+    for dump, lines in release.lines.items():
+        (tmp_path / "dumps" / dump).mkdir(parents=True)
+        (tmp_path / "dumps" / dump / "all.nt").write_bytes("\n".join(lines).encode())
+    inbox = "dumps" if job in ("ingest_dumps", "page_nodes", "page_rels") else "feed"
+    for _ in range(2):
+        main(["follow", job, awkward_dir, f"{tmp_path}/{inbox}", f"{tmp_path}/out"])
+    rows = stored(spark, f"{tmp_path}/out")
+    assert_same_rows(rows, defined(definition, awkward_dir).select(rows.columns))

@@ -9,6 +9,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripleloom.graph import load_graph
 from tripleloom.plans.importer import Importer
 from tripleloom.plans.landing import ingest
 from tripleloom.plans.load_set import LoadSet
@@ -16,6 +17,7 @@ from tripleloom.plans.reconcile import ReconciliationError, reconcile
 from tripleloom.session import build_session
 from tripleloom.sources.dumps import Dumps
 from tripleloom.sources.files import Files
+from tripleloom.streaming.follow import JOBS, follow
 from tripleloom.vocabulary import DUMPS, SUBCATEGORY
 
 _ANY_LANGUAGE = "any"
@@ -76,6 +78,12 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("input", help="the folder of the dumps, change feed and node registry")
     running.add_argument("output", help="a new folder for the result and all that the job writes")
     command("list", _list)
+
+    following = command("follow", _follow)
+    following.add_argument("job", choices=JOBS)
+    following.add_argument("release", help="the folder of the dumps that the stream comes after")
+    following.add_argument("inbox", help="where feed files land, or dump files by folder")
+    following.add_argument("output", help="the folder of the job's tables and its progress")
     return parser
 
 
@@ -151,6 +159,12 @@ def _run(arguments: argparse.Namespace) -> None:
     query(spark, arguments.input, **options).write.parquet(f"{arguments.output}/result")
 
 
+def _follow(arguments: argparse.Namespace) -> None:
+    """Let a streaming job catch up with the files that have landed since it last ran."""
+    release = load_graph(build_session(), arguments.release)
+    follow(arguments.job, release, arguments.inbox, arguments.output)
+
+
 def _list(arguments: argparse.Namespace) -> None:
     """List the queries."""
     for name, query in queries_by_name().items():

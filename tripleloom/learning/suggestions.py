@@ -35,11 +35,12 @@ def suggest(
 ) -> DataFrame:
     """(page, position, item, score): each page's best `count` items that it is not `known` to have.
 
-    `known` and each of `hints` hold different (page, item) pairs; a hint is direct evidence for
-    its pair. `kinds` are tables of traits, and `allowed` is a condition on page and item.
+    `known` holds different (page, item, item_hash). Each of `hints` holds different (page, item)
+    and is direct evidence for them. `kinds` are tables of traits, and `allowed` is a condition on
+    page and item.
     """
-    known = known.toDF("page", "item")
     kinds = [traits.min_hashes(known), *kinds]
+    known = known.select("page", "item")
     rules = _matching_rules(known, traits.combined(kinds))
     evidence = [rules, known.withColumn("has", F.lit(True))]
     for kind, pairs in enumerate(hints, len(kinds)):
@@ -64,7 +65,7 @@ def suggest(
 def _feature(kind: int, has_item: Column) -> Column:
     """The summed confidence of one kind of evidence.
 
-    A page that has the item is judged by the other pages alone. Its features then look as they
+    A page that has the item is scored by the other pages alone. Its features then look as they
     would if the item were missing, which is the case that the weights are for.
     """
 
@@ -130,7 +131,7 @@ def evaluate(
     The baseline takes the `count` most popular items that are neither `known` nor `barred` for a
     page. It is never listed: it ends `count` ranks down, plus one for each item it has to skip.
     """
-    known, hidden = known.toDF("page", "item"), hidden.toDF("page", "item")
+    known, hidden = known.select("page", "item"), hidden.select("page", "item")
     ranks = number_rows(known.groupBy("item").count(), [F.desc("count"), "item"], "rank").rows
     unavailable = salted_join(known if barred is None else known.union(barred), ranks, "item")
     skipped = (
@@ -139,9 +140,9 @@ def evaluate(
         .groupBy("page")
         .agg(F.count("*").alias("skipped"))
     )
-    judged = salted_joins(hidden, {"item": ranks, "page": skipped}, "left")
+    ranked = salted_joins(hidden, {"item": ranks, "page": skipped}, "left")
     in_baseline = F.col("rank") < count + F.zeroifnull("skipped")
-    hits = judged.join(suggested, ["page", "item"], "left").agg(
+    hits = ranked.join(suggested, ["page", "item"], "left").agg(
         F.count("*"), F.count("position"), F.count_if(in_baseline)
     )
     return Evaluation(*hits.first())

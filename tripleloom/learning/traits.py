@@ -53,8 +53,10 @@ def parent_categories(memberships: DataFrame, hierarchy: DataFrame) -> DataFrame
 
 
 def min_hashes(items: DataFrame, count: int = 4) -> DataFrame:
-    """The items that come first in `count` random orders. Pages with similar items share some."""
-    page, item = items.columns
-    firsts = (F.min_by(item, F.xxhash64(F.lit(order), item)) for order in range(count))
-    summary = items.groupBy(page).agg(F.array_distinct(F.array(*firsts)).alias("firsts"))
-    return summary.select(page, F.explode("firsts"))
+    """The items that come first in `count` random orders. Pages with similar items share some.
+
+    The orders come from `item_hash`. Ids would not do: they shift when an unrelated item appears.
+    """
+    firsts = (F.min_by("item", F.xxhash64(F.lit(order), "item_hash")) for order in range(count))
+    summary = items.groupBy("page").agg(F.array_distinct(F.array(*firsts)).alias("firsts"))
+    return summary.select("page", F.explode("firsts"))

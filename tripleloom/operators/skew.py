@@ -85,7 +85,8 @@ class Tiling:
     @classmethod
     def _from_sizes(cls, sizes: DataFrame, keys: list[str]) -> "Tiling":
         spark = sizes.sparkSession
-        left, right = F.col("_left").cast("double"), F.col("_right").cast("double")
+        # Rows without a partner yield nothing, but would still be shuffled to one task.
+        left, right = F.expr("greatest(_left, 1D)"), F.expr("greatest(_right, 1D)")
         most_tiles = _TILES_PER_PARTITION * shuffle_partitions(spark)
         tiles = F.least(F.ceil(left * right / rows_per_tile(spark)), F.lit(most_tiles))
         # Square tiles copy the fewest rows.

@@ -70,13 +70,13 @@ def reconcile(dumps: Dumps, written: LoadSet, distinct: bool = False) -> DataFra
 def line_fates(landed: LandedDumps, graph: KnowledgeGraph) -> DataFrame:
     """Count each dump's lines by what the import does with them."""
 
-    def judged(dump: str) -> DataFrame:
+    def with_fate(dump: str) -> DataFrame:
         return landed.lines(dump).withColumn("fate", _fate(dump, graph.vocabulary))
 
-    fates = [judged(dump).select("dump", "fate") for dump in (WIKI, LABELS)]
+    fates = [with_fate(dump).select("dump", "fate") for dump in (WIKI, LABELS)]
     resolved = F.when(F.col("has_start") & F.col("has_end"), USED).otherwise("dangling")
     for kind in RELATIONSHIP_KINDS:
-        marked = graph.mark_known_ends(kind, judged(kind.dump).withColumns(stated_ends(kind)))
+        marked = graph.mark_known_ends(kind, with_fate(kind.dump).withColumns(stated_ends(kind)))
         fates.append(marked.select("dump", F.coalesce("fate", resolved).alias("fate")))
     return union_all(fates).groupBy("dump", "fate").agg(F.count("*").alias("line_count"))
 

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH with_fate AS (
     SELECT dump, CASE
         WHEN regexp_matches(value, '^[ \t]*(#|$)') THEN 'skipped'
         WHEN t.subject = '' THEN 'malformed'
@@ -25,4 +25,4 @@ WITH judged AS (
     UNION ALL
     SELECT dump, if(start_id IS NULL OR end_id IS NULL, 'dangling', 'used') FROM stated_relationships
 )
-SELECT dump, fate, count(*) AS line_count FROM judged WHERE fate IS NOT NULL GROUP BY dump, fate
+SELECT dump, fate, count(*) AS line_count FROM with_fate WHERE fate IS NOT NULL GROUP BY dump, fate
