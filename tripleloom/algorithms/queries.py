@@ -1,4 +1,4 @@
-"""The graph algorithms, run on the page links of the dump tables in `data_dir`."""
+"""The graph algorithms, run on the page links of the dumps in `data_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
 

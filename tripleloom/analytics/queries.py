@@ -1,4 +1,4 @@
-"""The analyses, over the dump tables in `data_dir`."""
+"""The analyses, over the dumps in `data_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,4 +1,4 @@
-"""The update jobs, run over the dump tables, change feed and node registry in `data_dir`.
+"""The update jobs, run over the dumps, change feed and node registry in `data_dir`.
 
 Output goes to `output_dir`, or to scratch space that lasts as long as the application.
 """

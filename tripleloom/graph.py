@@ -54,7 +54,7 @@ class KnowledgeGraph:
 
     The methods give the graph as it is loaded: ids from one shared space, repeats kept. The
     properties give it as it is analysed: each label numbered from 0, each relationship once. A
-    property is computed and staged on first use, so analyses of one graph share that work.
+    part is computed and staged on first use, so analyses of one graph share that work.
     """
 
     def __init__(

@@ -1,4 +1,4 @@
-"""The models, trained and tested on the dump tables in `data_dir`.
+"""The models, trained and tested on the dumps in `data_dir`.
 
 Models are trained without a fixed part of the facts. How many of those they recover is logged and
 written to `output_dir`, or to scratch space that lasts as long as the application.

@@ -1,4 +1,4 @@
-"""Each step from raw lines to the property graph, over the dump tables in `data_dir`."""
+"""Each step from raw lines to the property graph, over the dumps in `data_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

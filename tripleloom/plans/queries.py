@@ -1,4 +1,4 @@
-"""The writing jobs, run over the dump tables in `data_dir` and summarised from what they wrote.
+"""The writing jobs, run over the dumps in `data_dir` and summarised from what they wrote.
 
 Jobs that read text get the tables' lines laid out, unchanged, as files. Output goes to
 `output_dir`, or to scratch space that lasts as long as the application.

@@ -1,4 +1,4 @@
-"""The quality reports, over the dump tables in `data_dir`."""
+"""The quality reports, over the dumps in `data_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
