@@ -63,7 +63,8 @@ def extract_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:
     """
     whole = pages.drop("text").select("html", F.struct("*").alias("page"))
     kept = F.filter("blocks", lambda _, place: _verdict(tree, place))
-    return _with_blocks(whole).select("page.*", F.array_join(kept["text"], " ").alias("text"))
+    extracted = _with_blocks(whole).withColumn("text", F.array_join(kept["text"], " "))
+    return extracted.select("page.*", "text")
 
 
 def _with_blocks(pages: DataFrame) -> DataFrame:
