@@ -10,10 +10,13 @@ import numpy as np
 import pytest
 
 from tests.brute_force import grouped
-from tests.compare import assert_same_rows, defined, rows_of
+from tests.compare import assert_same_rows, defined, frame, rows_of
 from tests.releases import Release, filed, label, link, typed, uri
 from tripleloom import Vocabulary, load_graph
-from tripleloom.learning import queries, vectors
+from tripleloom.learning import completion, queries, vectors
+from tripleloom.learning.suggestions import suggest
+from tripleloom.session import session_with
+from tripleloom.sources.scratch import stage
 
 TOPICS = ("Person", "Place", "Event")
 
@@ -93,6 +96,63 @@ def test_suggestions_beat_popularity(spark, medium_dir, tmp_path, query, facts,
     assert report["model_hits"] >= 2 * baseline
 
 
+@pytest.mark.parametrize("model", [completion.missing_links, completion.missing_categories])
+def test_rules_that_few_of_a_large_traits_pages_follow_still_count(spark, tmp_path, model):
+    """Five groups of 4,000 pages, each with ten favourite items that 1.5% of its pages have."""
+    rng, size = random.Random(15), 20_000
+    release = Release(dump_labels=[label(f"P{i}", "Title") for i in range(size)])
+    links, filings = release.lines["dump_links"], release.lines["dump_categories"]
+    for i in range(size):
+        favourites = [item for item in range(i % 5, 50, 5) if rng.random() < 0.015]
+        items = [rng.randrange(i % 5, size, 5), *favourites]
+        if model is completion.missing_links:
+            filings.append(filed(f"P{i}", f"Group{i % 5}"))
+            links += [link(f"P{i}", f"P{item}") for item in items]
+        else:
+            links.append(link(f"P{i}", f"P{i % 5}"))
+            filings += [filed(f"P{i}", f"C{item}") for item in items]
+    suggested, evaluation = model(load_graph(spark, release.write_tables(tmp_path)))
+    assert evaluation.model_hits >= 3 * evaluation.baseline_hits > 0
+    assert suggested.where("position = 1").count() == size
+
+
+def test_suggestions_are_the_best_of_all_rules_on_all_pages(strained):
+    rng = random.Random(16)
+    known, held = (
+        {(page, rng.randrange(25)) for page in range(40) for _ in range(30 if page < 3 else 3)}
+        for _ in range(2)
+    )
+    pages_of, scores = grouped((trait, page) for page, trait in held), {}
+    for page, trait in held:
+        support = Counter(item for other, item in known if other in pages_of[trait])
+        for item in (item for item in support if support[item] > 1 and (page, item) not in known):
+            score = (support[item] - 1) / (len(pages_of[trait]) + 1)
+            scores[page, item] = max(score, scores.get((page, item), 0))
+    ranked = grouped((page, (-score, item)) for (page, item), score in scores.items())
+    expected = [
+        (page, position, item, -loss)
+        for page in ranked
+        for position, (loss, item) in enumerate(sorted(ranked[page])[:3], 1)
+    ]
+    known, held = (frame(strained, rows, "page BIGINT, item BIGINT") for rows in (known, held))
+    suggested = suggest(known, [held], 3)
+    assert_same_rows(suggested.select("page", "position", "item", "score"), expected)
+
+
+def test_two_pages_that_share_billions_of_rules_take_linear_work(spark):
+    both = spark.range(100_000).selectExpr("id % 2 AS page", "id div 2 AS item")
+    newcomer = frame(spark, [(2, 0)], "page BIGINT, item BIGINT")
+    rows = stage(both.union(newcomer))
+    assert_same_rows(suggest(rows, [rows], 2), [(2, 1, 0.25, 1), (2, 2, 0.25, 2)])
+
+
+def test_topics_do_not_depend_on_the_partitioning(spark, medium_dir):
+    other = session_with(spark, {"spark.sql.shuffle.partitions": "3"})
+    rows = rows_of(queries.cluster_pages(spark, medium_dir))
+    assert len({topic for _, topic, *_ in rows} - {None}) == 24
+    assert_same_rows(queries.cluster_pages(other, medium_dir), rows)
+
+
 def test_embeddings_put_hidden_links_close(spark, medium_dir):
     links = rows_of(defined("links", medium_dir))
     found = dict(rows_of(queries.page_embeddings(spark, medium_dir)))

@@ -127,11 +127,11 @@ def test_similar_sets_finds_exactly_the_similar_pairs(spark, threshold, min_shar
     assert_same_rows(similar_sets(members, threshold, min_shared), expected)
 
 
-def test_repeated_pairs_count_the_owner_that_is_not_expanded(strained):
+def test_repeated_pairs_count_the_owners_that_are_not_expanded(strained):
     rng = random.Random(13)
     left, right = (
-        [(owner, item) for owner in range(1, 20) for item in rng.sample(range(12), 3)]
-        + [(0, item) for item in range(2, 30)]
+        [(owner, item) for owner in range(3, 20) for item in rng.sample(range(12), 3)]
+        + [(owner, item) for owner in range(3) for item in rng.sample(range(2, 30), 20)]
         for _ in range(2)
     )
     counts = Counter((x, y) for a, x in left for b, y in right if a == b)
@@ -140,7 +140,9 @@ def test_repeated_pairs_count_the_owner_that_is_not_expanded(strained):
         frame(strained, right, "owner INT, y INT"),
         "owner",
     )
-    assert_same_rows(found, [(*pair, count) for pair, count in counts.items() if count > 1])
+    factored = found.profiles.join(found.by_profile, "profile").drop("profile")
+    together = found.pairs.unionByName(factored).groupBy("x", "y").max("count")
+    assert_same_rows(together, [(*pair, count) for pair, count in counts.items() if count > 1])
 
 
 @pytest.mark.parametrize("analysis", [category_link_graph, category_stats])

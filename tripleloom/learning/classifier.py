@@ -42,7 +42,9 @@ def class_probabilities(labels: DataFrame, kinds: Sequence[DataFrame], classes:
     place_among_seen = F.array_position(F.lit(seen), label) - 1
     labelled = examples.rows.where(label.isNotNull()).withColumn("label", place_among_seen)
     training = VectorAssembler(inputCols=features, outputCol="features").transform(labelled)
-    model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=25).fit(training)
+    # The penalty makes the loss strictly convex, so the tolerance alone ends the fit.
+    learner = LogisticRegression(family="multinomial", regParam=0.01, tol=1e-6, maxIter=2**31 - 1)
+    model = learner.fit(training)
     # Rounding keeps the order in which tasks finish from showing in the predictions.
     weights = np.round(model.coefficientMatrix.toArray(), 4).tolist()
     intercepts = np.round(model.interceptVector.toArray(), 4).tolist()

@@ -27,13 +27,14 @@ def missing_links(
         lambda: graph.prepare("memberships", "typings"),
     )
     kinds = [
+        traits.min_hashes(visible),
         traits.every_page(graph.pages.rows),
         graph.memberships.select("page", "category"),
         graph.typings.select("page", "class"),
     ]
-    backlinks, to_other_page = visible.select("item", "page"), F.col("page") != F.col("item")
-    suggested = stage(suggest(visible, kinds, count, [backlinks], to_other_page))
-    evaluation = evaluate(suggested, visible, hidden, count, graph.pages.rows.select("id", "id"))
+    backlinks, to_itself = visible.select("item", "page"), graph.pages.rows.select("id", "id")
+    suggested = stage(suggest(visible, kinds, count, [backlinks], to_itself))
+    evaluation = evaluate(suggested, visible, hidden, count, to_itself)
     named = graph.pages.with_uris(suggested, page="uri", item="target_uri")
     return named.select("uri", "position", "target_uri", "score"), evaluation
 
@@ -47,7 +48,11 @@ def missing_categories(
         lambda: _split(graph, MEMBERSHIP, held_out),
         lambda: graph.neighbours,
     )
-    kinds = [traits.every_page(graph.pages.rows), traits.circles(graph.pages.rows, neighbours)]
+    kinds = [
+        traits.min_hashes(visible),
+        traits.every_page(graph.pages.rows),
+        traits.circles(graph.pages.rows, neighbours),
+    ]
     suggested = stage(suggest(visible, kinds, count))
     evaluation = evaluate(suggested, visible, hidden, count)
     named = graph.categories.with_uris(suggested, item="category_uri")

@@ -1,29 +1,25 @@
 """Suggest items that a page lacks, such as link targets or categories.
 
-The model is a set of rules "pages with this trait have this item", each with its confidence. An
-item's score for a page is the weighted sum of the rules that apply, and a regression learns the
-weight of each kind of trait. An item that no rule leads to scores nothing, so ranking the items
-that rules lead to is ranking them all.
+The model is a set of rules "pages with this trait have this item". An item's score for a page is
+the confidence of the best rule that leads to it, however low that is.
+
+The best items are found exactly, without trying every rule on every page. Whatever comes before an
+item in its best rule's list also outscores it. So a page needs to read each of its lists only as
+far as the number of items that it wants, plus the number that it cannot take.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.learning import traits
 from tripleloom.learning.holdout import Evaluation
-from tripleloom.learning.traits import TRAIT, exact_sum
 from tripleloom.operators.frames import union_all
 from tripleloom.operators.ordering import number_rows, position_in_group, top_per_group
 from tripleloom.operators.sets import repeated_pairs
 from tripleloom.operators.skew import salted_join, salted_joins, tiled_join
-from tripleloom.sources.scratch import Staged, stage
-
-MIN_CONFIDENCE = 0.02
-# Pages without the item that are added to every trait, so that tiny traits prove little.
-_DOUBT = 2
+from tripleloom.sources.scratch import stage
 
 
 def suggest(
@@ -31,92 +27,73 @@ def suggest(
     kinds: Sequence[DataFrame],
     count: int,
     hints: Sequence[DataFrame] = (),
-    allowed: Column | None = None,
+    barred: DataFrame | None = None,
 ) -> DataFrame:
-    """(page, position, item, score): each page's best `count` items that it is not `known` to have.
+    """(page, position, item, score): each page's best `count` items, but none `known` or `barred`.
 
-    `known` holds different (page, item, item_hash). Each of `hints` holds different (page, item)
-    and is direct evidence for them. `kinds` are tables of traits, and `allowed` is a condition on
-    page and item.
+    `known` holds different (page, item), and so does each of `hints`, which are direct evidence.
+    `kinds` are tables of traits, whose numbers are not negative.
+
+    If s of a trait's n pages have an item, the confidence is (s - 1) / (n + 1): one page had to
+    have the item for the rule to be noticed at all, so only the others are evidence.
     """
-    kinds = [traits.min_hashes(known), *kinds]
     known = known.select("page", "item")
-    rules = _matching_rules(known, traits.combined(kinds))
-    evidence = [rules, known.withColumn("has", F.lit(True))]
-    for kind, pairs in enumerate(hints, len(kinds)):
-        certain = dict.fromkeys(("confidence", "among_others"), F.lit(1.0))
-        evidence.append(pairs.toDF("page", "item").withColumns({"kind": F.lit(kind), **certain}))
-
-    has = F.count("has") > 0
-    features = {f"kind_{kind}": _feature(kind, has) for kind in range(len(kinds) + len(hints))}
-    pairs = (
-        union_all(evidence)
-        .where(F.lit(True) if allowed is None else allowed)
+    unavailable = known if barred is None else known.union(barred)
+    page_traits = traits.combined(kinds).selectExpr("page", f"trait * {len(kinds)} + kind AS list")
+    followed, lists = _rule_lists(page_traits, known)
+
+    def tier(position: Column) -> Column:
+        """Lists are joined in stretches that double in length, so few rows are read in vain."""
+        return F.length(F.bin(F.floor(position / count)))
+
+    ranked = position_in_group(lists, ["list"], [F.desc("count"), "item"]).drop("group_size")
+    wanted = (
+        salted_join(followed, unavailable.groupBy("page").count(), "page", "left")
+        .withColumn("reach", count + F.zeroifnull("count"))
+        .withColumn("tier", F.explode(F.sequence(F.lit(1), tier(F.col("reach") - 1))))
+        .drop("count")
+    )
+    tiers = ranked.withColumn("tier", tier(F.col("position")))
+    by_rules = (
+        tiled_join(stage(wanted), tiers, ["list", "tier"])
+        .where("position < reach")
+        .selectExpr("page", "item", "(count - 1) / (pages + 1) AS score")
+    )
+    evidence = [by_rules, *(_weighed(pairs.toDF("page", "item"), known) for pairs in hints)]
+    scored = (
+        union_all([*evidence, unavailable.withColumn("is_taken", F.lit(True))])
         .groupBy("page", "item")
-        .agg(has.cast("double").alias("label"), *(f.alias(name) for name, f in features.items()))
-        .where(F.greatest(F.lit(0), *features) > 0)
+        .agg(F.max("score").alias("score"), F.count("is_taken").alias("taken"))
+        .where("taken = 0 AND score > 0")
+        .drop("taken")
     )
-    examples, weights = _stage_and_fit(pairs, list(features))
-    score = sum(F.col(name) * weight for name, weight in zip(features, weights, strict=True))
-    lacking = examples.where("label = 0").select("page", "item", score.alias("score"))
-    return top_per_group(lacking.where("score > 0"), ["page"], [F.desc("score"), "item"], count)
+    return top_per_group(scored, ["page"], [F.desc("score"), "item"], count)
 
 
-def _feature(kind: int, has_item: Column) -> Column:
-    """The summed confidence of one kind of evidence.
+def _rule_lists(page_traits: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The (page, list, pages) that apply, and the (list, item, count) of their rules.
 
-    A page that has the item is scored by the other pages alone. Its features then look as they
-    would if the item were missing, which is the case that the weights are for.
+    Each trait has a list. Traits that the same very busy pages hold also share one, of those pages'
+    items. A page follows it for the smallest of these traits, whose confidence is the highest.
     """
-
-    def summed(column: str) -> Column:
-        return exact_sum(F.when(F.col("kind") == kind, F.col(column)))
-
-    return F.when(has_item, summed("among_others")).otherwise(summed("confidence"))
-
-
-def _matching_rules(known: DataFrame, page_traits: DataFrame) -> DataFrame:
-    """Every page with every rule of its traits. `among_others` leaves one supporting page out.
-
-    A rule needs two pages that support it and `MIN_CONFIDENCE`.
-    """
-
-    def confidence(left_out: int) -> Column:
-        support = F.col("support") - left_out
-        share = support / (F.col("pages") - left_out + _DOUBT)
-        return F.when((support > 1) & (share >= MIN_CONFIDENCE), share)
-
-    restates_own_item = (F.col("kind") == 0) & (F.col("trait") == F.col("item"))
-    supported = (
-        repeated_pairs(page_traits, known, "page")
-        .where(~restates_own_item)
-        .withColumnRenamed("count", "support")
-    )
-    sizes = page_traits.groupBy(TRAIT).agg(F.count("*").alias("pages"))
-    rules = (
-        salted_join(stage(supported), sizes, TRAIT)
-        .withColumns({"confidence": confidence(0), "among_others": confidence(1)})
-        .where(F.col("confidence").isNotNull())
-        .drop("support", "pages")
+    sizes = page_traits.groupBy("list").agg(F.count("*").alias("pages"))
+    followed = salted_join(page_traits, sizes, "list")
+    repeated = repeated_pairs(page_traits, known, "page")
+    if repeated.profiles is None:
+        return followed, stage(repeated.pairs)
+    shared_list = F.expr("-1 - profile AS list")
+    shared = salted_join(followed, repeated.profiles, "list").groupBy("page", shared_list)
+    return (
+        followed.unionByName(shared.agg(F.min("pages").alias("pages"))),
+        stage(repeated.pairs.union(repeated.by_profile.select(shared_list, "item", "count"))),
     )
-    return tiled_join(page_traits, stage(rules), TRAIT).drop("trait")
 
 
-def _stage_and_fit(examples: DataFrame, features: list[str]) -> tuple[DataFrame, list[float]]:
-    """Stage the examples, and find the weights that fit their `label` by least squares.
-
-    The normal equations are summed up during the write, so fitting takes no pass of its own. The
-    weights keep four decimals, so that the order of summation cannot show in the scores.
-    """
-    columns = [*features, "label"]
-    products = {f"{a}_{b}": F.expr(f"sum({a} * {b})") for a in features for b in columns}
-    staged = Staged(examples, **products)
-    sums = np.array([[staged.measured[f"{a}_{b}"] or 0.0 for b in columns] for a in features])
-    gram, moments = sums[:, :-1], sums[:, -1]
-    if not moments.any():
-        return staged.rows, [1.0] * len(features)
-    weights, *_ = np.linalg.lstsq(gram, moments, rcond=1e-9)
-    return staged.rows, np.round(weights, 4).tolist()
+def _weighed(hinted: DataFrame, known: DataFrame) -> DataFrame:
+    """Score hinted pairs by how often such a hint is known to be right."""
+    checked = hinted.join(known.withColumn("is_known", F.lit(True)), ["page", "item"], "left")
+    (confidence,) = checked.selectExpr("count(is_known) / (count(*) + 1)").first()
+    return hinted.withColumn("score", F.lit(confidence))
 
 
 def evaluate(

@@ -5,13 +5,12 @@ lie in the same neighbourhoods end up pointing the same way. There is no model t
 broadcast, and the random vectors are hashes, so the cost is a few passes over the edges.
 """
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.algorithms.adjacency import Adjacency, with_self_loops
 from tripleloom.graph import KnowledgeGraph
+from tripleloom.learning.kmeans import k_means
 from tripleloom.operators.frames import union_all
 from tripleloom.operators.ordering import top_per_group
 from tripleloom.operators.skew import salted_join
@@ -73,12 +72,8 @@ def cluster_pages(graph: KnowledgeGraph, topics: int = 24, described_by: int = 5
         ]
     )
     vectors = _smoothed(evidence, graph.neighbours, steps=2)
-    points = vectors.select("id", array_to_vector("embedding")).toDF("page", "features")
-    if vectors.isEmpty():
-        assigned = points.select("page", F.lit(0).alias("topic"))
-    else:
-        model = KMeans(k=topics, maxIter=10, seed=0, predictionCol="topic").fit(points)
-        assigned = stage(model.transform(points).select("page", "topic"))
+    points = vectors.join(graph.pages.rows, "id").selectExpr("id", "uri name", "embedding vector")
+    assigned = stage(k_means(points, topics).toDF("page", "topic"))
     summaries = stage(_describe_topics(graph, assigned, described_by))
     described = salted_join(assigned, summaries, "topic").withColumnRenamed("page", "id")
     return graph.pages.annotated(described).drop("id")

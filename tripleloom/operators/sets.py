@@ -10,7 +10,7 @@ from tripleloom.functions.shares import at_least
 from tripleloom.operators.frames import totals
 from tripleloom.operators.ordering import position_in_group
 from tripleloom.operators.skew import rows_per_tile, salted_join, tiled_join
-from tripleloom.sources.scratch import stage
+from tripleloom.sources.scratch import Staged, stage
 
 
 class Profiles(NamedTuple):
@@ -43,31 +43,46 @@ def profiles(members: DataFrame, owner: str, item: str) -> Profiles:
     return Profiles(assigned.select(owner, "profile"), stage(items))
 
 
-def repeated_pairs(left: DataFrame, right: DataFrame, owner: str) -> DataFrame:
-    """The pairs of a left and a right item that several owners have, with their `count`.
+class RepeatedPairs(NamedTuple):
+    """The pairs of a left and a right item that several owners have.
 
-    Both tables hold each item of an `owner` once; an item is all their other columns. An owner with
-    a huge set on both sides is not expanded. A pair that it shares turns up at some other owner,
-    where a flag on each of the two items tells that it has them too.
+    What heavy owners share may be far too many pairs to list, and comes in factors instead.
     """
-    left_item, right_item = ([c for c in side.columns if c != owner] for side in (left, right))
+
+    pairs: DataFrame
+    """(left, right, count): the pairs that an ordinary owner has, counted over all owners."""
+    profiles: DataFrame | None = None
+    """(left, profile): left items with the same heavy owners share a profile."""
+    by_profile: DataFrame | None = None
+    """(profile, right, count): the pairs of those left items, counted over the heavy owners."""
+
+
+def repeated_pairs(left: DataFrame, right: DataFrame, owner: str) -> RepeatedPairs:
+    """Count pairs of items by their owners, without expanding any owner of two huge sets.
+
+    Both tables hold each item of an `owner` once, in their one other column.
+    """
+    (x,), (y,) = (set(side.columns) - {owner} for side in (left, right))
     sizes = totals(
         owner, left.selectExpr(owner, "1 AS lefts"), right.selectExpr(owner, "1 AS rights")
     )
-    loads = sizes.selectExpr(owner, "double(lefts) * rights AS pairs")
-    heavy = loads.where(F.col("pairs") > rows_per_tile(left.sparkSession))
-    count = F.count("*")
-    if heaviest := heavy.orderBy(F.desc("pairs"), owner).first():
-        is_own = F.col(owner) == heaviest[owner]
-
-        def of_others(side: DataFrame, item: list[str], flag: str) -> DataFrame:
-            own = stage(side.where(is_own).select(*item, F.lit(1).alias(flag)))
-            return salted_join(side.where(~is_own), own, item, "left")
-
-        left, right = of_others(left, left_item, "_left"), of_others(right, right_item, "_right")
-        count += F.zeroifnull(F.max(F.col("_left") * F.col("_right")))
-    pairs = tiled_join(left, right, owner).groupBy(*left_item, *right_item)
-    return pairs.agg(count.alias("count")).where("count > 1")
+    is_heavy = F.expr("double(lefts) * rights") > rows_per_tile(left.sparkSession)
+    heavy = Staged(sizes.where(is_heavy).select(owner), owners=F.count("*"))
+    if not heavy.measured["owners"]:
+        counted = tiled_join(left, right, owner).groupBy(x, y).count()
+        return RepeatedPairs(counted.where("count > 1"))
+
+    held = profiles(salted_join(left, heavy.rows, owner, "left_semi"), x, owner)
+    by_profile = stage(tiled_join(held.items, right, owner).groupBy("profile", y).count())
+    ordinary = tiled_join(salted_join(left, heavy.rows, owner, "left_anti"), right, owner)
+    counted = stage(ordinary.groupBy(x, y).agg(F.count("*").alias("ordinary")))
+    with_profiles = salted_join(counted, held.owners, x, "left")
+    pairs = (
+        salted_join(with_profiles, by_profile, ["profile", y], "left")
+        .select(x, y, F.expr("ordinary + zeroifnull(count) AS count"))
+        .where("count > 1")
+    )
+    return RepeatedPairs(pairs, held.owners, by_profile.where("count > 1"))
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_shared: int = 1) -> DataFrame:
