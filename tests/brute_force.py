@@ -3,6 +3,8 @@
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 
+import numpy as np
+
 from tests.compare import defined, rows_of
 
 
@@ -81,16 +83,20 @@ class Graph:
         return inner / len(self.edges) - sum((v / len(self.edges)) ** 2 for v in volumes.values())
 
     def betweenness(self) -> dict:
-        pairs = (len(self.vertices) - 1) * (len(self.vertices) - 2)
-        shares = dict.fromkeys(self.vertices, 0.0)
-        for source in self.vertices:
-            found, through = self.shortest_paths(source), {}
-            for vertex, (distance, paths) in reversed(found.items()):
-                further = (v for v in self.after[vertex] if found[v][0] == distance + 1)
-                through[vertex] = sum(paths / found[v][1] * (1 + through[v]) for v in further)
-                if vertex != source:
-                    shares[vertex] += through[vertex] / pairs
-        return shares
+        """Brandes's algorithm, with each layer of a search as one array of edges."""
+        size = len(self.vertices)
+        starts, ends = np.searchsorted(self.vertices, self.edges).T
+        shares = np.zeros(size)
+        for source in range(size):
+            paths, layers = np.eye(1, size, source)[0], []
+            while len(layer := np.flatnonzero((paths > 0)[starts] & (paths == 0)[ends])):
+                paths += np.bincount(ends[layer], paths[starts[layer]], size)
+                layers.append((starts[layer], ends[layer]))
+            through = np.zeros(size)
+            for near, far in reversed(layers[1:]):
+                through += np.bincount(near, paths[near] / paths[far] * (1 + through[far]), size)
+            shares += through / ((size - 1) * (size - 2))
+        return dict(zip(self.vertices, shares.tolist(), strict=True))
 
 
 def grouped(pairs: Iterable[tuple]) -> dict[object, set]:

@@ -11,7 +11,7 @@ from tests.brute_force import Graph, grouped
 from tests.compare import assert_same_rows, defined, frame, rows_of
 from tests.releases import Release, broader, filed, link, topic, uri
 from tripleloom import load_graph
-from tripleloom.algorithms import communities, components, estimates, pages
+from tripleloom.algorithms import communities, components, estimates, pages, traversal
 from tripleloom.algorithms.adjacency import Adjacency
 from tripleloom.analytics.hierarchy import cycle_closing_edges
 from tripleloom.sources.scratch import stage
@@ -183,10 +183,22 @@ def test_modularity_communities_find_loose_topics_that_a_hub_hides_from_labels(s
     assert model.modularity({page: community for page, community, _ in rows}) > 0.9 * planted
 
 
+def test_modularity_communities_cut_a_long_chain_nearly_as_well_as_can_be(spark):
+    model = Graph(range(3000), pairwise(range(3000))).undirected()
+    rows = rows_of(communities.modularity_communities(tables(spark, model)[1]))
+    assert model.modularity({vertex: community for vertex, community, _ in rows}) >= 0.955
+
+
+def test_searches_run_on_edges_of_unknown_size(spark):
+    edges = spark.createDataFrame([(0, 1), (1, 2), (2, 0), (3, 0)], "src BIGINT, dst BIGINT")
+    found = traversal.breadth_first(edges, frame(spark, [(0,)], "id BIGINT"))
+    assert_same_rows(found, [(0, 0), (1, 1), (2, 2)])
+
+
 def test_betweenness_is_exact_when_every_vertex_is_a_pivot(strained):
     rng = random.Random(9)
-    model = Graph(range(25), [tuple(rng.sample(range(24), 2)) for _ in range(70)])
-    found = estimates.betweenness(*tables(strained, model), pivots=25)
+    model = Graph(range(70), [tuple(rng.sample(range(69), 2)) for _ in range(300)])
+    found = estimates.betweenness(*tables(strained, model), error=0.01)
     assert_same_rows(found, model.betweenness().items())
 
 

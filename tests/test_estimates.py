@@ -81,8 +81,9 @@ def test_page_reach(spark, medium_dir):
         assert all(found[v, hops] >= found.get((v, hops - 1), 1) for v in within)
 
 
-def test_betweenness_from_few_pivots_finds_the_bridges(spark, small_dir):
-    exact = Graph.of_pages(small_dir).betweenness()
-    found = dict(rows_of(approx_betweenness(spark, small_dir)))
-    assert np.corrcoef([found[page] for page in exact], list(exact.values()))[0, 1] > 0.95
-    assert sum(found.values()) == pytest.approx(sum(exact.values()), rel=0.15)
+def test_betweenness_finds_nine_in_ten_of_the_hundred_greatest_bridges(spark, medium_dir):
+    found = Counter(dict(rows_of(approx_betweenness(spark, medium_dir))))
+    exact = Counter(Graph.of_pages(medium_dir).betweenness())
+    assert len(dict(found.most_common(100)).keys() & dict(exact.most_common(100))) >= 90
+    assert np.corrcoef([found[page] for page in exact], list(exact.values()))[0, 1] > 0.99
+    assert found.total() == pytest.approx(exact.total(), rel=0.05)

@@ -61,6 +61,18 @@ def strong_components(edges: DataFrame) -> DataFrame:
     return name_groups(union_all([none.limit(0), *found])).where(F.col("size") > 1)
 
 
+def condensation(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every vertex's (id, component, size), and the (src, dst) between different components."""
+    cyclic = strong_components(edges)
+    groups = stage(
+        vertices.select("id")
+        .join(cyclic, "id", "left")
+        .selectExpr("id", "coalesce(component, id) AS component", "coalesce(size, 1) AS size")
+    )
+    between = at_both_ends(edges, groups).selectExpr("src_component AS src", "dst_component AS dst")
+    return groups, stage(between.where("src <> dst").distinct())
+
+
 def bow_tie(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component, size, zone): strong components, and where each vertex lies from the largest.
 

@@ -1,5 +1,7 @@
 """Estimates of path measures whose exact values would take a search from every vertex."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,10 @@ from tripleloom.operators.frames import totals
 from tripleloom.operators.ordering import top_overall
 from tripleloom.sources.scratch import Staged
 
-# A pivot is one bit of a 64-bit integer, so one number tells which searches have met a vertex.
-MAX_PIVOTS = 64
-_SEARCH = ["id", "forward", "pivot"]
+# A pivot is one bit of its batch, so one number tells which of a batch's searches met a vertex.
+_PIVOTS_PER_BATCH = 64
+_BATCH = ["id", "forward", "batch"]
+_SEARCH = [*_BATCH, "pivot"]
 
 
 def neighbourhood_sizes(
@@ -46,21 +49,25 @@ def neighbourhood_sizes(
     return grown.select("id", F.posexplode("sizes").alias("hops", "reach")).where("hops > 0")
 
 
-def betweenness(vertices: DataFrame, edges: DataFrame, pivots: int = 32) -> DataFrame:
+def betweenness(vertices: DataFrame, edges: DataFrame, error: float = 0.02) -> DataFrame:
     """(id, betweenness): the share of shortest paths through each vertex, over all ordered pairs.
 
-    All shortest paths from and to `pivots` vertices, chosen by hash, are counted through the whole
+    All shortest paths from and to some pivots, chosen by hash, are counted through the whole
     graph. A vertex is credited in proportion to its distance from the pivot, which removes the
     luck of lying next to one (Geisberger, Sanders and Schultes, 2008). The estimate is unbiased,
     and exact if every vertex is a pivot.
+
+    One pivot's estimate of a share b has a variance of at most about 2 b. There are as many pivots
+    as keep the standard error below `error` for b = 1/8, and in proportion to √b for the others.
     """
-    if not 0 < pivots <= MAX_PIVOTS:
-        raise ValueError(f"pivots must be between 1 and {MAX_PIVOTS}")
+    if error <= 0:
+        raise ValueError("the error must be above 0")
     size = vertices.count()
-    scale = size / max(min(pivots, size) * (size - 1) * (size - 2), 1)
+    pivots = min(math.ceil(1 / (2 * error) ** 2), size)
+    scale = size / max(pivots * (size - 1) * (size - 2), 1)
     chosen = top_overall(vertices.select("id"), [F.xxhash64("id")], pivots)
     credits = [vertices.select("id", F.lit(0.0).alias("betweenness"))]
-    with Adjacency(forward_and_backward(edges), ["forward"], load=pivots) as adjacency:
+    with Adjacency(forward_and_backward(edges), ["forward"], load=max(pivots, 1)) as adjacency:
         layers = _shortest_path_layers(adjacency, chosen)
         # `flow` is the sum, over the ends of paths beyond a vertex, of the number of ways to get
         # there divided by that end's own paths and distance.
@@ -68,7 +75,7 @@ def betweenness(vertices: DataFrame, edges: DataFrame, pivots: int = 32) -> Data
         for distance in range(len(layers) - 2, 0, -1):
             returned = (
                 adjacency.send(beyond.withColumn("forward", ~F.col("forward")))
-                .groupBy(F.expr("dst AS id"), F.expr("NOT forward AS forward"), "pivot")
+                .groupBy(F.expr("dst AS id"), F.expr("NOT forward AS forward"), "batch", "pivot")
                 .agg(F.expr(f"sum(flow + 1 / (paths * {distance + 1})) AS flow"))
             )
             staged = adjacency.stage(layers[distance].join(returned, _SEARCH, "left").fillna(0.0))
@@ -87,16 +94,21 @@ def _shortest_path_layers(adjacency: Adjacency, pivots: DataFrame) -> list[DataF
     def counted(state: DataFrame) -> Staged:
         return adjacency.stage(state, met=F.count("paths"))
 
-    start = pivots.selectExpr("id", "shiftleft(1L, position - 1) AS pivot", "1D AS paths")
+    start = pivots.selectExpr(
+        "id",
+        f"(position - 1) div {_PIVOTS_PER_BATCH} AS batch",
+        f"shiftleft(1L, (position - 1) % {_PIVOTS_PER_BATCH}) AS pivot",
+        "1D AS paths",
+    )
     state, layers = counted(start.withColumn("forward", F.explode(F.lit([True, False])))), []
     while state.measured["met"]:
         layers.append(state.rows.where("paths IS NOT NULL"))
-        seen = state.rows.groupBy("id", "forward").agg(F.bit_or("pivot").alias("seen"))
+        seen = state.rows.groupBy(_BATCH).agg(F.bit_or("pivot").alias("seen"))
         met = (
             adjacency.send(layers[-1])
-            .groupBy(F.expr("dst AS id"), "forward", "pivot")
+            .groupBy(F.expr("dst AS id"), "forward", "batch", "pivot")
             .agg(F.sum("paths").alias("paths"))
-            .join(seen, ["id", "forward"], "left")
+            .join(seen, _BATCH, "left")
             .where("pivot & zeroifnull(seen) = 0")
         )
         earlier = seen.withColumnRenamed("seen", "pivot")

@@ -7,42 +7,34 @@ from pyspark.sql import functions as F
 
 from tripleloom.algorithms.adjacency import Adjacency
 from tripleloom.operators.skew import salted_join
+from tripleloom.sources.scratch import Staged
 
 
 def spread_minimum(
     edges: DataFrame,
     start: DataFrame,
-    per_edge: int = 0,
     within: Sequence[str] = (),
-    apart: Sequence[str] = (),
-    load: int = 1,
     steps: int | None = None,
 ) -> DataFrame:
     """Give every vertex the smallest `value` that reaches it from the (id, value) in `start`.
 
-    A value grows by `per_edge` at each edge. Only vertices whose value has just fallen send. Runs
-    until nothing changes, or for `steps` steps. Vertices that nothing reaches have no row.
-
-    Rows that differ in the columns `apart` spread independently over the same edges. `within` and
-    `load` are those of `Adjacency`.
+    Only vertices whose value has just fallen send. Runs until nothing changes, or for `steps`
+    steps. Vertices that nothing reaches have no row. `within` is that of `Adjacency`.
     """
     value = F.col("value")
     kept = F.struct("id", value, value.alias("before"))
-    offered = F.struct(
-        F.col("dst").alias("id"), (value + per_edge).alias("value"), F.lit(None).alias("before")
-    )
+    offered = F.struct(F.col("dst").alias("id"), value, F.lit(None).alias("before"))
     has_fallen = ~F.min("value").eqNullSafe(F.min("before"))
-    searches = [*within, *apart]
-    start = start.select(*searches, "id", "value", F.lit(True).alias("active"))
+    start = start.select(*within, "id", "value", F.lit(True).alias("active"))
 
-    with Adjacency(edges, within, load) as adjacency:
+    with Adjacency(edges, within) as adjacency:
 
         def step(state: DataFrame) -> DataFrame:
             return (
                 adjacency.send(state, F.col("active"), "left")
-                .select(*searches, F.inline(F.array(kept, offered)))
+                .select(*within, F.inline(F.array(kept, offered)))
                 .where(F.col("id").isNotNull())
-                .groupBy("id", *searches)
+                .groupBy("id", *within)
                 .agg(F.min("value").alias("value"), has_fallen.alias("active"))
             )
 
@@ -51,10 +43,37 @@ def spread_minimum(
         return adjacency.repeat(start, step, steps).drop("active")
 
 
-def breadth_first(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """(id, distance): the fewest edges from any `id` in `sources`, for every vertex they reach."""
-    start = sources.select("id", F.lit(0).alias("value"))
-    return spread_minimum(edges, start, per_edge=1).withColumnRenamed("value", "distance")
+def breadth_first(
+    edges: DataFrame, sources: DataFrame, apart: Sequence[str] = (), load: int = 1
+) -> DataFrame:
+    """(id, distance): the fewest edges from any `id` in `sources`, for every vertex they reach.
+
+    Sources that differ in the columns `apart` search independently. `load` is that of `Adjacency`.
+
+    A step shuffles and writes only the frontier. What is settled stays cached where its keys
+    belong, in runs of 1, 2, 4 and more layers, so a row moves once each time the depth doubles.
+    """
+    keys, size = [*apart, "id"], F.count("*")
+    reached, layers = sources.select(keys).distinct(), []
+    settled: dict[int, DataFrame] = {}
+    with Adjacency(edges, load=load) as adjacency:
+        while True:
+            layer = reached.withColumn("distance", F.lit(len(layers)))
+            layers.append(adjacency.stage(layer, size=size))
+            if not layers[-1].measured["size"]:
+                break
+            frontier, span = layers[-1].rows, 1
+            while span in settled:
+                settled.pop(span).unpersist()
+                span *= 2
+            run = Staged.read_all(layers[-span:], frontier.sparkSession).select(keys)
+            settled[span] = run.repartition(*keys).sortWithinPartitions(keys).persist()
+            reached = adjacency.send(frontier).select(*apart, F.col("dst").alias("id")).distinct()
+            for run in settled.values():
+                reached = reached.join(run.hint("merge"), keys, "left_anti")
+    for run in settled.values():
+        run.unpersist()
+    return Staged.read_all(layers, edges.sparkSession)
 
 
 def shortest_path_tree(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -70,6 +89,5 @@ def shortest_path_tree(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """(origin, id, distance) for every two different vertices that a path leads between."""
-    origins = edges.selectExpr("src AS origin", "src AS id", "0 AS value").distinct()
-    paths = spread_minimum(edges, origins, per_edge=1, apart=["origin"], load=32)
-    return paths.where("origin <> id").selectExpr("origin", "id", "value AS distance")
+    origins = edges.selectExpr("src AS origin", "src AS id")
+    return breadth_first(edges, origins, apart=["origin"], load=32).where("distance > 0")

@@ -11,7 +11,7 @@ _MAX_PARTITION_BYTES = 64 << 20
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of all the stored data that a DataFrame reads."""
+    """The size of all the stored data that a DataFrame reads. An unknown size counts as huge."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
@@ -27,6 +27,8 @@ def fixed_partitions(rows: DataFrame, load: int = 1) -> int:
 
     It is the session's, but no more than `load` times the input can fill and no less than it needs.
     """
-    size = load * input_bytes(rows)
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    if (size := load * input_bytes(rows)) >= load * unknown:
+        return shuffle_partitions(rows.sparkSession)
     worthwhile = min(shuffle_partitions(rows.sparkSession), math.ceil(size / _MIN_PARTITION_BYTES))
     return max(worthwhile, math.ceil(size / _MAX_PARTITION_BYTES), 2)

@@ -10,7 +10,7 @@ else in the shared folder is touched.
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cached_property
@@ -100,6 +100,11 @@ class Staged:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self._schema).parquet(self._folder)
 
+    @staticmethod
+    def read_all(tables: Sequence["Staged"], spark: SparkSession) -> DataFrame:
+        """The rows of several tables with the same columns, in one scan."""
+        return spark.read.schema(tables[0]._schema).parquet(*(table._folder for table in tables))
+
     def discard(self) -> None:
         """Free the space early. Nothing may read the rows afterwards."""
         _free(self._spark, [self._folder])
