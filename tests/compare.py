@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripleloom.definitions import definition
-from tripleloom.vocabulary import DUMPS
+from tripleloom.vocabulary import DUMPS, REDIRECTS
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
@@ -25,7 +25,7 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
 def defined(name: str, data_dir: str) -> pa.Table:
     """The result of the SQL definition `name` on the tables in `data_dir`."""
     with duckdb.connect() as database:
-        for table in (*DUMPS, "change_feed", "node_registry"):
+        for table in (*DUMPS, REDIRECTS, "change_feed", "node_registry"):
             database.sql(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         return database.sql(definition(name)).to_arrow_table()
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tripleloom.vocabulary import BROADER, CATEGORIES, DUMPS, LABELS, LINKS, TYPES, WIKI
+from tripleloom.vocabulary import BROADER, CATEGORIES, DUMPS, LABELS, LINKS, REDIRECTS, TYPES, WIKI
 from tripleloom.vocabulary import DEFAULT_VOCABULARY as WORDS
 
 START = datetime(2025, 3, 8, 12, tzinfo=UTC)
@@ -52,6 +52,10 @@ def link(source: str, target: str) -> str:
     return statement(uri(source), WORDS.page_link, uri(target))
 
 
+def redirect(name: str, target: str) -> str:
+    return statement(uri(name), WORDS.redirect, uri(target))
+
+
 def filed(name: str, category: str) -> str:
     return statement(uri(name), WORDS.subject, WORDS.category_prefix + category)
 
@@ -84,10 +88,10 @@ def write_rows(rows: list[tuple], schema: pa.Schema, path: Path) -> None:
 
 
 class Release:
-    """The lines of six dumps, a feed and a registry."""
+    """The lines of the dumps, a feed and a registry."""
 
     def __init__(self, **lines: list[str]):
-        self.lines = {dump: list(lines.get(dump, [])) for dump in DUMPS}
+        self.lines = {dump: list(lines.get(dump, [])) for dump in (*DUMPS, REDIRECTS)}
         self.feed: list[tuple] = []
         self.registry: list[tuple] = []
 
@@ -147,6 +151,7 @@ def awkward_release() -> Release:
     _add_categories(release, rng, pages)
     _add_types(release, rng, pages)
     _add_feed(release, rng, pages)
+    _add_redirects(release)
     for lines in release.lines.values():
         lines += _odd_forms_of(lines[0]) + rng.choices(lines, k=len(lines) // 10)
         rng.shuffle(lines)
@@ -241,6 +246,7 @@ def _add_categories(release: Release, rng: random.Random, pages: list[str]) -> N
     pairs += [(page, rng.choice(names[i % 3 :: 3])) for i, page in enumerate(pages[:80] * 2)]
     pairs += [(page, "Twin") for page in pages[:4]] + [(page, "Half") for page in pages[:2]]
     pairs += [("Nowhere", name) for name in ("Empty", "Loop0", "Loop1", "Loop2", "Under")]
+    pairs += [("Hub", f"Shelf{i}") for i in range(4)] + [("Nowhere", "Main_topics")]
     release.lines[CATEGORIES] += [filed(*pair) for pair in pairs] + [
         statement(uri("P1"), WORDS.subject, uri("NoPrefix")),
         broader("C1", "C5"),
@@ -248,6 +254,7 @@ def _add_categories(release: Release, rng: random.Random, pages: list[str]) -> N
     edges = [*pairwise(names[:9]), ("C3", "Lives"), ("C4", "C2"), ("C1", "C7"), ("C8", "C8")]
     edges += [*pairwise(["Under", "Loop0", "Loop1", "Loop2", "Loop0"]), ("Loop1", "Loop1")]
     edges += [("C9", "Unlisted"), ("Unlisted", "C10"), ("C11", "Twin"), ("C11", "Half")]
+    edges += [(name, "Main_topics") for name in ("C5", "Lives", "Twin", "Half", "Main_topics")]
     release.lines[BROADER] += [broader(*edge) for edge in edges] + [
         filed("Category:Empty", "Lives")
     ]
@@ -269,6 +276,18 @@ def _add_types(release: Release, rng: random.Random, pages: list[str]) -> None:
     lines += [typed("P1__1", "Step"), statement(uri("P2"), WORDS.type, "urn:kind:Unsorted")]
 
 
+def _add_redirects(release: Release) -> None:
+    pairs = [(f"Alias{i}", "Hub") for i in range(40)] + [("hub", "Alias0"), ("Ring1", "Ring2")]
+    pairs += pairwise(["Nowhere", "P30", "Old1", "Old2", "P31", "Old3", "Old4", "P7", "Hub"])
+    pairs += pairwise(["P40", "Loop", "P41", "P42", "Loop"])
+    pairs += [("P43", "P43"), ("P43", "P44"), ("P45", "Void"), ("P46", "P48"), ("P46", "P47")]
+    pairs += [("Alone", "P1"), ("P50", "File:A.png"), ("Category:C1", "P51"), ("P1__1", "P1")]
+    release.lines[REDIRECTS] += [redirect(*pair) for pair in pairs] + [
+        statement(uri("P52"), WORDS.redirect + "Proposed", uri("P1")),
+        f'<{uri("P53")}> <{WORDS.redirect}> "{uri("P1")}" .',
+    ]
+
+
 def _add_feed(release: Release, rng: random.Random, pages: list[str]) -> None:
     stated = [(dump, line) for dump in DUMPS for line in rng.sample(release.lines[dump], 12)]
     fresh = [(WIKI, topic(f"New{i}")) for i in range(4)] + [(LABELS, label("Nowhere", "Now here"))]

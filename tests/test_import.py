@@ -1,18 +1,21 @@
 """The import as an operator runs it: from text files, through failures, to checked output."""
 
 import bz2
+import gzip
+import json
 import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, concatenated
-from tests.releases import Release, address, label, tiny_release, topic, uri
+from tests.compare import assert_same_rows, concatenated, rows_of
+from tests.releases import Release, address, label, link, tiny_release, topic, uri
 from tripleloom import Dumps, Vocabulary
 from tripleloom.cli import main
-from tripleloom.operators.queries import page_rels
+from tripleloom.operators.queries import page_rels, parse_triples
 from tripleloom.plans import importer
-from tripleloom.plans.importer import Importer, run_import
+from tripleloom.plans.importer import ChangedInputError, Importer, run_import
 from tripleloom.plans.landing import ingest
 from tripleloom.plans.load_set import CATEGORY_RELS, ONTOLOGY_NODES, OUTPUTS, PAGE_RELS, LoadSet
 from tripleloom.plans.reconcile import ReconciliationError, reconcile
@@ -146,6 +149,96 @@ def test_replace_archives_the_earlier_import_and_nothing_else(spark, finished, t
     assert (finished / "keep.txt").read_text() == "kept"
 
 
+def test_each_line_is_read_once_even_when_hot_keys_are_sought(strained, input_dir, tmp_path):
+    reads = strained.sparkContext.accumulator(0)
+    counted = F.udf(lambda line: reads.add(1) or line).asNondeterministic()
+
+    class Counting(Dumps):
+        def _lines(self, dump):
+            return super()._lines(dump).withColumn("value", counted("value"))
+
+    Importer(Counting.text(strained, input_dir), LoadSet(strained, str(tmp_path))).run()
+    assert reads.value == sum(map(len, tiny_release().lines.values()))
+
+
+def test_a_failed_replace_leaves_the_earlier_import_in_place(spark, finished, tmp_path):
+    following = tiny_release().write_text(tmp_path / "next")
+    (tmp_path / "next/dump_types.nt").unlink()
+    # The damage is made up for the test.
+    (tmp_path / "next/dump_types.nt.gz").write_bytes(gzip.compress(b"line\n" * 9999)[:-20])
+    before = files_in(finished)
+    with pytest.raises(Exception, match="dump_types"):
+        importing(spark, following, finished).replace()
+    assert files_in(finished) == before
+    assert not (tmp_path / "graph-archive").exists()
+
+
+def test_resume_refuses_other_dumps_and_other_options(spark, input_dir, tmp_path):
+    folder = tmp_path / "graph"
+    begun = importing(spark, input_dir, folder)
+    begun.run([importer.PAGE_STAGE])
+    before, other = files_in(folder), tiny_release()
+    other.lines["dump_types"].pop()
+    with pytest.raises(ChangedInputError, match="input: dump_types$"):
+        importing(spark, other.write_text(tmp_path / "other"), folder).resume()
+    with pytest.raises(ChangedInputError, match="input: distinct$"):
+        Importer(begun.dumps, begun.output, distinct=True).resume()
+    assert files_in(folder) == before
+
+
+def test_command_line_carries_ids_to_the_next_release_and_lists_the_changes(spark, tmp_path):
+    release = tiny_release()
+    release.registry = [(70, "Page", uri("Beta"), None), (80, "Page", uri("Beta"), None)]
+    tables = release.write_tables(tmp_path / "tables")
+    release.lines["dump_labels"][1:] = [label("Beta", "B"), label("Delta", "D")]
+    release.lines["dump_links"][2:] = [link("Delta", "Beta")]
+    following = release.write_text(tmp_path / "next")
+
+    main(["import", tables, f"{tmp_path}/one", "--registry", f"{tables}/node_registry.parquet"])
+    main(["import", following, f"{tmp_path}/two", "--registry", f"{tmp_path}/one/ids/registry"])
+    main(["diff", f"{tmp_path}/one", f"{tmp_path}/two", f"{tmp_path}/changes"])
+    assert {f.name: concatenated(f)[1:] for f in (tmp_path / "changes").iterdir()} == {
+        "inserted": [f"{uri('Delta')}\t87\tPage\t\tD"],
+        "updated": [f"{uri('Beta')}\t70\tPage\t{address('Beta')}\tB"],
+        "deleted": [f"{uri('Cpp')}\t86\tPage\t\tC++"],
+        "creates": ["87\t70\tHAS_LINK"],
+        "deletes": ["70\t70\tHAS_LINK"],
+    }
+    assert importing(spark, following, tmp_path / "two").quarantine().count() == 2
+    rejected = spark.read.parquet(f"{tmp_path}/one/ids/quarantine")
+    assert rows_of(rejected.select("node_id")) == [(80,)]
+
+
+def test_delivery_follows_the_settings_and_checks_its_target_first(spark, undisturbed, tmp_path):
+    lines = tiny_release().lines
+    for dump in lines:
+        archive = bz2.compress("\n".join(lines[dump]).encode())
+        (tmp_path / f"{dump[5:]}_en.nt.bz2").write_bytes(archive)
+    settings = {"files": {dump: f"{dump[5:]}_en" for dump in lines}, "headers": {"uri": "resource"}}
+    (tmp_path / "settings.json").write_text(json.dumps(settings))
+    with pytest.raises(SystemExit, match="is no folder"):
+        main(["deliver", str(tmp_path), f"{tmp_path}/graph", f"{tmp_path}/settings.json/loader"])
+    assert not (tmp_path / "graph").exists()
+
+    main(["deliver", str(tmp_path), f"{tmp_path}/graph", f"{tmp_path}/loader"])
+    main(["check", str(tmp_path), f"{tmp_path}/graph"])
+    for output, (header, *rows) in zip(OUTPUTS, contents(undisturbed).values(), strict=True):
+        first, *others = (tmp_path / "loader" / output.merged_file).read_text().splitlines()
+        assert (first, sorted(others)) == (header.replace("uri", "resource"), rows)
+    assert page_rels(spark, str(tmp_path)).count() == 3
+
+
+def test_an_ingested_table_stands_in_for_the_dumps(spark, input_dir, undisturbed, tmp_path):
+    table = f"{tmp_path}/table"
+    ingest(Dumps.text(spark, input_dir), table)
+    job = Importer(Dumps.find(spark, table), LoadSet(spark, f"{tmp_path}/graph"))
+    job.run()
+    assert contents(tmp_path / "graph") == contents(undisturbed)
+    assert job.quarantine().count() == 2
+    for query in (page_rels, parse_triples):
+        assert_same_rows(query(spark, table), query(spark, input_dir))
+
+
 def test_reconcile_names_every_kind_of_damage(spark, input_dir, finished):
     # The damage is made up for the test.
     (finished / "pagerels/part-99999").write_text("0\t77\tHAS_LINK\n")

@@ -7,20 +7,21 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_same_rows, defined, rows_of
-from tests.releases import FEED_SCHEMA, START, awkward_release, change, link, uri, write_rows
+from tests.compare import assert_same_rows, defined, frame, rows_of
+from tests.releases import FEED_SCHEMA, START, awkward_release, change, link, topic, uri, write_rows
 from tripleloom import load_graph
 from tripleloom.changes.page_table import PageTable
 from tripleloom.cli import main
-from tripleloom.plans.load_set import RELATIONSHIP_LAYOUT
+from tripleloom.plans.load_set import PAGE_NODES, RELATIONSHIP_LAYOUT, LoadSet
+from tripleloom.session import session_with
 from tripleloom.sources.table import VersionedTable
 from tripleloom.streaming import queries
 from tripleloom.streaming.activity import EditSessions, HourlyChanges, TrendingTargets
 from tripleloom.streaming.dumps import DumpIngest, LinkEncoder, PageUpserts
 from tripleloom.streaming.follow import JOBS
-from tripleloom.streaming.inbox import catch_up, dump_stream, feed_stream
+from tripleloom.streaming.inbox import BYTES_PER_BATCH, catch_up, dump_stream, feed_stream
 from tripleloom.streaming.links import LinkCounts, LinksToNewPages
-from tripleloom.vocabulary import DUMPS, LABELS, LINKS, PAGE_LINK, WIKI
+from tripleloom.vocabulary import DUMPS, LABELS, LINKS, PAGE, PAGE_LINK, WIKI
 
 
 def forget_last_batch(checkpoint: Path) -> None:
@@ -99,6 +100,47 @@ def test_links_to_new_pages(spark, awkward_dir, tmp_path):
     assert_same_rows(job.matches.read(), defined("links_to_new_pages", awkward_dir))
 
 
+def spoil_all_partitions_but(kept: int, table: Path) -> None:
+    """Make up damage to every other partition, so that reading one of them fails."""
+    others = [f for f in table.glob("*/*/*.parquet") if f.parent.name != f"partition={kept}"]
+    assert len(others) > 2
+    for file in others:
+        file.write_bytes(b"spoilt")
+    return saved
+
+
+def test_a_batch_of_one_change_reads_only_its_bucket_of_links(spark, tmp_path):
+    job = LinkCounts(spark, str(tmp_path))
+    links = [(uri(f"P{i}"), uri("Hub")) for i in range(200)]
+    job.load(frame(spark, links, "start_uri STRING, end_uri STRING"))
+    changed = frame(spark, links[:1], "source_uri STRING, target_uri STRING")
+    spoil_all_partitions_but(changed.select(job.links.partition_by).first()[0], tmp_path / "links")
+    removal = change(1, 0, LINKS, "remove", link("P0", "Hub"))
+    write_rows([removal], FEED_SCHEMA, tmp_path / "inbox/0.parquet")
+    catch_up(job.writer(feed_stream(spark, f"{tmp_path}/inbox")), f"{tmp_path}/progress")
+    assert_same_rows(job.counts.read(), [(uri("Hub"), 200, 199)])
+
+
+def test_a_new_page_reads_only_the_links_of_its_own_days(spark, tmp_path):
+    job = LinksToNewPages(spark, str(tmp_path))
+    weekly = [change(week, week * 10_080, LINKS, "add", link("A", "B")) for week in range(5)]
+    for batch, rows in enumerate((weekly, [change(9, 1, WIKI, "add", topic("B"))])):
+        write_rows(rows, FEED_SCHEMA, tmp_path / f"inbox/{batch}.parquet")
+        catch_up(job.writer(feed_stream(spark, f"{tmp_path}/inbox")), f"{tmp_path}/progress")
+        spoil_all_partitions_but(int(START.timestamp()) // 86_400, tmp_path / "events")
+    assert_same_rows(job.matches.read(), [(0, 9, uri("A"), uri("B"), 60)])
+
+
+def test_a_backlog_is_split_into_batches_with_nothing_lost(spark, awkward_dir, tmp_path):
+    session, deliveries = session_with(spark, {BYTES_PER_BATCH: "1"}), awkward_release().feed
+    for part in range(3):
+        write_rows(deliveries[part::3], FEED_SCHEMA, tmp_path / f"inbox/{part}.parquet")
+    job = HourlyChanges(session, f"{tmp_path}/table")
+    catch_up(job.writer(feed_stream(session, f"{tmp_path}/inbox")), f"{tmp_path}/progress")
+    assert job.table.next_version() == 3
+    assert_same_rows(job.table.read(), defined("hourly_changes", awkward_dir))
+
+
 def test_a_late_change_merges_two_sessions(spark, tmp_path):
     job = EditSessions(spark, f"{tmp_path}/table")
     sessions = []
@@ -169,7 +211,16 @@ def test_command_line_follows_an_inbox(spark, awkward_dir, tmp_path, job):
         (tmp_path / "dumps" / dump).mkdir(parents=True)
         (tmp_path / "dumps" / dump / "all.nt").write_bytes("\n".join(lines).encode())
     inbox = "dumps" if job in ("ingest_dumps", "page_nodes", "page_rels") else "feed"
+    arguments = ["follow", job, awkward_dir, f"{tmp_path}/{inbox}", f"{tmp_path}/out"]
+    if job == "page_rels":
+        # The written ids are not those that the dumps would give.
+        pages = load_graph(spark, awkward_dir).nodes(PAGE)
+        shifted = pages.withColumn("id", pages.id + 500)
+        LoadSet(spark, f"{tmp_path}/graph").write(PAGE_NODES, shifted)
+        arguments += ["--graph", f"{tmp_path}/graph"]
     for _ in range(2):
-        main(["follow", job, awkward_dir, f"{tmp_path}/{inbox}", f"{tmp_path}/out"])
+        main(arguments)
     rows = stored(spark, f"{tmp_path}/out")
+    if job == "page_rels":
+        rows = rows.withColumns({end: rows[end] - 500 for end in ("start_id", "end_id")})
     assert_same_rows(rows, defined(definition, awkward_dir).select(rows.columns))

@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleloom.algorithms.components import strong_components
+from tripleloom.algorithms.components import condensation, strong_components
 from tripleloom.algorithms.traversal import breadth_first, shortest_path_tree, transitive_closure
 from tripleloom.graph import KnowledgeGraph
-from tripleloom.operators.frames import totals
+from tripleloom.operators.frames import totals, union_all
 from tripleloom.operators.relationships import at_both_ends
 from tripleloom.operators.sets import profiles
-from tripleloom.operators.skew import salted_join, tiled_join
+from tripleloom.operators.skew import salted_join, salted_joins, tiled_join
 from tripleloom.session import concurrently
 from tripleloom.sources.scratch import Staged, stage
+from tripleloom.vocabulary import MEMBERSHIP, PAGE, SUBCATEGORY
+
+# Up to this many parents of a node are compared with each other directly.
+_FEW_PARENTS = 16
 
 
 def category_ancestors(graph: KnowledgeGraph) -> DataFrame:
@@ -98,20 +102,106 @@ def cycle_closing_edges(graph: KnowledgeGraph) -> DataFrame:
 def category_rollup(graph: KnowledgeGraph) -> DataFrame:
     """Each category's descendants, own pages, and different pages at all levels below it.
 
-    Pages filed under exactly the same categories climb the hierarchy together, as one row.
+    Categories that reach each other have the same totals, so they are rolled up as one. Pages filed
+    under exactly the same ones climb the hierarchy together, as one row.
     """
+    graph.prepare("hierarchy", "memberships")
+    groups, between = condensation(graph.categories.rows, graph.hierarchy)
+    members = salted_join(graph.memberships.toDF("id", "page"), groups, "id")
+    members = members.select("page", "component").distinct()
     closure, filed = concurrently(
         graph.spark,
-        lambda: transitive_closure(graph.hierarchy),
-        lambda: profiles(graph.memberships, "page", "category").items,
+        lambda: transitive_closure(between),
+        lambda: profiles(stage(members), "page", "component"),
+    )
+    sizes = groups.where("id = component").select("component", "size")
+    above = closure.select("origin", "id").union(sizes.select("component", "component"))
+    above = above.toDF("top", "component")
+    covered = tiled_join(filed.items, above, "component").select("top", "profile", "owners")
+    rolled = totals(
+        "top",
+        salted_join(above, sizes, "component").select("top", "size"),
+        covered.distinct().selectExpr("top", "owners AS total_pages"),
     )
-    itself = graph.categories.rows.select(F.col("id").alias("origin"), "id")
-    above = closure.select("origin", "id").unionByName(itself).toDF("id", "category")
-    covered = tiled_join(filed, above, "category").select("id", "profile", "owners").distinct()
-    counts = totals(
-        "id",
-        closure.select(F.col("origin").alias("id"), F.lit(1).alias("descendants")),
-        filed.select(F.col("category").alias("id"), F.col("owners").alias("direct_pages")),
-        covered.select("id", F.col("owners").alias("total_pages")),
+    direct = graph.memberships.groupBy("category").count().toDF("id", "direct_pages")
+    counts = salted_join(groups.selectExpr("id", "component AS top"), stage(rolled), "top")
+    return graph.categories.annotated(counts.join(direct, "id", "left")).selectExpr(
+        "uri", "size - 1 AS descendants", "zeroifnull(direct_pages) AS direct_pages", "total_pages"
+    )
+
+
+def page_main_topics(graph: KnowledgeGraph, root: str = "Main_topics") -> DataFrame:
+    """(uri, topic_uri, distance, nearest_topics, topics): the nearest topic above each page.
+
+    The topics are the children of the category `root`. Of several at the least distance the
+    smallest is named. A page that no topic reaches has none, and counts of 0.
+    """
+    graph.prepare("hierarchy", "memberships")
+    top = graph.categories.rows.where(F.col("uri") == graph.vocabulary.category_prefix + root)
+    children = graph.hierarchy.where("src <> dst").join(stage(top.selectExpr("id AS src")), "src")
+    topics = children.selectExpr("dst AS topic", "dst AS id")
+    below = breadth_first(graph.hierarchy, topics, apart=["topic"], load=8)
+    nearest = (
+        tiled_join(graph.memberships, below.withColumnRenamed("id", "category"), "category")
+        .groupBy(F.col("page").alias("id"), "topic")
+        .agg((F.min("distance") + 1).alias("distance"))
+        .groupBy("id", "distance")
+        .agg(F.min("topic").alias("topic"), F.count("*").alias("nearest_topics"))
+        .groupBy("id")
+        .agg(
+            F.expr("min(struct(distance, topic, nearest_topics)) AS nearest"),
+            F.sum("nearest_topics").alias("topics"),
+        )
     )
-    return graph.categories.annotated(counts).drop("id").fillna(0)
+    nearest = stage(nearest.select("id", "nearest.*", "topics"))
+    pages = graph.pages.annotated(graph.categories.with_uris(nearest, topic="topic_uri"))
+    counts = ["nearest_topics", "topics"]
+    return pages.select("uri", "topic_uri", "distance", *counts).fillna(0, counts)
+
+
+def redundant_category_rels(graph: KnowledgeGraph) -> DataFrame:
+    """(start_uri, end_uri, end_label, copies, via_uri): edges that a narrower category implies.
+
+    Categories that reach each other count as one, which makes it safe to drop all these edges at
+    once. An edge is implied if another parent of its end, `via_uri`, lies below its start.
+    """
+    graph.prepare("pages", "categories")
+    stated = union_all(
+        graph.numbered_relationships(kind).withColumn("end_label", F.lit(kind.end_label))
+        for kind in (MEMBERSHIP, SUBCATEGORY)
+    )
+    copies = stated.groupBy("start_uri", "end_uri", "end_label", "start_id", "end_id").count()
+    edges, (groups, between) = concurrently(
+        graph.spark,
+        lambda: stage(copies),
+        lambda: condensation(graph.categories.rows, graph.hierarchy),
+    )
+    group_of = {
+        "start_id": groups.selectExpr("id AS start_id", "component AS parent"),
+        "end_id": groups.selectExpr("id AS end_id", "component AS end_group"),
+    }
+    # A child is a group of categories, or a page under a negative number.
+    child = F.expr(f"if(end_label = '{PAGE}', -1 - end_id, end_group)")
+    edges = salted_joins(edges, group_of, "left").withColumn("child", child)
+    edges = stage(edges.where("parent <> child"))
+    implied = _implied_parents(stage(edges.select("parent", "child").distinct()), between)
+    named = graph.categories.with_uris(implied, via="via_uri")
+    redundant = salted_join(edges, named, ["parent", "child"])
+    return redundant.selectExpr("start_uri", "end_uri", "end_label", "count AS copies", "via_uri")
+
+
+def _implied_parents(parents: DataFrame, acyclic: DataFrame) -> DataFrame:
+    """(parent, child, via) where a path of `acyclic` edges leads from one parent to another.
+
+    A child with few parents looks their pairs up in the closure. One with many lists their
+    ancestors instead, which takes no work for each pair.
+    """
+    closure = transitive_closure(acyclic).selectExpr("origin AS parent", "id AS via")
+    counts = parents.groupBy("child").count().where("count > 1")
+    several = stage(salted_join(parents, counts, "child"))
+    few = several.where(F.col("count") <= _FEW_PARENTS).select("child", "parent")
+    many = several.where(F.col("count") > _FEW_PARENTS).select("child", "parent")
+    pairs = few.join(few.toDF("child", "via"), "child")
+    above_many = tiled_join(many.toDF("child", "via"), closure, "via")
+    found = salted_join(pairs, closure, ["parent", "via"], "left_semi").unionByName(above_many)
+    return stage(found.groupBy("parent", "child").agg(F.min("via").alias("via")))

@@ -80,6 +80,16 @@ def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.category_rollup(load_graph(spark, data_dir))
 
 
+def page_main_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest top-level topic of every page, for browsing the graph by subject."""
+    return hierarchy.page_main_topics(load_graph(spark, data_dir))
+
+
+def redundant_category_rels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The memberships and hierarchy edges that a store can drop without losing an ancestor."""
+    return hierarchy.redundant_category_rels(load_graph(spark, data_dir))
+
+
 def class_link_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often pages of one class link to pages of another."""
     return classes.class_link_matrix(load_graph(spark, data_dir))

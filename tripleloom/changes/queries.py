@@ -4,21 +4,20 @@ Output goes to `output_dir`, or to scratch space that lasts as long as the appli
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripleloom.changes import feed, history, next_release, registry
 from tripleloom.changes.page_table import PageTable
 from tripleloom.changes.triple_store import TripleStore
-from tripleloom.graph import KnowledgeGraph, load_graph
-from tripleloom.operators.frames import union_all
+from tripleloom.graph import load_graph
 from tripleloom.operators.relationships import count_ends
 from tripleloom.operators.triples import parse_triples
-from tripleloom.plans.exports import export_with_ids
-from tripleloom.plans.load_set import LoadSet
+from tripleloom.plans.importer import run_import
 from tripleloom.session import concurrently
 from tripleloom.sources.dumps import Dumps, read_vocabulary
 from tripleloom.sources.scratch import scratch_path
-from tripleloom.vocabulary import NODE_LABELS, PAGE
+from tripleloom.vocabulary import PAGE
+
+REGISTRY_TABLE = "node_registry.parquet"
 
 
 def validate_changes(
@@ -71,16 +70,16 @@ def upsert_node_registry(
 ) -> DataFrame:
     """Give the release's nodes their registered ids, or fresh ones, and retire vanished nodes."""
     folder = output_dir or scratch_path(spark, "registry")
-    return _register(load_graph(spark, data_dir), data_dir, folder)
+    registered = registry.read_registry(spark, f"{data_dir}/{REGISTRY_TABLE}")
+    return registry.update_registry(registered, load_graph(spark, data_dir).named_nodes(), folder)
 
 
 def import_with_stable_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Import under the ids that earlier loads gave; each node with its relationships counted."""
-    graph = load_graph(spark, data_dir)
-    written = LoadSet(spark, output_dir or scratch_path(spark, "graph"))
-    export_with_ids(graph, _register(graph, data_dir, written.path), written)
+    folder = output_dir or scratch_path(spark, "graph")
+    written = run_import(spark, data_dir, folder, registry=f"{data_dir}/{REGISTRY_TABLE}")
     nodes = count_ends(written.nodes(), written.relationships())
     return nodes.select("label", "uri", "id", "out_rels", "in_rels")
 
@@ -96,9 +95,3 @@ def triple_history(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _release(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_triples(Dumps.find(spark, data_dir).lines())
-
-
-def _register(graph: KnowledgeGraph, data_dir: str, folder: str) -> DataFrame:
-    nodes = union_all(graph.named_uris(x).withColumn("label", F.lit(x)) for x in NODE_LABELS)
-    registered = registry.read_registry(graph.spark, f"{data_dir}/node_registry.parquet")
-    return registry.update_registry(registered, nodes, folder)

@@ -9,16 +9,18 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripleloom.changes.releases import write_changes
 from tripleloom.graph import load_graph
-from tripleloom.plans.importer import Importer
+from tripleloom.plans.importer import ChangedInputError, Importer, deliver_release
 from tripleloom.plans.landing import ingest
 from tripleloom.plans.load_set import LoadSet
 from tripleloom.plans.reconcile import ReconciliationError, reconcile
+from tripleloom.plans.scores import SCORE_FIELDS, page_scores
 from tripleloom.session import build_session
 from tripleloom.sources.dumps import Dumps
 from tripleloom.sources.files import Files
 from tripleloom.streaming.follow import JOBS, follow
-from tripleloom.vocabulary import DUMPS, SUBCATEGORY
+from tripleloom.vocabulary import DUMPS, REDIRECTS, SUBCATEGORY
 
 _ANY_LANGUAGE = "any"
 _QUERY_PACKAGES = (
@@ -39,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tripleloom").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (FileExistsError, FileNotFoundError, ReconciliationError) as error:
+    except (OSError, ChangedInputError, ReconciliationError) as error:
         raise SystemExit(f"tripleloom: {error}") from error
 
 
@@ -63,7 +65,13 @@ def _parser() -> argparse.ArgumentParser:
     importing.add_argument(
         "--subcategory-type", default=SUBCATEGORY.type, help="type of the hierarchy's relationships"
     )
+    importing.add_argument("--registry", help="a node registry whose ids the nodes are to keep")
+    importing.add_argument(
+        "--fold-redirects", action="store_true", help="make all names of a page one node"
+    )
+    importing.add_argument("--scores", action="store_true", help="add analyses as page properties")
     checking = command("check", _check, reads_dumps=True)
+    checking.add_argument("--scores", action="store_true", help="the import ran with --scores")
     checking.add_argument("--distinct", action="store_true", help="the import ran with --distinct")
     command("ingest", _ingest, reads_dumps=True)
 
@@ -71,6 +79,16 @@ def _parser() -> argparse.ArgumentParser:
     merging.add_argument("output", help="the folder of a finished import")
     merging.add_argument("--to", help="another folder or file system for the merged files")
 
+    delivering = command("deliver", _deliver)
+    delivering.add_argument("release", help="the folder of the dumps and their settings")
+    delivering.add_argument("output", help="the folder of the import")
+    delivering.add_argument("loader", help="the folder in which the bulk loader expects its files")
+
+    comparing = command("diff", _diff)
+    comparing.add_argument("before", help="an import")
+    comparing.add_argument("after", help="a later import under the registry that the first left")
+    comparing.add_argument("output", help="a new folder for the changes")
+
     running = command("run", _run)
     running.add_argument(
         "query", choices=queries_by_name(), metavar="query", help="a name from `list`"
@@ -84,13 +102,14 @@ def _parser() -> argparse.ArgumentParser:
     following.add_argument("release", help="the folder of the dumps that the stream comes after")
     following.add_argument("inbox", help="where feed files land, or dump files by folder")
     following.add_argument("output", help="the folder of the job's tables and its progress")
+    following.add_argument("--graph", help="for page_rels: the import whose page ids are used")
     return parser
 
 
 def _add_dump_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("input", help="the folder of the dumps: text, archives or tables")
     options.add_argument("output", help="the folder of the result")
-    for dump in DUMPS:
+    for dump in (*DUMPS, REDIRECTS):
         flag = f"--{dump.removeprefix('dump_')}"
         options.add_argument(flag, dest=dump, metavar="NAME", help=f"file name, if not {dump}.nt")
     options.add_argument("--base", help="base IRI of a knowledge base with the standard predicates")
@@ -100,7 +119,7 @@ def _add_dump_options(options: argparse.ArgumentParser) -> None:
 
 def _dumps(arguments: argparse.Namespace) -> Dumps:
     """The dumps that the options name. Options go before the folder's own vocabulary file."""
-    names = {dump: getattr(arguments, dump) for dump in DUMPS if getattr(arguments, dump)}
+    names = {dump: name for dump in (*DUMPS, REDIRECTS) if (name := getattr(arguments, dump))}
     spark, folder = build_session(), arguments.input
     dumps = Dumps.text(spark, folder, names) if names else Dumps.find(spark, folder)
     fields = {"plus_as_space": False} if arguments.keep_plus else {}
@@ -109,6 +128,11 @@ def _dumps(arguments: argparse.Namespace) -> Dumps:
     return dataclasses.replace(dumps, vocabulary=dumps.vocabulary.changed(arguments.base, **fields))
 
 
+def _load_set(dumps: Dumps, arguments: argparse.Namespace) -> LoadSet:
+    page_fields = SCORE_FIELDS if arguments.scores else ()
+    return LoadSet(dumps.spark, arguments.output, dumps.headings, page_fields)
+
+
 def queries_by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of the `queries` modules."""
     modules = (import_module(f"tripleloom.{package}.queries") for package in _QUERY_PACKAGES)
@@ -123,8 +147,15 @@ def queries_by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _import(arguments: argparse.Namespace) -> None:
     """Turn six dumps into three node folders and three relationship folders."""
     dumps = _dumps(arguments)
-    output = LoadSet(dumps.spark, arguments.output)
-    importer = Importer(dumps, output, arguments.distinct, arguments.subcategory_type)
+    importer = Importer(
+        dumps,
+        _load_set(dumps, arguments),
+        arguments.distinct,
+        arguments.subcategory_type,
+        arguments.registry,
+        arguments.fold_redirects,
+        page_scores if arguments.scores else None,
+    )
     if arguments.resume:
         importer.resume(arguments.archive)
     elif arguments.replace:
@@ -136,7 +167,7 @@ def _import(arguments: argparse.Namespace) -> None:
 def _check(arguments: argparse.Namespace) -> None:
     """Check a finished import against its dumps and account for every line."""
     dumps = _dumps(arguments)
-    fates = reconcile(dumps, LoadSet(dumps.spark, arguments.output), arguments.distinct)
+    fates = reconcile(dumps, _load_set(dumps, arguments), arguments.distinct)
     fates.orderBy("dump", "fate").show(100, truncate=False)
 
 
@@ -150,6 +181,18 @@ def _merge(arguments: argparse.Namespace) -> None:
     print(*LoadSet(build_session(), arguments.output).merge_files(arguments.to).values(), sep="\n")
 
 
+def _deliver(arguments: argparse.Namespace) -> None:
+    """Import a release and put its six merged files into a bulk loader's folder."""
+    deliver_release(build_session(), arguments.release, arguments.loader, arguments.output)
+
+
+def _diff(arguments: argparse.Namespace) -> None:
+    """Write the nodes and relationships in which two imports differ."""
+    spark = build_session()
+    before, after = LoadSet(spark, arguments.before), LoadSet(spark, arguments.after)
+    write_changes(before, after, arguments.output)
+
+
 def _run(arguments: argparse.Namespace) -> None:
     """Run one query and store its result as Parquet."""
     query, spark = queries_by_name()[arguments.query], build_session()
@@ -161,8 +204,10 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _follow(arguments: argparse.Namespace) -> None:
     """Let a streaming job catch up with the files that have landed since it last ran."""
+    if arguments.job == "page_rels" and not arguments.graph:
+        raise SystemExit("tripleloom: page_rels takes its ids from an import; name it with --graph")
     release = load_graph(build_session(), arguments.release)
-    follow(arguments.job, release, arguments.inbox, arguments.output)
+    follow(arguments.job, release, arguments.inbox, arguments.output, arguments.graph)
 
 
 def _list(arguments: argparse.Namespace) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripleloom.operators import nodes, pages, relationships
 from tripleloom.operators.frames import union_all
 from tripleloom.operators.nodes import Nodes
+from tripleloom.operators.redirects import follow_redirects, redirected_links
 from tripleloom.operators.rules import dump_rule
 from tripleloom.operators.skew import salted_join, tiled_join
 from tripleloom.operators.triples import mentioning, parse_triples
@@ -25,6 +26,7 @@ from tripleloom.vocabulary import (
     ONTOLOGY,
     PAGE,
     PAGE_LINK,
+    REDIRECT,
     SUBCATEGORY,
     TYPING,
     WIKI,
@@ -71,7 +73,7 @@ class KnowledgeGraph:
 
     @classmethod
     def from_dumps(cls, dumps: Dumps) -> "KnowledgeGraph":
-        return cls(dumps.spark, dumps.lines, dumps.vocabulary)
+        return cls(dumps.spark, dumps.stored, dumps.vocabulary)
 
     @classmethod
     def from_triples(
@@ -117,6 +119,10 @@ class KnowledgeGraph:
         stated = self.candidates(MEMBERSHIP if label == CATEGORY else TYPING)
         return stated.select(F.col("start_uri").alias("uri"))
 
+    def named_nodes(self) -> DataFrame:
+        """(uri, label): the `named_uris` of all labels."""
+        return union_all(self.named_uris(x).withColumn("label", F.lit(x)) for x in NODE_LABELS)
+
     @_built_once
     def uris(self, label: str) -> DataFrame:
         """The `uri` of every node of a label, once, for work that needs no ids."""
@@ -250,6 +256,18 @@ class KnowledgeGraph:
         inner = salted_join(probes, self.memberships, ["category", "page"], "left_semi")
         return stage(inner.select("category", "src", "dst"))
 
+    @property
+    @_built_once
+    def redirect_targets(self) -> DataFrame:
+        """Where each redirected name finally leads. This needs the dump of redirects."""
+        return stage(follow_redirects(self.candidates(REDIRECT), self.page_uris))
+
+    def redirected_links(self) -> DataFrame:
+        """The links between pages once their ends have followed all redirects."""
+        self.prepare("pages", "redirect_targets")
+        links, sample = self.candidates(PAGE_LINK), partial(self._sample, PAGE_LINK)
+        return redirected_links(links, self.pages.rows, self.redirect_targets, sample)
+
     def in_links(self) -> DataFrame:
         """(id, in_links) of the pages that some other page links to."""
         return self.links.groupBy("dst").count().toDF("id", "in_links")
@@ -286,6 +304,41 @@ class KnowledgeGraph:
         return self.numbered_relationships(kind).selectExpr("start_id AS src", "end_id AS dst")
 
 
+class FoldedGraph(KnowledgeGraph):
+    """A graph in which each `uri` of `aliases` is no page, but stands for the page `final_uri`."""
+
+    def __init__(self, graph: KnowledgeGraph, aliases: DataFrame):
+        super().__init__(graph.spark, graph._stored, graph.vocabulary)
+        self._aliases = aliases.select("uri", "final_uri")
+
+    def page_values(self) -> DataFrame:
+        return super().page_values().join(self._aliases, "uri", "left_anti")
+
+    def named_uris(self, label: str) -> DataFrame:
+        return self.page_values().select("uri") if label == PAGE else super().named_uris(label)
+
+    def aliases_with_ids(self, index: DataFrame) -> DataFrame:
+        """(uri, final_uri, id): each alias with the id that its page has in `index`."""
+        ids = index.selectExpr("uri AS final_uri", "id")
+        return salted_join(self._aliases, ids, "final_uri").select("uri", "final_uri", "id")
+
+    def relationships(
+        self, kind: RelationshipKind, indexes: Mapping[str, DataFrame] | None = None
+    ) -> DataFrame:
+        """Aliases join the index under their pages' ids, so the URIs stay as they were stated.
+
+        A link between two names of one page is dropped.
+        """
+        indexes = {label: indexes[label] if indexes else self.nodes(label) for label in kind.labels}
+        if PAGE in indexes:
+            own = indexes[PAGE].select("uri", "id")
+            indexes[PAGE] = own.unionByName(stage(self.aliases_with_ids(own).drop("final_uri")))
+        rows = super().relationships(kind, indexes)
+        if kind == PAGE_LINK:
+            return rows.where("start_id <> end_id OR start_uri = end_uri")
+        return rows
+
+
 def load_graph(spark: SparkSession, data_dir: str) -> KnowledgeGraph:
-    """The graph of the dumps in `data_dir`."""
+    """The graph of the dumps, or of the triple table, in `data_dir`."""
     return KnowledgeGraph.from_dumps(Dumps.find(spark, data_dir))

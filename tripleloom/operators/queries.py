@@ -102,6 +102,16 @@ def page_rels(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_graph(spark, data_dir).relationships(PAGE_LINK)
 
 
+def redirect_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every redirected name finally leads, and which chains break or loop."""
+    return load_graph(spark, data_dir).redirect_targets
+
+
+def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links pointed at the final targets of redirects, so that fewer are dropped."""
+    return load_graph(spark, data_dir).redirected_links()
+
+
 def category_rels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category-to-page and category-to-subcategory relationships as pairs of node ids."""
     graph = load_graph(spark, data_dir)

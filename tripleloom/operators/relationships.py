@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripleloom.operators.ordering import position_in_group
 from tripleloom.operators.rules import dump_rule
 from tripleloom.operators.skew import Sampler, salted_joins
-from tripleloom.vocabulary import PAGE_LINK, RelationshipKind, Vocabulary
+from tripleloom.vocabulary import PAGE, RelationshipKind, Vocabulary
 
 ENDS = ("start_uri", "end_uri")
 
@@ -17,7 +17,7 @@ def stated_ends(kind: RelationshipKind) -> dict[str, Column]:
     A link runs from subject to object. Categories and classes point at what they hold, which
     reverses the triple.
     """
-    terms = ("subject", "object") if kind == PAGE_LINK else ("object", "subject")
+    terms = ("subject", "object") if kind.start_label == PAGE else ("object", "subject")
     return dict(zip(ENDS, map(F.col, terms), strict=True))
 
 

@@ -11,7 +11,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripleloom.functions.ntriples import IRI, LITERAL
-from tripleloom.vocabulary import BROADER, CATEGORIES, LABELS, LINKS, TYPES, WIKI, Vocabulary
+from tripleloom.vocabulary import (
+    BROADER,
+    CATEGORIES,
+    LABELS,
+    LINKS,
+    REDIRECTS,
+    TYPES,
+    WIKI,
+    Vocabulary,
+)
 
 
 @dataclass(frozen=True)
@@ -39,11 +48,13 @@ class DumpRule:
 
 def dump_rule(dump: str, vocabulary: Vocabulary) -> DumpRule:
     files = (vocabulary.file_prefix,)
+    no_pages = (*files, vocabulary.category_prefix)
     filed_under = DumpRule((vocabulary.subject, vocabulary.broader))
     return {
         WIKI: DumpRule((vocabulary.primary_topic,), IRI, files),
         LABELS: DumpRule((vocabulary.label,), LITERAL, files),
-        LINKS: DumpRule((vocabulary.page_link,), IRI, (*files, vocabulary.category_prefix)),
+        LINKS: DumpRule((vocabulary.page_link,), IRI, no_pages),
+        REDIRECTS: DumpRule((vocabulary.redirect,), IRI, no_pages),
         CATEGORIES: filed_under,
         BROADER: filed_under,
         TYPES: DumpRule((vocabulary.type,)),

@@ -1,6 +1,5 @@
 """Other shapes of the graph for other stores: weighted links, documents and other load sets."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -106,33 +105,11 @@ def export_subgraph(graph: KnowledgeGraph, category_uri: str, output: LoadSet) -
     classes = salted_join(graph.typings, pages, "page", "left_semi").select("class").distinct()
     chosen = {PAGE: pages, CATEGORY: categories, ONTOLOGY: classes}
 
-    def selected(label: str) -> DataFrame:
+    def selected(label: str) -> tuple[str, DataFrame]:
         ids = chosen[label].select((chosen[label][0] + graph.first_id(label)).alias("id"))
-        return graph.nodes(label).join(ids, "id", "left_semi")
+        return label, stage(graph.nodes(label).join(ids, "id", "left_semi"))
 
-    _write_load_set(graph, selected, output)
-
-
-def export_with_ids(graph: KnowledgeGraph, ids: DataFrame, output: LoadSet) -> None:
-    """Write the graph as a load set whose nodes have the given (label, uri, id)."""
-    Files(graph.spark).require_absent(map(output.folder, OUTPUTS))
-
-    def identified(label: str) -> DataFrame:
-        own = ids.where(F.col("label") == label).select("label", "uri", "id")
-        return graph.node_values(label).join(own, "uri")
-
-    _write_load_set(graph, identified, output)
-
-
-def _write_load_set(
-    graph: KnowledgeGraph, nodes_of: Callable[[str], DataFrame], output: LoadSet
-) -> None:
-    """Write the nodes that `nodes_of` gives for each label, and the relationships between them."""
-
-    def staged(label: str) -> tuple[str, DataFrame]:
-        return label, stage(nodes_of(label))
-
-    nodes = dict(concurrently(graph.spark, *(partial(staged, step.label) for step in STAGES)))
+    nodes = dict(concurrently(graph.spark, *(partial(selected, label) for label in chosen)))
 
     def write_relationships(step: Stage) -> None:
         rows = union_all(graph.relationships(kind, nodes) for kind in step.kinds)

@@ -1,33 +1,42 @@
 """The import: six dumps in, a load set out, in three stages that share one id space.
 
-Beside the six folders the output holds `quarantine/<stage>`, the malformed lines with the name of
-their dump, and `_finished/<stage>`, written once a stage's output is complete.
+Each dump's text is read once. Beside the six folders the output holds
+
+* `quarantine/<stage>`: the malformed lines with the name of their dump,
+* `ids/`: with a registry, the registry after this release and the rows that it rejected,
+* `redirects/`: with folding, the aliases with their pages' ids and the redirects that lead nowhere,
+* `_finished/<step>`: a marker for each complete step, which records what it was made from.
 
 The import never overwrites or deletes. What `resume` and `replace` have to get out of the way is
 kept in an archive folder, so an earlier release can be put back.
 """
 
+import dataclasses
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
+from functools import cached_property, partial
 from itertools import takewhile
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleloom.graph import KnowledgeGraph
+from tripleloom.changes.registry import read_registry, update_registry
+from tripleloom.graph import FoldedGraph, KnowledgeGraph
 from tripleloom.operators.frames import union_all
+from tripleloom.operators.redirects import RESOLVED
 from tripleloom.operators.triples import quarantined
 from tripleloom.plans import load_set
-from tripleloom.plans.landing import QUARANTINE_SCHEMA, LandedDumps
+from tripleloom.plans.landing import LandedDumps
 from tripleloom.plans.load_set import LoadSet, Output
 from tripleloom.session import concurrently
-from tripleloom.sources.dumps import Dumps
+from tripleloom.sources.dumps import QUARANTINE_SCHEMA, Dumps
 from tripleloom.sources.files import Files
-from tripleloom.sources.scratch import temporary_scratch
-from tripleloom.sources.single_file import STAGING_SUFFIX
+from tripleloom.sources.scratch import Staged, temporary_scratch
+from tripleloom.sources.single_file import STAGING_SUFFIX, working_folder
 from tripleloom.vocabulary import (
     BROADER,
     CATEGORIES,
@@ -36,6 +45,7 @@ from tripleloom.vocabulary import (
     LINKS,
     ONTOLOGY,
     PAGE,
+    REDIRECTS,
     RELATIONSHIP_KINDS,
     SUBCATEGORY,
     TYPES,
@@ -43,6 +53,14 @@ from tripleloom.vocabulary import (
     RelationshipKind,
 )
 
+_IDS = "ids"
+_REDIRECTS = "redirects"
+_INCOMING = "_incoming"
+
+
+class ChangedInputError(RuntimeError):
+    """An import cannot be resumed from other dumps, or with other options, than it began with."""
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -65,6 +83,16 @@ class Stage:
     def outputs(self) -> tuple[Output, Output]:
         return self.nodes, self.relationships
 
+    @property
+    def quarantine(self) -> str:
+        return f"quarantine/{self.name}"
+
+    @property
+    def written(self) -> list[str]:
+        """The names of all that the stage may leave in the output folder."""
+        own = [name for output in self.outputs for name in (output.folder, output.merged_file)]
+        return [_marker(self.name), self.quarantine, *own, *[_REDIRECTS] * (self.label == PAGE)]
+
 
 PAGE_STAGE = Stage(PAGE, (WIKI, LABELS, LINKS), load_set.PAGE_NODES, load_set.PAGE_RELS)
 CATEGORY_STAGE = Stage(
@@ -74,46 +102,58 @@ ONTOLOGY_STAGE = Stage(ONTOLOGY, (TYPES,), load_set.ONTOLOGY_NODES, load_set.ONT
 STAGES = (PAGE_STAGE, CATEGORY_STAGE, ONTOLOGY_STAGE)
 
 
+def _marker(step: str) -> str:
+    return f"_finished/{step}"
+
+
 @dataclass(frozen=True)
 class _IdSpace:
-    """The ids of one run: its `labels` follow each other from `first_id`, after earlier `pages`."""
+    """The ids of one run: those that are `given`, and then `labels` in turn from `first_id`."""
 
     graph: KnowledgeGraph
+    given: Mapping[str, DataFrame]
     labels: list[str]
     first_id: int
-    pages: DataFrame | None
 
     def id_after(self, label: str) -> int:
-        counts = self.graph.node_counts(*self.labels[: self.labels.index(label) + 1])
-        return self.first_id + sum(counts.values())
+        upto = self.labels.index(label) + 1 if label in self.labels else 0
+        return self.first_id + sum(self.graph.node_counts(*self.labels[:upto]).values())
 
     def nodes(self, label: str) -> DataFrame:
         if label not in self.labels:
-            return self.pages
+            return self.given[label]
         numbered = self.graph.numbered(label)
         return numbered.starting_at(self.id_after(label) - numbered.count)
 
 
+@dataclass
 class Importer:
     """Imports `dumps` into `output`.
 
-    With `distinct`, a relationship that is stated several times is written once. A
-    `subcategory_type` tells the hierarchy apart from the memberships of pages.
+    * With `distinct`, a relationship that is stated several times is written once.
+    * A `subcategory_type` tells the hierarchy apart from the memberships of pages.
+    * With the path of a `registry`, nodes keep the ids that earlier loads gave them.
+    * With `fold_redirects`, a name that redirects to a page is no node, and what is said about it
+      is said about that page.
+    * `page_properties` makes a table by `uri` with the further page fields of the output.
     """
 
-    def __init__(
-        self,
-        dumps: Dumps,
-        output: LoadSet,
-        distinct: bool = False,
-        subcategory_type: str = SUBCATEGORY.type,
-    ):
-        self.spark = dumps.spark
-        self.dumps = dumps
-        self.output = output
-        self.distinct = distinct
-        self.subcategory_type = subcategory_type
-        self._files = Files(self.spark)
+    dumps: Dumps
+    output: LoadSet
+    distinct: bool = False
+    subcategory_type: str = SUBCATEGORY.type
+    registry: str | None = None
+    fold_redirects: bool = False
+    page_properties: Callable[[KnowledgeGraph], DataFrame] | None = None
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.dumps.spark
+
+    @property
+    def next_registry(self) -> str:
+        """Where an import with a registry leaves the one for the next release."""
+        return self._at(f"{_IDS}/registry")
 
     def run(
         self, stages: Sequence[Stage] = STAGES, pages: DataFrame | None = None, first_id: int = 0
@@ -124,48 +164,89 @@ class Importer:
         """
         if pages is None and stages[0] != PAGE_STAGE:
             raise ValueError(f"the {stages[0].name} stage needs the ids of the pages")
-        self._files.require_absent(self._at(name) for s in stages for name in self._written_by(s))
-        with temporary_scratch(self.spark):
-            landed = LandedDumps(self.dumps, [dump for stage in stages for dump in stage.dumps])
-            ids = _IdSpace(landed.graph(), [stage.label for stage in stages], first_id, pages)
-            # A stage needs the ids of those before it but not their files, so the stages overlap.
-            concurrently(self.spark, *(partial(self._run_stage, s, landed, ids) for s in stages))
+        self._files.require_absent(map(self._at, _written_by(stages, with_ids=pages is None)))
+        self._run(stages, pages, first_id)
 
     def resume(self, archive_dir: str | None = None) -> Sequence[Stage]:
         """Finish an import that stopped, and return the stages that had to run.
 
-        Finished stages keep their files and their ids. The others start again from their dumps.
+        Finished steps keep their files and their ids. The others start again from their dumps.
         """
+        self._require_same_input()
         finished = list(takewhile(self._is_finished, STAGES))
         pending = STAGES[len(finished) :]
         if not pending:
             return pending
-        self._set_aside(pending, archive_dir)
+        self.dumps.require(self._dumps_of(*pending))
+        self._set_aside(_written_by(pending, with_ids=not self._record(_IDS)), archive_dir)
         if finished:
-            self.run(pending, self.output.read(PAGE_STAGE.nodes), self._next_id(finished[-1]))
+            first_id = self._record(finished[-1].name)["next_id"]
+            self._run(pending, self.output.read(PAGE_STAGE.nodes), first_id)
         else:
-            self.run()
+            self._run(pending, None, 0)
         return pending
 
     def replace(self, archive_dir: str | None = None) -> None:
-        """Import in place of an earlier import. Files that no import wrote stay where they are."""
-        self._set_aside(STAGES, archive_dir)
-        self.run()
+        """Import in place of an earlier import. Files that no import wrote stay where they are.
+
+        The earlier import stays in place until the new one is complete.
+        """
+        self.dumps.require(self._dumps_of(*STAGES))
+        names = _written_by(STAGES, with_ids=True)
+        abandoned = self._leftovers_of([_INCOMING])
+        with working_folder(self.spark, self._at(_INCOMING)) as incoming:
+            dataclasses.replace(self, output=dataclasses.replace(self.output, path=incoming)).run()
+            self._set_aside([*names, *abandoned], archive_dir)
+            for name in reversed(names):
+                if self._files.exists(f"{incoming}/{name}"):
+                    self._files.rename(f"{incoming}/{name}", self._at(name))
 
     def quarantine(self) -> DataFrame:
         """(dump, value, reason) of the malformed lines that the stages have met."""
         reader = self.spark.read.schema(QUARANTINE_SCHEMA)
         return reader.parquet(self._at("quarantine"), recursiveFileLookup=True)
 
+    def aliases(self) -> DataFrame:
+        """(uri, final_uri, id) of the names that were folded into pages."""
+        return self.spark.read.parquet(self._at(f"{_REDIRECTS}/aliases"))
+
+    def _run(self, stages: Sequence[Stage], pages: DataFrame | None, first_id: int) -> None:
+        registers = self.registry is not None and not self._record(_IDS)
+        labels, given = [stage.label for stage in stages], {PAGE: pages}
+        with temporary_scratch(self.spark):
+            names = self._dumps_of(*(STAGES if registers else stages))
+            landed = LandedDumps(self.dumps, names, used_only=True)
+            graph = landed.graph()
+            if self.fold_redirects:
+                aliases = self._find_aliases(graph) if PAGE in labels else self.aliases()
+                graph = FoldedGraph(graph, aliases)
+            if registers:
+                earlier = read_registry(self.spark, self.registry)
+                update_registry(earlier, graph.named_nodes(), self._at(_IDS))
+                self._mark(_IDS)
+            if self.registry is not None:
+                labels, given = [], given | self._registered_nodes(graph, labels)
+            ids = _IdSpace(graph, given, labels, first_id)
+            # A stage needs the ids of those before it but not their files, so the stages overlap.
+            concurrently(self.spark, *(partial(self._run_stage, s, landed, ids) for s in stages))
+
     def _run_stage(self, stage: Stage, landed: LandedDumps, ids: _IdSpace) -> None:
-        quarantine = self._at(self._quarantine(stage))
+        quarantine = self._at(stage.quarantine)
         concurrently(
             self.spark,
-            lambda: self.output.write(stage.nodes, ids.nodes(stage.label)),
+            lambda: self._write_nodes(stage, ids),
             lambda: self.output.write(stage.relationships, self._relationships(stage, ids)),
-            lambda: quarantined(landed.lines(*stage.dumps)).write.parquet(quarantine),
+            lambda: quarantined(landed.lines(*self._dumps_of(stage))).write.parquet(quarantine),
         )
-        self._files.create(self._at(self._marker(stage)), f"{ids.id_after(stage.label)}\n")
+        self._mark(stage.name, next_id=ids.id_after(stage.label))
+
+    def _write_nodes(self, stage: Stage, ids: _IdSpace) -> None:
+        nodes = ids.nodes(stage.label)
+        if stage == PAGE_STAGE and self.fold_redirects:
+            ids.graph.aliases_with_ids(nodes).write.parquet(self._at(f"{_REDIRECTS}/aliases"))
+        if stage == PAGE_STAGE and self.page_properties:
+            nodes = nodes.join(self.page_properties(ids.graph), "uri", "left")
+        self.output.write(stage.nodes, nodes)
 
     def _relationships(self, stage: Stage, ids: _IdSpace) -> DataFrame:
         indexes = {label: ids.nodes(label) for label in {stage.label, PAGE}}
@@ -177,50 +258,108 @@ class Importer:
         relationships = union_all(map(of_kind, stage.kinds))
         return relationships.distinct() if self.distinct else relationships
 
-    def _at(self, name: str) -> str:
-        return f"{self.output.path}/{name}"
+    def _find_aliases(self, graph: KnowledgeGraph) -> DataFrame:
+        """The redirects that lead to a page. The others are reported."""
+        resolved = F.col("status") == RESOLVED
+        graph.redirect_targets.where(~resolved).write.parquet(self._at(f"{_REDIRECTS}/unresolved"))
+        return graph.redirect_targets.where(resolved)
+
+    def _registered_nodes(self, graph: KnowledgeGraph, labels: list[str]) -> dict[str, DataFrame]:
+        registered = read_registry(self.spark, self.next_registry)
+
+        def with_ids(label: str) -> tuple[str, DataFrame]:
+            own = registered.where(F.col("label") == label)
+            ids = own.selectExpr("node_id AS id", "label", "uri")
+            return label, Staged(graph.node_values(label).join(ids, "uri")).rows
 
-    @staticmethod
-    def _marker(stage: Stage) -> str:
-        return f"_finished/{stage.name}"
+        return dict(concurrently(self.spark, *(partial(with_ids, label) for label in labels)))
 
-    @staticmethod
-    def _quarantine(stage: Stage) -> str:
-        return f"quarantine/{stage.name}"
+    def _dumps_of(self, *stages: Stage) -> list[str]:
+        folds = self.fold_redirects and PAGE_STAGE in stages
+        return [*(dump for stage in stages for dump in stage.dumps), *[REDIRECTS] * folds]
 
-    def _written_by(self, stage: Stage) -> list[str]:
-        return [self._marker(stage), self._quarantine(stage), *(o.folder for o in stage.outputs)]
+    @cached_property
+    def _files(self) -> Files:
+        return Files(self.spark)
+
+    def _at(self, name: str) -> str:
+        return f"{self.output.path}/{name}"
 
-    def _next_id(self, stage: Stage) -> int | None:
-        """The first id after a stage's own, as its marker records it."""
-        marker = self._at(self._marker(stage))
-        recorded = self._files.first_line(marker) if self._files.exists(marker) else None
-        return int(recorded) if recorded else None
+    @cached_property
+    def _input(self) -> dict[str, Any]:
+        """All that decides the output: the names and sizes of the inputs, and the options."""
+        paths = {dump: self.dumps.paths[dump] for dump in self._dumps_of(*STAGES)}
+        present = {dump: path for dump, path in paths.items() if self._files.exists(path)}
+        return {
+            **{dump: self._files.signature(path) for dump, path in present.items()},
+            "registry": self.registry and self._files.signature(self.registry),
+            "vocabulary": vars(self.dumps.vocabulary),
+            "headers": [self.output.layout(output).header for output in load_set.OUTPUTS],
+            "distinct": self.distinct,
+            "subcategory_type": self.subcategory_type,
+            "fold_redirects": self.fold_redirects,
+        }
+
+    def _require_same_input(self) -> None:
+        records = filter(None, map(self._record, [_IDS, *(stage.name for stage in STAGES)]))
+        recorded = (pair for record in records for pair in record["input"].items())
+        if changed := sorted({name for name, value in recorded if self._input.get(name) != value}):
+            raise ChangedInputError(f"the import began with other input: {', '.join(changed)}")
+
+    def _mark(self, step: str, **facts: int) -> None:
+        record = json.dumps({**facts, "input": self._input})
+        self._files.create(self._at(_marker(step)), record + "\n")
+
+    def _record(self, step: str) -> dict[str, Any] | None:
+        """What a step's marker says, unless the marker is missing or was cut off."""
+        marker = self._at(_marker(step))
+        text = self._files.read(marker) if self._files.exists(marker) else ""
+        return json.loads(text) if text.endswith("}\n") else None
 
     def _is_finished(self, stage: Stage) -> bool:
         folders = (self.output.folder(output) for output in stage.outputs)
-        return self._next_id(stage) is not None and all(map(self._files.exists, folders))
+        return self._record(stage.name) is not None and all(map(self._files.exists, folders))
+
+    def _leftovers_of(self, names: Sequence[str]) -> list[str]:
+        unfinished = tuple(name + STAGING_SUFFIX for name in names)
+        present = self._files.children(self.output.path)
+        return [entry.name for entry in present if entry.name.startswith(unfinished)]
 
-    def _set_aside(self, stages: Sequence[Stage], archive_dir: str | None) -> None:
-        """Archive what `stages` left: folders, merged files and half-written merged files."""
-        self.dumps.require(dump for stage in stages for dump in stage.dumps)
+    def _set_aside(self, names: Sequence[str], archive_dir: str | None) -> None:
+        """Archive `names`, and what attempts to write them have left."""
         run = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
         archive = f"{archive_dir or self.output.path + '-archive'}/{run}"
-        present = [entry.name for entry in self._files.children(self.output.path)]
-        # Markers go first: if this stops half way, no stage still counts as finished.
-        names = [self._marker(stage) for stage in stages]
-        for stage in stages:
-            own = [name for output in stage.outputs for name in (output.folder, output.merged_file)]
-            unfinished = tuple(name + STAGING_SUFFIX for name in own)
-            names += [self._quarantine(stage), *own]
-            names += [name for name in present if name.startswith(unfinished)]
-        for name in names:
+        for name in [*names, *self._leftovers_of(names)]:
             if self._files.exists(self._at(name)):
                 self._files.rename(self._at(name), f"{archive}/{name}")
 
 
-def run_import(spark: SparkSession, input_dir: str, output_dir: str) -> LoadSet:
-    """Import the dumps in `input_dir` into `output_dir`, which must hold no import yet."""
-    output = LoadSet(spark, output_dir)
-    Importer(Dumps.find(spark, input_dir), output).run()
+def _written_by(stages: Sequence[Stage], with_ids: bool) -> list[str]:
+    """Markers come first, so that no step counts as finished while its files are being moved."""
+    names = [name for stage in stages for name in stage.written] + [_marker(_IDS), _IDS] * with_ids
+    return sorted(names, key=lambda name: not name.startswith(_marker("")))
+
+
+def run_import(spark: SparkSession, input_dir: str, output_dir: str, **options: Any) -> LoadSet:
+    """Import the dumps in `input_dir` into `output_dir`, which must hold no import yet.
+
+    `options` are those of `Importer`.
+    """
+    dumps = Dumps.find(spark, input_dir)
+    output = LoadSet(spark, output_dir, dumps.headings)
+    Importer(dumps, output, **options).run()
     return output
+
+
+def deliver_release(
+    spark: SparkSession, release_dir: str, loader_dir: str, work_dir: str
+) -> LoadSet:
+    """Import a release into `work_dir` and hand it to a bulk loader as six files in `loader_dir`.
+
+    Nothing is written if a dump is missing or the files could not be delivered.
+    """
+    Dumps.find(spark, release_dir).require()
+    LoadSet(spark, work_dir).require_mergeable(loader_dir)
+    written = run_import(spark, release_dir, work_dir)
+    written.merge_files(loader_dir)
+    return written

@@ -1,55 +1,63 @@
-"""Unpack archives once. Decompressing them costs more than anything that follows."""
+"""Read each dump's text once. Decompressing and parsing it cost more than anything that follows."""
 
+import threading
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleloom.functions.ntriples import SKIPPED, TRIPLE_FIELDS
+from tripleloom.functions.ntriples import MALFORMED, SKIPPED, TRIPLE
 from tripleloom.graph import KnowledgeGraph
 from tripleloom.operators.frames import totals_for, union_all
+from tripleloom.operators.rules import dump_rule
 from tripleloom.operators.triples import accepted, classify_lines, quarantined
 from tripleloom.session import concurrently
-from tripleloom.sources.dumps import Dumps
+from tripleloom.sources.dumps import QUARANTINE_SCHEMA, TRIPLE_SCHEMA, Dumps, describe_release
 from tripleloom.sources.files import Files
 from tripleloom.sources.scratch import Staged, temporary_scratch
 from tripleloom.vocabulary import DUMPS
 
-TRIPLE_SCHEMA = ", ".join(f"{column} STRING" for column in ("dump", *TRIPLE_FIELDS))
-QUARANTINE_SCHEMA = "dump STRING, value STRING, reason STRING"
-
 
 class LandedDumps:
-    """Dumps made ready for several passes. Archives are parsed once and staged as columns.
+    """Dumps made ready for several passes: each is parsed on first use and staged as columns.
 
-    Plain dumps stay where they are: parsing them again is cheaper than storing a copy.
+    With `used_only`, all that stays is the triples that the import takes and the malformed lines.
+    A triple table is used where it is.
     """
 
-    def __init__(self, dumps: Dumps, names: Sequence[str] = DUMPS):
+    def __init__(self, dumps: Dumps, names: Sequence[str] = DUMPS, used_only: bool = False):
         dumps.require(names)
-        self._dumps = dumps
-        archived = [name for name in names if dumps.is_archived(name)]
-        landings = (partial(Staged, classify_lines(dumps.lines(name))) for name in archived)
-        self._staged = dict(zip(archived, concurrently(dumps.spark, *landings), strict=True))
+        self._dumps, self._used_only = dumps, used_only
+        self._locks = {name: threading.Lock() for name in names}
+        self._staged: dict[str, Staged] = {}
 
     def lines(self, *names: str) -> DataFrame:
         """The classified lines of the named dumps."""
-        parts = [self._staged[name].rows for name in names if name in self._staged]
-        if plain := [name for name in names if name not in self._staged]:
-            parts.append(classify_lines(self._dumps.lines(*plain)))
-        return union_all(parts)
+        return union_all(concurrently(self._dumps.spark, *(partial(self._land, n) for n in names)))
 
     def graph(self) -> KnowledgeGraph:
-        def stored(name: str) -> DataFrame:
-            return accepted(self.lines(name)) if name in self._staged else self._dumps.lines(name)
-
-        return KnowledgeGraph(self._dumps.spark, stored, self._dumps.vocabulary)
+        spark, vocabulary = self._dumps.spark, self._dumps.vocabulary
+        return KnowledgeGraph(spark, lambda name: accepted(self._land(name)), vocabulary)
 
     def discard(self) -> None:
         for staged in self._staged.values():
             staged.discard()
 
+    def _land(self, name: str) -> DataFrame:
+        dumps = self._dumps
+        if dumps.format == "triples":
+            kinds = {TRIPLE: dumps.stored(name), MALFORMED: dumps.stored_quarantine(name)}
+            return union_all(rows.withColumn("line_kind", F.lit(k)) for k, rows in kinds.items())
+        with self._locks[name]:
+            if name not in self._staged:
+                lines = classify_lines(dumps.lines(name))
+                if self._used_only:
+                    is_used = dump_rule(name, dumps.vocabulary).accepts()
+                    lines = lines.where(is_used | (F.col("line_kind") == MALFORMED))
+                self._staged[name] = Staged(lines)
+            return self._staged[name].rows
+
 
 def read_triples(spark: SparkSession, folder: str) -> DataFrame:
     """The triple table that `ingest` wrote under `folder`."""
@@ -59,8 +67,8 @@ def read_triples(spark: SparkSession, folder: str) -> DataFrame:
 def ingest(dumps: Dumps, folder: str) -> DataFrame:
     """Write the tables `triples`, divided by dump, `quarantine` and `line_counts` under `folder`.
 
-    Nothing is written unless all six dumps are there. Returns each dump's account of lines, as
-    counted from the stored tables.
+    Every job can then take `folder` in place of the dumps. Nothing is written unless all six are
+    there. Returns each dump's account of lines, as counted from the stored tables.
     """
     spark = dumps.spark
     paths = {table: f"{folder}/{table}" for table in ("triples", "quarantine", "line_counts")}
@@ -75,6 +83,7 @@ def ingest(dumps: Dumps, folder: str) -> DataFrame:
             partial(quarantined(lines).write.parquet, paths["quarantine"]),
             partial(counts.write.parquet, paths["line_counts"]),
         )
+    describe_release(spark, folder, dumps.vocabulary, {"headers": dumps.headings})
     triples = read_triples(spark, folder)
     quarantine = spark.read.schema(QUARANTINE_SCHEMA).parquet(paths["quarantine"])
     line_counts = spark.read.schema(counts.schema).parquet(paths["line_counts"])

@@ -1,6 +1,7 @@
 """A load set: the three node folders and three relationship folders that a bulk loader takes."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from tripleloom.operators.frames import union_all
 from tripleloom.session import concurrently
 from tripleloom.sources import tsv
 from tripleloom.sources.files import Files
-from tripleloom.sources.single_file import merge_folder
+from tripleloom.sources.single_file import merge_folder, require_mergeable
 from tripleloom.sources.tsv import Field, TsvLayout
 
 # The columns of the files, under the headings that the loader expects.
@@ -43,21 +44,33 @@ RELATIONSHIP_OUTPUTS = (PAGE_RELS, CATEGORY_RELS, ONTOLOGY_RELS)
 OUTPUTS = NODE_OUTPUTS + RELATIONSHIP_OUTPUTS
 
 
+@dataclass
 class LoadSet:
-    """The six folders under `path`."""
+    """The six folders under `path`.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+    `headings` maps usual headings to the caller's own, and `page_fields` follow a page's title.
+    """
+
+    spark: SparkSession
+    path: str
+    headings: Mapping[str, str] = field(default_factory=dict)
+    page_fields: Sequence[Field] = ()
+
+    def __post_init__(self) -> None:
+        self.path = self.path.rstrip("/")
 
     def folder(self, output: Output) -> str:
         return f"{self.path}/{output.folder}"
 
+    def layout(self, output: Output) -> TsvLayout:
+        further = self.page_fields if output == PAGE_NODES else ()
+        return TsvLayout(*output.layout.fields, *further).renamed(self.headings)
+
     def write(self, output: Output, rows: DataFrame) -> None:
-        output.layout.write(rows, self.folder(output))
+        self.layout(output).write(rows, self.folder(output))
 
     def read(self, output: Output) -> DataFrame:
-        return output.layout.read(self.spark, self.folder(output))
+        return self.layout(output).read(self.spark, self.folder(output))
 
     def nodes(self) -> DataFrame:
         """(label, uri, id) from all node folders."""
@@ -83,9 +96,15 @@ class LoadSet:
         The target may be on another file system, such as the one the loader reads. Returns the
         files' paths by name.
         """
-        folder = (target_dir or self.path).rstrip("/")
-        targets = {output: f"{folder}/{output.merged_file}" for output in OUTPUTS}
-        Files(self.spark).require_absent(targets.values())
+        targets = self.require_mergeable(target_dir)
         merges = (partial(merge_folder, self.spark, self.folder(o), targets[o]) for o in OUTPUTS)
         concurrently(self.spark, *merges)
         return {output.merged_file: path for output, path in targets.items()}
+
+    def require_mergeable(self, target_dir: str | None = None) -> dict[Output, str]:
+        """The paths that `merge_files` would write. Fails, before any import, if it could not."""
+        folder = (target_dir or self.path).rstrip("/")
+        require_mergeable(self.spark, folder)
+        targets = {output: f"{folder}/{output.merged_file}" for output in OUTPUTS}
+        Files(self.spark).require_absent(targets.values())
+        return targets

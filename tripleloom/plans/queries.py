@@ -11,17 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleloom.graph import load_graph
-from tripleloom.operators.frames import totals
+from tripleloom.operators.frames import totals, union_all
 from tripleloom.operators.relationships import count_ends
-from tripleloom.plans import exports, importer, landing, load_set
+from tripleloom.plans import exports, importer, landing, load_set, scores
 from tripleloom.plans.importer import Importer, Stage
 from tripleloom.plans.load_set import LoadSet
 from tripleloom.plans.reconcile import reconcile
 from tripleloom.sources import tsv
-from tripleloom.sources.dumps import Dumps
+from tripleloom.sources.dumps import Dumps, write_dumps
 from tripleloom.sources.scratch import scratch_path, temporary_scratch
 from tripleloom.sources.single_file import merge_folder
-from tripleloom.vocabulary import DUMPS, NODE_LABELS, PAGE
+from tripleloom.vocabulary import DUMPS, NODE_LABELS, PAGE, REDIRECTS
+
+# The names under which the dumps are published, and the property names that the loader expects.
+PUBLISHED_SETTINGS = {
+    "files": {
+        "dump_wiki": "wikipedia_links_en.nt.bz2",
+        "dump_labels": "labels_en.nt.bz2",
+        "dump_links": "page_links_en.nt.bz2",
+        "dump_categories": "article_categories_en.nt.bz2",
+        "dump_broader": "skos_categories_en.nt.bz2",
+        "dump_types": "instance_types_en.nt.bz2",
+    },
+    "headers": {"uri": "resource", "wiki_url": "address"},
+}
 
 
 def import_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,10 +100,68 @@ def export_merged_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Import, merge each folder into one file, and describe the six files."""
-    described = tsv.describe(spark, _imported(spark, data_dir, output_dir).merge_files())
+    folder = output_dir or scratch_path(spark, "graph")
+    LoadSet(spark, folder).require_mergeable()
+    described = tsv.describe(spark, _imported(spark, data_dir, folder).merge_files())
     return described.withColumnRenamed("name", "file_name").drop("min_id", "max_id")
 
 
+def deliver_published_release(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Take archives under their published names to a loader's six files; each node found there."""
+    folder, dumps = output_dir or scratch_path(spark, "delivery"), Dumps.find(spark, data_dir)
+    with temporary_scratch(spark):
+        release = scratch_path(spark, "release") if dumps.format == "parquet" else data_dir
+        if release != data_dir:
+            lines = {dump: dumps.lines(dump) for dump in DUMPS}
+            write_dumps(lines, release, "bzip2", dumps.vocabulary, PUBLISHED_SETTINGS)
+        importer.deliver_release(spark, release, f"{folder}/loader", f"{folder}/graph")
+
+    paths = {output: f"{folder}/loader/{output.merged_file}" for output in load_set.OUTPUTS}
+    nodes = union_all(
+        output.layout.read(spark, path).withColumn("header", F.lit(tsv.read_header(spark, path)))
+        for output, path in paths.items()
+        if output in load_set.NODE_OUTPUTS
+    )
+    ends = load_set.RELATIONSHIP_LAYOUT.read(spark, *map(paths.get, load_set.RELATIONSHIP_OUTPUTS))
+    title = F.nullif("title", F.lit("")).alias("title")
+    return count_ends(nodes, ends).select(
+        "label", "uri", "id", "header", title, "wiki_url", "out_rels", "in_rels"
+    )
+
+
+def import_folding_redirects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Import with redirects folded into their pages; each page's aliases and relationships."""
+    written = _load_set(spark, output_dir)
+    with _text_dumps(spark, data_dir, (*DUMPS, REDIRECTS)) as dumps:
+        job = Importer(dumps, written, fold_redirects=True)
+        job.run()
+    counts = totals(
+        "id",
+        job.aliases().selectExpr("id", "1 AS aliases"),
+        written.read(load_set.PAGE_RELS).selectExpr(
+            "stack(2, start_id, 1, 0, end_id, 0, 1) AS (id, out_rels, in_rels)"
+        ),
+        written.read(load_set.CATEGORY_RELS).selectExpr("end_id AS id", "1 AS from_categories"),
+        written.read(load_set.ONTOLOGY_RELS).selectExpr("end_id AS id", "1 AS from_classes"),
+    )
+    pages = written.read(load_set.PAGE_NODES).join(counts, "id", "left").fillna(0)
+    return pages.select("uri", "id", "title", *counts.columns[1:])
+
+
+def import_scored_graph(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Unpack the dumps once, then import with analyses as page properties; each written page."""
+    folder = output_dir or scratch_path(spark, "scored")
+    ingest_compressed_dumps(spark, data_dir, f"{folder}/ingested")
+    written = scores.import_with_scores(spark, f"{folder}/ingested", f"{folder}/graph")
+    return written.read(load_set.PAGE_NODES).drop("label", "wiki_url")
+
+
 def roundtrip_page_nodes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -144,8 +215,9 @@ def _text_dumps(
 
 
 def _imported(spark: SparkSession, data_dir: str, output_dir: str | None) -> LoadSet:
-    written = _load_set(spark, output_dir)
+    folder = output_dir or scratch_path(spark, "graph")
     with _text_dumps(spark, data_dir) as dumps:
+        written = LoadSet(spark, folder, dumps.headings)
         Importer(dumps, written).run()
     return written
 

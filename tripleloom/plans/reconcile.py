@@ -101,9 +101,9 @@ def inspect_folders(written: LoadSet) -> DataFrame:
     shapes = [
         tsv.read_lines(written.spark, written.folder(output)).select(
             F.lit(output.folder).alias("folder"),
-            (line == output.layout.header).cast("int").alias("headers"),
-            (line != output.layout.header).cast("int").alias("row_count"),
-            (F.size(F.split(line, "\t")) != len(output.layout.fields))
+            (line == written.layout(output).header).cast("int").alias("headers"),
+            (line != written.layout(output).header).cast("int").alias("row_count"),
+            (F.size(F.split(line, "\t")) != len(written.layout(output).fields))
             .cast("int")
             .alias("ragged_rows"),
         )
@@ -138,7 +138,7 @@ def _folder_problems(
     for output in OUTPUTS:
         name, row = output.folder, found[output.folder]
         header = tsv.read_header(written.spark, written.folder(output))
-        if header != output.layout.header or row.headers != 1:
+        if header != written.layout(output).header or row.headers != 1:
             yield f"{name} does not have its header once, first"
         if row.ragged_rows:
             yield f"{name} has {row.ragged_rows} rows with a wrong number of fields"

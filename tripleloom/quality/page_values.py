@@ -67,12 +67,14 @@ def value_conflicts(graph: KnowledgeGraph) -> DataFrame:
     addresses = graph.wiki_links().selectExpr(
         "stack(2, 'wiki_url', uri, wiki_url, 'shared_url', wiki_url, uri) AS (kind, item, choice)"
     )
+    stated = stage(titles.unionByName(addresses).distinct())
+    # Nearly every item has one choice, so lists are built only where a count has found more.
+    contested = stated.groupBy("kind", "item").agg(F.count("*").alias("choice_count"))
     return (
-        titles.unionByName(addresses)
-        .groupBy("kind", "item")
-        .agg(F.sort_array(F.collect_set("choice")).alias("choices"))
-        .withColumn("choice_count", F.size("choices").cast("bigint"))
-        .where(F.col("choice_count") > 1)
+        salted_join(stated, stage(contested.where("choice_count > 1")), ["kind", "item"])
+        .groupBy("kind", "item", "choice_count")
+        .agg(F.sort_array(F.collect_list("choice")).alias("choices"))
+        .select("kind", "item", "choices", "choice_count")
     )
 
 

@@ -1,38 +1,55 @@
-"""The six dumps of a release, as text files (plain or compressed) or as tables of raw lines."""
+"""The dumps of a release: text files, plain or compressed, tables of lines, or a triple table.
+
+Two optional files beside the dumps describe a release to every job. `vocabulary.json` holds
+arguments of `Vocabulary.changed`. `settings.json` holds `files`, the published name of each dump,
+and `headers`, the property names that a load set is to have in place of the usual ones.
+"""
 
 import json
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripleloom.functions.ntriples import TRIPLE_FIELDS, triple_line
 from tripleloom.session import concurrently, shuffle_partitions
 from tripleloom.sources.files import Files
-from tripleloom.vocabulary import DEFAULT_VOCABULARY, DUMPS, Vocabulary
+from tripleloom.vocabulary import DEFAULT_VOCABULARY, DUMPS, REDIRECTS, Vocabulary
 
-ARCHIVE_SUFFIXES = (".bz2", ".gz")
-TEXT_SUFFIXES = ("", ".nt", *(f".nt{suffix}" for suffix in ARCHIVE_SUFFIXES))
+TEXT_SUFFIXES = ("", ".nt", ".nt.bz2", ".nt.gz")
 VOCABULARY_FILE = "vocabulary.json"
+SETTINGS_FILE = "settings.json"
+TRIPLE_SCHEMA = ", ".join(f"{column} STRING" for column in ("dump", *TRIPLE_FIELDS))
+QUARANTINE_SCHEMA = "dump STRING, value STRING, reason STRING"
+
+Settings = Mapping[str, Mapping[str, str]]
+_ALL_DUMPS = (*DUMPS, REDIRECTS)
 
 
 @dataclass(frozen=True)
 class Dumps:
-    """Where the lines of each dump are stored, and which vocabulary they use."""
+    """Where each dump is stored, which vocabulary it uses, and the `headings` of its load set.
+
+    The `format` is 'text', 'parquet' for tables of lines, or 'triples' for what `ingest` wrote.
+    """
 
     spark: SparkSession
     paths: Mapping[str, str]
     format: str = "text"
     vocabulary: Vocabulary = DEFAULT_VOCABULARY
+    headings: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def find(cls, spark: SparkSession, folder: str) -> "Dumps":
-        """The dumps in `folder`: tables `<dump>.parquet` with a line per `value`, or else text."""
-        if not Files(spark).matches(f"{folder}/dump_*.parquet"):
-            return cls.text(spark, folder)
-        paths = {dump: f"{folder}/{dump}.parquet" for dump in DUMPS}
-        return cls(spark, paths, "parquet", read_vocabulary(spark, folder))
+        """The dumps in `folder`: tables `<dump>.parquet`, a triple table, or else text."""
+        files = Files(spark)
+        if files.matches(f"{folder}/dump_*.parquet"):
+            return cls._in(spark, folder, {d: f"{d}.parquet" for d in _ALL_DUMPS}, "parquet")
+        if files.exists(f"{folder}/triples") and files.exists(f"{folder}/quarantine"):
+            return cls._in(spark, folder, dict.fromkeys(DUMPS, "triples"), "triples")
+        return cls.text(spark, folder)
 
     @classmethod
     def text(
@@ -40,17 +57,24 @@ class Dumps:
     ) -> "Dumps":
         """Dumps stored as `<folder>/<dump>`, a folder or a file, with any of `TEXT_SUFFIXES`.
 
-        `file_names` maps dumps to other names. Archives are read as they are, and a bzip2 archive
-        is split between tasks, so nothing needs unpacking first.
+        `file_names`, and then the settings, map dumps to other names. Archives are read as they
+        are, and a bzip2 archive is split between tasks, so nothing needs unpacking first.
         """
         present = {entry.name for entry in Files(spark).children(folder)}
+        given = {**_read_json(spark, folder, SETTINGS_FILE).get("files", {}), **(file_names or {})}
+        if unknown := given.keys() - _ALL_DUMPS:
+            raise ValueError(f"there is no dump called {', '.join(sorted(unknown))}")
         names = {
-            dump: next((dump + end for end in TEXT_SUFFIXES if dump + end in present), dump)
-            for dump in DUMPS
+            dump: next((stem + end for end in TEXT_SUFFIXES if stem + end in present), stem)
+            for dump, stem in ({dump: dump for dump in _ALL_DUMPS} | given).items()
         }
-        names.update(file_names or {})
-        paths = {dump: f"{folder}/{name}" for dump, name in names.items()}
-        return cls(spark, paths, "text", read_vocabulary(spark, folder))
+        return cls._in(spark, folder, names, "text")
+
+    @classmethod
+    def _in(cls, spark: SparkSession, folder: str, names: Mapping[str, str], form: str) -> "Dumps":
+        paths = {dump: f"{folder}/{names.get(dump, dump)}" for dump in _ALL_DUMPS}
+        headings = _read_json(spark, folder, SETTINGS_FILE).get("headers", {})
+        return cls(spark, paths, form, read_vocabulary(spark, folder), headings)
 
     def require(self, dumps: Iterable[str] = DUMPS) -> None:
         """Fail unless all of `dumps` are there."""
@@ -59,36 +83,46 @@ class Dumps:
         if missing:
             raise FileNotFoundError(f"missing dumps: {', '.join(missing)}")
 
-    def is_archived(self, dump: str) -> bool:
-        """Whether a dump is an archive or a folder that holds some."""
-        path = self.paths[dump]
-        inside = f"{path}/*{{{','.join(ARCHIVE_SUFFIXES)}}}"
-        return path.endswith(ARCHIVE_SUFFIXES) or Files(self.spark).matches(inside)
-
     def lines(self, *dumps: str) -> DataFrame:
-        """(dump, value) for every line of `dumps`, or of all six if none is named."""
-        reader = self.spark.read.format(self.format).schema("value STRING")
-        scans = (
-            reader.load(self.paths[dump]).select(F.lit(dump).alias("dump"), "value")
-            for dump in dumps or DUMPS
-        )
-        return reduce(DataFrame.unionByName, scans)
+        """(dump, value) for every line of `dumps`, or of all six if none is named.
+
+        A triple table spells its triples anew, and has no blank lines or comments.
+        """
+        return reduce(DataFrame.unionByName, map(self._lines, dumps or DUMPS))
+
+    def stored(self, dump: str) -> DataFrame:
+        """A dump as it is stored: its lines, or its parsed triples."""
+        if self.format != "triples":
+            return self._lines(dump)
+        triples = self.spark.read.schema(TRIPLE_SCHEMA).parquet(self.paths[dump])
+        return triples.where(F.col("dump") == dump).select("dump", *TRIPLE_FIELDS)
+
+    def stored_quarantine(self, dump: str) -> DataFrame:
+        """(dump, value) of the malformed lines that lie beside a triple table."""
+        path = f"{self.paths[dump].rpartition('/')[0]}/quarantine"
+        malformed = self.spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+        return malformed.where(F.col("dump") == dump).drop("reason")
 
     def as_text(
         self, folder: str, dumps: Iterable[str] = DUMPS, compression: str = "none"
     ) -> "Dumps":
-        """Text dumps as they are, and tables laid out, unchanged, as text files in `folder`."""
-        if self.format == "text":
+        """Tables of lines laid out, unchanged, as text files in `folder`; all else as it is."""
+        if self.format != "parquet":
             return self
         lines = {dump: self.lines(dump) for dump in dumps}
-        return write_dumps(lines, folder, compression, self.vocabulary)
+        return write_dumps(lines, folder, compression, self.vocabulary, {"headers": self.headings})
+
+    def _lines(self, dump: str) -> DataFrame:
+        if self.format == "triples":
+            spelt = self.stored(dump).select("dump", triple_line().alias("value"))
+            return spelt.unionByName(self.stored_quarantine(dump))
+        reader = self.spark.read.format(self.format).schema("value STRING")
+        return reader.load(self.paths[dump]).select(F.lit(dump).alias("dump"), "value")
 
 
 def read_vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
     """What `<folder>/vocabulary.json` says, in the arguments of `Vocabulary.changed`, if any."""
-    files, path = Files(spark), f"{folder}/{VOCABULARY_FILE}"
-    options = json.loads(files.read(path)) if files.exists(path) else {}
-    return DEFAULT_VOCABULARY.changed(**options)
+    return DEFAULT_VOCABULARY.changed(**_read_json(spark, folder, VOCABULARY_FILE))
 
 
 def write_dumps(
@@ -96,18 +130,33 @@ def write_dumps(
     folder: str,
     compression: str = "none",
     vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+    settings: Settings | None = None,
 ) -> Dumps:
-    """Write the `value` column of each dump to `<folder>/<dump>` as UTF-8 text files."""
-    spark = next(iter(lines.values())).sparkSession
-    paths = {dump: f"{folder}/{dump}" for dump in DUMPS}
+    """Write each dump's `value` as UTF-8 text files, under its own name or that in `settings`."""
+    spark, settings = next(iter(lines.values())).sparkSession, settings or {}
 
     def write(dump: str) -> None:
         texts = lines[dump].select("value")
         if compression == "bzip2":
             # This codec costs far more than the shuffle that spreads it evenly.
             texts = texts.repartition(shuffle_partitions(spark))
-        texts.write.text(paths[dump], compression)
+        texts.write.text(f"{folder}/{settings.get('files', {}).get(dump, dump)}", compression)
 
     concurrently(spark, *(partial(write, dump) for dump in lines))
-    Files(spark).create(f"{folder}/{VOCABULARY_FILE}", json.dumps(vars(vocabulary), indent=2))
-    return Dumps(spark, paths, "text", vocabulary)
+    describe_release(spark, folder, vocabulary, settings)
+    return Dumps.text(spark, folder)
+
+
+def describe_release(
+    spark: SparkSession, folder: str, vocabulary: Vocabulary, settings: Settings
+) -> None:
+    """Leave the vocabulary and the settings in `folder`, unless it has its own."""
+    files = Files(spark)
+    for name, content in ((VOCABULARY_FILE, vars(vocabulary)), (SETTINGS_FILE, settings)):
+        if not files.exists(f"{folder}/{name}"):
+            files.create(f"{folder}/{name}", json.dumps(content, indent=2))
+
+
+def _read_json(spark: SparkSession, folder: str, name: str) -> dict:
+    files, path = Files(spark), f"{folder}/{name}"
+    return json.loads(files.read(path)) if files.exists(path) else {}

@@ -42,6 +42,16 @@ class Files:
         system, location = self.locate(pattern)
         return bool(system.globStatus(location))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern."""
+        system, location = self.locate(pattern)
+        return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+    def signature(self, path: str) -> str:
+        """The name and size of a file or folder, which stay the same when it is copied."""
+        system, location = self.locate(path)
+        return f"{location.getName()}, {system.getContentSummary(location).getLength()} bytes"
+
     def require_absent(self, paths: Iterable[str]) -> None:
         """Fail before any work is done if an output is there already."""
         taken = [path for path in paths if self.exists(path)]

@@ -3,6 +3,7 @@
 The file is put together beside its target and takes its name only when complete.
 """
 
+import os
 import shutil
 import uuid
 from collections.abc import Iterator
@@ -26,19 +27,41 @@ def staging_path(target: str) -> str:
     return f"{target}{STAGING_SUFFIX}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def working_folder(spark: SparkSession, target: str) -> Iterator[str]:
+    """A new `staging_path`, which goes away with all that is in it when the block ends."""
+    folder = staging_path(target)
+    try:
+        yield folder
+    finally:
+        system, location = Files(spark).locate(folder)
+        system.delete(location, True)
+
+
+def require_mergeable(spark: SparkSession, folder: str) -> None:
+    """Fail before any work is done if merged files cannot be put together in `folder`."""
+    files = Files(spark)
+    system, location = files.locate(folder)
+    if not (_is_mounted(files, folder) or system.hasPathCapability(location, _CONCAT_CAPABILITY)):
+        raise OSError(f"tasks cannot share files in {folder}: use HDFS or a mounted folder")
+    while not system.exists(location):
+        location = location.getParent()
+    if not system.isDirectory(location):
+        raise NotADirectoryError(f"{location.toString()} is no folder")
+    if _is_mounted(files, folder) and not os.access(location.toUri().getPath(), os.W_OK):
+        raise PermissionError(f"{location.toString()} cannot be written to")
+
+
 def merge_folder(spark: SparkSession, folder: str, target: str) -> None:
     """Write the header and all data lines of `folder` to the new file `target`."""
     files = Files(spark)
     files.require_absent([target])
+    require_mergeable(spark, files.locate(target)[1].getParent().toString())
     if not files.exists(f"{folder}/{HEADER_FILE}"):
         raise FileNotFoundError(f"{folder} is no complete tab-separated folder")
-    system, location = files.locate(target)
+    assemble = concatenate_blocks
     if _is_mounted(files, target):
         assemble = write_at_offsets if _is_mounted(files, folder) else fetch_and_write_at_offsets
-    elif system.hasPathCapability(location, _CONCAT_CAPABILITY):
-        assemble = concatenate_blocks
-    else:
-        raise OSError(f"tasks cannot share the writing of {target}: use HDFS or a mounted folder")
     unfinished = staging_path(target)
     assemble(spark, folder, unfinished)
     files.rename(unfinished, target)
@@ -100,11 +123,8 @@ def _is_mounted(files: Files, path: str) -> bool:
 @contextmanager
 def _copied_beside(spark: SparkSession, folder: str, target: str) -> Iterator[str]:
     """A copy of `folder` on the file system of `target`, which lasts until the block ends."""
-    files, header, pieces = Files(spark), read_header(spark, folder), staging_path(target)
-    read_lines(spark, folder).where(F.col("value") != header).write.text(pieces, "none")
-    try:
-        files.create(f"{pieces}/{HEADER_FILE}", header + "\n")
+    header = read_header(spark, folder)
+    with working_folder(spark, target) as pieces:
+        read_lines(spark, folder).where(F.col("value") != header).write.text(pieces, "none")
+        Files(spark).create(f"{pieces}/{HEADER_FILE}", header + "\n")
         yield pieces
-    finally:
-        system, location = files.locate(pieces)
-        system.delete(location, True)

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,7 @@ from tripleloom.sources.files import Files
 
 _SNAPSHOT = "snapshot"
 _DELTA = "delta"
+_PARTITION = "partition"
 
 
 class _Commit(NamedTuple):
@@ -31,6 +32,9 @@ class VersionedTable:
 
     A commit stores only the rows it changes. After `compact_after` of those a keyed table writes
     a full snapshot, which bounds the folders that a reader has to merge.
+
+    With `partition_by`, a whole number that follows from the columns by which rows are looked up,
+    a commit has a folder for each value, and a lookup reads only those that it needs.
     """
 
     def __init__(
@@ -40,11 +44,13 @@ class VersionedTable:
         schema: str,
         key: Sequence[str] = (),
         compact_after: int = 32,
+        partition_by: Column | None = None,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.compact_after = compact_after
+        self.partition_by = partition_by
         self.columns = StructType.fromDDL(schema).names
         self._stored_schema = f"{schema}, _version BIGINT, _deleted BOOLEAN"
         self._files = Files(spark)
@@ -57,7 +63,7 @@ class VersionedTable:
         """The current rows, or the rows as they were `before` a version.
 
         `matching` holds values of key columns and keeps only their rows. It applies before versions
-        are merged, so looking up a small batch scans the table but does not shuffle it.
+        are merged, so looking up a small batch does not shuffle the table.
         """
         return self._merge(self._commits(before), matching).select(self.columns)
 
@@ -102,13 +108,23 @@ class VersionedTable:
     def _write(self, rows: DataFrame, version: int, kind: str) -> _Commit:
         commit = _Commit(version, kind, f"{version:012d}-{kind}-{uuid.uuid4().hex}")
         stamped = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        stamped.write.parquet(f"{self.path}/{commit.folder}")
+        writer = stamped.write
+        if self.partition_by is not None:
+            placed = stamped.withColumn(_PARTITION, self.partition_by)
+            writer = placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
+        writer.parquet(f"{self.path}/{commit.folder}")
         return commit
 
     def _scan(self, commits: Sequence[_Commit], matching: DataFrame | None) -> DataFrame:
-        folders = (f"{self.path}/{commit.folder}" for commit in commits)
-        rows = self.spark.read.schema(self._stored_schema).parquet(*folders)
-        if not commits:
+        folders = [f"{self.path}/{commit.folder}" for commit in commits]
+        if folders and matching is not None and self.partition_by is not None:
+            touched = matching.select(self.partition_by).distinct().collect()
+            needed = ",".join(str(number) for (number,) in touched)
+            patterns = [f"{folder}/{_PARTITION}={{{needed}}}" for folder in folders if needed]
+            folders = [path for pattern in patterns for path in self._files.matching(pattern)]
+        reader = self.spark.read.schema(self._stored_schema)
+        rows = reader.parquet(*folders, recursiveFileLookup=True)
+        if not folders:
             return rows.limit(0)
         if matching is None:
             return rows

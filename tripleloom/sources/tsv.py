@@ -6,7 +6,7 @@ gives the header once, first.
 """
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +38,12 @@ class TsvLayout:
         self.fields = fields
         self.header = "\t".join(field.heading or field.column for field in fields)
 
+    def renamed(self, headings: Mapping[str, str]) -> "TsvLayout":
+        """The same fields, with `headings` mapping their usual headings to others."""
+        usual = {field: field.heading or field.column for field in self.fields}
+        fields = (replace(field, heading=headings.get(old, old)) for field, old in usual.items())
+        return TsvLayout(*fields)
+
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write `rows` to a folder that must not exist yet."""
         texts = (F.coalesce(F.col(f.column).cast("string"), F.lit("")) for f in self.fields)
@@ -51,8 +57,10 @@ class TsvLayout:
         return split.select(*fields, *keep)
 
     def read(self, spark: SparkSession, *paths: str) -> DataFrame:
-        """The rows of folders or merged files, without their headers."""
-        return self.parse(read_lines(spark, *paths).where(F.col("value") != self.header))
+        """The rows of folders or merged files, without their header, whatever its headings are."""
+        header = read_header(spark, paths[0]) if paths else None
+        is_row = F.col("value") != (header or self.header)
+        return self.parse(read_lines(spark, *paths).where(is_row))
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:

@@ -10,9 +10,9 @@ from tripleloom.changes.page_table import PageTable
 from tripleloom.graph import KnowledgeGraph
 from tripleloom.operators.relationships import ENDS, candidates, encode
 from tripleloom.operators.triples import accepted, classify_lines, parse_triples, quarantined
-from tripleloom.plans.landing import QUARANTINE_SCHEMA, TRIPLE_SCHEMA
 from tripleloom.plans.load_set import RELATIONSHIP_LAYOUT
 from tripleloom.session import concurrently
+from tripleloom.sources.dumps import QUARANTINE_SCHEMA, TRIPLE_SCHEMA
 from tripleloom.sources.files import Files
 from tripleloom.sources.scratch import stage
 from tripleloom.sources.single_file import staging_path
@@ -29,7 +29,7 @@ class DumpIngest:
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return classify_lines(lines).writeStream.foreachBatch(self._append)
+        return for_each_batch(classify_lines(lines), self._append)
 
     def _append(self, lines: DataFrame, batch: int) -> None:
         concurrently(

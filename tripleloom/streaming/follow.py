@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tripleloom.changes.page_table import PageTable
 from tripleloom.graph import KnowledgeGraph
+from tripleloom.plans.load_set import PAGE_NODES, LoadSet
 from tripleloom.streaming.activity import EditSessions, HourlyChanges, TrendingTargets
 from tripleloom.streaming.dumps import DumpIngest, LinkEncoder, PageUpserts
 from tripleloom.streaming.inbox import catch_up, dump_stream, feed_stream
@@ -22,6 +23,7 @@ class _Setup:
     release: KnowledgeGraph
     inbox: str
     output: str
+    imported: str | None
 
     def lines(self, *dumps: str) -> DataFrame:
         return dump_stream(self.spark, self.inbox, *dumps)
@@ -40,8 +42,10 @@ def _page_nodes(setup: _Setup) -> DataStreamWriter:
 
 
 def _page_rels(setup: _Setup) -> DataStreamWriter:
-    job = LinkEncoder(setup.release.pages.rows, setup.output, setup.vocabulary)
-    return job.writer(setup.lines(LINKS))
+    if setup.imported is None:
+        raise ValueError("links can be encoded only against the pages of a finished import")
+    pages = LoadSet(setup.spark, setup.imported).read(PAGE_NODES)
+    return LinkEncoder(pages, setup.output, setup.vocabulary).writer(setup.lines(LINKS))
 
 
 def _change_windows(setup: _Setup) -> DataStreamWriter:
@@ -80,11 +84,14 @@ JOBS: dict[str, Callable[[_Setup], DataStreamWriter]] = {
 }
 
 
-def follow(job: str, release: KnowledgeGraph, inbox: str, output: str) -> None:
+def follow(
+    job: str, release: KnowledgeGraph, inbox: str, output: str, imported: str | None = None
+) -> None:
     """Process what has landed in `inbox` since the last call with the same `output`, then stop.
 
-    `release` gives the vocabulary, and the pages or links from which some of the jobs start.
+    `release` gives the vocabulary, and the links that are counted at the start. `page_rels` takes
+    its ids from the pages written to the folder `imported`, which are the ids that the store has.
     Progress is kept in `<output>/_progress`, so that it cannot get apart from the tables.
     """
-    setup = _Setup(release.spark, release.vocabulary, release, inbox, output)
+    setup = _Setup(release.spark, release.vocabulary, release, inbox, output, imported)
     catch_up(JOBS[job](setup), f"{output}/_progress")

@@ -1,16 +1,21 @@
-"""Folders in which dump files and feed files land, read as streams."""
+"""Folders in which dump files and feed files land, read as streams.
+
+A backlog is worked off in batches of `spark.tripleloom.stream.bytesPerBatch`, which defaults to
+32 MB of files for each shuffle partition.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tripleloom.changes.feed import FEED_SCHEMA
 from tripleloom.operators.frames import union_all
-from tripleloom.session import session_with
+from tripleloom.session import session_with, shuffle_partitions
 from tripleloom.sources.scratch import Staged, temporary_scratch
 
+BYTES_PER_BATCH = "spark.tripleloom.stream.bytesPerBatch"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 # Changes count however late they come, so no watermark can expire state. It is kept off the heap.
 _STATE_ON_DISK = {
@@ -22,9 +27,7 @@ _STATE_ON_DISK = {
 def dump_stream(spark: SparkSession, inbox: str, *dumps: str) -> DataFrame:
     """(dump, value) for the lines of text files that land anywhere below `<inbox>/<dump>`."""
     return union_all(
-        spark.readStream.text(f"{inbox}/{dump}", recursiveFileLookup=True).select(
-            F.lit(dump).alias("dump"), "value"
-        )
+        _reader(spark).text(f"{inbox}/{dump}").select(F.lit(dump).alias("dump"), "value")
         for dump in dumps
     )
 
@@ -33,7 +36,12 @@ def feed_stream(spark: SparkSession, inbox: str) -> DataFrame:
     """The deliveries in Parquet files that land anywhere below `inbox`."""
     if spark.conf.get(_STATE_PROVIDER, None) is None:
         spark = session_with(spark, _STATE_ON_DISK)
-    return spark.readStream.schema(FEED_SCHEMA).parquet(inbox, recursiveFileLookup=True)
+    return _reader(spark).schema(FEED_SCHEMA).parquet(inbox)
+
+
+def _reader(spark: SparkSession) -> DataStreamReader:
+    limit = spark.conf.get(BYTES_PER_BATCH, str((32 << 20) * shuffle_partitions(spark)))
+    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=limit)
 
 
 def once_each(deliveries: DataFrame) -> DataFrame:

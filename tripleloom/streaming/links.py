@@ -11,7 +11,8 @@ from tripleloom.changes.triple_store import DECISION_FIELDS, latest_changes, sup
 from tripleloom.operators.frames import totals
 from tripleloom.operators.rules import taken_from
 from tripleloom.operators.skew import tiled_join
-from tripleloom.session import concurrently
+from tripleloom.session import concurrently, shuffle_partitions
+from tripleloom.sources.files import Files
 from tripleloom.sources.scratch import stage
 from tripleloom.sources.table import VersionedTable
 from tripleloom.streaming.inbox import for_each_batch, once_each
@@ -24,28 +25,40 @@ def _link_columns() -> list[Column]:
     return [F.col("subject").alias("source_uri"), F.col("object").alias("target_uri")]
 
 
+def _bucket_count(spark: SparkSession, folder: str) -> int:
+    """The session's number of partitions when the tables were begun. It can never change."""
+    files, path = Files(spark), f"{folder}/_buckets"
+    if not files.exists(path):
+        files.create(path, str(shuffle_partitions(spark)))
+    return int(files.read(path))
+
+
 class LinkCounts:
     """Every target's number of incoming links, in the table `counts` under `folder`.
 
     The table `links` beside it holds the change that decides each link. A repeated or outdated
-    change loses against that one, so the job needs no other memory of what it has seen.
+    change loses against that one, so the job needs no other memory of what it has seen. Both
+    tables are stored in buckets by key, and a batch reads only the buckets that it touches.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
     ):
         self.vocabulary = vocabulary
+        buckets = _bucket_count(spark, folder)
         self.links = VersionedTable(
             spark,
             f"{folder}/links",
             f"source_uri STRING, target_uri STRING, {DECISION_FIELDS}",
             _LINK,
+            partition_by=F.pmod(F.xxhash64(*_LINK), buckets),
         )
         self.counts = VersionedTable(
             spark,
             f"{folder}/counts",
             "target_uri STRING, links_before BIGINT, links_now BIGINT",
             ["target_uri"],
+            partition_by=F.pmod(F.xxhash64("target_uri"), buckets),
         )
 
     def load(self, links: DataFrame) -> None:
@@ -67,7 +80,7 @@ class LinkCounts:
 
     def _apply(self, changes: DataFrame, batch: int) -> None:
         version = batch + 1
-        incoming = latest_changes(changes, _LINK)
+        incoming = stage(latest_changes(changes, _LINK))
         stored = self.links.read(version, incoming.select(_LINK))
         winners = stage(superseding(incoming, stored, _LINK))
         is_present = (F.col("op") == ADD).cast("int")
@@ -88,7 +101,8 @@ class LinksToNewPages:
     """Matches added links with the creation of their target up to `hours` later.
 
     The matches are appended to the table `matches` under `folder`. A join of two streams would keep
-    all events of a popular target in one task's state; here they wait in the table `events`.
+    all events of a popular target in one task's state; here they wait in the table `events`. That
+    is stored by spans of `hours`, and a batch reads only its own spans and those next to them.
     """
 
     def __init__(
@@ -104,7 +118,8 @@ class LinksToNewPages:
             spark,
             f"{folder}/events",
             "change_id BIGINT, source_uri STRING, target_uri STRING, micros BIGINT, "
-            "is_link BOOLEAN",
+            "span BIGINT, is_link BOOLEAN",
+            partition_by=F.col("span"),
         )
         self.matches = VersionedTable(
             spark,
@@ -124,19 +139,21 @@ class LinksToNewPages:
                 F.unix_micros("changed_at").alias("micros"),
                 is_link.alias("is_link"),
             )
+            .withColumn("span", F.floor(F.col("micros") / self.longest_wait))
         )
         return for_each_batch(once_each(events), self._match)
 
     def _match(self, arrived: DataFrame, batch: int) -> None:
         """Find the matches in which the link, the page or both have just arrived."""
-        waiting = self.events.read(batch, arrived.select("target_uri").distinct())
+        # A page can only match links of its own span of time or of the span before.
+        span = F.col("span")
+        nearby = F.expr("explode(array(span, span + if(is_link, 1, -1))) AS span")
+        waiting = self.events.read(batch, arrived.select("target_uri", nearby).distinct())
         events = stage(
             arrived.withColumn("is_new", F.lit(True)).unionByName(
                 waiting.withColumn("is_new", F.lit(False))
             )
         )
-        # A page can only match links of its own span of time or of the span before.
-        span = F.floor(F.col("micros") / self.longest_wait)
         links = events.where("is_link").select(
             "target_uri",
             span.alias("span"),

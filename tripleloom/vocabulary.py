@@ -10,6 +10,8 @@ CATEGORIES = "dump_categories"
 BROADER = "dump_broader"
 TYPES = "dump_types"
 DUMPS = (WIKI, LABELS, LINKS, CATEGORIES, BROADER, TYPES)
+# A seventh dump, which only the jobs on redirects need.
+REDIRECTS = "dump_redirects"
 
 # Node labels, in the order of their id ranges.
 PAGE = "Page"
@@ -42,6 +44,8 @@ MEMBERSHIP = RelationshipKind(CATEGORIES, CATEGORY, HAS_CATEGORY, PAGE)
 SUBCATEGORY = RelationshipKind(BROADER, CATEGORY, HAS_CATEGORY, CATEGORY)
 TYPING = RelationshipKind(TYPES, ONTOLOGY, HAS_ONTOLOGY, PAGE)
 RELATIONSHIP_KINDS = (PAGE_LINK, MEMBERSHIP, SUBCATEGORY, TYPING)
+# Redirects are followed, but never loaded.
+REDIRECT = RelationshipKind(REDIRECTS, PAGE, "REDIRECTS_TO", PAGE)
 
 # The predicates as FOAF, RDF Schema, RDF, Dublin Core and SKOS publish them.
 STANDARD_PREDICATES = {
@@ -86,6 +90,10 @@ class Vocabulary:
     def page_link(self) -> str:
         return f"{self.ontology_namespace}wikiPageWikiLink"
 
+    @property
+    def redirect(self) -> str:
+        return f"{self.ontology_namespace}wikiPageRedirects"
+
     @property
     def file_prefix(self) -> str:
         return f"{self.resource_namespace}File:"
