@@ -24,8 +24,8 @@ ODD_TEXTS = [
     "One",
     "one TWO three",
     "  two  spaces ,\ttabs\n\nand lines \n",
-    "ÉCOLE école İstanbul ΟΔΟΣ straße é ́x",
-    "no break   line separator 　 next\u0085 line",
+    "ÉCOLE école İstanbul ΟΔΟΣ straße e\u0301 \u0301x",
+    "no\u00a0break \u00a0 line\u2028separator \u3000 next\u0085 line",
     "日本語 の 文章 🙂 🙂🙂 𝔘nicode",
     "nul\x00byte \x00 \x1c it's we'll 3.14 <|endoftext|>  <|endoftext|> x",
     "x" * 3000,

@@ -44,9 +44,8 @@ def test_hits_and_spans_match_brute_force(strained, automaton_bytes):
     items = [(i, jumble(chance.randint(2, 6))) for i in range(12)]
     items += [(3, "ONE"), (20, None), (21, "..."), (None, "straße"), items[0]]
     texts = [*ODD_TEXTS, *(jumble(chance.randint(0, 40)) for _ in range(300))]
-    found = find_contamination(
-        documents(strained, texts), frame(strained, items, ITEMS), 3, automaton_bytes=automaton_bytes
-    ).collect()
+    docs, benchmark = documents(strained, texts), frame(strained, items, ITEMS)
+    found = find_contamination(docs, benchmark, 3, automaton_bytes=automaton_bytes).collect()
     assert len(found) == len(texts) and sum(len(row.spans) > 1 for row in found) > 50
     for row in found:
         words, (hit, item_ids) = words_of(row.text), brute_force(row.text, items, 3)
@@ -59,9 +58,11 @@ def test_hits_and_spans_match_brute_force(strained, automaton_bytes):
 
 def test_questions_and_answers_count_and_columns_survive(spark):
     question = prose(0, 12)
-    benchmark = frame(spark, [(1, question, "forty two")], "item_id long, question string, answer string")
+    schema = "item_id long, question string, answer string"
+    benchmark = frame(spark, [(1, question, "forty two")], schema)
     rows = [(1, f"So: {question.upper()}!"), (2, "forty"), (3, "two"), (3, "two"), (4, "Forty-two")]
-    docs = frame(spark, [(*row, "mine", 9) for row in rows], f"{DOCUMENTS}, spans string, n_hit int")
+    clashing = f"{DOCUMENTS}, spans string, n_hit int"
+    docs = frame(spark, [(*row, "mine", 9) for row in rows], clashing)
     clean = drop_contaminated(docs.coalesce(1), benchmark, fields=["question", "answer"])
     assert clean.columns == docs.columns
     assert_same_rows(clean, [(*row, "mine", 9) for row in rows[1:4]])

@@ -29,17 +29,21 @@ LAYOUTS = [
     f"<main><article>{STORY}<article>{NOISE}</article></article><article>{NOISE}</article></main>",
     f"<div id=cookie-bar><p>{NOISE}</div><div class='entry has-sidebar'>{STORY}</div>"
     f"<div id=comments>{TALK * 5}</div><form><label>Your address</label><button>Go</button></form>",
-    f"<div class=c1>{MENU}</div><div class=c2>{STORY}</div><div class=c3>{TALK}</div><div>© Us</div>",
+    f"<div class=c1>{MENU}</div><div class=c2>{STORY}</div><div class=c3>{TALK}</div>"
+    "<div>© Us</div>",
     f"<table><tr><td>{MENU}<td>{STORY}<td><a href=/b>Buy this</a><tr><td>All rights kept</table>",
     f"<form><div class=sidebar-layout><nav>{MENU}<article>{STORY}</article></div></form>",
-    f"<article><header>{STORY.replace('</h1>', '</h1></header>')}<div hidden>{NOISE}</div></article>",
+    f"<article><header>{STORY.replace('</h1>', '</h1></header>')}"
+    f"<div hidden>{NOISE}</div></article>",
     f"<title>T</title><style>p{{}}</style><script>a='<p>b</p>'</script><!-- <p>c -->{STORY}",
 ]
 ODD_PAGES = {
     None: "",
     "": "",
     "<nav><a href=/>Home</a></nav>": "",
-    "<article><p>a&amp;lt;b &copy;&#33;&#x1F642; c<b>d</b>e<br>f\n\t g&nbsp;h &am": "a&lt;b ©!🙂 cde f g h &am",
+    "<article><p>a&amp;lt;b &copy;&#33;&#x1F642; c<b>d</b>e<br>f\n\t g&nbsp;h &am": (
+        "a&lt;b ©!🙂 cde f g h &am"
+    ),
     "</div></p><article><![odd]><p>1 < 2</i></article></article>": "1 < 2",
     "<article>" + "<div>" * 20_000 + "deep": "deep",
     "<article>" + f"<p>{FIRST}" * 3000: " ".join([FIRST] * 3000),
@@ -77,7 +81,8 @@ def test_sample_pages_give_their_articles(spark, medium_dir):
     assert_same_rows(queries.main_texts(spark, medium_dir), expected)
 
 
-_SCRAPS = "< > </ <! <![ ]> <? <!-- & &# &#x ; = \" a p h1 li td nav main article script svg 99999999".split()
+_SCRAPS = """< > </ <! <![ ]> <? <!-- & &# &#x ; = " 99999999
+    a p h1 li td nav main article script svg""".split()
 
 
 @settings(deadline=None, database=None, max_examples=500)

@@ -68,7 +68,8 @@ def test_the_sample_is_bounded_and_the_same_in_any_layout(spark, strained):
 def test_odd_texts_ties_and_clashing_columns(spark):
     twins = [*TRAINING, *(("ab", text) for lang, text in TRAINING if lang == "aa")]
     models = train_language_models(frame(spark, twins, LABELLED))
-    rows = [(1, None), (2, ""), (3, "12 + 3 🙂"), (4, "cab bed"), (5, prose(0, 40_000, "wxyz")), (6, "日本語")]
+    texts = [None, "", "12 + 3 🙂", "cab bed", prose(0, 40_000, "wxyz"), "日本語"]
+    rows = list(enumerate(texts, 1))
     docs = frame(spark, [(*row, "mine") for row in rows], f"{DOCUMENTS}, score string")
     guesses = identify_languages(docs.where("doc_id < 6"), models)
     assert_same_rows(
@@ -88,6 +89,7 @@ def test_empty_tables(spark):
 
 def test_held_out_accuracy(spark, medium_dir):
     truth = queries.read_table(spark, medium_dir, "documents").select("doc_id", "lang")
-    held_out = queries.predicted_languages(spark, medium_dir).where("held_out").join(truth, "doc_id")
+    predicted = queries.predicted_languages(spark, medium_dir)
+    held_out = predicted.where("held_out").join(truth, "doc_id")
     count, right = held_out.selectExpr("count(*)", "count_if(lang = lang_pred)").first()
     assert count > 200 and right / count > 0.98

@@ -35,11 +35,13 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
 def test_lines_match_brute_force_with_one_line_everywhere(strained):
     chance = random.Random(0)
     everywhere = "All rights are reserved by the made-up owner of this page"
-    pool = [*(prose(i, 12) for i in range(150)), "é" * 39, "é" * 40, "É" * 40, "🙂Z" * 20, "", "short"]
+    pool = [prose(i, 12) for i in range(150)]
+    pool += ["é" * 39, "é" * 40, "É" * 40, "🙂Z" * 20, "", "short"]
 
     def line() -> str:
         text = everywhere if chance.random() < 0.4 else chance.choice(pool)
-        return chance.choice(["", " \t", " "]) + chance.choice([text, text.upper(), text + "\r"])
+        indent = chance.choice(["", " \t", " "])
+        return indent + chance.choice([text, text.upper(), text + "\r"])
 
     texts = ["\n".join(line() for _ in range(chance.choice([1, 3, 9]))) for _ in range(400)]
     long = "\n".join(line() for _ in range(300))

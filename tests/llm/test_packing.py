@@ -47,7 +47,9 @@ def test_least_squares_finds_the_perfect_packing_that_best_fit_misses():
     assert plan_layouts({4: 300, 3: 600}, window=10) == [(((4, 1), (3, 2)), 300)]
 
 
-@pytest.mark.parametrize(("window", "median"), [(1, 1), (7, 3), (1000, 200), (2048, 9), (2048, 500)])
+@pytest.mark.parametrize(
+    ("window", "median"), [(1, 1), (7, 3), (1000, 200), (2048, 9), (2048, 500)]
+)
 def test_a_plan_holds_every_piece_once_with_little_padding(window, median):
     lengths = np.random.default_rng(0).lognormal(np.log(median), 0.8, 50_000).astype(int)
     histogram = Counter((lengths % window + 1).tolist())
@@ -64,7 +66,8 @@ def test_a_plan_holds_every_piece_once_with_little_padding(window, median):
 
 def test_sequences_hold_the_odd_documents_whole(strained, tokenizer):
     chance = random.Random(0)
-    texts = [*ODD_TEXTS, *["one length"] * 150, *(prose(i, chance.randint(1, 60)) for i in range(99))]
+    texts = [*ODD_TEXTS, *["one length"] * 150]
+    texts += [prose(i, chance.randint(1, 60)) for i in range(99)]
     rows = [*enumerate(texts), (3, "One"), (None, "no id")]
     docs = frame(strained, [(*row, 1, 2) for row in rows], f"{DOCUMENTS}, length int, piece int")
     packed = pack_documents(docs, tokenizer, end_id=1, window=100)

@@ -77,7 +77,8 @@ def test_perplexities_match_the_textbook_whatever_is_copied(strained, tokenizer,
     assert sum(textbooks["aa"].probability((*context, t)) for t in every_token) == pytest.approx(1)
 
     texts = [*ODD_TEXTS, trusted[0][2], prose(99, 100, "abcde")]
-    rows = [(i, *row) for i, row in enumerate((l, t) for t in texts for l in ("aa", None, "zz", "qq"))]
+    pairs = ((lang, text) for text in texts for lang in ("aa", None, "zz", "qq"))
+    rows = [(i, *pair) for i, pair in enumerate(pairs)]
     docs = frame(strained, [(*row, 1, 2) for row in rows], f"{DOCUMENTS}, weight int, row int")
     joined, copied = (rows_of(perplexities(docs, model, limit)) for limit in (0, 500))
     assert joined == copied and len(joined) == len(rows)
@@ -112,5 +113,6 @@ def test_held_out_prose_stays_and_junk_goes(spark, medium_dir, tmp_path):
     labels.where("doc_id % 3 > 0").write.parquet(f"{tmp_path}/labels.parquet")
     unseen = labels.where("doc_id % 3 = 0 OR quality = 0")
     verdicts = queries.quality_verdicts(spark, str(tmp_path)).join(unseen, "doc_id")
-    kept = dict(verdicts.selectExpr("quality", "int(keep) AS kept").groupBy("quality").avg("kept").collect())
+    shares = verdicts.selectExpr("quality", "int(keep) AS kept").groupBy("quality").avg("kept")
+    kept = dict(shares.collect())
     assert kept[1] > 0.97 and kept[0] < 0.5

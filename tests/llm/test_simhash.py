@@ -24,7 +24,8 @@ def fingerprint(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
     shingles = [" ".join(words[i : i + 4]) for i in range(max(len(words) - 3, 1)) if words]
     hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
-    return signed(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
+    votes = [sum(h >> bit & 1 for h in hashes) for bit in range(64)]
+    return signed(sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes)))
 
 
 def smallest_reachable(vertices: Iterable[int], edges: Iterable[tuple[int, int]]) -> dict[int, int]:
@@ -47,14 +48,17 @@ def test_groups_match_brute_force_on_a_drifting_chain_and_odd_texts(strained):
     random.Random(0).shuffle(drafts)
     texts = [*drafts, *ODD_TEXTS, prose(2, 70_000), *["a  COPY of it all"] * 60, "A copy of it all"]
     prints = list(map(fingerprint, texts))
-    links = (pair for pair in combinations(range(len(texts)), 2) if are_close(*(prints[i] for i in pair)))
+    pairs = combinations(range(len(texts)), 2)
+    links = ((a, b) for a, b in pairs if are_close(prints[a], prints[b]))
     first = smallest_reachable(range(len(texts)), links)
     assert any(not are_close(prints[i], prints[first[i]]) for i in first)
     expected = [(i, prints[i], first[i]) for i in first]
     assert_same_rows(simhash.near_duplicate_groups(documents(strained, texts)), expected)
 
 
-@pytest.mark.parametrize(("distance", "bucket_size", "count"), [(4, 2048, 0), (4, 99, 10**9), (2, 12, 0)])
+@pytest.mark.parametrize(
+    ("distance", "bucket_size", "count"), [(4, 2048, 0), (4, 99, 10**9), (2, 12, 0)]
+)
 def test_crowded_buckets_and_longer_keys_lose_no_link(strained, distance, bucket_size, count):
     chance = random.Random(1)
     centre, unsure = chance.getrandbits(64), chance.sample(range(64), 6 * distance + 6) + [63]

@@ -39,11 +39,13 @@ def test_boxes_and_floors_spare_most_scores_in_few_dimensions():
     best = Best(np.full(50, NO_SCORE), np.full(50, NO_SCORE), k=5)
     unaided = tree.search(asking, vectors[:50], best)
     assert unaided < 0.02 * 50 * 20_000
-    assert tree.search(asking, vectors[:50], Best(best.scores[:, 0], best.ids[:, 0], 5)) < unaided / 2
+    floors = Best(best.scores[:, 0], best.ids[:, 0], k=5)
+    assert tree.search(asking, vectors[:50], floors) < unaided / 2
 
 
 def test_odd_vectors(spark):
-    usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [2**62, 2**62]), (5, [-(2**62), 1]), (6, [2**30 + 1, 0])]
+    vectors = [[1, 2], [3], [], [2**62, 2**62], [-(2**62), 1], [2**30 + 1, 0]]
+    usable = list(enumerate(vectors, 1))
     unusable = [(7, None), (8, [1, None]), (None, [9, 9]), (1, [1, 2]), (2, [4])]
     rows = frame(spark, [(*row, "x") for row in usable + unusable], f"{VECTORS}, shard string")
     assert_same_rows(top_inner_products(rows, rows, 9, 1, 3), brute_force(usable, usable, 9))
@@ -51,7 +53,8 @@ def test_odd_vectors(spark):
 
 def test_an_empty_side_finds_nothing(spark):
     none, one = frame(spark, [], VECTORS), frame(spark, [(1, [1])], VECTORS)
-    assert rows_of(top_inner_products(none, one, 5)) == rows_of(top_inner_products(one, none, 5)) == []
+    assert rows_of(top_inner_products(none, one, 5)) == []
+    assert rows_of(top_inner_products(one, none, 5)) == []
 
 
 def test_quantizing_floors_and_refuses_what_is_no_number(spark):

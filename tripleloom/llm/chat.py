@@ -37,7 +37,9 @@ def unescape(text: Column) -> Column:
 
 
 def prefix_examples(conversations: DataFrame, turns_per_part: int = 1000) -> DataFrame:
-    """(conv_id, example, part, text, loss_start, loss_end, is_whole) from (conv_id, turn, role, text).
+    """Examples from rows of (conv_id, turn, role, text).
+
+    The columns are conv_id, example, part, text, loss_start, loss_end and is_whole.
 
     `example` is the place of the example's last turn, from 0. Its trainable code points are those
     of `text` from `loss_start` to before `loss_end`. A conversation that does not end with a reply

@@ -47,7 +47,8 @@ def find_contamination(
     * `spans`: each run of hit words, with its code points from `start` to before `end`.
 
     A null or empty text has no words, on either side. Rows with one item id are one item, and a
-    null id is ''. Documents are judged one by one, repeated or not. An empty benchmark hits nothing.
+    null id is ''. Documents are judged one by one, repeated or not. No items means no hits, and no
+    documents no rows.
 
     An automaton takes about 500 bytes of a worker's memory for each byte of its items. A benchmark
     above `automaton_bytes` is divided, and each part takes a pass; the result is the same.

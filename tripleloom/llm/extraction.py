@@ -36,7 +36,7 @@ class Split(NamedTuple):
 
 
 def train_block_tree(labelled: DataFrame, max_depth: int = 7) -> Split | bool:
-    """Fit a tree on a small table of (html, main_blocks), which lists the texts that are to stay."""
+    """Fit a tree on a small table of (html, main_blocks), the texts of the blocks that stay."""
 
     def example(block: Column, place: Column) -> Column:
         label = F.array_contains("main_blocks", block["text"]).cast("double").alias("label")

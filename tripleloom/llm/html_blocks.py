@@ -31,9 +31,9 @@ _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner
     breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
     copyright dialog disclaimer discussion disqus foot footer gdpr header legal login masthead menu
-    menubar modal nav navbar navigation newsletter notice notification overlay pager pagination popup
-    promo recommended related replies reply respond search share sharing side sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+    menubar modal nav navbar navigation newsletter notice notification overlay pager pagination
+    popup promo recommended related replies reply respond search share sharing side sidebar signup
+    social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 # A class such as 'has-sidebar' or 'tag-search' says something about its element, not what it is.
 _MODIFIER = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
@@ -203,9 +203,9 @@ def _settle_furniture(elements: list[_Element], runs: list[_Run]) -> None:
     wrapper = title.content if title else next((e for e in elements if e.rank == _MAIN), None)
     while wrapper:
         wrapper.is_furniture, wrapper = False, wrapper.parent
-    has_title = any(run.element.tag == "h1" for run in runs)
+    has_body = len(runs) > 1 and any(run.element.tag == "h1" for run in runs)
     for element in elements[1:]:
-        is_whole_page = has_title and len(runs) > 1 and element.holds(0) and element.holds(len(runs) - 1)
+        is_whole_page = has_body and element.holds(0) and element.holds(len(runs) - 1)
         is_own = element.is_furniture and not (is_whole_page and element.tag in ("div", "form"))
         element.is_furniture = (is_own or element.parent.is_furniture) and element is not title
 

@@ -62,7 +62,8 @@ class _Page:
         return " ".join([word] * self._chance.randint(least, most))
 
     def _links(self, words: int) -> str:
-        links = [f"<a href=/>{self._words(1, words)}</a>" for _ in range(self._chance.randint(2, 5))]
+        count = self._chance.randint(2, 5)
+        links = [f"<a href=/>{self._words(1, words)}</a>" for _ in range(count)]
         if self._chance.random() < 0.4:
             return f"<div>{' | '.join(links)}</div>"
         return f"<ul><li>{'<li>'.join(links)}</ul>"
@@ -88,16 +89,19 @@ class _Page:
         def story(least: int, most: int) -> str:
             return self._words(least, most, _ARTICLE_WORD)
 
+        def linked(least: int, most: int) -> str:
+            return f"<a href=/>{story(least, most)}</a>"
+
         tag = self._chance.choice(["p", "p", "p", "div"])
         title = self._chance.choice(["h1", "h1", "h1", "h2"])
         is_marked = self._style in ("semantic", "main", "named")
         kinds = [
             (8, lambda: f"<{tag}>{story(15, 120)}</{tag}>"),
             (5, lambda: f"<{tag}>{story(1, 14)}</{tag}>"),
-            (2, lambda: f"<p>{story(1, 30)} <a href=/>{story(1, 6)}</a> {story(0, 20)}</p>"),
-            (1, lambda: f"<p>{story(0, 2)} <a href=/>{story(1, 4)}</a></p>"),
+            (2, lambda: f"<p>{story(1, 30)} {linked(1, 6)} {story(0, 20)}</p>"),
+            (1, lambda: f"<p>{story(0, 2)} {linked(1, 4)}</p>"),
             (1, lambda: f"<h2>{story(1, 8)}</h2>"),
-            (1, lambda: f"<ul><li>{story(1, 20)}<li>{story(4, 9)} <a href=/>{story(1, 3)}</a></ul>"),
+            (1, lambda: f"<ul><li>{story(1, 20)}<li>{story(4, 9)} {linked(1, 3)}</ul>"),
             (1, lambda: f"<table><tr><td>{story(1, 4)}<td>{story(1, 12)}</table>"),
             (1, lambda: f"<blockquote>{story(3, 40)}</blockquote>"),
             (1, lambda: self._furniture("advert") if is_marked else ""),

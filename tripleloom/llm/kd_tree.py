@@ -13,7 +13,7 @@ NO_SCORE = -LARGEST - 1
 
 @dataclass(frozen=True)
 class _Node:
-    """The rows from `first` to before `after`. `box` is their largest, then smallest, components."""
+    """The rows from `first` to before `after`. `box` is their highest, then lowest, components."""
 
     first: int
     after: int

@@ -78,7 +78,8 @@ class GramKeys:
         the end mark."""
         end, start = self.tokenizer.size + 1, self.tokenizer.size + 2
         ids = self.tokenizer.encode(texts)
-        tokens = Ragged(ids.values.astype(np.int64) + 1, ids.offsets).with_last(end).with_first(start)
+        tokens = Ragged(ids.values.astype(np.int64) + 1, ids.offsets)
+        tokens = tokens.with_last(end).with_first(start)
         grams = np.repeat(languages.astype(np.int64) << self.language_shift, tokens.lengths)
         earlier = tokens.values
         for back in range(self.order):
@@ -118,13 +119,15 @@ def train_ngram_model(trusted: DataFrame, tokenizer: Tokenizer, order: int = 3)
         # Below the highest order, what counts is how many different tokens precede an n-gram.
         suffix = F.col("gram").bitwiseAND(keys.suffix_mask(tokens)).alias("gram")
         shorter = counts[tokens + 1].rows.groupBy(suffix)
-        counts[tokens] = Staged(shorter.agg(F.expr("sum(seen) AS seen"), F.expr("count(*) AS count")))
+        totals = F.sum("seen").alias("seen"), F.count("*").alias("count")
+        counts[tokens] = Staged(shorter.agg(*totals))
 
     contexts, estimates = {}, {}
     for tokens in range(1, order + 1):
         lower = estimates[tokens - 1].rows if tokens > 1 else None
-        contexts[tokens - 1], estimates[tokens] = _estimate(counts[tokens].rows, lower, keys, tokens)
-        counts[tokens].discard()
+        counted = counts[tokens]
+        contexts[tokens - 1], estimates[tokens] = _estimate(counted.rows, lower, keys, tokens)
+        counted.discard()
 
     uniform = _in_nats(F.col("backoff") / (tokenizer.size + 1))
     per_token = sorted(contexts[0].rows.select(keys.language("context"), uniform).collect())
@@ -168,9 +171,10 @@ def _partial_counts(texts: DataFrame, keys: GramKeys) -> DataFrame:
 def _estimate(
     counts: DataFrame, lower: DataFrame | None, keys: GramKeys, tokens: int
 ) -> tuple[Staged, Staged]:
-    """The (context, total, backoff, seen) and the (gram, probability, weight, seen) of one order."""
+    """One order's (context, total, backoff, seen) and (gram, probability, weight, seen)."""
     gram, count = F.col("gram"), F.col("count")
-    having = counts.groupBy(keys.language(gram)).agg(*(F.count_if(count == n) for n in (1, 2, 3, 4)))
+    by_count = (F.count_if(count == n) for n in (1, 2, 3, 4))
+    having = counts.groupBy(keys.language(gram)).agg(*by_count)
     table = [d for _, *row in sorted(having.collect()) for d in modified_discounts(*row)]
     discounts = F.lit(np.array(table or FALLBACK_DISCOUNTS))
 

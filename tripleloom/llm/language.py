@@ -107,7 +107,7 @@ class LanguageModels:
 def train_language_models(
     labelled: DataFrame, order: int = 3, sample_bytes: int = 16 << 20
 ) -> LanguageModels:
-    """Learn contexts of up to `order` bytes from the (lang, text) in which neither is null or empty.
+    """Learn contexts of up to `order` bytes from (lang, text), unless either is null or empty.
 
     The languages share `sample_bytes` equally. Each takes whole texts, in the order of their
     hashes, until its share is full; copies of a text count once. So the models, which are

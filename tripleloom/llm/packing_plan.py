@@ -21,7 +21,7 @@ _STEPS_PER_CELL = 30
 
 
 class Layout(NamedTuple):
-    """`repeat` sequences, each of which holds `copies` pieces for every (length, copies) in turn."""
+    """`repeat` sequences, each with `copies` pieces for every (length, copies) in turn."""
 
     runs: tuple[tuple[int, int], ...]
     repeat: int

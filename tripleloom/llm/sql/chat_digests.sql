@@ -2,7 +2,8 @@ WITH turns AS (
     SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
 ), spelled AS (
     SELECT conv_id, count(*) AS n_turns,
-        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS said,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text)
+            AS said,
         coalesce(string_agg(text, '' ORDER BY turn NULLS LAST, text)
             FILTER (role = 'assistant'), '') AS loss
     FROM turns GROUP BY conv_id
