@@ -40,7 +40,7 @@ def test_lines_match_brute_force_with_one_line_everywhere(strained):
 
     def line() -> str:
         text = everywhere if chance.random() < 0.4 else chance.choice(pool)
-        indent = chance.choice(["", " \t", " "])
+        indent = chance.choice(["", " \t", "\u00a0"])
         return indent + chance.choice([text, text.upper(), text + "\r"])
 
     texts = ["\n".join(line() for _ in range(chance.choice([1, 3, 9]))) for _ in range(400)]

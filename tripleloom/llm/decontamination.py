@@ -7,6 +7,7 @@ A document is scanned once, where it lies, and matches are mapped back to its or
 
 import math
 import string
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cached_property
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 from tripleloom.llm.arrays import Ragged
 from tripleloom.llm.tasks import with_computed
+from tripleloom.operators.frames import union_all
+from tripleloom.operators.skew import salted_join
 from tripleloom.sources.scratch import stage
 
 _SPANS = "array<struct<start: long, end: long, first_word: long, n_words: long>>"
@@ -51,17 +54,29 @@ def find_contamination(
     documents no rows.
 
     An automaton takes about 500 bytes of a worker's memory for each byte of its items. A benchmark
-    above `automaton_bytes` is divided, and each part takes a pass; the result is the same.
+    above `automaton_bytes` is divided. Each further part takes a pass that stores only its hits,
+    and the result is the same.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     texts = F.explode(F.array(*fields)).alias("text")
     items = benchmark.select(F.expr("coalesce(string(item_id), '') AS item_id"), texts)
-    nothing = {"item_ids": F.array().cast("array<string>"), "spans": F.array().cast(_SPANS)}
-    found = docs.withColumns(nothing)
-    for number, part in enumerate(_bounded_parts(items, automaton_bytes)):
-        found = _scan(stage(found) if number else found, _Patterns(part, window))
-    return found
+    parts = (_Patterns(part, window) for part in _bounded_parts(items, automaton_bytes))
+    first, unscanned = next(parts, _Patterns([], window)), docs.drop("item_ids", "spans")
+    nothing = {"item_ids": F.lit(None).cast("array<string>"), "spans": F.lit(None).cast(_SPANS)}
+    digest = f"digest_{uuid.uuid4().hex}"
+
+    def hits_of(patterns: _Patterns) -> DataFrame:
+        found = _scan(docs.select("text").withColumns(nothing), patterns).where("n_hit > 0")
+        return stage(found.select(F.md5("text").alias(digest), *nothing).distinct())
+
+    further = [hits_of(patterns) for patterns in parts]
+    if not further:
+        return _scan(unscanned.withColumns(nothing), first)
+    merged = (F.flatten(F.collect_list(name)).alias(name) for name in nothing)
+    known = stage(union_all(further).groupBy(digest).agg(*merged))
+    begun = salted_join(unscanned.withColumn(digest, F.md5("text")), known, digest, "left")
+    return _scan(begun.drop(digest), first)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: Any) -> DataFrame:
@@ -87,7 +102,7 @@ def _bounded_parts(items: DataFrame, limit: int, depth: int = 0) -> Iterator[lis
 
 def _scan(found: DataFrame, patterns: "_Patterns") -> DataFrame:
     shared = found.sparkSession.sparkContext.broadcast(patterns)
-    inputs = ("text", "item_ids", "spans")
+    inputs = ("text", F.coalesce("item_ids", F.array()), F.coalesce("spans", F.array()))
     return with_computed(found, _FINDINGS, lambda *arrays: shared.value.scan(*arrays), *inputs)
 
 

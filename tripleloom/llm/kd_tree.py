@@ -9,6 +9,7 @@ import numpy as np
 LARGEST = np.iinfo(np.int64).max
 # Below every score, since scores stop at -LARGEST.
 NO_SCORE = -LARGEST - 1
+_QUERIES_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -72,17 +73,18 @@ class KDTree:
     def search(self, query_ids: np.ndarray, queries: np.ndarray, best: Best) -> int:
         """Offer `best` every row that can take a place, and return how many scores that took.
 
-        Nodes are opened in the order of their bounds, for all queries at once. A query follows
+        Nodes are opened in the order of their bounds, for many queries at once. A query follows
         only into nodes whose bound still beats its k-th score. No query is offered its own id.
         """
         # A box's best corner is high where the query is positive, and low where it is negative.
         signed = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
-        unbounded = np.full((len(queries), 1), LARGEST)
-        arrival, scored = count(1), 0
-        waiting = [(0, 0, self._root, np.arange(len(queries)), unbounded)]
-        while waiting:
+        groups = np.array_split(np.arange(len(queries)), len(queries) // _QUERIES_AT_ONCE + 1)
+        arrival, scored, waiting = count(), 0, []
+        while waiting or groups:
+            if not waiting:
+                waiting.append((0, next(arrival), self._root, groups.pop(), LARGEST))
             _, _, node, asking, bounds = heapq.heappop(waiting)
-            asking = asking[best.beaten(asking, bounds, node.least_id)[:, 0]]
+            asking = asking[best.beaten(asking, bounds, node.least_id).ravel()]
             if not len(asking):
                 continue
             for child in node.children:

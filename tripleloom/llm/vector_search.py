@@ -39,7 +39,7 @@ def top_inner_products(
     k: int,
     leaf_size: int = 128,
     shard_size: int = 1 << 16,
-    block_size: int = 1 << 13,
+    block_size: int = 1 << 16,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's `k` best candidates, or all if they are fewer.
 
