@@ -5,6 +5,8 @@ folder that holds `documents.parquet` and `benchmark.parquet`. All stages but th
 columns of the documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from tripleloom.llm.language import keep_languages, train_language_models
 from tripleloom.llm.line_dedup import dedup_lines
 from tripleloom.llm.queries import pieces_with_digests, read_table
 from tripleloom.llm.simhash import drop_near_duplicates
+from tripleloom.session import build_session
+from tripleloom.sources.files import Files
 from tripleloom.sources.scratch import scratch_path, temporary_scratch
 
 
@@ -64,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             apply(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("input", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the placed pieces and their token ids")
+    arguments, spark = parser.parse_args(), build_session("corpus-pipeline")
+    Files(spark).require_absent([arguments.output])
+    run(spark, arguments.input).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
