@@ -106,7 +106,6 @@ def spoil_all_partitions_but(kept: int, table: Path) -> None:
     assert len(others) > 2
     for file in others:
         file.write_bytes(b"spoilt")
-    return saved
 
 
 def test_a_batch_of_one_change_reads_only_its_bucket_of_links(spark, tmp_path):
