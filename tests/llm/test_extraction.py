@@ -35,6 +35,9 @@ LAYOUTS = [
     f"<form><div class=sidebar-layout><nav>{MENU}<article>{STORY}</article></div></form>",
     f"<article><header>{STORY.replace('</h1>', '</h1></header>')}"
     f"<div hidden>{NOISE}</div></article>",
+    f"<div class=menu>{MENU}</div><div class='text sidebar-left'>{STORY}</div><footer>Us</footer>",
+    f"<div><div class=post-header>{STORY.replace('</h1>', '</h1></div>')}</div><div>{MENU}</div>",
+    f"<div>{MENU}</div><div>{TEXT.replace('Yes.', '<br><br>Yes.<br>')}</div><div>Made by us</div>",
     f"<title>T</title><style>p{{}}</style><script>a='<p>b</p>'</script><!-- <p>c -->{STORY}",
 ]
 ODD_PAGES = {

@@ -47,7 +47,9 @@ def train_block_tree(labelled: DataFrame, max_depth: int = 7) -> Split | bool:
     )
     vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(examples)
     vectors = vectors.select("label", "features").persist()
-    learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=3, seed=0)
+    learner = DecisionTreeClassifier(
+        maxDepth=max_depth, maxBins=256, minInstancesPerNode=10, impurity="entropy"
+    )
     try:
         return _read_tree(iter(learner.fit(vectors).toDebugString.splitlines()[1:]))
     finally:

@@ -5,8 +5,11 @@ Parsing is forgiving: end tags may be missing or stray, and nesting may be of an
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 # Elements that begin and end a block. All others flow within one.
@@ -23,6 +26,7 @@ _UNSEEN_TAGS = frozenset(
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE_TAGS = frozenset("blockquote p pre".split())
+_CONTAINERS = frozenset(["", "article", "div", "main", "section", "td"])
 # Elements that the next one of their kind ends.
 _SIBLINGS = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 # Elements, and words in a class, id or role, that announce the furniture around an article.
@@ -35,11 +39,26 @@ _FURNITURE_WORDS = frozenset(
     popup promo recommended related replies reply respond search share sharing side sidebar signup
     social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-# A class such as 'has-sidebar' or 'tag-search' says something about its element, not what it is.
-_MODIFIER = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+# Names such as 'has-sidebar', 'tag-search' and 'post-header' do not mean furniture.
+_MISLEADING = re.compile(
+    r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*|(?:article|entry|post|story)[-_]+header"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MAIN, _ARTICLE = 1, 2
+_WORDS_OF_A_PARAGRAPH = 25
+
+
+class Standing(IntEnum):
+    """What the markup around a block suggests, from least to most like the article."""
+
+    FURNITURE = 0
+    BESIDE_MARKED_ARTICLE = 1
+    AWAY_FROM_MOST_TEXT = 2
+    NEAR_MOST_TEXT = 3
+    AMONG_MOST_TEXT = 4
+    LIKE_MOST_TEXT = 5
+    IN_MARKED_ARTICLE = 6
 
 
 class Block(NamedTuple):
@@ -48,16 +67,12 @@ class Block(NamedTuple):
     link_density: float
     is_heading: bool
     is_prose: bool
-    in_furniture: bool
-    # 1 inside what the markup calls the article, -1 outside, 0 if it calls nothing so.
-    in_article: int
-    in_densest: bool
-    under_title: bool
+    standing: Standing
+    page_names_furniture: bool
 
 
 BLOCK_TYPE = """struct<text: string, words: int, link_density: double, is_heading: boolean,
-    is_prose: boolean, in_furniture: boolean, in_article: int, in_densest: boolean,
-    under_title: boolean>"""
+    is_prose: boolean, standing: int, page_names_furniture: boolean>"""
 
 
 @dataclass(eq=False, slots=True)
@@ -84,6 +99,12 @@ class _Run(NamedTuple):
     link_density: float
     element: _Element
 
+    @property
+    def container(self) -> _Element:
+        """Its own element if that holds several runs as a `div` may, or else the one above."""
+        own = self.element
+        return own if own.tag in _CONTAINERS and own.after - own.first > 1 else own.parent
+
 
 class _Flattener(HTMLParser):
     def __init__(self) -> None:
@@ -99,7 +120,7 @@ class _Flattener(HTMLParser):
         named = {name: value or "" for name, value in attrs}
         is_block = tag in _BLOCK_TAGS
         if tag == "br":
-            self.handle_data(" ")
+            self.end_run()
         if is_block:
             self.end_run()
             self._in_link &= tag not in _SIBLINGS
@@ -167,7 +188,7 @@ class _Flattener(HTMLParser):
 def _is_named_furniture(tag: str, named: dict[str, str]) -> bool:
     # A heading's id usually repeats its text.
     keys = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
-    names = _MODIFIER.sub("", " ".join(named[key] for key in keys if key in named))
+    names = _MISLEADING.sub("", " ".join(named[key] for key in keys if key in named))
     return any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(names))
 
 
@@ -178,8 +199,8 @@ def text_blocks(html: str | None) -> list[Block]:
     page.close()
     page.end_run()
     _settle_furniture(page.elements, page.runs)
-    free = {i: run for i, run in enumerate(page.runs) if not run.element.is_furniture}
-    articles, densest, titled = _articles(free), _densest(free), _titled(free)
+    standings = list(_standings(page.runs))
+    names_furniture = Standing.FURNITURE in standings
     return [
         Block(
             run.text,
@@ -187,15 +208,39 @@ def text_blocks(html: str | None) -> list[Block]:
             run.link_density,
             is_heading=run.element.tag in _HEADINGS,
             is_prose=run.element.tag in _PROSE_TAGS,
-            in_furniture=run.element.is_furniture,
-            in_article=(1 if run.element.content in articles else -1) if articles else 0,
-            in_densest=densest is not None and densest.holds(i),
-            under_title=titled is not None and titled.holds(i),
+            standing=standing,
+            page_names_furniture=names_furniture,
         )
-        for i, run in enumerate(page.runs)
+        for run, standing in zip(page.runs, standings, strict=True)
     ]
 
 
+def _standings(runs: list[_Run]) -> Iterator[Standing]:
+    """Where no element is marked as the article, the most text around the title stands for it."""
+    free = {i: run for i, run in enumerate(runs) if not run.element.is_furniture}
+    articles, titled = _articles(free), _titled(free)
+    eligible = {i: run for i, run in free.items() if not titled or titled.holds(i)}
+    densest, tags = _densest(eligible), Counter()
+    for run in eligible.values():
+        tags[run.element.tag] += run.words * (run.container is densest)
+    usual_tag = max(tags, key=tags.__getitem__, default=None)
+    for i, run in enumerate(runs):
+        if i not in free:
+            yield Standing.FURNITURE
+        elif run.element.content in articles:
+            yield Standing.IN_MARKED_ARTICLE
+        elif articles:
+            yield Standing.BESIDE_MARKED_ARTICLE
+        elif not (titled or densest).holds(i):
+            yield Standing.AWAY_FROM_MOST_TEXT
+        elif run.container is not densest:
+            yield Standing.NEAR_MOST_TEXT
+        elif run.element.tag != usual_tag:
+            yield Standing.AMONG_MOST_TEXT
+        else:
+            yield Standing.LIKE_MOST_TEXT
+
+
 def _settle_furniture(elements: list[_Element], runs: list[_Run]) -> None:
     """What lies in furniture is furniture, but what wraps the article or is its title is not."""
     titles = (run.element for run in runs if run.element.tag == "h1")
@@ -203,10 +248,16 @@ def _settle_furniture(elements: list[_Element], runs: list[_Run]) -> None:
     wrapper = title.content if title else next((e for e in elements if e.rank == _MAIN), None)
     while wrapper:
         wrapper.is_furniture, wrapper = False, wrapper.parent
-    has_body = len(runs) > 1 and any(run.element.tag == "h1" for run in runs)
+    words = list(accumulate((run.words * (1 - run.link_density) for run in runs), initial=0))
+    headings = list(accumulate((run.element.tag == "h1" for run in runs), initial=0))
+
+    def holds_the_bulk(element: _Element) -> bool:
+        first, after = element.first, min(element.after, len(runs))
+        has_title = headings[after] > headings[first] and after - first > 2
+        return has_title and words[after] - words[first] > words[-1] / 2
+
     for element in elements[1:]:
-        is_whole_page = has_body and element.holds(0) and element.holds(len(runs) - 1)
-        is_own = element.is_furniture and not (is_whole_page and element.tag in ("div", "form"))
+        is_own = element.is_furniture and not holds_the_bulk(element)
         element.is_furniture = (is_own or element.parent.is_furniture) and element is not title
 
 
@@ -220,13 +271,14 @@ def _articles(runs: dict[int, _Run]) -> set[_Element]:
 
 
 def _densest(runs: dict[int, _Run]) -> _Element | None:
-    """The element with the most unlinked words in its children, and at half weight in theirs."""
+    """The container with the most unlinked words, where each level down counts for less."""
     words: Counter[_Element] = Counter()
     for run in runs.values():
-        parent = run.element.parent or run.element
-        words[parent] += run.words * (1 - run.link_density)
-        if parent.parent:
-            words[parent.parent] += run.words * (1 - run.link_density) / 2
+        element = run.container
+        for weight in (1, 0.5, 0.25):
+            words[element] += weight * run.words * (1 - run.link_density)
+            if not (element := element.parent):
+                break
     return max(words, key=words.__getitem__, default=None)
 
 
@@ -236,7 +288,7 @@ def _titled(runs: dict[int, _Run]) -> _Element | None:
     for i, run in runs.items():
         if run.element.tag == "h1" and run.link_density < 1:
             title = run.element
-        elif title and run.element.tag in _PROSE_TAGS:
+        elif title and (run.element.tag in _PROSE_TAGS or run.words >= _WORDS_OF_A_PARAGRAPH):
             while not title.holds(i):
                 title = title.parent
             return title

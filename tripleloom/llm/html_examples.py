@@ -24,10 +24,10 @@ _PARTS = {
     "bottom": ("footer", "footer"),
     "article": ("article", "post"),
 }
-_STYLES = ("semantic", "main", "named", "bare", "article only")
+_STYLES = ("semantic", "main", "named", "bare", "bare", "flat")
 
 
-def example_pages(spark: SparkSession, pages: int = 150, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, pages: int = 300, seed: int = 0) -> DataFrame:
     """(html, main_blocks): pages in five styles of markup, and the blocks of their articles."""
     chance = random.Random(seed)
     html = [_Page(chance, _STYLES[i % len(_STYLES)]).html() for i in range(pages)]
@@ -46,15 +46,20 @@ class _Page:
         return f"<div>{body}</div>" if self._chance.random() < 0.5 else body
 
     def _some(self, *parts: str) -> str:
-        return "".join(self._furniture(part) for part in parts if self._chance.random() < 0.6)
+        share = self._chance.choice([0, 0.5, 0.7, 0.9])
+        chosen = [part for part in parts if self._chance.random() < share]
+        # Even a site that names its parts gives some of them names that mean nothing.
+        return "".join(self._furniture(part, self._chance.random() < 0.8) for part in chosen)
 
     def _wrap(self, part: str, inner: str) -> str:
         element, name = _PARTS[part]
+        if self._style == "flat" and part == "article":
+            return inner
         if self._style == "named":
             element = f"div class={name}"
         elif self._style == "main" and part == "article":
             element = "main"
-        elif self._style == "bare" or self._style == "article only" and part != "article":
+        elif self._style in ("bare", "flat"):
             element = "div"
         return f"<{element}>{inner}</{element.split()[0]}>"
 
@@ -68,8 +73,8 @@ class _Page:
             return f"<div>{' | '.join(links)}</div>"
         return f"<ul><li>{'<li>'.join(links)}</ul>"
 
-    def _furniture(self, part: str) -> str:
-        tag = self._chance.choice(["p", "div", "span"])
+    def _furniture(self, part: str, is_named: bool = True) -> str:
+        tag = self._chance.choice(["p", "div", "span", "span"])
         link = self._chance.choice(["", f" <a href=/>{self._words(1, 3)}</a>"])
         inner = f"<{tag}>{self._words(3, 30)}{link}</{tag}>"
         if part == "top":
@@ -83,7 +88,7 @@ class _Page:
                 f"<div><b>{self._words(1, 4)}</b><p>{self._words(3, 50)}</p></div>"
                 for _ in range(self._chance.randint(1, 3))
             )
-        return self._wrap(part, inner)
+        return self._wrap(part, inner) if is_named else f"<div>{inner}</div>"
 
     def _article(self) -> str:
         def story(least: int, most: int) -> str:
@@ -92,12 +97,14 @@ class _Page:
         def linked(least: int, most: int) -> str:
             return f"<a href=/>{story(least, most)}</a>"
 
-        tag = self._chance.choice(["p", "p", "p", "div"])
-        title = self._chance.choice(["h1", "h1", "h1", "h2"])
+        unusual = [] if self._style == "flat" else ["<div>{}</div>", "{}<br>"]
+        paragraph = self._chance.choice(["<p>{}</p>"] * 4 + unusual).format
+        titles = ["<h1>{}</h1>", "<div><h1>{}</h1></div>"] * 2 + ["<h2>{}</h2>", ""]
+        title = self._chance.choice(titles).format
         is_marked = self._style in ("semantic", "main", "named")
         kinds = [
-            (8, lambda: f"<{tag}>{story(15, 120)}</{tag}>"),
-            (5, lambda: f"<{tag}>{story(1, 14)}</{tag}>"),
+            (8, lambda: paragraph(story(15, 120))),
+            (5, lambda: paragraph(story(1, 14))),
             (2, lambda: f"<p>{story(1, 30)} {linked(1, 6)} {story(0, 20)}</p>"),
             (1, lambda: f"<p>{story(0, 2)} {linked(1, 4)}</p>"),
             (1, lambda: f"<h2>{story(1, 8)}</h2>"),
@@ -108,6 +115,11 @@ class _Page:
             (1, lambda: self._links(6)),
         ]
         weights, makers = zip(*kinds)
-        chosen = self._chance.choices(makers, weights, k=self._chance.choice([0, 2, 5, 9, 14]))
-        opening = f"<{title}>{story(1, 12)}</{title}><{tag}>{story(1, 90)}</{tag}>"
-        return opening + "".join(make() for make in chosen)
+        chosen = self._chance.choices(makers, weights, k=self._chance.choice([0, 1, 3, 6, 14]))
+        opening = title(story(1, 12)) + paragraph(story(1, 90))
+        blocks = [make() for make in chosen]
+        section = self._chance.choice(["{}", "{}", "<section>{}</section>", "<div>{}</div>"]).format
+        size = self._chance.randint(3, 14)
+        sections = ("".join(blocks[i : i + size]) for i in range(0, len(blocks), size))
+        has_sections = self._style != "flat" and "<h1>" in opening
+        return opening + "".join(map(section, sections) if has_sections else sections)
