@@ -92,11 +92,9 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return different[order], places.take(encoded.indices.to_numpy())
 
 
-def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, absent: int = 0) -> np.ndarray:
-    """The row of `values` for each of `wanted`, by binary search in the ascending `keys`."""
-    if not len(keys):
-        return np.full((len(wanted), *values.shape[1:]), absent, values.dtype)
+def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The row of `values` for each of `wanted`, or zeros. There is a key, and keys ascend."""
     places = np.searchsorted(keys, wanted)
     found = values.take(places, axis=0, mode="clip")
-    found[keys.take(places, mode="clip") != wanted] = absent
+    found[keys.take(places, mode="clip") != wanted] = 0
     return found

@@ -2,10 +2,11 @@
 
 A document's n-grams are joined to the model's shards by hash. The most frequent n-grams would
 make hot keys and most of that shuffle, so a bounded number of them is copied to every worker and
-looked up where the text lies. Which n-grams those are has no effect on any result.
+looked up where the text lies. A Bloom filter of the others keeps most n-grams that the model has
+never seen out of the join. Neither has any effect on a result.
 """
 
-from typing import Any, NamedTuple
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -13,30 +14,30 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleloom.llm.arrays import Ragged, distinct, look_up
-from tripleloom.llm.kneser_ney import NAT, GramKeys, NgramModel, frugal
+from tripleloom.llm.arrays import Ragged
+from tripleloom.llm.hashed import BloomFilter, HashedTable
+from tripleloom.llm.kneser_ney import NAT, NgramModel, frugal
 from tripleloom.llm.tasks import with_computed
 from tripleloom.operators.ordering import number_rows
 from tripleloom.operators.skew import salted_join
 from tripleloom.sources.scratch import Staged, stage
 
-_ELSEWHERE = np.iinfo(np.int64).min
-
 
 def perplexities(docs: DataFrame, model: NgramModel, copied_grams: int = 4_000_000) -> DataFrame:
     """(doc_id, lang, n_tokens, perplexity) of each whole text, under the model of its `lang`.
 
     `n_tokens` includes the end mark, which is all that a null or empty text has. Both numbers are
     null if the language is null or has no model. Rows are scored one by one, repeated or not, and
-    other columns are ignored. At most `copied_grams` n-grams, of 16 bytes each, are broadcast.
+    other columns are ignored. At most `copied_grams` n-grams, of 20 bytes each, are broadcast.
     """
     spark = docs.sparkSession
     session = frugal(spark)
     weights = model.weights.read(session)
-    is_frequent = F.col("seen") >= _least_frequent(weights, copied_grams)
-    copied = weights.where(is_frequent).select("gram", "weight").toArrow().sort_by("gram")
+    least, n_rare = _least_frequent(weights, copied_grams)
+    frequent = weights.where(F.col("seen") >= least).select("gram", "weight")
+    rare = weights.where(F.col("seen") < least).select("gram", "weight")
     shared = spark.sparkContext.broadcast(
-        _Frequent(model.keys, model.per_token, *(column.to_numpy() for column in copied.columns))
+        _LocalPart(model, frequent.toArrow(), BloomFilter(rare.select("gram"), n_rare))
     )
     scanned = with_computed(
         docs.select("doc_id", "lang", "text"),
@@ -49,11 +50,7 @@ def perplexities(docs: DataFrame, model: NgramModel, copied_grams: int = 4_000_0
     rows = begun.read(session)
 
     wanted = rows.select("row", F.explode("rare").alias("gram"))
-    rest = (
-        salted_join(wanted, weights.where(~is_frequent).select("gram", "weight"), "gram")
-        .groupBy("row")
-        .agg(F.sum("weight").alias("rest"))
-    )
+    rest = salted_join(wanted, rare, "gram").groupBy("row").agg(F.sum("weight").alias("rest"))
     perplexity = F.exp(-(F.col("weight") + F.zeroifnull("rest")) / NAT / F.col("n_tokens"))
     scored = rows.drop("rare").join(rest, "row", "left")
     scored = Staged(scored.select("doc_id", "lang", "n_tokens", perplexity.alias("perplexity")))
@@ -84,48 +81,56 @@ def with_verdicts(scored: DataFrame, quantile: float = 0.9) -> DataFrame:
     return judged.select(*plain.columns, "threshold", keep)
 
 
-def _least_frequent(weights: DataFrame, limit: int) -> int:
-    """The smallest power of two, from 2 on, that at most `limit` n-grams were seen as often as."""
+def _least_frequent(weights: DataFrame, limit: int) -> tuple[int, int]:
+    """The least power of two above 1 that at most `limit` n-grams reach, and how many do not."""
     classes = dict(weights.groupBy(F.length(F.bin("seen"))).count().collect())
     digits, count = max(classes, default=1), 0
     while digits > 1 and (count := count + classes.get(digits, 0)) <= limit:
         digits -= 1
-    return 1 << digits
+    return 1 << digits, sum(count for length, count in classes.items() if length <= digits)
 
 
-class _Frequent(NamedTuple):
-    """The part of a model that every worker holds."""
+class _LocalPart:
+    """The part of a model that every worker holds.
 
-    keys: GramKeys
-    per_token: np.ndarray
-    grams: np.ndarray
-    weights: np.ndarray
+    The shorter forms of a frequent n-gram are frequent too, and their weights are added into its
+    own. So a token is done with as soon as one of its n-grams is found.
+    """
+
+    def __init__(self, model: NgramModel, frequent: pa.Table, rare: BloomFilter):
+        self._keys, self._per_token, self._rare = model.keys, model.per_token, rare
+        self._masks = [self._keys.suffix_mask(tokens) for tokens in range(self._keys.order, 0, -1)]
+        grams, weights = (column.to_numpy() for column in frequent.columns)
+        is_short = grams & self._keys.suffix_mask(self._keys.order - 1) == grams
+        short, sums = HashedTable(grams[is_short], weights[is_short]), weights.copy()
+        for mask in self._masks[1:]:
+            longer = np.flatnonzero(grams & mask != grams)
+            for part in np.array_split(longer, 16):
+                sums[part] += short.find(grams[part] & mask)[1]
+        self._frequent = HashedTable(grams, sums)
 
     def scan(self, texts: pa.Array, langs: pa.Array) -> dict[str, Any]:
         """Add up the weights that are at hand, and list the n-grams that have to be joined."""
-        languages = self.keys.numbers_of(langs)
+        languages = self._keys.numbers_of(langs)
         known = languages >= 0
-        grams = self.keys.of_texts(texts.filter(known), languages[known])
-        different, places = distinct(grams.values)
-        masks = [self.keys.suffix_mask(tokens + 1) for tokens in range(self.keys.order)]
-        suffixes = different[:, None] & np.array(masks)
-        wanted, wanted_places = distinct(suffixes.ravel())
-        found = look_up(self.grams, self.weights, wanted, _ELSEWHERE)
-        weights = found.take(wanted_places).reshape(suffixes.shape)
-        is_rare = weights == _ELSEWHERE
-        weights[is_rare] = 0
-
+        grams = self._keys.of_texts(texts.filter(known), languages[known])
+        weights, pending = np.zeros_like(grams.values), np.arange(len(grams.values))
+        rare_places, rare_grams = [], []
+        for mask in self._masks:
+            wanted = grams.values[pending] & mask
+            found, weights[pending] = self._frequent.find(wanted)
+            pending, wanted = pending[~found], wanted[~found]
+            may_be_rare = self._rare.may_hold(wanted)
+            rare_places.append(pending[may_be_rare])
+            rare_grams.append(wanted[may_be_rare])
+
+        places = np.concatenate(rare_places)
+        order = np.argsort(places, kind="stable")
+        offsets = np.searchsorted(places[order], grams.offsets)
+        rare = Ragged(np.concatenate(rare_grams)[order], offsets)
         n_tokens = grams.lengths - 1
-        at_hand = Ragged(weights.sum(axis=1).take(places), grams.offsets).sums()
-        rare_counts = is_rare.sum(axis=1).take(places)
-        lacking = places[rare_counts > 0]
-        rare = Ragged.of_lengths(
-            suffixes[lacking][is_rare[lacking]], Ragged(rare_counts, grams.offsets).sums()
-        )
-        columns = {
-            "n_tokens": n_tokens,
-            "weight": at_hand + n_tokens * self.per_token[languages[known]],
-            "rare": rare.as_lists(),
-        }
+        constants = n_tokens * self._per_token[languages[known]]
+        at_hand = Ragged(weights, grams.offsets).sums() + constants
+        columns = {"n_tokens": n_tokens, "weight": at_hand, "rare": rare.as_lists()}
         rows = pa.array(np.cumsum(known) - 1, mask=~known)
         return {name: pc.take(column, rows) for name, column in columns.items()}

@@ -15,6 +15,7 @@ from tripleloom.llm import chat, vector_search
 from tripleloom.llm.arrays import Ragged
 from tripleloom.llm.decontamination import find_contamination
 from tripleloom.llm.extraction import extract_main_text, train_block_tree
+from tripleloom.llm.hashed import rows_with_ids
 from tripleloom.llm.html_examples import example_pages
 from tripleloom.llm.kneser_ney import train_ngram_model
 from tripleloom.llm.language import identify_languages, train_language_models
@@ -110,7 +111,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
     good = read_table(spark, data_dir, "labels").where("quality = 1 AND NOT toxic <=> 1")
-    trusted = docs.join(good.select("doc_id"), "doc_id", "left_semi")
+    trusted = rows_with_ids(docs, good, "doc_id")
     model = train_ngram_model(trusted, Tokenizer.load(BYTE_VOCABULARY, by_word=True))
     return with_verdicts(perplexities(docs, model))
 
