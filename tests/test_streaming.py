@@ -152,6 +152,16 @@ def test_a_late_change_merges_two_sessions(spark, tmp_path):
     assert_same_rows(job.table.read(), [(uri("A"), START, START + timedelta(hours=1), 3, 0)])
 
 
+def test_a_batch_rewrites_only_the_sessions_near_it(spark, tmp_path):
+    job = EditSessions(spark, f"{tmp_path}/table")
+    for batch, minutes in enumerate((range(0, 5000, 100), [2030])):
+        rows = [change(minute, minute, LINKS, "add", link("A", "B")) for minute in minutes]
+        write_rows(rows, FEED_SCHEMA, tmp_path / f"inbox/{batch}.parquet")
+        catch_up(job.writer(feed_stream(spark, f"{tmp_path}/inbox")), f"{tmp_path}/progress")
+    assert rows_of(job.table.read().groupBy("adds").count()) == [(1, 49), (2, 1)]
+    assert spark.read.parquet(f"{tmp_path}/table/*1-delta-*").count() == 1
+
+
 def test_dump_ingest(spark, awkward_dir, tmp_path):
     job = DumpIngest(spark, f"{tmp_path}/tables")
     dumps_in_disorder(spark, job, DUMPS, job.quarantine, tmp_path)

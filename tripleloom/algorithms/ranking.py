@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripleloom.algorithms.adjacency import STEPS_PER_STAGE, Adjacency, reversed_edges
 from tripleloom.operators.frames import totals
 from tripleloom.operators.skew import salted_join
-from tripleloom.sources.scratch import Staged, stage
+from tripleloom.sources.scratch import Staged
 
 # The vertex that collects what is not handed along a link. Real ids are never negative.
 _POOL = -1
@@ -32,7 +32,8 @@ def random_walk_scores(
     as one more vertex, with edges for where its shares go next. A step is then one join and one
     aggregation, and needs no total to be gathered and handed back.
     """
-    moves = _moves(vertices, edges, within)
+    staged_moves = _moves(vertices, edges, within)
+    moves = staged_moves.rows
     pools = vertices.select(*within, F.lit(_POOL).cast("bigint").alias("id")).distinct()
     weights = {name: f"_weight_{name}" for name in restarts}
     from_pool = (
@@ -55,6 +56,7 @@ def random_walk_scores(
             return received.withColumnRenamed("dst", "id")
 
         held = adjacency.repeat(pools.withColumns(dict.fromkeys(restarts, F.lit(1.0))), step, steps)
+    staged_moves.discard()
 
     linked = held.withColumnsRenamed({name: f"_linked_{name}" for name in restarts})
     scored = vertices.join(linked, [*within, "id"], "left")
@@ -69,13 +71,15 @@ def random_walk_scores(
     return scored.select(*within, "id", *scores)
 
 
-def _moves(vertices: DataFrame, edges: DataFrame, within: Sequence[str]) -> DataFrame:
+def _moves(vertices: DataFrame, edges: DataFrame, within: Sequence[str]) -> Staged:
     """Every edge, and one to the pool from each dead end, with the `share` of score it carries."""
     key = [*within, "src"]
     starts = vertices.withColumnRenamed("id", "src").join(edges.groupBy(key).count(), key, "left")
-    starts = stage(starts.withColumn("share", 1 / F.coalesce("count", F.lit(1))))
-    dead_ends = starts.where(F.col("count").isNull()).withColumn("dst", F.lit(_POOL))
-    return stage(salted_join(edges, starts, key).unionByName(dead_ends).drop("count"))
+    shares = Staged(starts.withColumn("share", 1 / F.coalesce("count", F.lit(1))))
+    dead_ends = shares.rows.where(F.col("count").isNull()).withColumn("dst", F.lit(_POOL))
+    moves = Staged(salted_join(edges, shares.rows, key).unionByName(dead_ends).drop("count"))
+    shares.discard()
+    return moves
 
 
 def hubs_and_authorities(edges: DataFrame, steps: int = 10) -> DataFrame:

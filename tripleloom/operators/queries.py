@@ -7,6 +7,7 @@ from tripleloom.graph import load_graph
 from tripleloom.operators import relationships, triples
 from tripleloom.operators.frames import union_all
 from tripleloom.sources.dumps import Dumps
+from tripleloom.sources.scratch import stage
 from tripleloom.vocabulary import (
     CATEGORY,
     DUMPS,
@@ -133,7 +134,8 @@ def grouped_members(spark: SparkSession, data_dir: str) -> DataFrame:
         graph.candidates(kind).toDF("uri", "member").withColumn("label", F.lit(kind.start_label))
         for kind in (MEMBERSHIP, TYPING)
     )
-    return relationships.group_members(entries)
+    # A range sort reads its input twice, so the lines are parsed before it.
+    return relationships.group_members(stage(entries))
 
 
 def explode_groups(spark: SparkSession, data_dir: str) -> DataFrame:

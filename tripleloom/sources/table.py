@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripleloom.operators.skew import salted_join
+from tripleloom.session import shuffle_partitions
 from tripleloom.sources.files import Files
 
 _SNAPSHOT = "snapshot"
@@ -27,6 +28,17 @@ class _Commit(NamedTuple):
     folder: str
 
 
+def hash_bucket(spark: SparkSession, path: str, *columns: str) -> Column:
+    """A `partition_by` for tables under `path` that are looked up by `columns`.
+
+    There are as many buckets as the session had shuffle partitions when this was first asked.
+    """
+    files, count = Files(spark), f"{path}/_buckets"
+    if not files.exists(count):
+        files.create(count, str(shuffle_partitions(spark)))
+    return F.pmod(F.xxhash64(*columns), int(files.read(count)))
+
+
 class VersionedTable:
     """A table with one writer. With a `key`, a later row replaces an earlier one of that key.
 

@@ -8,7 +8,7 @@ from tripleloom.changes.feed import ADD, REMOVE, micros_between, valid_deliverie
 from tripleloom.operators.ordering import top_per_group
 from tripleloom.operators.rules import taken_from
 from tripleloom.sources.scratch import stage
-from tripleloom.sources.table import VersionedTable
+from tripleloom.sources.table import VersionedTable, hash_bucket
 from tripleloom.streaming.inbox import for_each_batch, once_each
 from tripleloom.vocabulary import DEFAULT_VOCABULARY, LINKS, Vocabulary
 
@@ -97,6 +97,7 @@ class EditSessions:
             "subject STRING, session_start TIMESTAMP, session_end TIMESTAMP, "
             "adds BIGINT, removes BIGINT",
             ["subject", "session_start"],
+            partition_by=hash_bucket(spark, path, "subject"),
         )
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
@@ -104,7 +105,7 @@ class EditSessions:
         return for_each_batch(once_each(changes), self._merge)
 
     def _merge(self, changes: DataFrame, batch: int) -> None:
-        """Merge a batch into the stored sessions of its subjects.
+        """Merge a batch into the stored sessions of its subjects that lie near it in time.
 
         Changes in one span as long as the gap belong to one session, so they are combined first.
         However often a subject is edited, one task sees at most a row per span for it.
@@ -118,10 +119,19 @@ class EditSessions:
             )
             .drop("window")
         )
-        stored = self.table.read(batch, changes.select("subject").distinct())
+        gap = self.gap_minutes * 60_000_000
+        times = F.min("changed_at").alias("first"), F.max("changed_at").alias("last")
+        extents = stage(changes.groupBy("subject").agg(*times))
+        stored = stage(
+            self.table.read(batch, extents.select("subject"))
+            .join(extents, "subject")
+            .where(micros_between("session_end", "first") <= gap)
+            .where(micros_between("last", "session_start") <= gap)
+            .drop("first", "last")
+        )
         in_order = Window.partitionBy("subject").orderBy("session_start", "session_end")
         earlier_end = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        after_pause = micros_between(earlier_end, "session_start") > self.gap_minutes * 60_000_000
+        after_pause = micros_between(earlier_end, "session_start") > gap
         sessions = (
             spans.unionByName(stored)
             .withColumn("after_pause", after_pause)

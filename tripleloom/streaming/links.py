@@ -11,10 +11,9 @@ from tripleloom.changes.triple_store import DECISION_FIELDS, latest_changes, sup
 from tripleloom.operators.frames import totals
 from tripleloom.operators.rules import taken_from
 from tripleloom.operators.skew import tiled_join
-from tripleloom.session import concurrently, shuffle_partitions
-from tripleloom.sources.files import Files
+from tripleloom.session import concurrently
 from tripleloom.sources.scratch import stage
-from tripleloom.sources.table import VersionedTable
+from tripleloom.sources.table import VersionedTable, hash_bucket
 from tripleloom.streaming.inbox import for_each_batch, once_each
 from tripleloom.vocabulary import DEFAULT_VOCABULARY, LINKS, WIKI, Vocabulary
 
@@ -25,14 +24,6 @@ def _link_columns() -> list[Column]:
     return [F.col("subject").alias("source_uri"), F.col("object").alias("target_uri")]
 
 
-def _bucket_count(spark: SparkSession, folder: str) -> int:
-    """The session's number of partitions when the tables were begun. It can never change."""
-    files, path = Files(spark), f"{folder}/_buckets"
-    if not files.exists(path):
-        files.create(path, str(shuffle_partitions(spark)))
-    return int(files.read(path))
-
-
 class LinkCounts:
     """Every target's number of incoming links, in the table `counts` under `folder`.
 
@@ -45,20 +36,19 @@ class LinkCounts:
         self, spark: SparkSession, folder: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
     ):
         self.vocabulary = vocabulary
-        buckets = _bucket_count(spark, folder)
         self.links = VersionedTable(
             spark,
             f"{folder}/links",
             f"source_uri STRING, target_uri STRING, {DECISION_FIELDS}",
             _LINK,
-            partition_by=F.pmod(F.xxhash64(*_LINK), buckets),
+            partition_by=hash_bucket(spark, folder, *_LINK),
         )
         self.counts = VersionedTable(
             spark,
             f"{folder}/counts",
             "target_uri STRING, links_before BIGINT, links_now BIGINT",
             ["target_uri"],
-            partition_by=F.pmod(F.xxhash64("target_uri"), buckets),
+            partition_by=hash_bucket(spark, folder, "target_uri"),
         )
 
     def load(self, links: DataFrame) -> None:
