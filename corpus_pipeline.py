@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. `sf_dir` is the
 folder that holds `documents.parquet` and `benchmark.parquet`. All stages but the last return the
-columns of the documents.
+columns of the documents, further ones of any name included. Every stage reads whole texts, however
+long, and turns a table without rows into one.
 """
 
 import argparse
@@ -21,12 +22,20 @@ from tripleloom.sources.scratch import scratch_path, temporary_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' labels, and drop texts that are in none of them."""
+    """Learn the languages from the documents' labels, and drop texts that are in none of them.
+
+    Null texts and texts without a letter go, and so do those that two languages fit about equally.
+    A document needs no label of its own to stay. Repeated rows are judged one by one.
+    """
     return keep_languages(docs, train_language_models(docs))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each line that many documents share in only one of them."""
+    """Leave each line that many documents share in only the last of them, and recount `n_chars`.
+
+    No row goes, even if nothing is left of its text, and a null text stays null. Rows that share an
+    id count as one document.
+    """
     shortened = (
         F.col("document")
         .withField("text", F.col("kept_text"))
@@ -36,17 +45,27 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
+    """Keep the first document of each group of copies and near copies.
+
+    Null and wordless texts are one group. Rows that share an id stay or go together, and rows
+    without an id go.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that quotes ten words in a row of a test item, or a whole shorter one."""
+    """Drop every document that quotes ten words in a row of a test item, or a whole shorter one.
+
+    Null and empty texts quote nothing and stay. Repeated rows are judged one by one.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 2,048 tokens."""
+    """Tokenize the documents and place their pieces in sequences of 2,048 tokens.
+
+    A null or empty text is just the end id. Every row is packed, repeated or not.
+    """
     return pieces_with_digests(docs)
 
 
