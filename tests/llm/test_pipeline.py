@@ -4,7 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.compare import rows_of
+from tests.compare import frame, rows_of
 from tests.llm.corpus import plain_ids, prose
 from tripleloom.llm import queries
 from tripleloom.llm.tokens import Tokenizer
@@ -48,6 +48,23 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert rows_of(docs) == expected
 
 
+def test_every_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path):
+    folder, long = write_tables(tmp_path, {}), prose(20, 30_000)
+    texts = [(1, CLEAN[1]), (1, CLEAN[1]), (2, long), (3, None), (4, ""), (None, CLEAN[2])]
+    names = ["document", "score", "keep", "hash", "fingerprint", "spans", "n_hit", "ids", "start"]
+    rows = [(i, text, "aa" if i == 1 else None, None, None, *names) for i, text in texts]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = frame(spark, rows, ", ".join([schema, *(f"{name} string" for name in names)]))
+    everything = [1, 1, 2, 3, 4, None]
+    expected = [[1, 1, 2, None], everything, [1, 1, 2, 3], everything]
+    for (_, apply), ids in zip(corpus_pipeline.STAGES, expected):
+        kept = apply(spark, docs, folder)
+        assert kept.columns == docs.columns
+        assert rows_of(kept.select("doc_id", *names)) == [(i, *names) for i in ids]
+    pieces = corpus_pipeline.pack(spark, docs, folder).where("start = 0")
+    assert rows_of(pieces.select("doc_id")) == list(zip(everything))
+
+
 def test_run_packs_the_clean_documents(spark, tmp_path):
     tokenizer = Tokenizer.load(queries.WORD_VOCABULARY)
     pieces = corpus_pipeline.run(spark, write_tables(tmp_path, TEXTS))

@@ -51,7 +51,10 @@ class Tokenizer:
         return np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
 
     def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each text, with no special tokens added. A null text has none."""
+        """The ids of each text. A null text has none.
+
+        No special token is added, but one that a text spells out gets its id, as in the library.
+        """
         encoder, data = _encoder(self), Ragged.of_bytes(texts)
         if not self.by_word:
             return encoder.encode_each(data)
