@@ -48,6 +48,9 @@ ODD_PAGES = {
         "a&lt;b ©!🙂 cde f g h &am"
     ),
     "</div></p><article><![odd]><p>1 < 2</i></article></article>": "1 < 2",
+    f"<article>&#{'0' * 5000}65;&#{'9' * 5000};": "A\ufffd",
+    "<article>cut off" + "<a " * 50_000: "cut off",
+    "<article>cut off<!-- <p>never shown": "cut off",
     "<article>" + "<div>" * 20_000 + "deep": "deep",
     "<article>" + f"<p>{FIRST}" * 3000: " ".join([FIRST] * 3000),
 }

@@ -45,6 +45,9 @@ _MISLEADING = re.compile(
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits are beyond every character already, and Python refuses to read thousands.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_NEVER_ENDING = re.compile(r"<!--|<[^>]+\Z")
 _MAIN, _ARTICLE = 1, 2
 _WORDS_OF_A_PARAGRAPH = 25
 
@@ -55,10 +58,11 @@ class Standing(IntEnum):
     FURNITURE = 0
     BESIDE_MARKED_ARTICLE = 1
     AWAY_FROM_MOST_TEXT = 2
-    NEAR_MOST_TEXT = 3
-    AMONG_MOST_TEXT = 4
-    LIKE_MOST_TEXT = 5
-    IN_MARKED_ARTICLE = 6
+    ON_UNDIVIDED_PAGE = 3
+    NEAR_MOST_TEXT = 4
+    AMONG_MOST_TEXT = 5
+    LIKE_MOST_TEXT = 6
+    IN_MARKED_ARTICLE = 7
 
 
 class Block(NamedTuple):
@@ -116,6 +120,13 @@ class _Flattener(HTMLParser):
         self._pieces: list[str] = []
         self._linked, self._in_link = 0, False
 
+    def read(self, html: str) -> None:
+        self.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
+        # A tag or comment that never ends is no text, and recovering from it takes quadratic time.
+        if not _NEVER_ENDING.match(self.rawdata):
+            self.close()
+        self.end_run()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         named = {name: value or "" for name, value in attrs}
         is_block = tag in _BLOCK_TAGS
@@ -195,9 +206,7 @@ def _is_named_furniture(tag: str, named: dict[str, str]) -> bool:
 def text_blocks(html: str | None) -> list[Block]:
     """The page's visible text in order, with references decoded and white space as one space."""
     page = _Flattener()
-    page.feed(html or "")
-    page.close()
-    page.end_run()
+    page.read(html or "")
     _settle_furniture(page.elements, page.runs)
     standings = list(_standings(page.runs))
     names_furniture = Standing.FURNITURE in standings
@@ -218,12 +227,12 @@ def text_blocks(html: str | None) -> list[Block]:
 def _standings(runs: list[_Run]) -> Iterator[Standing]:
     """Where no element is marked as the article, the most text around the title stands for it."""
     free = {i: run for i, run in enumerate(runs) if not run.element.is_furniture}
-    articles, titled = _articles(free), _titled(free)
-    eligible = {i: run for i, run in free.items() if not titled or titled.holds(i)}
+    articles, (title, titled) = _articles(free), _title(free)
+    eligible = {i: run for i, run in free.items() if i >= title and (not titled or titled.holds(i))}
     densest, tags = _densest(eligible), Counter()
     for run in eligible.values():
         tags[run.element.tag] += run.words * (run.container is densest)
-    usual_tag = max(tags, key=tags.__getitem__, default=None)
+    usual_tag, region = max(tags, key=tags.__getitem__, default=None), titled or densest
     for i, run in enumerate(runs):
         if i not in free:
             yield Standing.FURNITURE
@@ -231,14 +240,16 @@ def _standings(runs: list[_Run]) -> Iterator[Standing]:
             yield Standing.IN_MARKED_ARTICLE
         elif articles:
             yield Standing.BESIDE_MARKED_ARTICLE
-        elif not (titled or densest).holds(i):
+        elif i < title or not region.holds(i):
             yield Standing.AWAY_FROM_MOST_TEXT
-        elif run.container is not densest:
-            yield Standing.NEAR_MOST_TEXT
-        elif run.element.tag != usual_tag:
+        elif run.container is densest and run.element.tag == usual_tag:
+            yield Standing.LIKE_MOST_TEXT
+        elif run.container is densest and run.element.tag not in _CONTAINERS:
             yield Standing.AMONG_MOST_TEXT
+        elif region.holds(0) and region.holds(len(runs) - 1) and run.element.tag != "h1":
+            yield Standing.ON_UNDIVIDED_PAGE
         else:
-            yield Standing.LIKE_MOST_TEXT
+            yield Standing.NEAR_MOST_TEXT
 
 
 def _settle_furniture(elements: list[_Element], runs: list[_Run]) -> None:
@@ -275,21 +286,27 @@ def _densest(runs: dict[int, _Run]) -> _Element | None:
     words: Counter[_Element] = Counter()
     for run in runs.values():
         element = run.container
-        for weight in (1, 0.5, 0.25):
+        for weight in (1, 0.4, 0.1):
             words[element] += weight * run.words * (1 - run.link_density)
             if not (element := element.parent):
                 break
     return max(words, key=words.__getitem__, default=None)
 
 
-def _titled(runs: dict[int, _Run]) -> _Element | None:
-    """The smallest element around the last of the leading titles and the paragraph after it."""
-    title = None
+def _title(runs: dict[int, _Run]) -> tuple[int, _Element | None]:
+    """The place of the last leading title, and the smallest element around it and its text.
+
+    That text is the next paragraph, or two blocks that follow the title in the element above it.
+    """
+    place, title = 0, None
     for i, run in runs.items():
+        is_paragraph = run.element.tag in _PROSE_TAGS or run.words >= _WORDS_OF_A_PARAGRAPH
         if run.element.tag == "h1" and run.link_density < 1:
-            title = run.element
-        elif title and (run.element.tag in _PROSE_TAGS or run.words >= _WORDS_OF_A_PARAGRAPH):
+            place, title = (place if run.element is title else i), run.element
+        elif title and is_paragraph:
+            if title.parent.holds(place + 2):
+                break
             while not title.holds(i):
                 title = title.parent
-            return title
-    return title.parent if title else None
+            return place, title
+    return place, title and title.parent

@@ -105,7 +105,7 @@ class _Page:
         kinds = [
             (8, lambda: paragraph(story(15, 120))),
             (5, lambda: paragraph(story(1, 14))),
-            (2, lambda: f"<p>{story(1, 30)} {linked(1, 6)} {story(0, 20)}</p>"),
+            (2, lambda: paragraph(f"{story(3, 60)} {linked(1, 6)} {story(0, 40)}")),
             (1, lambda: f"<p>{story(0, 2)} {linked(1, 4)}</p>"),
             (1, lambda: f"<h2>{story(1, 8)}</h2>"),
             (1, lambda: f"<ul><li>{story(1, 20)}<li>{story(4, 9)} {linked(1, 3)}</ul>"),
