@@ -30,7 +30,7 @@ class SideBySide:
         try:
             if will_run and self._threads > 1 and len(items) > 1:
                 self._starting = True
-                for item, following in zip(items, [*items[1:], items[0]], strict=True):
+                for item, following in zip(items, [*items[1:], session.items[0]], strict=True):
                     runtestprotocol(item, log=False, nextitem=following)
                 self._starting = False
             return (yield)

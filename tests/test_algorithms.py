@@ -1,6 +1,7 @@
 """The iterative algorithms against textbook versions."""
 
 import random
+import threading
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -227,3 +228,18 @@ def test_a_step_shuffles_state_and_messages_but_not_the_edges(spark):
             state = adjacency.send(state).select(F.col("dst").alias("id")).distinct()
         plan = state._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ENSURE_REQUIREMENTS") == 1 + 3
+
+
+def test_a_search_step_shuffles_the_frontier_but_nothing_that_is_settled(spark, monkeypatch):
+    plans, own_thread, stage_layer = [], threading.get_ident(), Adjacency.stage
+
+    def recording(adjacency, layer, **measures):
+        if threading.get_ident() == own_thread:
+            plans.append(layer._jdf.queryExecution().executedPlan().toString())
+        return stage_layer(adjacency, layer, **measures)
+
+    monkeypatch.setattr(Adjacency, "stage", recording)
+    _, edges = tables(spark, Graph(range(8), pairwise(range(8))))
+    assert traversal.transitive_closure(edges).count() == 28
+    assert [plan.count("ENSURE_REQUIREMENTS") for plan in plans[1:]] == [2] * 8
+    assert [plan.count("LeftAnti") for plan in plans[1:]] == [1, 1, 2, 1, 2, 2, 3, 1]
