@@ -108,6 +108,17 @@ def test_table_follows_upserts_and_deletes_through_compaction(spark, tmp_path):
     assert list(tmp_path.glob("*snapshot*"))
 
 
+@pytest.mark.parametrize("key", [["id"], []], ids=["upserts", "appends"])
+def test_compaction_leaves_a_large_old_commit_alone(spark, tmp_path, key):
+    table = VersionedTable(spark, str(tmp_path), "id BIGINT", key, compact_after=3)
+    table.commit(spark.range(50_000))
+    for gone in range(5):
+        table.commit(spark.range(-gone - 1, -gone), spark.range(gone, gone + 1) if key else None)
+    assert len({Path(name).parent for name in table.read().inputFiles()}) <= table.compact_after
+    assert not list(tmp_path.glob("*snapshot*"))
+    assert_same_rows(table.read(), zip([*range(-5, 0), *range(5 if key else 0, 50_000)]))
+
+
 def test_table_ignores_a_repeated_version_and_a_failed_attempt(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id BIGINT")
     table.commit(spark.range(2), version=0)

@@ -47,10 +47,14 @@ class Files:
         system, location = self.locate(pattern)
         return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        system, location = self.locate(path)
+        return system.getContentSummary(location).getLength()
+
     def signature(self, path: str) -> str:
         """The name and size of a file or folder, which stay the same when it is copied."""
-        system, location = self.locate(path)
-        return f"{location.getName()}, {system.getContentSummary(location).getLength()} bytes"
+        return f"{self.locate(path)[1].getName()}, {self.size(path)} bytes"
 
     def require_absent(self, paths: Iterable[str]) -> None:
         """Fail before any work is done if an output is there already."""

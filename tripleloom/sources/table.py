@@ -19,6 +19,8 @@ from tripleloom.sources.files import Files
 
 _SNAPSHOT = "snapshot"
 _DELTA = "delta"
+# This kind is followed by a version, and takes the place of the commits from that one on.
+_MERGED_FROM = "from"
 _PARTITION = "partition"
 
 
@@ -42,8 +44,9 @@ def hash_bucket(spark: SparkSession, path: str, *columns: str) -> Column:
 class VersionedTable:
     """A table with one writer. With a `key`, a later row replaces an earlier one of that key.
 
-    A commit stores only the rows it changes. After `compact_after` of those a keyed table writes
-    a full snapshot, which bounds the folders that a reader has to merge.
+    A commit stores only the rows it changes. Beyond `compact_after` commits the recent ones are
+    merged, which bounds the folders that a reader opens. A large old commit joins in only once as
+    much has been written after it, so a row is copied about once each time the table doubles.
 
     With `partition_by`, a whole number that follows from the columns by which rows are looked up,
     a commit has a folder for each value, and a lookup reads only those that it needs.
@@ -101,12 +104,22 @@ class VersionedTable:
             gone = gone.withColumn("_deleted", F.lit(True))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         written = self._write(changes, version, _DELTA)
-        if self.key and len(commits) >= self.compact_after:
-            written = self._write(self._merge([*commits, written]), version, _SNAPSHOT)
+        if len(commits) >= self.compact_after:
+            written = self._compact([*commits, written])
         self._files.create(f"{self.path}/_commits/{written.folder}")
 
+    def _compact(self, commits: Sequence[_Commit]) -> _Commit:
+        sizes = [self._files.size(f"{self.path}/{commit.folder}") for commit in commits]
+        half, version = len(commits) // 2, commits[-1].version
+        first = next((i for i in range(half) if sizes[i] <= sum(sizes[i + 1 :])), half)
+        if not first:
+            return self._write(self._merge(commits), version, _SNAPSHOT)
+        recent = self._scan(commits[first:], None)
+        kind = f"{_MERGED_FROM}{commits[first].version}"
+        return self._write(self._newest(recent) if self.key else recent, version, kind)
+
     def _commits(self, before: int | None = None) -> list[_Commit]:
-        """The last snapshot and the commits after it, oldest first."""
+        """The commits whose place no later one has taken, oldest first."""
         commits = []
         for marker in self._files.data_files(f"{self.path}/_commits"):
             version, kind, _ = marker.name.split("-")
@@ -114,6 +127,8 @@ class VersionedTable:
                 break
             if kind == _SNAPSHOT:
                 commits = []
+            elif kind.startswith(_MERGED_FROM):
+                commits = [c for c in commits if c.version < int(kind.removeprefix(_MERGED_FROM))]
             commits.append(_Commit(int(version), kind, marker.name))
         return commits
 
@@ -151,6 +166,10 @@ class VersionedTable:
         base, later = self._scan(commits[:1], matching), self._scan(commits[1:], matching)
         untouched = base.join(later.select(self.key), self.key, "left_anti")
         if len(commits) > 2:
-            age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_version")))
-            later = later.withColumn("_age", age).where("_age = 1").drop("_age")
+            later = self._newest(later)
         return untouched.unionByName(later).where(~F.col("_deleted"))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """Each key's last row, even if that says the key is deleted."""
+        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
