@@ -130,7 +130,7 @@ def test_resume_keeps_finished_stages_and_redoes_the_rest(
 def test_replace_archives_the_earlier_import_and_nothing_else(spark, finished, tmp_path):
     LoadSet(spark, str(finished)).merge_files()
     (finished / "categoryrels-stage").mkdir()
-    for stranger in ("keep.txt", "other.csv"):
+    for stranger in ("keep.txt", "other.csv", "ids", "redirects"):
         (finished / stranger).write_text("kept")
     earlier = contents(finished)
     following = Release(dump_labels=[label("Gamma", "G")]).write_text(tmp_path / "next")
@@ -141,7 +141,7 @@ def test_replace_archives_the_earlier_import_and_nothing_else(spark, finished, t
     assert contents(archive) == earlier
     assert (archive / "page_nodes.csv").is_file()
     left = {entry.name for entry in finished.iterdir()} - {output.folder for output in OUTPUTS}
-    assert left == {"keep.txt", "other.csv", "quarantine", "_finished"}
+    assert left == {"keep.txt", "other.csv", "ids", "redirects", "quarantine", "_finished"}
     assert contents(finished) == contents(tmp_path / "fresh")
 
     importing(spark, following, finished).replace()

@@ -91,7 +91,7 @@ class Stage:
     def written(self) -> list[str]:
         """The names of all that the stage may leave in the output folder."""
         own = [name for output in self.outputs for name in (output.folder, output.merged_file)]
-        return [_marker(self.name), self.quarantine, *own, *[_REDIRECTS] * (self.label == PAGE)]
+        return [_marker(self.name), self.quarantine, *own]
 
 
 PAGE_STAGE = Stage(PAGE, (WIKI, LABELS, LINKS), load_set.PAGE_NODES, load_set.PAGE_RELS)
@@ -164,7 +164,7 @@ class Importer:
         """
         if pages is None and stages[0] != PAGE_STAGE:
             raise ValueError(f"the {stages[0].name} stage needs the ids of the pages")
-        self._files.require_absent(map(self._at, _written_by(stages, with_ids=pages is None)))
+        self._files.require_absent(map(self._at, self._written_by(stages, with_ids=pages is None)))
         self._run(stages, pages, first_id)
 
     def resume(self, archive_dir: str | None = None) -> Sequence[Stage]:
@@ -178,7 +178,7 @@ class Importer:
         if not pending:
             return pending
         self.dumps.require(self._dumps_of(*pending))
-        self._set_aside(_written_by(pending, with_ids=not self._record(_IDS)), archive_dir)
+        self._set_aside(self._written_by(pending, with_ids=not self._record(_IDS)), archive_dir)
         if finished:
             first_id = self._record(finished[-1].name)["next_id"]
             self._run(pending, self.output.read(PAGE_STAGE.nodes), first_id)
@@ -192,7 +192,7 @@ class Importer:
         The earlier import stays in place until the new one is complete.
         """
         self.dumps.require(self._dumps_of(*STAGES))
-        names = _written_by(STAGES, with_ids=True)
+        names = self._written_by(STAGES, with_ids=True)
         abandoned = self._leftovers_of([_INCOMING])
         with working_folder(self.spark, self._at(_INCOMING)) as incoming:
             dataclasses.replace(self, output=dataclasses.replace(self.output, path=incoming)).run()
@@ -275,8 +275,8 @@ class Importer:
         return dict(concurrently(self.spark, *(partial(with_ids, label) for label in labels)))
 
     def _dumps_of(self, *stages: Stage) -> list[str]:
-        folds = self.fold_redirects and PAGE_STAGE in stages
-        return [*(dump for stage in stages for dump in stage.dumps), *[REDIRECTS] * folds]
+        names = [dump for stage in stages for dump in stage.dumps]
+        return [*names, REDIRECTS] if self.fold_redirects and PAGE_STAGE in stages else names
 
     @cached_property
     def _files(self) -> Files:
@@ -320,6 +320,19 @@ class Importer:
         folders = (self.output.folder(output) for output in stage.outputs)
         return self._record(stage.name) is not None and all(map(self._files.exists, folders))
 
+    def _written_by(self, stages: Sequence[Stage], with_ids: bool) -> list[str]:
+        """What this import or the one before it writes for `stages`, and for the registry.
+
+        Markers come first, so that no step counts as finished while its files are being moved.
+        """
+        names = [name for stage in stages for name in stage.written]
+        earlier = (self._record(PAGE_STAGE.name) or {}).get("input", {})
+        if PAGE_STAGE in stages and (self.fold_redirects or earlier.get("fold_redirects")):
+            names.append(_REDIRECTS)
+        if with_ids and (self.registry is not None or self._record(_IDS)):
+            names += [_marker(_IDS), _IDS]
+        return sorted(names, key=lambda name: not name.startswith(_marker("")))
+
     def _leftovers_of(self, names: Sequence[str]) -> list[str]:
         unfinished = tuple(name + STAGING_SUFFIX for name in names)
         present = self._files.children(self.output.path)
@@ -334,12 +347,6 @@ class Importer:
                 self._files.rename(self._at(name), f"{archive}/{name}")
 
 
-def _written_by(stages: Sequence[Stage], with_ids: bool) -> list[str]:
-    """Markers come first, so that no step counts as finished while its files are being moved."""
-    names = [name for stage in stages for name in stage.written] + [_marker(_IDS), _IDS] * with_ids
-    return sorted(names, key=lambda name: not name.startswith(_marker("")))
-
-
 def run_import(spark: SparkSession, input_dir: str, output_dir: str, **options: Any) -> LoadSet:
     """Import the dumps in `input_dir` into `output_dir`, which must hold no import yet.
 

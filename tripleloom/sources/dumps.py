@@ -47,7 +47,7 @@ class Dumps:
         files = Files(spark)
         if files.matches(f"{folder}/dump_*.parquet"):
             return cls._in(spark, folder, {d: f"{d}.parquet" for d in _ALL_DUMPS}, "parquet")
-        if files.exists(f"{folder}/triples") and files.exists(f"{folder}/quarantine"):
+        if files.exists(f"{folder}/triples") and files.exists(f"{folder}/line_counts"):
             return cls._in(spark, folder, dict.fromkeys(DUMPS, "triples"), "triples")
         return cls.text(spark, folder)
 
