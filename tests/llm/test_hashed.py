@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows, frame
-from tripleloom.llm.hashed import BloomFilter, HashedTable, rows_with_ids
+from tripleloom.llm.hashed import BloomFilter, HashedTable
+from tripleloom.llm.screening import IdSet
 
 
 @pytest.mark.parametrize("size", [0, 1, 5000])
@@ -22,7 +23,10 @@ def test_a_filter_passes_all_its_keys_even_when_it_is_too_small(spark, max_bytes
     assert screen.may_hold(np.arange(1, 20_000, 2)).mean() <= most_passed
 
 
-def test_a_screened_join_is_the_plain_one(strained):
-    rows = frame(strained, [(i % 500, "x") for i in range(900)] + [(None, "y")], "id int, x string")
-    ids = frame(strained, [(3,), (3,), (None,), (499,), (777,)], "id long")
-    assert_same_rows(rows_with_ids(rows, ids, "id"), rows.join(ids, "id", "left_semi"))
+@pytest.mark.parametrize("max_words", [1000, 3, 1], ids=["ample", "crowded", "saturated"])
+def test_a_screened_join_is_the_plain_one(strained, max_words):
+    rows = [("x", i % 500) for i in range(900)] + [("y", None)]
+    rows = frame(strained, rows, "word string, id int")
+    ids = frame(strained, zip([3, 3, None, *range(0, 900, 15)]), "id long")
+    chosen, same = IdSet(ids, "id", max_words), rows.id == ids.id
+    assert_same_rows(chosen.rows_in(rows), rows.join(ids, same, "left_semi"))

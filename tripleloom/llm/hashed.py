@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.llm.tasks import map_batches
-from tripleloom.sources.scratch import Staged
 
-_KEYS_PER_WORD = 4
-_BITS_PER_KEY = 4
+KEYS_PER_WORD = 4
+BITS_PER_KEY = 4
 
 
 def _hashes(keys: np.ndarray) -> np.ndarray:
@@ -22,26 +21,21 @@ def _hashes(keys: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def _slots(hashes: np.ndarray, count: int) -> np.ndarray:
-    """Numbers below `count` that rise with the hashes."""
-    return ((hashes >> 32) * np.uint64(count) >> 32).view(np.int64)
-
-
 class HashedTable:
     """Values by key. Keys are sorted by hash, and an index says where to start looking."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        hashes = _hashes(keys)
-        order = np.argsort(hashes)
-        self._hashes = np.append(hashes[order], np.iinfo(np.uint64).max)
-        self._values = np.append(values[order], values.dtype.type(0))
-        slots = _slots(self._hashes, len(self._hashes))
-        self._starts = np.searchsorted(slots, np.arange(len(slots))).astype(np.int32)
+        self._hashes = np.append(_hashes(keys), np.iinfo(np.uint64).max)
+        self._values = np.append(values[np.argsort(self._hashes[:-1])], values.dtype.type(0))
+        self._hashes.sort()
+        self._shift = 65 - max(len(keys).bit_length(), 2)
+        lowest = np.arange(1 << 64 - self._shift, dtype=np.uint64) << self._shift
+        self._starts = np.searchsorted(self._hashes, lowest).astype(np.int32)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each key is there, and its value or else 0."""
         wanted = _hashes(keys)
-        places = self._starts.take(_slots(wanted, len(self._starts))).astype(np.int64)
+        places = self._starts.take((wanted >> self._shift).view(np.int64)).astype(np.int64)
         behind = np.flatnonzero(self._hashes.take(places) < wanted)
         while len(behind):
             places[behind] += 1
@@ -58,7 +52,7 @@ class BloomFilter:
 
     def __init__(self, keys: DataFrame, count: int, max_bytes: int = 32 << 20):
         """Build the filter from the one column of `keys`, which has about `count` rows."""
-        size = min(count // _KEYS_PER_WORD + 1, max_bytes // 8)
+        size = min(count // KEYS_PER_WORD + 1, max_bytes // 8)
 
         def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -79,19 +73,6 @@ def _marks(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The word of a filter that each key belongs to, and the bits that it sets there."""
     hashes = _hashes(keys)
     bits = np.zeros(len(keys), np.uint64)
-    for part in range(_BITS_PER_KEY):
+    for part in range(BITS_PER_KEY):
         bits |= np.uint64(1) << (hashes >> (8 + 6 * part) & 63)
-    return _slots(hashes, size), bits.view(np.int64)
-
-
-def rows_with_ids(rows: DataFrame, ids: DataFrame, on: str) -> DataFrame:
-    """A semi-join on a whole number, which drops nearly all other rows before it shuffles any."""
-    chosen = Staged(ids.select(F.col(on).cast("long")), count=F.count("*"))
-    screen = BloomFilter(chosen.rows, chosen.measured["count"])
-    shared = rows.sparkSession.sparkContext.broadcast(screen)
-
-    @F.arrow_udf("boolean")
-    def may_match(keys: pa.Array) -> pa.Array:
-        return pa.array(shared.value.may_hold(keys.fill_null(0).to_numpy()))
-
-    return rows.where(may_match(F.col(on).cast("long"))).join(chosen.rows, on, "left_semi")
+    return ((hashes >> 32) * np.uint64(size) >> 32).view(np.int64), bits.view(np.int64)

@@ -28,6 +28,7 @@ from tripleloom.session import session_with
 from tripleloom.sources.scratch import Staged
 
 # Logarithms are kept as whole multiples of 1 / NAT, so that their sums are the same in any order.
+# 32 bits then hold ±128, which is more than the logarithm of any probability here.
 NAT = 1 << 24
 # For counts of 1, 2 and more, where there are too few n-grams to estimate discounts.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -150,9 +151,12 @@ def modified_discounts(once: int, twice: int, thrice: int, four_times: int) -> t
 def _partial_counts(texts: DataFrame, keys: GramKeys) -> DataFrame:
     """(gram, seen) of the highest order, added up within each task."""
 
-    def added_up(grams: list[np.ndarray]) -> pa.RecordBatch:
-        different, seen = np.unique(np.concatenate(grams), return_counts=True)
-        return pa.record_batch({"gram": different, "seen": seen})
+    def drained(grams: list[np.ndarray]) -> pa.RecordBatch:
+        in_order = np.concatenate(grams)
+        grams.clear()
+        in_order.sort()
+        lasts = np.flatnonzero(np.append(in_order[1:] != in_order[:-1], True))
+        return pa.record_batch({"gram": in_order[lasts], "seen": np.diff(lasts, prepend=-1)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -160,10 +164,9 @@ def _partial_counts(texts: DataFrame, keys: GramKeys) -> DataFrame:
             grams = keys.of_texts(batch["text"], keys.numbers_of(batch["lang"]))
             held.append(np.delete(grams.values, grams.offsets[:-1]))
             if sum(map(len, held)) >= _GRAMS_AT_ONCE:
-                yield added_up(held)
-                held = []
+                yield drained(held)
         if held:
-            yield added_up(held)
+            yield drained(held)
 
     return map_batches(texts, count, "gram long, seen long")
 

@@ -23,18 +23,18 @@ from tripleloom.operators.skew import salted_join
 from tripleloom.sources.scratch import Staged, stage
 
 
-def perplexities(docs: DataFrame, model: NgramModel, copied_grams: int = 4_000_000) -> DataFrame:
+def perplexities(docs: DataFrame, model: NgramModel, copied_grams: int = 2_500_000) -> DataFrame:
     """(doc_id, lang, n_tokens, perplexity) of each whole text, under the model of its `lang`.
 
     `n_tokens` includes the end mark, which is all that a null or empty text has. Both numbers are
     null if the language is null or has no model. Rows are scored one by one, repeated or not, and
-    other columns are ignored. At most `copied_grams` n-grams, of 20 bytes each, are broadcast.
+    other columns are ignored. At most `copied_grams` n-grams, of 16 bytes each, are broadcast.
     """
     spark = docs.sparkSession
     session = frugal(spark)
     weights = model.weights.read(session)
     least, n_rare = _least_frequent(weights, copied_grams)
-    frequent = weights.where(F.col("seen") >= least).select("gram", "weight")
+    frequent = weights.where(F.col("seen") >= least).selectExpr("gram", "int(weight)")
     rare = weights.where(F.col("seen") < least).select("gram", "weight")
     shared = spark.sparkContext.broadcast(
         _LocalPart(model, frequent.toArrow(), BloomFilter(rare.select("gram"), n_rare))
@@ -82,12 +82,17 @@ def with_verdicts(scored: DataFrame, quantile: float = 0.9) -> DataFrame:
 
 
 def _least_frequent(weights: DataFrame, limit: int) -> tuple[int, int]:
-    """The least power of two above 1 that at most `limit` n-grams reach, and how many do not."""
-    classes = dict(weights.groupBy(F.length(F.bin("seen"))).count().collect())
-    digits, count = max(classes, default=1), 0
-    while digits > 1 and (count := count + classes.get(digits, 0)) <= limit:
-        digits -= 1
-    return 1 << digits, sum(count for length, count in classes.items() if length <= digits)
+    """A low count above 1 that at most `limit` n-grams reach, and how many do not reach it."""
+    # Counts keep their first four binary digits, so that there are at most 500 different ones.
+    dropped = "greatest(length(bin(seen)) - 4, 0)"
+    rounded = F.expr(f"shiftleft(shiftright(seen, {dropped}), {dropped})")
+    classes = sorted(weights.groupBy(rounded).count().collect())
+    total, rare = sum(count for _, count in classes), 0
+    for least, count in classes:
+        if least > 1 and total - rare <= limit:
+            return least, rare
+        rare += count
+    return np.iinfo(np.int64).max, total
 
 
 class _LocalPart:
@@ -103,10 +108,9 @@ class _LocalPart:
         grams, weights = (column.to_numpy() for column in frequent.columns)
         is_short = grams & self._keys.suffix_mask(self._keys.order - 1) == grams
         short, sums = HashedTable(grams[is_short], weights[is_short]), weights.copy()
-        for mask in self._masks[1:]:
-            longer = np.flatnonzero(grams & mask != grams)
-            for part in np.array_split(longer, 16):
-                sums[part] += short.find(grams[part] & mask)[1]
+        for some, their_sums in zip(np.array_split(grams, 32), np.array_split(sums, 32)):
+            for suffixes in (some & mask for mask in self._masks[1:]):
+                their_sums += short.find(suffixes)[1] * (suffixes != some)
         self._frequent = HashedTable(grams, sums)
 
     def scan(self, texts: pa.Array, langs: pa.Array) -> dict[str, Any]:

@@ -1,0 +1,49 @@
+"""Choosing documents by id, without shuffling the texts that a Bloom filter can rule out."""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tripleloom.llm.hashed import BITS_PER_KEY, KEYS_PER_WORD
+from tripleloom.sources.scratch import Staged
+
+# With more keys than this in each word, a filter lets over half of all others pass.
+_SATURATED = 32
+
+
+class IdSet:
+    """The whole numbers in the column `on` of `ids`, and a filter of them as a broadcast table.
+
+    The filter has at most `max_words` rows. A set that would saturate it is joined without it. The
+    rows are those of the plain join either way.
+    """
+
+    def __init__(self, ids: DataFrame, on: str, max_words: int = 1 << 22):
+        staged = Staged(ids.select(on), count=F.count("*"))
+        self._ids, self._on, count = staged.rows, on, staged.measured["count"]
+        self._words = min(count // KEYS_PER_WORD + 1, max_words)
+        self._is_screened = count <= _SATURATED * self._words
+
+    def rows_in(self, rows: DataFrame) -> DataFrame:
+        return self._joined(self._screened(rows, "left_semi"), "left_semi")
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self._ids, rows[self._on] == self._ids[self._on], how)
+
+    def _screened(self, rows: DataFrame, how: str) -> DataFrame:
+        if not self._is_screened:
+            return rows
+        word, bits = self._marks(F.col(self._on))
+        screen = self._ids.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+        word, bits = self._marks(rows[self._on])
+        passes = (screen["word"] == word) & (screen["bits"].bitwiseAND(bits) == bits)
+        return rows.join(F.broadcast(screen), passes, how)
+
+    def _marks(self, key: Column) -> tuple[Column, Column]:
+        """The word of the filter that a key belongs to, and the bits that it sets there."""
+        hashed = F.xxhash64(key.cast("long"))
+        places = (F.shiftright(hashed, 6 * part).bitwiseAND(63) for part in range(BITS_PER_KEY))
+        bits = (F.call_function("shiftleft", F.expr("1L"), place.cast("int")) for place in places)
+        word = F.shiftrightunsigned(hashed, 32) % self._words
+        return word, reduce(lambda a, b: a.bitwiseOR(b), bits)
