@@ -32,6 +32,7 @@ _BITS = 64
 _MAX_TABLES = 128
 _SHINGLES_AT_ONCE = 1 << 16
 _MEMBERS_AT_ONCE = 1 << 17
+_CHILDREN = 16
 _BUCKET = ["mask", "key"]
 
 
@@ -174,7 +175,10 @@ def _finer_masks(max_distance: int) -> Column:
 
 
 def _verified_forest(buckets: Ragged, max_distance: int) -> pa.RecordBatch:
-    """Compare the members of each bucket, and point each linked one at the least of its group."""
+    """Compare the members of each bucket, and connect each linked group by a tree.
+
+    A star would make its centre a hot key, so no vertex gets more than `_CHILDREN`.
+    """
     prints, vertex = np.unique(buckets.values, return_inverse=True)
     roots = np.arange(len(prints))
     bits = buckets.values.view(np.uint64)
@@ -184,8 +188,11 @@ def _verified_forest(buckets: Ragged, max_distance: int) -> pa.RecordBatch:
         close = members[np.bitwise_count(bits[members] ^ bits[members + step]) <= max_distance]
         roots = _united(roots, vertex[close], vertex[close + step])
         step += 1
-    linked = np.flatnonzero(roots != np.arange(len(roots)))
-    return pa.record_batch({"src": prints[linked], "dst": prints[roots[linked]]})
+    order = np.argsort(roots, kind="stable")
+    firsts = np.searchsorted(roots[order], roots[order])
+    children = np.flatnonzero(firsts != np.arange(len(order)))
+    parents = firsts[children] + (children - firsts[children] - 1) // _CHILDREN
+    return pa.record_batch({"src": prints[order[children]], "dst": prints[order[parents]]})
 
 
 def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
