@@ -30,3 +30,4 @@ def test_a_screened_join_is_the_plain_one(strained, max_words):
     ids = frame(strained, zip([3, 3, None, *range(0, 900, 15)]), "id long")
     chosen, same = IdSet(ids, "id", max_words), rows.id == ids.id
     assert_same_rows(chosen.rows_in(rows), rows.join(ids, same, "left_semi"))
+    assert_same_rows(chosen.rows_outside(rows), rows.join(ids, same, "left_anti"))

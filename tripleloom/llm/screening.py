@@ -28,6 +28,11 @@ class IdSet:
     def rows_in(self, rows: DataFrame) -> DataFrame:
         return self._joined(self._screened(rows, "left_semi"), "left_semi")
 
+    def rows_outside(self, rows: DataFrame) -> DataFrame:
+        """Rows that the filter rules out come straight from a second scan."""
+        checked = self._joined(self._screened(rows, "left_semi"), "left_anti")
+        return checked.union(self._screened(rows, "left_anti")) if self._is_screened else checked
+
     def _joined(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(self._ids, rows[self._on] == self._ids[self._on], how)
 
