@@ -27,7 +27,7 @@ def tokenizer() -> Tokenizer:
 @pytest.mark.parametrize("vocabulary", [queries.BYTE_VOCABULARY, queries.WORD_VOCABULARY])
 def test_remembered_words_give_the_ids_of_the_whole_text(vocabulary, by_word):
     chosen, chance = Tokenizer.load(vocabulary, by_word=by_word), random.Random(0)
-    parts = [*"aB1.'é語🙂\x00\n\t\u00a0\u2003\u3000\u0301\u0085", " ", " ", "'s", "<|endoftext|>"]
+    parts = [*"aB1.,'é語🙂\x00\n\t\u00a0\u2003\u3000\u0301\u0085", " ", "\n", "'s", "<|endoftext|>"]
     jumbles = ["".join(chance.choices(parts, k=chance.randint(0, 25))) for _ in range(3000)]
     alike = [f"a {'b' * n}{end}" for n in range(20, 26) for end in ("", "c", "d", "\x00")]
     texts = [*ODD_TEXTS, *jumbles, *alike]

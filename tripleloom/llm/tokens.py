@@ -1,6 +1,6 @@
 """Token ids of whole texts, from a vocabulary file of the `tokenizers` library.
 
-Most words of a corpus have been seen a moment ago. Where a vocabulary never merges across a space,
+Most words of a corpus have been seen a moment ago. Where a vocabulary never merges across words,
 each worker remembers the ids of recent words in a table of fixed size, and the library encodes
 only the others. The ids are the same either way.
 """
@@ -31,8 +31,9 @@ _KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 255).view(np.ui
 class Tokenizer:
     """A vocabulary that travels with the tasks, so only the submitting machine needs its file.
 
-    `by_word` promises that a text may be cut before any space that follows a visible character
-    without changing its ids. That holds for byte-level BPE and for BPE with word ends.
+    `by_word` promises that the ids stay the same if a text is cut between a visible character and
+    a space or line feed, and between a letter and a comma or full stop. That holds where letters,
+    punctuation and white space are split apart before merging, as in classic byte-level BPE.
     """
 
     definition: str = field(repr=False)
@@ -58,20 +59,22 @@ class Tokenizer:
         encoder, data = _encoder(self), Ragged.of_bytes(texts)
         if not self.by_word:
             return encoder.encode_each(data)
-        words = _cut_at_spaces(data)
+        words = _cut_into_words(data)
         ids = encoder.encode_words(words)
         return Ragged(ids.values, ids.offsets[np.searchsorted(words.offsets, data.offsets)])
 
 
-def _cut_at_spaces(texts: Ragged) -> Ragged:
-    """Cut between texts, and before each space that surely follows no other white space."""
+def _cut_into_words(texts: Ragged) -> Ragged:
+    """Cut between texts, and wherever the bytes show for certain that `by_word` allows it."""
     data = texts.values
     visible = (data > 0x20) & (data < 0x7F)
     # Unicode's further spaces all start with the bytes C2 or E1 to E3.
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     visible[2:] |= (data[:-2] == 0xE0) | (data[:-2] >= 0xE4) & (data[:-2] <= 0xEF)
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = visible[:-1] & (data[1:] == 0x20)
+    after, is_letter = data[1:], (data | 0x20) - ord("a") < 26
+    cuts[1:-1] = visible[:-1] & ((after == ord(" ")) | (after == ord("\n")))
+    cuts[1:-1] |= is_letter[:-1] & ((after == ord(",")) | (after == ord(".")))
     cuts[texts.offsets] = True
     return Ragged(data, np.flatnonzero(cuts))
 
