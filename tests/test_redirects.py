@@ -11,6 +11,7 @@ from tripleloom.operators.queries import resolve_redirects
 from tripleloom.operators.redirects import follow_redirects
 from tripleloom.plans.importer import PAGE_STAGE, Importer
 from tripleloom.plans.load_set import LoadSet
+from tripleloom.plans.reconcile import ReconciliationError, reconcile
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +62,25 @@ def test_folding_makes_one_node_of_all_names_even_across_a_restart(spark, rename
     unresolved = spark.read.parquet(f"{tmp_path}/redirects/unresolved").select("uri", "status")
     assert rows_of(unresolved) == [(uri("Gone"), "broken"), (uri("Other"), "loop")]
     assert rows_of(job.quarantine()) == [("dump_redirects", "log text", "no_final_dot")]
+
+
+@pytest.mark.parametrize("distinct", [False, True], ids=["repeats kept", "distinct"])
+def test_a_folded_import_is_reconciled_line_by_line(strained, renamed_dir, tmp_path, distinct):
+    dumps, output = Dumps.find(strained, renamed_dir), LoadSet(strained, str(tmp_path))
+    Importer(dumps, output, distinct, fold_redirects=True).run()
+    expected = [
+        ("dump_labels", "used", 2),
+        ("dump_labels", "folded", 1),
+        ("dump_links", "used", 4),
+        ("dump_links", "folded", 1),
+        ("dump_links", "dangling", 1),
+        ("dump_categories", "used", 1),
+    ]
+    assert_same_rows(reconcile(dumps, output, distinct, fold_redirects=True), expected)
+
+
+def test_an_import_that_kept_its_aliases_does_not_pass_as_folded(spark, renamed_dir, tmp_path):
+    dumps, output = Dumps.find(spark, renamed_dir), LoadSet(spark, str(tmp_path))
+    Importer(dumps, output).run()
+    with pytest.raises(ReconciliationError, match="pagenodes has 3 rows where the dumps give 2"):
+        reconcile(dumps, output, fold_redirects=True)

@@ -71,8 +71,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     importing.add_argument("--scores", action="store_true", help="add analyses as page properties")
     checking = command("check", _check, reads_dumps=True)
-    checking.add_argument("--scores", action="store_true", help="the import ran with --scores")
-    checking.add_argument("--distinct", action="store_true", help="the import ran with --distinct")
+    for flag in ("--scores", "--distinct", "--fold-redirects"):
+        checking.add_argument(flag, action="store_true", help=f"the import ran with {flag}")
     command("ingest", _ingest, reads_dumps=True)
 
     merging = command("merge", _merge)
@@ -167,7 +167,8 @@ def _import(arguments: argparse.Namespace) -> None:
 def _check(arguments: argparse.Namespace) -> None:
     """Check a finished import against its dumps and account for every line."""
     dumps = _dumps(arguments)
-    fates = reconcile(dumps, _load_set(dumps, arguments), arguments.distinct)
+    written = _load_set(dumps, arguments)
+    fates = reconcile(dumps, written, arguments.distinct, arguments.fold_redirects)
     fates.orderBy("dump", "fate").show(100, truncate=False)
 
 

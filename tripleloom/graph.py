@@ -12,7 +12,7 @@ from tripleloom.operators.frames import union_all
 from tripleloom.operators.nodes import Nodes
 from tripleloom.operators.redirects import follow_redirects, redirected_links
 from tripleloom.operators.rules import dump_rule
-from tripleloom.operators.skew import salted_join, tiled_join
+from tripleloom.operators.skew import salted_join, salted_joins, tiled_join
 from tripleloom.operators.triples import mentioning, parse_triples
 from tripleloom.session import concurrently
 from tripleloom.sources.dumps import Dumps
@@ -186,6 +186,13 @@ class KnowledgeGraph:
         sample = partial(self._sample, kind)
         return relationships.mark_known_ends(self.candidates(kind), starts, ends, sample)
 
+    def fold(self, rows: DataFrame, *names: str) -> DataFrame:
+        """Put the page that each of the columns `names` stands for in its place.
+
+        `is_folded` marks the rows in which that changed a name. Only a `FoldedGraph` has any.
+        """
+        return rows.withColumn("is_folded", F.lit(False))
+
     @property
     def page_uris(self) -> DataFrame:
         return self.uris(PAGE)
@@ -317,6 +324,17 @@ class FoldedGraph(KnowledgeGraph):
     def named_uris(self, label: str) -> DataFrame:
         return self.page_values().select("uri") if label == PAGE else super().named_uris(label)
 
+    def fold(self, rows: DataFrame, *names: str) -> DataFrame:
+        folded = super().fold(rows)
+        finals = {name: self._aliases.toDF(name, f"final_{name}") for name in names}
+        followed = salted_joins(folded, finals, "left")
+        for name in names:
+            final = F.col(f"final_{name}")
+            followed = followed.withColumns(
+                {name: F.coalesce(final, name), "is_folded": F.col("is_folded") | final.isNotNull()}
+            )
+        return followed.select(folded.columns)
+
     def aliases_with_ids(self, index: DataFrame) -> DataFrame:
         """(uri, final_uri, id): each alias with the id that its page has in `index`."""
         ids = index.selectExpr("uri AS final_uri", "id")

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripleloom.functions.ntriples import TRIPLE
-from tripleloom.graph import KnowledgeGraph
+from tripleloom.graph import FoldedGraph, KnowledgeGraph
 from tripleloom.operators.frames import totals_for, union_all
 from tripleloom.operators.pages import label_title
-from tripleloom.operators.relationships import stated_ends
+from tripleloom.operators.redirects import RESOLVED
+from tripleloom.operators.relationships import ENDS, stated_ends
 from tripleloom.operators.rules import dump_rule
 from tripleloom.operators.skew import salted_joins
 from tripleloom.plans.importer import STAGES
@@ -20,22 +21,38 @@ from tripleloom.session import concurrently
 from tripleloom.sources import tsv
 from tripleloom.sources.dumps import Dumps
 from tripleloom.sources.scratch import stage
-from tripleloom.vocabulary import LABELS, RELATIONSHIP_KINDS, WIKI, RelationshipKind, Vocabulary
+from tripleloom.vocabulary import (
+    DUMPS,
+    LABELS,
+    PAGE,
+    PAGE_LINK,
+    REDIRECTS,
+    RELATIONSHIP_KINDS,
+    WIKI,
+    RelationshipKind,
+    Vocabulary,
+)
 
 USED = "used"
+FOLDED = "folded"
 
 
 class ReconciliationError(RuntimeError):
     """The written files are damaged, or are not what the dumps should have given."""
 
 
-def reconcile(dumps: Dumps, written: LoadSet, distinct: bool = False) -> DataFrame:
+def reconcile(
+    dumps: Dumps, written: LoadSet, distinct: bool = False, fold_redirects: bool = False
+) -> DataFrame:
     """Return (dump, fate, line_count), or raise `ReconciliationError` with all that is wrong.
 
-    `distinct` says that the import wrote repeated relationships once.
+    `distinct` and `fold_redirects` are the options that the import had. With the latter, a line is
+    'folded' if it gives an alias a title or an address, or links two names of one page.
     """
-    landed = LandedDumps(dumps)
+    landed = LandedDumps(dumps, [*DUMPS, REDIRECTS] if fold_redirects else DUMPS)
     graph = landed.graph()
+    if fold_redirects:
+        graph = FoldedGraph(graph, graph.redirect_targets.where(F.col("status") == RESOLVED))
 
     def count_nodes(label: str) -> int:
         return graph.uris(label).count()
@@ -51,7 +68,8 @@ def reconcile(dumps: Dumps, written: LoadSet, distinct: bool = False) -> DataFra
 
     def count_relationships(kind: RelationshipKind) -> int:
         if distinct:
-            return graph.mark_known_ends(kind).where("has_start AND has_end").distinct().count()
+            pairs = _with_outcome(graph.candidates(kind), kind, graph)
+            return pairs.where(F.col("outcome") == USED).select(*ENDS).distinct().count()
         return used.get(kind.dump, 0)
 
     expected_rows = {}
@@ -73,14 +91,25 @@ def line_fates(landed: LandedDumps, graph: KnowledgeGraph) -> DataFrame:
     def with_fate(dump: str) -> DataFrame:
         return landed.lines(dump).withColumn("fate", _fate(dump, graph.vocabulary))
 
-    fates = [with_fate(dump).select("dump", "fate") for dump in (WIKI, LABELS)]
-    resolved = F.when(F.col("has_start") & F.col("has_end"), USED).otherwise("dangling")
+    fates = []
+    of_value = F.when(F.col("is_folded") & (F.col("fate") == USED), FOLDED).otherwise(F.col("fate"))
+    for dump, page in ((WIKI, "object"), (LABELS, "subject")):
+        fates.append(graph.fold(with_fate(dump), page).select("dump", of_value.alias("fate")))
     for kind in RELATIONSHIP_KINDS:
-        marked = graph.mark_known_ends(kind, with_fate(kind.dump).withColumns(stated_ends(kind)))
-        fates.append(marked.select("dump", F.coalesce("fate", resolved).alias("fate")))
+        pairs = _with_outcome(with_fate(kind.dump).withColumns(stated_ends(kind)), kind, graph)
+        fates.append(pairs.selectExpr("dump", "coalesce(fate, outcome) AS fate"))
     return union_all(fates).groupBy("dump", "fate").agg(F.count("*").alias("line_count"))
 
 
+def _with_outcome(pairs: DataFrame, kind: RelationshipKind, graph: KnowledgeGraph) -> DataFrame:
+    """Stated pairs with the ends that they are loaded under, and the `outcome` of loading them."""
+    pages = (end for end, label in zip(ENDS, kind.labels, strict=True) if label == PAGE)
+    folded = graph.fold(pairs.withColumn("was_loop", F.expr("start_uri = end_uri")), *pages)
+    within_a_page = F.lit(kind == PAGE_LINK) & F.expr("start_uri = end_uri AND NOT was_loop")
+    outcome = F.when(within_a_page, FOLDED).when(F.expr("has_start AND has_end"), USED)
+    return graph.mark_known_ends(kind, folded).withColumn("outcome", outcome.otherwise("dangling"))
+
+
 def _fate(dump: str, vocabulary: Vocabulary) -> Column:
     """What a line alone decides. Null for a relationship, whose fate depends on its ends."""
     rule = dump_rule(dump, vocabulary)
