@@ -8,7 +8,7 @@ import pytest
 from tests.compare import assert_same_rows, concatenated, frame
 from tripleloom.session import concurrently, session_with
 from tripleloom.sources import scratch, single_file, tsv
-from tripleloom.sources.table import VersionedTable
+from tripleloom.sources.table import VersionedTable, hash_bucket
 from tripleloom.sources.tsv import Field, TsvLayout
 
 LAYOUT = TsvLayout(
@@ -45,6 +45,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_gets_a_folder_without_being_changed():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    folder = scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    assert Path(folder.removeprefix("file:")).is_dir()
+
+
 @pytest.mark.parametrize("rows", [ROWS, []], ids=["odd texts", "no rows"])
 def test_folder_round_trip(spark, tmp_path, rows):
     LAYOUT.write(frame(spark, rows, SCHEMA).repartition(3), str(tmp_path / "out"))
@@ -91,6 +97,27 @@ def test_merging_refuses_a_taken_name_and_an_unfinished_folder(spark, tmp_path):
         single_file.merge_folder(spark, str(tmp_path), str(tmp_path / "new"))
 
 
+def test_a_cluster_merges_only_into_a_folder_that_its_tasks_see(spark, tmp_path, monkeypatch):
+    cluster, ask_tasks = spark.newSession(), single_file.writable_by_tasks
+    monkeypatch.setattr(single_file, "_runs_in_one_process", lambda session: session is not cluster)
+    single_file.require_mergeable(cluster, str(tmp_path))
+    monkeypatch.setattr(
+        single_file, "writable_by_tasks", lambda _, path: ask_tasks(spark, f"/elsewhere{path}")
+    )
+    with pytest.raises(OSError, match="executors do not share"):
+        single_file.require_mergeable(cluster, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+def test_lookups_find_rows_from_before_a_table_had_buckets(spark, tmp_path):
+    path = str(tmp_path)
+    VersionedTable(spark, path, "id BIGINT", ["id"]).commit(spark.range(20))
+    buckets = hash_bucket(spark, path, "id")
+    table = VersionedTable(spark, path, "id BIGINT", ["id"], partition_by=buckets)
+    table.commit(spark.range(20, 40))
+    assert_same_rows(table.read(matching=spark.range(19, 21)), [(19,), (20,)])
+
+
 def test_table_follows_upserts_and_deletes_through_compaction(spark, tmp_path):
     schema = "key INT, value INT"
     table = VersionedTable(spark, str(tmp_path), schema, ["key"], compact_after=3)

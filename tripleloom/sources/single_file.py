@@ -48,8 +48,35 @@ def require_mergeable(spark: SparkSession, folder: str) -> None:
         location = location.getParent()
     if not system.isDirectory(location):
         raise NotADirectoryError(f"{location.toString()} is no folder")
-    if _is_mounted(files, folder) and not os.access(location.toUri().getPath(), os.W_OK):
-        raise PermissionError(f"{location.toString()} cannot be written to")
+    if _is_mounted(files, folder):
+        _require_shared_mount(spark, location.toUri().getPath())
+
+
+def _require_shared_mount(spark: SparkSession, folder: str) -> None:
+    """Each machine may have a folder of this name, so tasks have to find a new one inside it."""
+    if not os.access(folder, os.W_OK):
+        raise PermissionError(f"{folder} cannot be written to")
+    if _runs_in_one_process(spark):
+        return
+    with working_folder(spark, f"file:{os.path.join(folder, '_probe')}") as probe:
+        Files(spark).make_folder(probe)
+        if not writable_by_tasks(spark, probe.removeprefix("file:")):
+            raise OSError(f"executors do not share {folder}: use HDFS or a folder that all mount")
+
+
+def _runs_in_one_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def writable_by_tasks(spark: SparkSession, path: str) -> bool:
+    """Whether as many tasks as there are cores may all write to `path` on their machines."""
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"writable": [os.access(path, os.W_OK)]}) for _ in batches)
+
+    cores = spark.sparkContext.defaultParallelism
+    answers = spark.range(0, cores, 1, cores).mapInArrow(look, "writable BOOLEAN")
+    return answers.agg(F.bool_and("writable")).first()[0]
 
 
 def merge_folder(spark: SparkSession, folder: str, target: str) -> None:

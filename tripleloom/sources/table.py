@@ -146,8 +146,9 @@ class VersionedTable:
         folders = [f"{self.path}/{commit.folder}" for commit in commits]
         if folders and matching is not None and self.partition_by is not None:
             touched = matching.select(self.partition_by).distinct().collect()
-            needed = ",".join(str(number) for (number,) in touched)
-            patterns = [f"{folder}/{_PARTITION}={{{needed}}}" for folder in folders if needed]
+            # A commit from before the table was partitioned holds its files directly.
+            needed = ",".join(["part-*", *(f"{_PARTITION}={number}" for (number,) in touched)])
+            patterns = [f"{folder}/{{{needed}}}" for folder in folders if touched]
             folders = [path for pattern in patterns for path in self._files.matching(pattern)]
         reader = self.spark.read.schema(self._stored_schema)
         rows = reader.parquet(*folders, recursiveFileLookup=True)
