@@ -49,6 +49,12 @@ def test_merging_newest_first_and_twice_changes_nothing(
     assert_same_rows(store.triples(), defined("merged_triples", awkward_dir))
 
 
+def test_decisions_too_many_to_broadcast_give_the_same_triples(strained, awkward_dir, tmp_path):
+    merged = queries.merge_triple_changes(strained, awkward_dir, str(tmp_path))
+    assert "BroadcastHashJoin" in merged._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(merged, defined("merged_triples", awkward_dir))
+
+
 def test_a_written_release_parses_back_to_its_triples(release, tmp_path):
     assert_same_rows(parse_triples(write_release(release, str(tmp_path)).lines()), release)
 
@@ -102,6 +108,19 @@ def test_a_deleted_page_leaves_its_id_to_nobody_but_itself(spark, tmp_path):
     assert_same_rows(table.pages(), [("b", 0, "w", None), ("a", 1, None, "A")])
 
 
+def test_updating_one_page_reads_only_its_bucket(spark, tmp_path):
+    table = PageTable(spark, str(tmp_path))
+    table.load(spark.range(200).selectExpr("string(id) uri", "id", "'w' wiki_url", "'old' title"))
+    edit = frame(spark, [("7", "w", "new")], "uri STRING, wiki_url STRING, title STRING")
+    own = f"partition={edit.select(table.table.partition_by).first()[0]}"
+    others = [file for file in tmp_path.rglob("*.parquet") if file.parent.name != own]
+    assert others
+    for file in others:
+        # Corrupted on purpose: reading one of these would fail.
+        file.write_bytes(b"spoilt")
+    assert_same_rows(table.set_values(edit), [("7", 7, "update", "w", "new", "w", "old")])
+
+
 def test_relationship_delta_leads_to_the_next_release(strained, awkward_dir, next_dir, tmp_path):
     columns = ["type", "start_uri", "end_uri", "end_label"]
     before, after = (

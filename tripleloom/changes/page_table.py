@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripleloom.operators.ordering import number_rows
 from tripleloom.sources.scratch import stage
-from tripleloom.sources.table import VersionedTable
+from tripleloom.sources.table import VersionedTable, hash_bucket
 
 _VALUES = ("wiki_url", "title")
 KEEP = "keep"
@@ -16,11 +16,18 @@ class PageTable:
 
     A deleted page keeps its row, with both values null. Its id is thus never given to another
     page, and is its own again if the page comes back.
+
+    Pages are stored in buckets by URI, and an update reads only those that it touches. New pages
+    also take one look at the column of ids.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = VersionedTable(
-            spark, path, "uri STRING, id BIGINT, wiki_url STRING, title STRING", ["uri"]
+            spark,
+            path,
+            "uri STRING, id BIGINT, wiki_url STRING, title STRING",
+            ["uri"],
+            partition_by=hash_bucket(spark, path, "uri"),
         )
 
     def load(self, pages: DataFrame) -> None:

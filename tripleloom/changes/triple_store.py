@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tripleloom.changes.feed import ADD, TRIPLE_KEY
 from tripleloom.functions.ntriples import triple_line
+from tripleloom.operators.screening import KeySet
+from tripleloom.operators.sizes import gets_broadcast
 from tripleloom.operators.skew import salted_join
 from tripleloom.sources.dumps import Dumps, write_dumps
 from tripleloom.sources.scratch import Staged, stage, temporary_scratch
@@ -45,6 +47,10 @@ def superseding(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
 def apply_decisions(release: DataFrame, decisions: DataFrame) -> DataFrame:
     """The triples present after `decisions`, with the deciding `change_id` or null."""
     untouched = salted_join(release.select(triple_identity()), decisions, "triple", "left_anti")
+    return _with_additions(untouched, decisions)
+
+
+def _with_additions(untouched: DataFrame, decisions: DataFrame) -> DataFrame:
     added = decisions.where(F.col("op") == ADD).select("triple", "change_id")
     return untouched.unionByName(added, allowMissingColumns=True).select("triple.*", "change_id")
 
@@ -91,7 +97,15 @@ class TripleStore:
         return winners.measured["triples"]
 
     def triples(self) -> DataFrame:
-        """The triples present now, with the deciding `change_id` or null."""
+        """The triples present now, with the deciding `change_id` or null.
+
+        If the decisions are too many to broadcast, a filter of their hashes still spares nearly all
+        unedited triples the shuffle.
+        """
         schema = ", ".join(f"{field} STRING" for field in TRIPLE_KEY)
         release = self.spark.read.schema(schema).parquet(self._release_path)
-        return apply_decisions(release, self.decisions.read())
+        decisions = self.decisions.read()
+        if gets_broadcast(decisions):
+            return apply_decisions(release, decisions)
+        untouched = KeySet(decisions, "triple").rows_outside(release.select(triple_identity()))
+        return _with_additions(untouched, decisions)
