@@ -3,9 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.compare import assert_same_rows, frame
 from tripleloom.llm.hashed import BloomFilter, HashedTable
-from tripleloom.llm.screening import IdSet
 
 
 @pytest.mark.parametrize("size", [0, 1, 5000])
@@ -21,13 +19,3 @@ def test_a_filter_passes_all_its_keys_even_when_it_is_too_small(spark, max_bytes
     screen = BloomFilter(spark.range(0, 20_000, 2), 10_000, max_bytes)
     assert screen.may_hold(np.arange(0, 20_000, 2)).all()
     assert screen.may_hold(np.arange(1, 20_000, 2)).mean() <= most_passed
-
-
-@pytest.mark.parametrize("max_words", [1000, 3, 1], ids=["ample", "crowded", "saturated"])
-def test_a_screened_join_is_the_plain_one(strained, max_words):
-    rows = [("x", i % 500) for i in range(900)] + [("y", None)]
-    rows = frame(strained, rows, "word string, id int")
-    ids = frame(strained, zip([3, 3, None, *range(0, 900, 15)]), "id long")
-    chosen, same = IdSet(ids, "id", max_words), rows.id == ids.id
-    assert_same_rows(chosen.rows_in(rows), rows.join(ids, same, "left_semi"))
-    assert_same_rows(chosen.rows_outside(rows), rows.join(ids, same, "left_anti"))

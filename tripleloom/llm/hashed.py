@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.llm.tasks import map_batches
-
-KEYS_PER_WORD = 4
-BITS_PER_KEY = 4
+from tripleloom.operators.screening import BITS_PER_KEY, KEYS_PER_WORD
 
 
 def _hashes(keys: np.ndarray) -> np.ndarray:

@@ -21,10 +21,10 @@ from tripleloom.llm.language import identify_languages, train_language_models
 from tripleloom.llm.line_dedup import dedup_lines
 from tripleloom.llm.packing import pack_documents
 from tripleloom.llm.quality import perplexities, with_verdicts
-from tripleloom.llm.screening import IdSet
 from tripleloom.llm.simhash import near_duplicate_groups
 from tripleloom.llm.token_files import read_token_files, write_token_files
 from tripleloom.llm.tokens import Tokenizer
+from tripleloom.operators.screening import KeySet
 from tripleloom.sources.scratch import scratch_path
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -111,7 +111,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
     good = read_table(spark, data_dir, "labels").where("quality = 1 AND NOT toxic <=> 1")
-    trusted = IdSet(good, "doc_id").rows_in(docs)
+    trusted = KeySet(good, "doc_id").rows_in(docs)
     model = train_ngram_model(trusted, Tokenizer.load(BYTE_VOCABULARY, by_word=True))
     return with_verdicts(perplexities(docs, model))
 

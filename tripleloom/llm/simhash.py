@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from tripleloom.algorithms.adjacency import reversed_edges
 from tripleloom.algorithms.components import connected_components
 from tripleloom.llm.arrays import Ragged, slices
-from tripleloom.llm.screening import IdSet
 from tripleloom.llm.tasks import map_batches, with_computed
 from tripleloom.operators.frames import union_all
+from tripleloom.operators.screening import KeySet
 from tripleloom.operators.skew import salted_join
 from tripleloom.sources.scratch import Staged, stage
 
@@ -81,7 +81,7 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     by_id = groups.groupBy("doc_id").agg(F.expr("bool_or(doc_id = component_id) AS stays"))
-    return IdSet(by_id.where("NOT stays"), "doc_id").rows_outside(docs.where("doc_id IS NOT NULL"))
+    return KeySet(by_id.where("NOT stays"), "doc_id").rows_outside(docs.where("doc_id IS NOT NULL"))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
