@@ -66,5 +66,14 @@ def test_bitmaps_leave_out_full_words_and_need_no_python(spark):
     assert [(row.doc_id, row.keep) for row in bitmaps.collect()] == [(0, {2: ~0b10})]
 
 
-def test_no_documents(spark):
-    assert rows_of(dedup_lines(documents(spark, [])).select(RESULT)) == []
+def test_texts_that_lose_no_line_bypass_the_join_without_python(strained):
+    docs = documents(strained, ["x" * 40] * 5 + [prose(i, 12) for i in range(200)])
+    result = dedup_lines(docs)
+    assert "LeftAnti" in plan_of(result)
+    assert not re.search("Python|Arrow|Pandas", plan_of(result))
+    assert_same_rows(result.select(RESULT), brute_force(rows_of(docs.select("doc_id", "text"))))
+
+
+def test_no_documents(spark, strained):
+    for session in (spark, strained):
+        assert rows_of(dedup_lines(documents(session, [])).select(RESULT)) == []

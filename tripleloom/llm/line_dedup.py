@@ -13,6 +13,8 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripleloom.operators.screening import KeySet
+from tripleloom.operators.sizes import gets_broadcast
 from tripleloom.session import shuffle_partitions
 from tripleloom.sources.scratch import Staged, stage
 
@@ -60,8 +62,6 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     A null or empty text is one empty line, and is kept as it is unless that line goes.
     """
-    whole = docs.select(F.struct("*").alias("document"))
-    is_its = "document.doc_id <=> doc_id AND xxhash64(document.text) = text_hash"
     lines = _lines(F.col("document.text"))
 
     def stays(_: Column, line: Column) -> Column:
@@ -70,7 +70,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     dropped = F.expr("aggregate(map_values(keep), 0L, (n, bits) -> n + bit_count(~bits))")
     kept = F.when(F.col("keep").isNotNull(), F.array_join(F.filter(lines, stays), "\n"))
-    return whole.join(bitmaps, F.expr(is_its), "left").select(
+    return _beside_bitmaps(docs, bitmaps).select(
         "document",
         F.size(lines).cast("long").alias("n_lines"),
         F.zeroifnull(dropped).alias("n_dropped"),
@@ -87,6 +87,20 @@ def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Data
     return apply_bitmaps(docs, stage(keep_bitmaps(docs, min_chars, min_docs)))
 
 
+def _beside_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """(document, keep). Hardly any text that has no bitmap is shuffled to find that out."""
+    whole = docs.select(F.struct("*").alias("document"), "doc_id")
+    is_its = F.expr("document.doc_id <=> doc_id AND xxhash64(document.text) = text_hash")
+
+    def joined(rows: DataFrame) -> DataFrame:
+        return rows.select("document").join(bitmaps, is_its, "left").select("document", "keep")
+
+    if gets_broadcast(bitmaps):
+        return joined(whole)
+    suspects, intact = KeySet(bitmaps, "doc_id").split(whole)
+    return joined(suspects).unionByName(intact.select("document"), allowMissingColumns=True)
+
+
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
