@@ -9,6 +9,7 @@ import pytest
 from tests.compare import assert_same_rows, frame, rows_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose
 from tripleloom.llm.decontamination import drop_contaminated, find_contamination
+from tripleloom.sources.scratch import stage
 
 ITEMS = "item_id long, text string"
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -32,8 +33,12 @@ def brute_force(text: str | None, items: list[tuple], window: int) -> tuple[set[
     return hit, sorted(found)
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 19, 120])
-def test_hits_and_spans_match_brute_force(strained, automaton_bytes):
+@pytest.mark.parametrize(
+    "sizes",
+    [{}, {"automaton_bytes": 120}, {"automaton_bytes": 120, "screen_windows": 10}],
+    ids=["one automaton", "several automata", "several screens"],
+)
+def test_hits_and_spans_match_brute_force(strained, sizes):
     chance = random.Random(0)
     tokens = ["a", "B", "ab", "é", "É", "🙂", "7"]
     gaps = [" ", ", ", "\n", "_", "-- "]
@@ -45,7 +50,7 @@ def test_hits_and_spans_match_brute_force(strained, automaton_bytes):
     items += [(3, "ONE"), (20, None), (21, "..."), (None, "straße"), items[0]]
     texts = [*ODD_TEXTS, *(jumble(chance.randint(0, 40)) for _ in range(300))]
     docs, benchmark = documents(strained, texts), frame(strained, items, ITEMS)
-    found = find_contamination(docs, benchmark, 3, automaton_bytes=automaton_bytes).collect()
+    found = find_contamination(docs, benchmark, 3, **sizes).collect()
     assert len(found) == len(texts) and sum(len(row.spans) > 1 for row in found) > 50
     for row in found:
         words, (hit, item_ids) = words_of(row.text), brute_force(row.text, items, 3)
@@ -70,6 +75,30 @@ def test_questions_and_answers_count_and_columns_survive(spark):
     assert rows_of(found.where("n_hit > 0").select("doc_id", "n_hit")) == [(4, 2)]
 
 
+def test_a_benchmark_of_many_automata_reads_the_corpus_only_twice(spark):
+    items = [(i, prose(i, 30)) for i in range(8)]
+    texts = [*(f"Quoted: {text}." for _, text in items), *(prose(100 + i, 50) for i in range(40))]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = stage(documents(spark, texts)).mapInArrow(counted, DOCUMENTS)
+    found = find_contamination(docs, frame(spark, items, ITEMS), automaton_bytes=350)
+    hits = found.where("n_hit > 0").select("doc_id", "n_hit", "item_ids")
+    assert_same_rows(hits, [(i, 30, (str(i),)) for i in range(8)])
+    assert read.value == 2 * len(texts)
+
+
+def test_a_divided_benchmark_without_words_or_hits(spark):
+    docs = documents(spark, ["a b", None])
+    for items in ([(1, "..."), (2, "!!!"), (3, None)], [(1, "c"), (2, "d")]):
+        found = find_contamination(docs, frame(spark, items, ITEMS), automaton_bytes=3)
+        assert_same_rows(found.select("n_words", "n_hit"), [(2, 0), (0, 0)])
+
+
 def test_empty_tables(spark):
     none = find_contamination(documents(spark, ["a b"]), frame(spark, [], ITEMS))
     assert rows_of(none.select("n_words", "n_hit", "item_ids")) == [(2, 0, ())]

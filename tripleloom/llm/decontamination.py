@@ -3,6 +3,9 @@
 Texts are normalised alike on both sides: A-Z become lower case, and a word is a run of digits,
 letters and characters beyond ASCII. Every window of consecutive words of a test item is a pattern.
 A document is scanned once, where it lies, and matches are mapped back to its original text.
+
+A benchmark too large for one automaton does not multiply the passes over the corpus. The hashes of
+its windows first pick out the few texts that can match, and further automata scan only those.
 """
 
 import math
@@ -11,7 +14,6 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import pairwise
 from typing import Any
 
 import ahocorasick
@@ -20,17 +22,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleloom.llm.arrays import Ragged
-from tripleloom.llm.tasks import with_computed
+from tripleloom.llm.arrays import Ragged, ranges
+from tripleloom.llm.hashed import HashedTable
+from tripleloom.llm.tasks import in_slices, map_batches, with_computed
 from tripleloom.operators.frames import union_all
 from tripleloom.operators.skew import salted_join
-from tripleloom.sources.scratch import stage
+from tripleloom.sources.scratch import Staged, stage
 
 _SPANS = "array<struct<start: long, end: long, first_word: long, n_words: long>>"
 _FINDINGS = f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}"
 _SPACE = ord(" ")
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
 _NORMAL_BYTES = bytes(byte if byte in _WORD_BYTES else _SPACE for byte in range(256)).lower()
+# Odd, so that it has an inverse among 64-bit numbers.
+_HASH_BASE = 0x9E3779B97F4A7C15
 
 
 def find_contamination(
@@ -39,6 +44,7 @@ def find_contamination(
     window: int = 10,
     fields: Sequence[str] = ("text",),
     automaton_bytes: int = 1 << 19,
+    screen_windows: int = 1 << 23,
 ) -> DataFrame:
     """Add to each document what its `text` shares with the items (item_id, *fields) of `benchmark`.
 
@@ -54,25 +60,27 @@ def find_contamination(
     documents no rows.
 
     An automaton takes about 500 bytes of a worker's memory for each byte of its items. A benchmark
-    above `automaton_bytes` is divided. Each further part takes a pass that stores only its hits,
-    and the result is the same.
+    above `automaton_bytes` is divided, with the same result. That takes one more pass over `docs`
+    for every `screen_windows` windows, by default some 50 MB of items. About that many hashes, of
+    at most 13 bytes each, are broadcast at a time.
     """
-    if window < 1:
-        raise ValueError("a window needs at least one word")
+    if min(window, automaton_bytes, screen_windows) < 1:
+        raise ValueError("the window and the sizes must be at least 1")
     texts = F.explode(F.array(*fields)).alias("text")
     items = benchmark.select(F.expr("coalesce(string(item_id), '') AS item_id"), texts)
     parts = (_Patterns(part, window) for part in _bounded_parts(items, automaton_bytes))
     first, unscanned = next(parts, _Patterns([], window)), docs.drop("item_ids", "spans")
     nothing = {"item_ids": F.lit(None).cast("array<string>"), "spans": F.lit(None).cast(_SPANS)}
+    if (second := next(parts, None)) is None:
+        return _scan(unscanned.withColumns(nothing), first)
+    suspects = _suspects(docs.select("text"), items, window, screen_windows)
     digest = f"digest_{uuid.uuid4().hex}"
 
     def hits_of(patterns: _Patterns) -> DataFrame:
-        found = _scan(docs.select("text").withColumns(nothing), patterns).where("n_hit > 0")
+        found = _scan(suspects.withColumns(nothing), patterns).where("n_hit > 0")
         return stage(found.select(F.md5("text").alias(digest), *nothing).distinct())
 
-    further = [hits_of(patterns) for patterns in parts]
-    if not further:
-        return _scan(unscanned.withColumns(nothing), first)
+    further = [hits_of(second), *map(hits_of, parts)]
     merged = (F.flatten(F.collect_list(name)).alias(name) for name in nothing)
     known = stage(union_all(further).groupBy(digest).agg(*merged))
     begun = salted_join(unscanned.withColumn(digest, F.md5("text")), known, digest, "left")
@@ -100,6 +108,29 @@ def _bounded_parts(items: DataFrame, limit: int, depth: int = 0) -> Iterator[lis
         yield from filter(None, _bounded_parts(items.where(part == number), limit, depth + 1))
 
 
+def _suspects(texts: DataFrame, items: DataFrame, window: int, limit: int) -> DataFrame:
+    """The texts in which some words hash like a window. None with a hit is missing."""
+
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in (_Words(batch["text"]) for batch in in_slices(batches)):
+            first, sizes = words.windows(window)
+            yield pa.record_batch({"hash": words.hashes(first, first + sizes), "size": sizes})
+
+    windows = map_batches(items.select("text"), hash_windows, "hash long, size long")
+    hashed = Staged(windows.distinct(), windows=F.count("*"))
+    parts = hashed.measured["windows"] // limit + 1
+
+    def passing(part: int) -> DataFrame:
+        own = hashed.rows.where(F.pmod(F.xxhash64("hash"), parts) == part)
+        shared = texts.sparkSession.sparkContext.broadcast(_Screen(own.toArrow()))
+        tested = with_computed(texts, "passes boolean", lambda x: shared.value.test(x), "text")
+        passed = stage(tested.where("passes").select("text").distinct())
+        shared.unpersist()
+        return passed
+
+    return union_all(map(passing, range(parts)))
+
+
 def _scan(found: DataFrame, patterns: "_Patterns") -> DataFrame:
     shared = found.sparkSession.sparkContext.broadcast(patterns)
     inputs = ("text", F.coalesce("item_ids", F.array()), F.coalesce("spans", F.array()))
@@ -124,6 +155,29 @@ class _Words:
         # Word i stands between the spaces i and i + 1 of the string.
         self.spaces = np.concatenate([[0], np.cumsum(self.ends - self.starts + 1)])
 
+    def windows(self, window: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the size of each window. A text of fewer words is a single one."""
+        lengths = self.by_text.lengths
+        sizes = np.minimum(lengths, window)
+        counts = np.where(lengths > 0, lengths - sizes + 1, 0)
+        return ranges(self.by_text.offsets[:-1], counts), np.repeat(sizes, counts)
+
+    def hashes(self, first: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """A hash of each range of words, which does not depend on where the range stands."""
+        sums, inverses = self._running_hash
+        return ((sums[after] - sums[first]) * inverses[first]).view(np.int64)
+
+    @cached_property
+    def _running_hash(self) -> tuple[np.ndarray, np.ndarray]:
+        """At each space: the polynomial of the string so far, and the inverse of its last power."""
+        data = np.frombuffer(self.string.encode("latin-1"), np.uint8)
+
+        def powers(base: int) -> np.ndarray:
+            return np.cumprod(np.full(len(data), base, np.uint64))
+
+        sums = np.cumsum(data * powers(_HASH_BASE))[self.spaces]
+        return sums, powers(pow(_HASH_BASE, -1, 1 << 64))[self.spaces]
+
     def spans(self, first: np.ndarray, after: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
         """Merge ranges of words that touch: each text's spans, and the words that they cover."""
         first, after = np.sort(first), np.sort(after)
@@ -150,6 +204,22 @@ class _Words:
         return np.flatnonzero(self._original.values >> 6 == 2)
 
 
+class _Screen:
+    """The (hash, size) of windows: far smaller than their automaton, but not exact."""
+
+    def __init__(self, windows: pa.Table):
+        self._sizes = windows["size"].unique().to_pylist()
+        self._hashes = HashedTable(windows["hash"].to_numpy(), np.ones(len(windows), bool))
+
+    def test(self, texts: pa.Array) -> dict[str, np.ndarray]:
+        words, passes = _Words(texts), np.zeros(len(texts), bool)
+        for size in self._sizes:
+            first = np.arange(len(words.starts) - size + 1)
+            found, _ = self._hashes.find(words.hashes(first, first + size))
+            passes[words.by_text.row_of(first[found])] = True
+        return {"passes": passes}
+
+
 class _Patterns:
     """Test items. Each worker builds their automaton once, since it is far larger than they are."""
 
@@ -161,10 +231,10 @@ class _Patterns:
         words = _Words(pa.array([text for _, text in self._items], pa.string()))
         spaces = words.spaces.tolist()
         holders: dict[tuple[str, int], set[str]] = defaultdict(set)
-        for (item_id, _), (first, after) in zip(self._items, pairwise(words.by_text.offsets)):
-            size = int(min(self._window, after - first))
-            for word in range(first, after - size + 1) if size else ():
-                holders[words.string[spaces[word] : spaces[word + size] + 1], size].add(item_id)
+        first, sizes = words.windows(self._window)
+        for word, size, item in zip(first.tolist(), sizes.tolist(), words.by_text.row_of(first)):
+            pattern = words.string[spaces[word] : spaces[word + size] + 1]
+            holders[pattern, size].add(self._items[item][0])
         automaton = ahocorasick.Automaton()
         for (pattern, size), item_ids in holders.items():
             automaton.add_word(pattern, (size, tuple(item_ids)))
