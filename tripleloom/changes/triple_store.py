@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleloom.changes.feed import ADD, TRIPLE_KEY
-from tripleloom.functions.ntriples import triple_line
+from tripleloom.functions.ntriples import TRIPLE_FIELDS, triple_line
 from tripleloom.operators.screening import KeySet
 from tripleloom.operators.sizes import gets_broadcast
 from tripleloom.operators.skew import salted_join
+from tripleloom.operators.triples import parse_triples
 from tripleloom.sources.dumps import Dumps, write_dumps
 from tripleloom.sources.scratch import Staged, stage, temporary_scratch
 from tripleloom.sources.table import VersionedTable
@@ -72,6 +73,27 @@ def write_release(
     return write_dumps(by_dump, folder, compression, vocabulary)
 
 
+def write_changed_release(
+    dumps: Dumps, changes: DataFrame, folder: str, compression: str = "gzip"
+) -> Dumps:
+    """Publish the triples of `dumps` after `changes`, each once, as six text dumps.
+
+    One grouping both drops the repeats and applies the decisions, and nothing is staged but those.
+    """
+    with temporary_scratch(dumps.spark):
+        decided = latest_changes(changes, [triple_identity()])
+        decisions = stage(decided.select("triple.*", F.col("op").eqNullSafe(ADD).alias("stays")))
+
+        def lines(dump: str) -> DataFrame:
+            released = parse_triples(dumps.lines(dump)).withColumn("stays", F.lit(True))
+            stated = released.unionByName(decisions.where(F.col("dump") == dump))
+            triples = stated.groupBy(*TRIPLE_FIELDS).agg(F.bool_and("stays").alias("stays"))
+            return triples.where("stays").select(triple_line().alias("value"))
+
+        by_dump = {dump: lines(dump) for dump in DUMPS}
+        return write_dumps(by_dump, folder, compression, dumps.vocabulary)
+
+
 class TripleStore:
     """The tables `release` and `decisions` under `path`."""
 

@@ -26,6 +26,8 @@ QUARANTINE_SCHEMA = "dump STRING, value STRING, reason STRING"
 
 Settings = Mapping[str, Mapping[str, str]]
 _ALL_DUMPS = (*DUMPS, REDIRECTS)
+# A gzip file cannot be split between the tasks that read it, so each one is kept small.
+_GZIP_OPTIONS = {"maxRecordsPerFile": "100000", "zlib.compress.level": "THREE"}
 
 
 @dataclass(frozen=True)
@@ -104,7 +106,7 @@ class Dumps:
         return malformed.where(F.col("dump") == dump).drop("reason")
 
     def as_text(
-        self, folder: str, dumps: Iterable[str] = DUMPS, compression: str = "none"
+        self, folder: str, dumps: Iterable[str] = DUMPS, compression: str = "gzip"
     ) -> "Dumps":
         """Tables of lines laid out, unchanged, as text files in `folder`; all else as it is."""
         if self.format != "parquet":
@@ -140,7 +142,8 @@ def write_dumps(
         if compression == "bzip2":
             # This codec costs far more than the shuffle that spreads it evenly.
             texts = texts.repartition(shuffle_partitions(spark))
-        texts.write.text(f"{folder}/{settings.get('files', {}).get(dump, dump)}", compression)
+        writer = texts.write.options(**(_GZIP_OPTIONS if compression == "gzip" else {}))
+        writer.text(f"{folder}/{settings.get('files', {}).get(dump, dump)}", compression)
 
     concurrently(spark, *(partial(write, dump) for dump in lines))
     describe_release(spark, folder, vocabulary, settings)
