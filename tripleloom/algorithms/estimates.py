@@ -1,16 +1,19 @@
 """Estimates of path measures whose exact values would take a search from every vertex."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripleloom.algorithms import sketches
 from tripleloom.algorithms.adjacency import (
     Adjacency,
     forward_and_backward,
     reversed_edges,
     with_self_loops,
 )
+from tripleloom.algorithms.blocks import Blocks
 from tripleloom.operators.frames import totals
 from tripleloom.operators.ordering import top_overall
 from tripleloom.sources.scratch import Staged
@@ -28,25 +31,22 @@ def neighbourhood_sizes(
 
     Each vertex holds a HyperLogLog sketch of its neighbourhood and merges in those of the vertices
     it points to (Boldi, Rosa and Vigna, 2011). 10 bits take 1 KB and give an error of about 3%.
+    Small neighbourhoods are counted instead, and sketches travel compressed, once to each block.
     """
-    start = vertices.groupBy("id").agg(
-        F.hll_sketch_agg("id", sketch_bits).alias("sketch"),
-        F.array(F.lit(1).cast("bigint")).alias("sizes"),
-    )
-    own_sizes = F.first(F.when(F.col("id") == F.col("dst"), F.col("sizes")), ignorenulls=True)
-    size = F.greatest(F.hll_sketch_estimate("sketch"), F.array_max("sizes"))
-    with Adjacency(with_self_loops(reversed_edges(edges), vertices), load=64) as adjacency:
-
-        def step(state: DataFrame) -> DataFrame:
-            return (
-                adjacency.send(state)
-                .groupBy(F.col("dst").alias("id"))
-                .agg(F.hll_union_agg("sketch").alias("sketch"), own_sizes.alias("sizes"))
-                .withColumn("sizes", F.array_append("sizes", size))
-            )
-
-        grown = adjacency.repeat(start, step, max_hops)
-    return grown.select("id", F.posexplode("sizes").alias("hops", "reach")).where("hops > 0")
+    towards_start = with_self_loops(reversed_edges(edges.select("src", "dst")), vertices)
+    all_hops = range(1, max_hops + 1)
+    steps = (partial(sketches.grow, bits=sketch_bits, hops=h, last=max_hops) for h in all_hops)
+    sizes = [f"reach_{hops}" for hops in (0, *all_hops)]
+    with Blocks(towards_start, work=_work(vertices, edges, 1 << sketch_bits)) as blocks:
+        start = partial(sketches.start_alone, bits=sketch_bits)
+        state = blocks.advance(blocks.blank(), start, *steps)
+        grown = blocks.unpack(state, ", ".join(f"{name} BIGINT" for name in ("id", *sizes)))
+    return grown.select("id", F.posexplode(F.array(sizes)).alias("hops", "reach")).where("hops > 0")
+
+
+def _work(vertices: DataFrame, edges: DataFrame, vertex_bytes: int) -> int:
+    """The `work` of blocks that hold `vertex_bytes` per vertex, and get them sent compressed."""
+    return (8 * vertices.count() + edges.count()) * vertex_bytes // 400
 
 
 def betweenness(vertices: DataFrame, edges: DataFrame, error: float = 0.02) -> DataFrame:

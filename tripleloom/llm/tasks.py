@@ -1,51 +1,21 @@
 """Running this package's Arrow functions in Spark's tasks."""
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import closing
-from contextvars import Context
-from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tripleloom.llm.arrays import slices
-from tripleloom.sources.files import Files
-from tripleloom.sources.scratch import scratch_path
+from tripleloom.shipping import ship_library
 
 # Texts are worked on in slices of about this size. Working arrays are some thirty times as large.
 SLICE_BYTES = 1 << 20
 
-_shipped_to: set[str] = set()
-_lock = threading.Lock()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import the library, whether or not it is installed on them."""
-    context = spark.sparkContext
-    with _lock:
-        if context.applicationId in _shipped_to:
-            return
-        package = Path(__file__).resolve().parents[1]
-        archive = io.BytesIO()
-        with zipfile.ZipFile(archive, "w") as members:
-            for module in package.rglob("*.py"):
-                members.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        # An empty context keeps the archive out of any temporary scratch block around this call.
-        path = Context().run(scratch_path, spark, "library") + ".zip"
-        system, location = Files(spark).locate(path)
-        with closing(system.create(location, False)) as stream:
-            stream.write(archive.getvalue())
-        context.addPyFile(location.toString())
-        _shipped_to.add(context.applicationId)
-
 
 def text_slices(texts: pa.Array) -> list[slice]:
     return slices(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES)

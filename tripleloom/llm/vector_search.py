@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from tripleloom.llm.arrays import Ragged
 from tripleloom.llm.kd_tree import LARGEST, NO_SCORE, Best, KDTree
-from tripleloom.llm.tasks import ship_library
 from tripleloom.operators.ordering import top_per_group
 from tripleloom.session import shuffle_partitions
+from tripleloom.shipping import ship_library
 from tripleloom.sources.scratch import Staged, stage
 
 _EXACT_IN_FLOATS = 2**53
