@@ -8,6 +8,8 @@ from tests.brute_force import Graph
 from tests.compare import assert_same_rows, frame
 from tripleloom.algorithms import blocks, estimates
 from tripleloom.session import session_with
+from tripleloom.sources import scratch
+from tripleloom.sources.files import Files
 
 
 def cut(spark, edges_per_block: int):
@@ -39,3 +41,13 @@ def test_reach_does_not_depend_on_the_blocks(spark):
     many = estimates.neighbourhood_sizes(*tables(cut(spark, 3000), model))
     assert few.agg(F.min("reach"), F.max("reach") > 300).first() == (1, True)
     assert_same_rows(many, few)
+
+
+def test_betweenness_in_batches_is_exact_and_keeps_no_layer(spark):
+    model = random_graph(9, 30)
+    batched = session_with(spark, {estimates.EDGE_VISITS_PER_BATCH: str(5 * len(model.edges))})
+    with scratch.temporary_scratch(spark):
+        found = estimates.betweenness(*tables(batched, model))
+        assert_same_rows(found, model.betweenness().items())
+        # The pivots, and for two batches in two directions their starts and their credits.
+        assert sum(map(Files(spark).exists, scratch._temporary.get())) == 1 + 2 * 2 * 2
