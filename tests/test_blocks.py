@@ -1,12 +1,14 @@
 """Algorithms in blocks give the same results however the graph is cut, and store little."""
 
 import random
+from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.brute_force import Graph
-from tests.compare import assert_same_rows, frame
-from tripleloom.algorithms import blocks, estimates
+from tests.compare import assert_same_rows, frame, rows_of
+from tripleloom.algorithms import blocks, communities, estimates
 from tripleloom.session import session_with
 from tripleloom.sources import scratch
 from tripleloom.sources.files import Files
@@ -51,3 +53,15 @@ def test_betweenness_in_batches_is_exact_and_keeps_no_layer(spark):
         assert_same_rows(found, model.betweenness().items())
         # The pivots, and for two batches in two directions their starts and their credits.
         assert sum(map(Files(spark).exists, scratch._temporary.get())) == 1 + 2 * 2 * 2
+
+
+def test_turns_are_drawn_by_the_hash_that_spark_gives(spark):
+    ids, expected = np.array(rows_of(spark.range(-3, 50).selectExpr("id", "xxhash64(id, 7L)"))).T
+    assert list(blocks.hashed(np.array([7]), blocks.hashed(ids)).astype(np.int64)) == list(expected)
+
+
+def test_modularity_communities_span_blocks_and_bear_empty_ones(spark):
+    edges = [*combinations(range(3), 2), *combinations(range(3, 6), 2), (2, 3)]
+    _, edges = tables(cut(spark, 3), Graph(range(6), edges).undirected())
+    expected = [(vertex, vertex // 3 * 3, 3) for vertex in range(6)]
+    assert_same_rows(communities.modularity_communities(edges), expected)
