@@ -1,14 +1,14 @@
 """Algorithms in blocks give the same results however the graph is cut, and store little."""
 
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from tests.brute_force import Graph
 from tests.compare import assert_same_rows, frame, rows_of
-from tripleloom.algorithms import blocks, communities, estimates
+from tripleloom.algorithms import blocks, communities, cores, estimates
 from tripleloom.session import session_with
 from tripleloom.sources import scratch
 from tripleloom.sources.files import Files
@@ -65,3 +65,9 @@ def test_modularity_communities_span_blocks_and_bear_empty_ones(spark):
     _, edges = tables(cut(spark, 3), Graph(range(6), edges).undirected())
     expected = [(vertex, vertex // 3 * 3, 3) for vertex in range(6)]
     assert_same_rows(communities.modularity_communities(edges), expected)
+
+
+def test_core_numbers_peel_a_tail_across_blocks_and_stages(spark):
+    model = Graph(range(18), [*combinations(range(6), 2), *pairwise(range(5, 18))]).undirected()
+    found = cores.core_numbers(tables(cut(spark, 15), model)[1])
+    assert_same_rows(found, model.core_numbers().items())

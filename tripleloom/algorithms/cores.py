@@ -1,70 +1,50 @@
 """Core numbers by repeated h-indexes (Montresor, De Pellegrini and Miorandi, 2013)."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tripleloom.algorithms.adjacency import Adjacency, with_self_loops
+from collections.abc import Iterator
 
-# A vertex whose estimate has fallen takes its vote from the old level and gives it to the new one.
-_MOVED_VOTE = "array(struct(before AS level, -1L AS votes), struct(core AS level, 1L AS votes))"
+import numpy as np
+from pyspark.sql import DataFrame
 
-# A tally lists (level, votes) by falling level.
-_UPDATED_TALLY = """
-    sort_array(
-        filter(
-            map_entries(map_zip_with(
-                map_from_entries(own.tally),
-                map_from_entries(news),
-                (level, held, moved) -> zeroifnull(held) + zeroifnull(moved)
-            )),
-            entry -> entry.value > 0
-        ),
-        false
-    )
-"""
+from tripleloom.algorithms.blocks import Arrays, Block, Blocks, list_offsets
 
-# The largest h with h votes at level h or above.
-_H_INDEX = "aggregate(tally, 0L, (h, entry) -> greatest(h, least(h + entry.value, entry.key)))"
+_STEPS_PER_STAGE = 8
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """(id, core) of the vertices of `edges`, which hold both directions of each edge.
 
     A vertex's estimate starts at its degree and falls to the h-index of its neighbours' estimates
-    until none falls any more. Each vertex keeps a tally of how many neighbours are at each level,
-    so only those that changed send, and only those that heard news count again. A graph of M edges
-    has fewer than 2·√M different degrees, which bounds the tally of even the largest hub.
+    until none falls any more. Estimates are small numbers and nothing else travels, so a step
+    usually shuffles less than a byte for each edge.
     """
-    degrees = edges.groupBy("src").count().toDF("id", "core")
-    start = degrees.selectExpr(
-        "*",
-        "CAST(NULL AS BIGINT) AS before",
-        "CAST(array() AS ARRAY<STRUCT<key: BIGINT, value: BIGINT>>) AS tally",
-        "true AS active",
-    )
-    sends = F.expr("active OR id = dst")
-    votes = F.sum("votes").alias("votes")
-    own = F.first("own", ignorenulls=True).alias("own")
-    is_news = F.expr("level IS NOT NULL AND votes <> 0")
-    news = F.collect_list(F.when(is_news, F.struct("level", "votes"))).alias("news")
-
-    with Adjacency(with_self_loops(edges, degrees)) as adjacency:
-
-        def step(state: DataFrame) -> DataFrame:
-            messages = adjacency.send(state, sends).selectExpr(
-                "dst",
-                "if(id = dst, struct(core, tally), NULL) AS own",
-                f"inline_outer(if(id = dst, NULL, {_MOVED_VOTE}))",
-            )
-            return (
-                adjacency.by_receiver(messages, "level", "own")
-                .agg(votes)
-                .groupBy("id")
-                .agg(own, news)
-                .selectExpr("*", f"if(size(news) > 0, {_UPDATED_TALLY}, own.tally) AS tally")
-                .selectExpr("*", f"if(size(news) > 0, {_H_INDEX}, own.core) AS core")
-                .selectExpr("id", "core", "own.core AS before", "tally")
-                .selectExpr("*", "core < before AS active")
-            )
-
-        return adjacency.settle(start, step).select("id", "core")
+    with Blocks(edges.select("src", "dst"), symmetric=True) as blocks:
+        state = blocks.advance(blocks.blank(), _start_at_degrees, measures=["changed"])
+        while state.measured["changed"]:
+            before = state
+            state = blocks.advance(before.rows, *[_fall] * _STEPS_PER_STAGE, measures=["changed"])
+            before.discard()
+        return blocks.unpack(state, "id BIGINT, core BIGINT")
+
+
+def _start_at_degrees(block: Block) -> Iterator[Arrays]:
+    block.measures["changed"] = len(block.ids)
+    return _announce(block, np.bincount(block.receivers, minlength=len(block.ids)))
+
+
+def _fall(block: Block) -> Iterator[Arrays]:
+    """Find the largest h with h neighbours at h or above, from a tally of each vertex's levels."""
+    core, (heard,) = block.state["core"].astype(np.int64), block.heard("core")
+    # A vertex has a slot for every level from its own estimate down to 0.
+    offsets = list_offsets(core + 1)
+    slots = offsets[block.receivers] + np.maximum(core[block.receivers] - heard, 0)
+    votes = list_offsets(np.bincount(slots, minlength=offsets[-1]))
+    at_or_above = votes[1:] - np.repeat(votes[offsets[:-1]], core + 1)
+    levels = np.repeat(offsets[1:] - 1, core + 1) - np.arange(offsets[-1])
+    fall = np.diff(list_offsets(at_or_above < levels)[offsets])
+    block.measures["changed"] = np.count_nonzero(fall)
+    return _announce(block, core - fall)
+
+
+def _announce(block: Block, core: np.ndarray) -> Iterator[Arrays]:
+    block.state = {"core": core.astype(np.min_scalar_type(core.max(initial=0)))}
+    return block.tell(**block.state)
