@@ -1,12 +1,17 @@
 """The jobs write and shuffle no more than their work needs."""
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, frame
 from tripleloom import Dumps
-from tripleloom.changes import feed, triple_store
+from tripleloom.changes import feed, releases, triple_store
 from tripleloom.operators.triples import parse_triples
+from tripleloom.plans import load_set
 from tripleloom.vocabulary import LINKS
 
 
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tables_are_laid_out_as_text_in_a_fraction_of_their_length(spark, awkward_dir, tmp_path):
     tables = Dumps.find(spark, awkward_dir)
     assert_same_rows(tables.as_text(str(tmp_path), [LINKS]).lines(LINKS), tables.lines(LINKS))
@@ -21,3 +26,16 @@ def test_a_changed_release_holds_each_merged_triple_once(spark, awkward_dir, tmp
     merged = triple_store.apply_changes(parse_triples(dumps.lines()).distinct(), changes)
     expected = triple_store.write_release(merged, f"{tmp_path}/merged")
     assert_same_rows(written.lines(), expected.lines())
+
+
+def test_two_imports_are_compared_without_sorting_them(spark, tmp_path):
+    def written(name: str, ends: list[int]) -> load_set.LoadSet:
+        folders = load_set.LoadSet(spark, str(tmp_path / name))
+        rows = frame(spark, [(0, e, "T") for e in ends], "start_id INT, end_id INT, type STRING")
+        for output in load_set.RELATIONSHIP_OUTPUTS:
+            folders.write(output, rows)
+        return folders
+
+    changes = releases.relationship_changes(written("old", [1, 2]), written("new", [2, 3]))
+    assert "Sort" not in plan_of(changes)
+    assert_same_rows(changes, [(0, 1, "T", "delete"), (0, 3, "T", "create")])

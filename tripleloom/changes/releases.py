@@ -37,13 +37,15 @@ def node_changes(before: LoadSet, after: LoadSet) -> DataFrame:
 def relationship_changes(before: LoadSet, after: LoadSet) -> DataFrame:
     """(start_id, end_id, type, action) of the relationships that only one import has, once each."""
     rows = union_all(
-        written.relationships().withColumn("action", F.lit(action))
-        for written, action in ((before, "delete"), (after, "create"))
+        written.relationships().withColumn("is_after", F.lit(is_after))
+        for written, is_after in ((before, False), (after, True))
     )
+    # Flags are aggregated in a hash table. Texts would have both imports sorted, twice.
     sides = rows.groupBy("start_id", "end_id", "type").agg(
-        F.min("action").alias("action"), F.max("action").alias("other")
+        F.bool_and("is_after").alias("only_after"), F.bool_or("is_after").alias("is_after")
     )
-    return sides.where("action = other").drop("other")
+    action = F.expr("if(is_after, 'create', 'delete') AS action")
+    return sides.where("only_after = is_after").select("start_id", "end_id", "type", action)
 
 
 def write_changes(before: LoadSet, after: LoadSet, folder: str) -> DataFrame:
