@@ -1,10 +1,14 @@
 """The jobs write and shuffle no more than their work needs."""
 
+from pathlib import Path
+
 from tests.compare import assert_same_rows, frame
 from tripleloom import Dumps
 from tripleloom.changes import feed, releases, triple_store
+from tripleloom.operators import frames
 from tripleloom.operators.triples import parse_triples
 from tripleloom.plans import load_set
+from tripleloom.streaming.replay import replay_dumps
 from tripleloom.vocabulary import LINKS
 
 
@@ -39,3 +43,21 @@ def test_two_imports_are_compared_without_sorting_them(spark, tmp_path):
     changes = releases.relationship_changes(written("old", [1, 2]), written("new", [2, 3]))
     assert "Sort" not in plan_of(changes)
     assert_same_rows(changes, [(0, 1, "T", "delete"), (0, 3, "T", "create")])
+
+
+def test_copies_are_counted_without_holding_an_input_split(spark):
+    counted = frames.count_copies(frame(spark, zip(["a", None, "b", "a", None]), "text STRING"))
+    assert "Aggregate" not in plan_of(counted).split("Exchange")[1]
+    assert_same_rows(counted, [("a", 2), ("b", 1), (None, 2)])
+
+
+def test_replayed_lines_land_compressed(spark, awkward_dir):
+    dumps, files = Dumps.find(spark, awkward_dir), []
+
+    def job(lines):
+        names = lines.selectExpr("input_file_name() AS name")
+        return names.writeStream.foreachBatch(lambda batch, _: files.extend(batch.collect()))
+
+    replay_dumps(dumps, [LINKS], job, instalments=2)
+    assert len(files) == dumps.lines(LINKS).count()
+    assert {Path(file.name).suffix for file in files} == {".gz"}

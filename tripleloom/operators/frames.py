@@ -6,7 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripleloom.operators.sizes import fixed_partitions
+
 _TASKS_PER_GROUP = 64
+_BYTES_HELD_PER_BYTE_STORED = 8
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -30,6 +33,16 @@ def totals_for(key: str, values: Iterable[str | int], *counts: DataFrame) -> Dat
     return totals(key, one_row.select(F.explode(F.lit(list(values))).alias(key)), *counts)
 
 
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each different row of a stored table with its `count`, where most rows have no copy.
+
+    Combining before the shuffle would save little and hold all rows of an input split at once. So
+    the rows are dealt out first, to a number of tasks that grows with the table.
+    """
+    partitions = fixed_partitions(rows, _BYTES_HELD_PER_BYTE_STORED)
+    return rows.repartition(partitions, *rows.columns).groupBy(rows.columns).count()
+
+
 def task_group() -> Column:
     """A key to group sketches by before their final merge, so that no task merges them all."""
     return F.expr(f"spark_partition_id() div {_TASKS_PER_GROUP} AS task_group")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripleloom.changes.feed import read_feed
 from tripleloom.changes.page_table import PageTable
 from tripleloom.graph import load_graph
-from tripleloom.operators.frames import union_all
+from tripleloom.operators.frames import count_copies, union_all
 from tripleloom.sources.dumps import Dumps, read_vocabulary
 from tripleloom.sources.files import Files
 from tripleloom.sources.scratch import scratch_path
@@ -27,7 +27,7 @@ def stream_ingest_dumps(
     job = DumpIngest(spark, _new_folder(spark, output_dir))
     replay_dumps(Dumps.find(spark, data_dir), DUMPS, job.writer)
     different = union_all(
-        table.read().groupBy(table.columns).count().withColumn("outcome", F.lit(outcome))
+        count_copies(table.read()).withColumn("outcome", F.lit(outcome))
         for outcome, table in (("triple", job.triples), ("quarantined", job.quarantine))
     )
     return different.groupBy("dump", "outcome").agg(

@@ -5,6 +5,7 @@ resumes from its checkpoint, catches up and stops, as it would under a scheduler
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +26,13 @@ def replay_dumps(dumps: Dumps, names: Sequence[str], job: Job, instalments: int
     """Run `job` over the lines of the dumps `names`, which arrive in no particular order."""
     spark, files = dumps.spark, Files(dumps.spark)
     checkpoint = scratch_path(spark, "progress")
-    lines = dumps.lines(*names).withColumn("instalment", F.floor(F.rand(0) * instalments))
+    # With a file open for every folder, a task need not hold its lines to sort them by folder.
+    unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(len(names) * instalments + 1)}
+    lines = replace(dumps, spark=session_with(spark, unsorted)).lines(*names)
+    lines = lines.withColumn("instalment", F.floor(F.rand(0) * instalments))
     with temporary_scratch(spark):
         waiting, inbox = scratch_path(spark, "waiting"), scratch_path(spark, "inbox")
-        lines.write.partitionBy("dump", "instalment").text(waiting)
+        lines.write.partitionBy("dump", "instalment").text(waiting, "gzip")
         for instalment in range(instalments):
             for name in names:
                 _deliver(files, f"{waiting}/dump={name}", instalment, f"{inbox}/{name}")
