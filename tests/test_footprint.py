@@ -1,13 +1,17 @@
 """The jobs write and shuffle no more than their work needs."""
 
+import bz2
 from pathlib import Path
 
+import pytest
+
 from tests.compare import assert_same_rows, frame
 from tripleloom import Dumps
 from tripleloom.changes import feed, releases, triple_store
 from tripleloom.operators import frames
 from tripleloom.operators.triples import parse_triples
 from tripleloom.plans import load_set
+from tripleloom.sources.dumps import write_dumps
 from tripleloom.streaming.replay import replay_dumps
 from tripleloom.vocabulary import LINKS
 
@@ -61,3 +65,13 @@ def test_replayed_lines_land_compressed(spark, awkward_dir):
     replay_dumps(dumps, [LINKS], job, instalments=2)
     assert len(files) == dumps.lines(LINKS).count()
     assert {Path(file.name).suffix for file in files} == {".gz"}
+
+
+@pytest.mark.parametrize("texts", [["é a", "", "# b", "é a"], []], ids=["some", "none"])
+def test_archives_have_small_blocks_and_keep_every_line(spark, tmp_path, texts):
+    written = write_dumps({LINKS: frame(spark, zip(texts), "value STRING")}, str(tmp_path), "bzip2")
+    archives = [part.read_bytes() for part in (tmp_path / LINKS).iterdir()]
+    assert all(archive.startswith(b"BZh1") for archive in archives)
+    assert sorted(bz2.decompress(b"".join(archives)).decode().splitlines()) == sorted(texts)
+    assert_same_rows(written.lines(LINKS).select("value"), zip(texts))
+    assert [entry.name for entry in tmp_path.iterdir() if entry.is_dir()] == [LINKS]

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleloom.functions.ntriples import TRIPLE_FIELDS, triple_line
-from tripleloom.session import concurrently, shuffle_partitions
+from tripleloom.session import concurrently
+from tripleloom.sources.archives import write_bzip2
 from tripleloom.sources.files import Files
 from tripleloom.vocabulary import DEFAULT_VOCABULARY, DUMPS, REDIRECTS, Vocabulary
 
@@ -138,12 +139,11 @@ def write_dumps(
     spark, settings = next(iter(lines.values())).sparkSession, settings or {}
 
     def write(dump: str) -> None:
-        texts = lines[dump].select("value")
+        path = f"{folder}/{settings.get('files', {}).get(dump, dump)}"
         if compression == "bzip2":
-            # This codec costs far more than the shuffle that spreads it evenly.
-            texts = texts.repartition(shuffle_partitions(spark))
-        writer = texts.write.options(**(_GZIP_OPTIONS if compression == "gzip" else {}))
-        writer.text(f"{folder}/{settings.get('files', {}).get(dump, dump)}", compression)
+            return write_bzip2(lines[dump], path)
+        options = _GZIP_OPTIONS if compression == "gzip" else {}
+        lines[dump].select("value").write.options(**options).text(path, compression)
 
     concurrently(spark, *(partial(write, dump) for dump in lines))
     describe_release(spark, folder, vocabulary, settings)
