@@ -10,7 +10,7 @@ from tripleloom import Dumps
 from tripleloom.changes import feed, releases, triple_store
 from tripleloom.operators import frames
 from tripleloom.operators.triples import parse_triples
-from tripleloom.plans import load_set
+from tripleloom.plans import landing, load_set
 from tripleloom.sources.dumps import write_dumps
 from tripleloom.streaming.replay import replay_dumps
 from tripleloom.vocabulary import LINKS
@@ -75,3 +75,8 @@ def test_archives_have_small_blocks_and_keep_every_line(spark, tmp_path, texts):
     assert sorted(bz2.decompress(b"".join(archives)).decode().splitlines()) == sorted(texts)
     assert_same_rows(written.lines(LINKS).select("value"), zip(texts))
     assert [entry.name for entry in tmp_path.iterdir() if entry.is_dir()] == [LINKS]
+
+
+def test_stored_triples_are_counted_without_holding_an_input_split(spark, empty_dir, tmp_path):
+    account = landing.ingest(Dumps.find(spark, empty_dir), str(tmp_path))
+    assert "Aggregate" not in plan_of(account).split("Exchange")[-1]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripleloom.functions.ntriples import MALFORMED, SKIPPED, TRIPLE
 from tripleloom.graph import KnowledgeGraph
-from tripleloom.operators.frames import totals_for, union_all
+from tripleloom.operators.frames import count_copies, totals_for, union_all
 from tripleloom.operators.rules import dump_rule
 from tripleloom.operators.triples import accepted, classify_lines, quarantined
 from tripleloom.session import concurrently
@@ -92,7 +92,5 @@ def ingest(dumps: Dumps, folder: str) -> DataFrame:
         DUMPS,
         line_counts,
         quarantine.groupBy("dump").agg(F.count("*").alias("quarantined")),
-        triples.groupBy(triples.columns)
-        .agg(F.count("*").alias("triples"))
-        .select("dump", "triples", F.lit(1).alias("distinct_triples")),
+        count_copies(triples).selectExpr("dump", "count AS triples", "1 AS distinct_triples"),
     )
