@@ -6,14 +6,14 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same_rows, frame
-from tripleloom import Dumps
+from tripleloom import Dumps, load_graph
 from tripleloom.changes import feed, releases, triple_store
 from tripleloom.operators import frames
 from tripleloom.operators.triples import parse_triples
-from tripleloom.plans import landing, load_set
+from tripleloom.plans import landing, load_set, reconcile
 from tripleloom.sources.dumps import write_dumps
 from tripleloom.streaming.replay import replay_dumps
-from tripleloom.vocabulary import LINKS
+from tripleloom.vocabulary import LINKS, PAGE_LINK
 
 
 def plan_of(rows) -> str:
@@ -80,3 +80,10 @@ def test_archives_have_small_blocks_and_keep_every_line(spark, tmp_path, texts):
 def test_stored_triples_are_counted_without_holding_an_input_split(spark, empty_dir, tmp_path):
     account = landing.ingest(Dumps.find(spark, empty_dir), str(tmp_path))
     assert "Aggregate" not in plan_of(account).split("Exchange")[-1]
+
+
+def test_a_looked_up_end_is_not_shuffled_again(strained, awkward_dir):
+    graph = load_graph(strained, awkward_dir)
+    pairs = frame(strained, [("a", "b")], "start_uri STRING, end_uri STRING")
+    plan = plan_of(reconcile._with_outcome(pairs, PAGE_LINK, graph).select("outcome"))
+    assert "end_uri" not in plan[: plan.index("Exchange hashpartitioning(start_uri")]

@@ -208,7 +208,7 @@ def _load_set(spark: SparkSession, output_dir: str | None) -> LoadSet:
 
 @contextmanager
 def _text_dumps(
-    spark: SparkSession, data_dir: str, names: Sequence[str] = DUMPS, compression: str = "none"
+    spark: SparkSession, data_dir: str, names: Sequence[str] = DUMPS, compression: str = "gzip"
 ) -> Iterator[Dumps]:
     with temporary_scratch(spark):
         yield Dumps.find(spark, data_dir).as_text(scratch_path(spark, "dumps"), names, compression)

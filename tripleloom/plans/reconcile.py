@@ -96,8 +96,11 @@ def line_fates(landed: LandedDumps, graph: KnowledgeGraph) -> DataFrame:
     for dump, page in ((WIKI, "object"), (LABELS, "subject")):
         fates.append(graph.fold(with_fate(dump), page).select("dump", of_value.alias("fate")))
     for kind in RELATIONSHIP_KINDS:
-        pairs = _with_outcome(with_fate(kind.dump).withColumns(stated_ends(kind)), kind, graph)
-        fates.append(pairs.selectExpr("dump", "coalesce(fate, outcome) AS fate"))
+        lines = with_fate(kind.dump)
+        fates.append(lines.where("fate IS NOT NULL").select("dump", "fate"))
+        undecided = lines.where("fate IS NULL").withColumns(stated_ends(kind)).select(*ENDS)
+        outcomes = _with_outcome(undecided, kind, graph)
+        fates.append(outcomes.select(F.lit(kind.dump), "outcome").toDF("dump", "fate"))
     return union_all(fates).groupBy("dump", "fate").agg(F.count("*").alias("line_count"))
 
 
@@ -106,8 +109,10 @@ def _with_outcome(pairs: DataFrame, kind: RelationshipKind, graph: KnowledgeGrap
     pages = (end for end, label in zip(ENDS, kind.labels, strict=True) if label == PAGE)
     folded = graph.fold(pairs.withColumn("was_loop", F.expr("start_uri = end_uri")), *pages)
     within_a_page = F.lit(kind == PAGE_LINK) & F.expr("start_uri = end_uri AND NOT was_loop")
-    outcome = F.when(within_a_page, FOLDED).when(F.expr("has_start AND has_end"), USED)
-    return graph.mark_known_ends(kind, folded).withColumn("outcome", outcome.otherwise("dangling"))
+    # With this decided first, neither end has to travel further than its own lookup.
+    marked = graph.mark_known_ends(kind, folded.withColumn("within_a_page", within_a_page))
+    outcome = F.when(F.col("within_a_page"), FOLDED).when(F.expr("has_start AND has_end"), USED)
+    return marked.withColumn("outcome", outcome.otherwise("dangling"))
 
 
 def _fate(dump: str, vocabulary: Vocabulary) -> Column:
