@@ -71,3 +71,9 @@ def test_core_numbers_peel_a_tail_across_blocks_and_stages(spark):
     model = Graph(range(18), [*combinations(range(6), 2), *pairwise(range(5, 18))]).undirected()
     found = cores.core_numbers(tables(cut(spark, 15), model)[1])
     assert_same_rows(found, model.core_numbers().items())
+
+
+def test_labels_spread_across_blocks(spark):
+    model = random_graph(40, 70).undirected()
+    expected = [pair for pair in model.propagated_labels().items() if model.after[pair[0]]]
+    assert_same_rows(communities.propagate_labels(tables(cut(spark, 40), model)[1]), expected)
