@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows, frame
 from tripleloom import Dumps, load_graph
 from tripleloom.changes import feed, releases, triple_store
 from tripleloom.operators import frames
+from tripleloom.operators.screening import KeySet
 from tripleloom.operators.triples import parse_triples
 from tripleloom.plans import landing, load_set, reconcile
 from tripleloom.sources.dumps import write_dumps
@@ -87,3 +88,11 @@ def test_a_looked_up_end_is_not_shuffled_again(strained, awkward_dir):
     pairs = frame(strained, [("a", "b")], "start_uri STRING, end_uri STRING")
     plan = plan_of(reconcile._with_outcome(pairs, PAGE_LINK, graph).select("outcome"))
     assert "end_uri" not in plan[: plan.index("Exchange hashpartitioning(start_uri")]
+
+
+def test_suspects_are_marked_where_they_lie(strained):
+    keys, rows = strained.range(0, 2000, 20), strained.range(2000).toDF("other")
+    marked = KeySet(keys, "id").mark_suspects(rows, "other", "is_suspect")
+    assert "hashpartitioning(other" not in plan_of(marked) and marked.count() == 2000
+    assert marked.where("is_suspect AND other % 20 = 0").count() == 100
+    assert marked.where("is_suspect").count() < 160

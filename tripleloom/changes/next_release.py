@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripleloom.changes.feed import ADD
+from tripleloom.changes.feed import ADD, TRIPLE_KEY
 from tripleloom.changes.page_table import KEEP, PageTable
 from tripleloom.changes.triple_store import apply_changes, latest_changes, triple_identity
 from tripleloom.graph import KnowledgeGraph
@@ -13,6 +13,7 @@ from tripleloom.operators.frames import union_all
 from tripleloom.operators.pages import label_title
 from tripleloom.operators.relationships import ENDS, stated_ends
 from tripleloom.operators.rules import taken_from
+from tripleloom.operators.screening import KeySet
 from tripleloom.operators.skew import salted_join, salted_joins
 from tripleloom.session import concurrently
 from tripleloom.sources.files import Files
@@ -57,9 +58,14 @@ def relationship_delta(release: DataFrame, changes: DataFrame, vocabulary: Vocab
     """The relationships that `changes` to the `release`'s triples create or delete (`action`).
 
     That includes those whose triple stayed while one of their ends appeared or vanished. Both
-    releases are resolved together, so each stated pair is looked up once.
+    releases are resolved together. Filters of hashes spare nearly all triples that no change
+    touches, itself or at an end, every shuffle.
     """
-    triples = stage(_before_and_after(release, changes), partition_by="dump")
+    decided = latest_changes(changes, [triple_identity()])
+    decisions = stage(decided.select("triple", (F.col("op") == ADD).alias("after")))
+    triples = _before_and_after(stage(release.select(*TRIPLE_KEY)), decisions)
+    pair = F.xxhash64("subject", "object").alias("pair")
+    edited = KeySet(decisions.select("triple.*").select(pair), "pair")
     presence = [F.bool_or(time).alias(time) for time in ("before", "after")]
     gives_title = taken_from(LABELS, vocabulary) & label_title(vocabulary).isNotNull()
     makes_node = {
@@ -72,17 +78,22 @@ def relationship_delta(release: DataFrame, changes: DataFrame, vocabulary: Vocab
         return label, stage(triples.where(makes_node[label]).groupBy(_node_uri()).agg(*presence))
 
     nodes = dict(concurrently(triples.sparkSession, *(partial(nodes_of, x) for x in makes_node)))
+    came_or_went = {x: KeySet(rows.where("before <> after"), "uri") for x, rows in nodes.items()}
     existed = F.expr("before AND start_before AND end_before")
     exists = F.expr("after AND start_after AND end_after")
 
     def differences(kind: RelationshipKind) -> DataFrame:
         stated = triples.where(taken_from(kind.dump, vocabulary)).withColumns(stated_ends(kind))
+        marked = edited.mark_suspects(stated.select("*", pair), "pair", "is_edited")
+        for end, label in zip(ENDS, kind.labels, strict=True):
+            marked = came_or_went[label].mark_suspects(marked, end, f"{end}_changed")
+        touched = marked.where("is_edited OR start_uri_changed OR end_uri_changed")
         ends = {
             f"{side}_uri": nodes[label].toDF(f"{side}_uri", f"{side}_before", f"{side}_after")
             for side, label in zip(("start", "end"), kind.labels, strict=True)
         }
         return (
-            salted_joins(stated, ends)
+            salted_joins(stage(touched.select(*ENDS, "before", "after")), ends)
             .withColumns({"before": existed, "after": exists})
             .groupBy(*ENDS)
             .agg(*presence)
@@ -95,7 +106,8 @@ def relationship_delta(release: DataFrame, changes: DataFrame, vocabulary: Vocab
             )
         )
 
-    return union_all(map(differences, RELATIONSHIP_KINDS))
+    by_kind = (partial(differences, kind) for kind in RELATIONSHIP_KINDS)
+    return union_all(concurrently(triples.sparkSession, *by_kind))
 
 
 def write_delta(delta: DataFrame, folder: str) -> DataFrame:
@@ -116,11 +128,11 @@ def _node_uri() -> Column:
     return F.when(F.col("dump") == LABELS, F.col("subject")).otherwise(F.col("object")).alias("uri")
 
 
-def _before_and_after(release: DataFrame, changes: DataFrame) -> DataFrame:
+def _before_and_after(release: DataFrame, decisions: DataFrame) -> DataFrame:
     """The triples of both releases, repeats included, with the flags `before` and `after`."""
-    decided = latest_changes(changes, [triple_identity()])
-    decisions = stage(decided.select("triple", (F.col("op") == ADD).alias("after")))
-    released = salted_join(release.select(triple_identity()), decisions, "triple", "left")
-    return released.selectExpr("triple.*", "true AS before", "after IS NOT FALSE AS after").union(
+    suspects, unedited = KeySet(decisions, "triple").split(release.select(triple_identity()))
+    released = salted_join(stage(suspects), decisions, "triple", "left")
+    edited = released.selectExpr("triple.*", "true AS before", "after IS NOT FALSE AS after").union(
         decisions.where("after").selectExpr("triple.*", "false AS before", "after")
     )
+    return stage(edited).union(unedited.selectExpr("triple.*", "true AS before", "true AS after"))

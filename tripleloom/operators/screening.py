@@ -44,13 +44,25 @@ class KeySet:
         """
         if not self._is_screened:
             return rows, rows.limit(0)
-        word, bits = self._marks(F.col(self._on))
-        screen = self._keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-        word, bits = self._marks(rows[self._on])
-        passes = (screen["word"] == word) & (screen["bits"].bitwiseAND(bits) == bits)
-        screen = F.broadcast(screen)
+        screen, passes = self._screen(rows[self._on])
         return rows.join(screen, passes, "left_semi"), rows.join(screen, passes, "left_anti")
 
+    def mark_suspects(self, rows: DataFrame, on: str, name: str) -> DataFrame:
+        """Add the column `name`: whether the column `on` may be in the set. Nothing is shuffled."""
+        if not self._is_screened:
+            return rows.withColumn(name, F.lit(True))
+        screen, passes = self._screen(F.col(on))
+        marked = rows.join(screen, passes, "left")
+        return marked.select(*rows.columns, F.col("_word").isNotNull().alias(name))
+
+    def _screen(self, key: Column) -> tuple[DataFrame, Column]:
+        """The filter, and the condition under which `key` passes one of its rows."""
+        word, bits = self._marks(F.col(self._on))
+        screen = self._keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        word, bits = self._marks(key)
+        passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+        return F.broadcast(screen), passes
+
     def _joined(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(self._keys, rows[self._on] == self._keys[self._on], how)
 
