@@ -11,7 +11,7 @@ from tripleloom.changes import feed, releases, triple_store
 from tripleloom.operators import frames
 from tripleloom.operators.screening import KeySet
 from tripleloom.operators.triples import parse_triples
-from tripleloom.plans import landing, load_set, reconcile
+from tripleloom.plans import landing, load_set, queries, reconcile
 from tripleloom.sources.dumps import write_dumps
 from tripleloom.streaming.replay import replay_dumps
 from tripleloom.vocabulary import LINKS, PAGE_LINK
@@ -96,3 +96,27 @@ def test_suspects_are_marked_where_they_lie(strained):
     assert "hashpartitioning(other" not in plan_of(marked) and marked.count() == 2000
     assert marked.where("is_suspect AND other % 20 = 0").count() == 100
     assert marked.where("is_suspect").count() < 160
+
+
+def suffixes_read_by(query, spark, data_dir: str, monkeypatch) -> set[str]:
+    """The kinds of file that `query` hands to its import, which is stopped before it starts."""
+    run = queries.Importer.run
+
+    class Stopped(Exception):
+        pass
+
+    def stop(job, *arguments, **options):
+        if job.spark is not own_session:
+            return run(job, *arguments, **options)
+        raise Stopped({Path(name).suffix for name in job.dumps.lines().inputFiles()})
+
+    own_session = spark.newSession()
+    monkeypatch.setattr(queries.Importer, "run", stop)
+    with pytest.raises(Stopped) as stopped:
+        query(own_session, data_dir)
+    return stopped.value.args[0]
+
+
+def test_a_folding_import_reads_compressed_text(spark, empty_dir, monkeypatch):
+    read = suffixes_read_by(queries.import_folding_redirects, spark, empty_dir, monkeypatch)
+    assert read == {".gz"}
