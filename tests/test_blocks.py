@@ -4,11 +4,13 @@ import random
 from itertools import combinations, pairwise
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import Graph
 from tests.compare import assert_same_rows, frame, rows_of
-from tripleloom.algorithms import blocks, communities, cores, estimates
+from tripleloom.algorithms import blocks, communities, cores, estimates, ranking
+from tripleloom.operators import skew
 from tripleloom.session import session_with
 from tripleloom.sources import scratch
 from tripleloom.sources.files import Files
@@ -77,3 +79,14 @@ def test_labels_spread_across_blocks(spark):
     model = random_graph(40, 70).undirected()
     expected = [pair for pair in model.propagated_labels().items() if model.after[pair[0]]]
     assert_same_rows(communities.propagate_labels(tables(cut(spark, 40), model)[1]), expected)
+
+
+@pytest.mark.parametrize("tile", [1000, 40], ids=["all small", "one large"])
+def test_separate_graphs_are_ranked_alike_whatever_their_size(spark, tile):
+    session = session_with(spark, {skew.ROWS_PER_TILE: str(tile)})
+    models = list(enumerate([random_graph(30, 60), random_graph(6, 8), random_graph(3, 0)]))
+    vertices = frame(session, [(g, v) for g, m in models for v in m.vertices], "g INT, id BIGINT")
+    edges = [(g, *edge) for g, model in models for edge in model.edges]
+    edges = frame(session, edges, "g INT, src BIGINT, dst BIGINT")
+    expected = [(g, *pair) for g, m in models for pair in m.page_rank(set(m.vertices)).items()]
+    assert_same_rows(ranking.separate_page_ranks(vertices, edges, "g"), expected)

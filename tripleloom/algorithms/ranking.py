@@ -2,13 +2,18 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.algorithms.adjacency import STEPS_PER_STAGE, Adjacency, reversed_edges
-from tripleloom.operators.frames import totals
-from tripleloom.operators.skew import salted_join
-from tripleloom.sources.scratch import Staged
+from tripleloom.operators.frames import totals, union_all
+from tripleloom.operators.skew import rows_per_tile, salted_join
+from tripleloom.shipping import ship_library
+from tripleloom.sources.scratch import Staged, stage
 
 # The vertex that collects what is not handed along a link. Real ids are never negative.
 _POOL = -1
@@ -71,6 +76,57 @@ def random_walk_scores(
     return scored.select(*within, "id", *scores)
 
 
+def separate_page_ranks(
+    vertices: DataFrame, edges: DataFrame, graph: str, steps: int = 20, damping: float = 0.85
+) -> DataFrame:
+    """(`graph`, id, score): PageRank in each of the graphs that the column `graph` tells apart.
+
+    Graphs that fit a tile are dealt out to tasks, and take all their steps after that one shuffle.
+    The larger ones are left to `random_walk_scores`.
+    """
+    spark = edges.sparkSession
+    ship_library(spark)
+    rows = union_all([vertices.select(graph, "id"), edges.selectExpr(graph, "src AS id", "dst")])
+    counts = rows.groupBy(graph).agg(F.count("*").alias("size"), F.count("dst").alias("edges"))
+    is_large = F.col("size") > rows_per_tile(spark)
+    sizes = Staged(counts, large=F.count_if(is_large), total=F.sum("size"))
+    large = sizes.rows.where(is_large).selectExpr(graph, "1 / (size - edges) AS score")
+
+    small = salted_join(rows, large, graph, "left_anti") if sizes.measured["large"] else rows
+    bundles = (sizes.measured["total"] or 0) // rows_per_tile(spark) + 1
+    schema = vertices.select(graph, "id", F.lit(0.0).alias("score")).schema
+    scores = (
+        small.withColumn("bundle", F.pmod(F.xxhash64(graph), F.lit(bundles)))
+        .groupBy("bundle")
+        .applyInArrow(lambda bundle: _rank_bundle(bundle, graph, steps, damping), schema)
+    )
+    if not sizes.measured["large"]:
+        return scores
+    members = stage(salted_join(vertices.select(graph, "id"), large, graph))
+    inner = stage(salted_join(edges, large, graph, "left_semi"))
+    spread = random_walk_scores(members, inner, ["score"], [graph], steps, damping)
+    return scores.unionByName(spread)
+
+
+def _rank_bundle(rows: pa.Table, graph: str, steps: int, damping: float) -> pa.Table:
+    """Score some whole graphs. Rows with a `dst` are their edges, and the others their vertices."""
+    is_edge = rows["dst"].is_valid()
+    edges, vertices = rows.filter(is_edge), rows.filter(pc.invert(is_edge)).select([graph, "id"])
+
+    def keys(table: pa.Table, vertex: str) -> pd.MultiIndex:
+        return pd.MultiIndex.from_arrays([table[graph].to_numpy(), table[vertex].to_numpy()])
+
+    index = keys(vertices, "id")
+    src, dst = (index.get_indexer(keys(edges, end)) for end in ("id", "dst"))
+    graphs, links = index.codes[0], np.bincount(src, minlength=len(index))
+    score = evenly = 1 / np.bincount(graphs)[graphs]
+    for _ in range(steps):
+        received = np.bincount(dst, score[src] / links[src], minlength=len(index))
+        pooled = np.bincount(graphs, score * (links == 0))[graphs]
+        score = damping * received + (damping * pooled + 1 - damping) * evenly
+    return vertices.append_column("score", pa.array(score))
+
+
 def _moves(vertices: DataFrame, edges: DataFrame, within: Sequence[str]) -> Staged:
     """Every edge, and one to the pool from each dead end, with the `share` of score it carries."""
     key = [*within, "src"]
