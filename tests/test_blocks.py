@@ -81,6 +81,14 @@ def test_labels_spread_across_blocks(spark):
     assert_same_rows(communities.propagate_labels(tables(cut(spark, 40), model)[1]), expected)
 
 
+def test_a_walk_restarts_at_its_seeds_across_blocks(spark):
+    model, seeds = random_graph(40, 70), {0, 7, 39}
+    vertices, edges = tables(cut(spark, 20), model)
+    restarts = vertices.withColumn("score", F.col("id").isin(seeds).cast("int") / len(seeds))
+    found = ranking.random_walk_scores(restarts, edges, ["score"])
+    assert_same_rows(found, model.page_rank(seeds).items())
+
+
 @pytest.mark.parametrize("tile", [1000, 40], ids=["all small", "one large"])
 def test_separate_graphs_are_ranked_alike_whatever_their_size(spark, tile):
     session = session_with(spark, {skew.ROWS_PER_TILE: str(tile)})

@@ -1,6 +1,7 @@
 """Importance from links: PageRank in its variants, and hubs and authorities."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.algorithms.adjacency import STEPS_PER_STAGE, Adjacency, reversed_edges
+from tripleloom.algorithms.blocks import Arrays, Block, Blocks
 from tripleloom.operators.frames import totals, union_all
 from tripleloom.operators.skew import rows_per_tile, salted_join
 from tripleloom.shipping import ship_library
@@ -17,6 +19,7 @@ from tripleloom.sources.scratch import Staged, stage
 
 # The vertex that collects what is not handed along a link. Real ids are never negative.
 _POOL = -1
+_BLOCK_STEPS_PER_STAGE = 11
 
 
 def random_walk_scores(
@@ -33,10 +36,12 @@ def random_walk_scores(
     starts, where it restarts, and where it goes from a dead end. The result has the same columns,
     holding the scores. `within` names the columns that tell the graphs apart.
 
-    A vertex's score is what it got along links plus its restart share of a pool. The pool is kept
-    as one more vertex, with edges for where its shares go next. A step is then one join and one
-    aggregation, and needs no total to be gathered and handed back.
+    A vertex's score is what it got along links plus its restart share of a pool. With several
+    graphs, each pool is kept as one more vertex, with edges for where its shares go next. A step is
+    then one join and one aggregation, and needs no total to be gathered and handed back.
     """
+    if not within:
+        return _walk_in_blocks(vertices, edges, restarts, steps, damping)
     staged_moves = _moves(vertices, edges, within)
     moves = staged_moves.rows
     pools = vertices.select(*within, F.lit(_POOL).cast("bigint").alias("id")).distinct()
@@ -66,16 +71,61 @@ def random_walk_scores(
     linked = held.withColumnsRenamed({name: f"_linked_{name}" for name in restarts})
     scored = vertices.join(linked, [*within, "id"], "left")
     pooled = held.where(F.col("id") == _POOL).drop("id")
-    if within:
-        renamed = pooled.withColumnsRenamed({name: f"_pooled_{name}" for name in restarts})
-        scored = salted_join(scored, renamed, within)
-        pool = {name: F.col(f"_pooled_{name}") for name in restarts}
-    else:
-        pool = pooled.first() or dict.fromkeys(restarts, 0.0)
+    renamed = pooled.withColumnsRenamed({name: f"_pooled_{name}" for name in restarts})
+    scored = salted_join(scored, renamed, within)
+    pool = {name: F.col(f"_pooled_{name}") for name in restarts}
     scores = ((F.zeroifnull(f"_linked_{n}") + F.col(n) * pool[n]).alias(n) for n in restarts)
     return scored.select(*within, "id", *scores)
 
 
+def _walk_in_blocks(
+    vertices: DataFrame, edges: DataFrame, restarts: Sequence[str], steps: int, damping: float
+) -> DataFrame:
+    """The walk on one graph. Edges lie with their starts, so shares are added up before they go."""
+    hand_on = partial(_hand_on, names=restarts, damping=damping)
+    walk = [*[hand_on] * steps, partial(_take_in, names=restarts, damping=damping)]
+    with Blocks(reversed_edges(edges.select("src", "dst"))) as blocks:
+        state, staged = blocks.pack(vertices.select("id", *restarts)), None
+        for done in range(0, len(walk), _BLOCK_STEPS_PER_STAGE):
+            before, staged = staged, blocks.advance(state, *walk[done:][:_BLOCK_STEPS_PER_STAGE])
+            state = staged.rows
+            if before:
+                before.discard()
+        return blocks.unpack(staged, ", ".join(["id BIGINT", *(f"{n} DOUBLE" for n in restarts)]))
+
+
+def _scores(block: Block, names: Sequence[str], damping: float) -> Arrays:
+    """The scores that follow from the mail and the restart shares; at first, just those shares."""
+    received = {name: np.zeros(len(block.ids)) for name in names}
+    pools = []
+    for message, route in zip(block.mail(), block.routes, strict=False):
+        pools.append(message["_pools"])
+        for name in names:
+            received[name][route] += message[name]
+    if not pools:
+        return {name: block.state[name] for name in names}
+    restarted = damping * np.sum(pools, axis=0) + 1 - damping
+    scores = {name: block.state[name] * pool for name, pool in zip(names, restarted, strict=True)}
+    linked = np.searchsorted(block.state["id"], block.ids)
+    for name in names:
+        scores[name][linked] += damping * received[name]
+    return scores
+
+
+def _take_in(block: Block, names: Sequence[str], damping: float) -> None:
+    block.state |= _scores(block, names, damping)
+
+
+def _hand_on(block: Block, names: Sequence[str], damping: float) -> Iterator[Arrays]:
+    """Send each block the sums for its vertices, and the total that this one's dead ends hold."""
+    scores, linked = _scores(block, names, damping), np.searchsorted(block.state["id"], block.ids)
+    links = np.bincount(linked[block.receivers], minlength=len(block.state["id"]))
+    pools = np.array([scores[name][links == 0].sum() for name in names])
+    shares = {name: (scores[name] / np.maximum(links, 1))[linked] for name in names}
+    for ends, starts in block.inbound():
+        yield {"_pools": pools} | {name: np.bincount(ends, shares[name][starts]) for name in names}
+
+
 def separate_page_ranks(
     vertices: DataFrame, edges: DataFrame, graph: str, steps: int = 20, damping: float = 0.85
 ) -> DataFrame:
