@@ -120,3 +120,7 @@ def suffixes_read_by(query, spark, data_dir: str, monkeypatch) -> set[str]:
 def test_a_folding_import_reads_compressed_text(spark, empty_dir, monkeypatch):
     read = suffixes_read_by(queries.import_folding_redirects, spark, empty_dir, monkeypatch)
     assert read == {".gz"}
+
+
+def test_an_import_for_merged_files_reads_compressed_text(spark, empty_dir, monkeypatch):
+    assert suffixes_read_by(queries.export_merged_files, spark, empty_dir, monkeypatch) == {".gz"}
