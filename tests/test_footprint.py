@@ -124,3 +124,7 @@ def test_a_folding_import_reads_compressed_text(spark, empty_dir, monkeypatch):
 
 def test_an_import_for_merged_files_reads_compressed_text(spark, empty_dir, monkeypatch):
     assert suffixes_read_by(queries.export_merged_files, spark, empty_dir, monkeypatch) == {".gz"}
+
+
+def test_the_whole_import_reads_compressed_text(spark, empty_dir, monkeypatch):
+    assert suffixes_read_by(queries.import_graph, spark, empty_dir, monkeypatch) == {".gz"}
