@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.compare import assert_same_rows, frame
+from tests.compare import assert_same_rows, defined, frame
 from tripleloom import Dumps, load_graph
 from tripleloom.changes import feed, releases, triple_store
+from tripleloom.learning import classifier
 from tripleloom.operators import frames
 from tripleloom.operators.screening import KeySet
 from tripleloom.operators.triples import parse_triples
@@ -98,6 +99,14 @@ def test_suspects_are_marked_where_they_lie(strained):
     assert marked.where("is_suspect").count() < 160
 
 
+def test_votes_meet_at_their_page_before_they_become_wide_rows(strained):
+    labels = frame(strained, [(1, 0), (2, None)], "page BIGINT, label INT")
+    traits = frame(strained, [(1, 9, 0), (2, 9, 0)], "page BIGINT, trait BIGINT, kind INT")
+    features = classifier._vote_features(labels, traits, kinds=1, classes=2)
+    assert "Exchange" not in plan_of(features).split("HashAggregate(keys=[page")[1]
+    assert_same_rows(features, [(1, 0, 0.0, 0.0), (2, None, 0.5, 0.0)])
+
+
 def suffixes_read_by(query, spark, data_dir: str, monkeypatch) -> set[str]:
     """The kinds of file that `query` hands to its import, which is stopped before it starts."""
     run = queries.Importer.run

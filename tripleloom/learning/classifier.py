@@ -14,7 +14,7 @@ from tripleloom.graph import KnowledgeGraph
 from tripleloom.learning import traits
 from tripleloom.learning.holdout import Evaluation, is_held_out
 from tripleloom.learning.traits import TRAIT, exact_sum
-from tripleloom.operators.skew import salted_join, salted_joins
+from tripleloom.operators.skew import Tiling, salted_join, salted_joins
 from tripleloom.sources.scratch import Staged, stage
 
 TOP_CLASSES = ("Person", "Place", "Work", "Organisation", "Species", "Event")
@@ -69,7 +69,9 @@ def _vote_features(
         f"share_{c}": (F.col(f"for_{c}") - label.eqNullSafe(c).cast("int")) / (others + 1)
         for c in range(classes)
     }
-    heard = salted_join(voters, tallies, TRAIT).where(others > 0).withColumns(shares)
+    heard = salted_join(voters, tallies, TRAIT).where(others > 0).drop("trait")
+    # The join scatters a page's traits. Combined where they lie, each would become a wide row.
+    heard = Tiling.for_lookup(voters, "page").gather(heard).withColumns(shares)
     means = []
     for kind in range(kinds):
         of_kind = F.col("kind") == kind

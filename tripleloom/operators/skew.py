@@ -123,6 +123,10 @@ class Tiling:
             return left.join(right, self.keys, how)
         return self.left(left).join(self.right(right), self.join_keys, how).drop(_TILE)
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each tile's rows together, so that a grouping by the keys combines all of them."""
+        return self.left(rows).repartition(*self.join_keys).drop(_TILE)
+
     def _pick(self, rows: DataFrame, choices: Column) -> Column:
         """A number below `choices` that spreads even identical rows, by their partition.
 
