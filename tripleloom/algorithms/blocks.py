@@ -11,10 +11,11 @@ its block, so that of a hub is larger by eight bytes for each of them.
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from decimal import Decimal
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -30,6 +31,7 @@ _EDGES_WORTH_A_TASK = 250_000
 # The `sender` of the row in which a block keeps its own state.
 _STATE = -1
 _PARCEL_SCHEMA = "block INT, sender INT, data BINARY"
+_LAYOUT_SCHEMA = "block INT, vertices BINARY, edges BINARY"
 # Every shuffle must match the cached edges', and is of no use once its step has been staged.
 _STEP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
@@ -72,6 +74,15 @@ class Block:
     def _edges(self) -> Arrays:
         return _decoded(self._layout["edges"][0])
 
+    @cached_property
+    def number(self) -> int:
+        return self._layout["block"][0].as_py()
+
+    @cached_property
+    def degrees(self) -> np.ndarray:
+        """The number of edges into each vertex."""
+        return np.bincount(self.receivers, minlength=len(self.ids))
+
     @property
     def ids(self) -> np.ndarray:
         """The block's vertices in ascending order."""
@@ -120,9 +131,10 @@ Step = Callable[[Block], Iterable[Arrays] | None]
 class Blocks:
     """(src, dst) edges, with their `weight` if they have one, cached by the block of `dst`.
 
-    Pass `symmetric` if they hold both directions. `work` is the number of edges with one value each
-    that a step is worth, if it is more than there are. A lost cache block is rebuilt from the edge
-    table, and state is staged. Use as a context manager.
+    Pass `symmetric` if they hold both directions; a row without `src` then adds just a vertex.
+    `work` is the number of edges with one value each that a step is worth, if it is more than there
+    are. A lost cache block is rebuilt from the edge table, and state is staged. Use as a context
+    manager.
     """
 
     def __init__(self, edges: DataFrame, symmetric: bool = False, work: int | None = None):
@@ -173,16 +185,41 @@ class Blocks:
         state = self._after(state, steps[-1], measures)
         return Staged(state, **{name: F.sum(name) for name in measures})
 
-    def unpack(self, staged: Staged, schema: str) -> DataFrame:
-        """A row per vertex, in the session of the edges. `schema` names `id` and state arrays."""
+    def move(self, state: DataFrame, *steps: Step) -> Staged:
+        """Take `steps`, and lay a symmetric graph out anew, each vertex in the block of its `home`.
+
+        The last step but one tells each vertex's `id` and `home`, and the last sends nothing. All
+        state is then one entry per vertex, and moves along. Weights do not. Keep the result for
+        as long as the blocks are in use.
+        """
+        count = self._count
+        for step in (*steps[:-1], partial(_send_home, last=steps[-1])):
+            state = self._after(state, step, ())
+        arrived = self._placed(state).groupBy("block")
+        schema = f"{_LAYOUT_SCHEMA}, sender INT, data BINARY"
+        moved = Staged(arrived.applyInArrow(lambda own: _settled(own, count), schema))
+        self._layout.unpersist()
+        self._layout = self._placed(moved.rows.drop("sender", "data")).sortWithinPartitions("block")
+        self._layout.persist().count()
+        return moved
+
+    def unpack(self, staged: Staged, schema: str, *steps: Step) -> DataFrame:
+        """A row per vertex, in the session of the edges. `schema` names `id` and state arrays.
+
+        Any `steps` are taken first, and their state is not staged.
+        """
         fields = to_arrow_schema(StructType.fromDDL(schema))
 
         def rows(parcels: pa.Table, layout: pa.Table) -> pa.Table:
             block = Block(layout, parcels)
+            if steps:
+                steps[-1](block)
             columns = {"id": block.ids} | block.state
-            return pa.table({name: columns[name] for name in fields.names}).cast(fields)
+            return pa.table({name: _column(columns[name]) for name in fields.names}).cast(fields)
 
-        state = staged.rows.where(F.col("sender") == _STATE)
+        state = staged.rows if steps else staged.rows.where(F.col("sender") == _STATE)
+        for step in steps[:-1]:
+            state = self._after(state, step, ())
         return Staged(self._in_blocks(state, rows, schema), read_in=self._spark).rows
 
     def _after(self, state: DataFrame, step: Step, measures: Sequence[str]) -> DataFrame:
@@ -212,9 +249,7 @@ class Blocks:
         peer = F.when(F.col("src").isNotNull(), self._block_of("src"))
         peer = peer if symmetric else F.coalesce(peer, "peer")
         by_block = self._placed(rows).withColumn("peer", peer).groupBy("block")
-        return by_block.applyInArrow(
-            lambda own: _layout(own, count, symmetric), "block INT, vertices BINARY, edges BINARY"
-        )
+        return by_block.applyInArrow(lambda own: _layout(own, count, symmetric), _LAYOUT_SCHEMA)
 
     def _with_blocks(self, rows: DataFrame) -> DataFrame:
         """Add the `block` of each `id`, and a row without one to each block, so none is missing."""
@@ -263,11 +298,11 @@ def _layout(rows: pa.Table, count: int, symmetric: bool) -> pa.Table:
     """One block's row. A route lists its vertices by id, so both of its ends number them alike."""
     number, rows = rows["block"][:1], rows.filter(rows["id"].is_valid())
     ids, own = np.unique(rows["id"].to_numpy(), return_inverse=True)
-    peers, size = rows["peer"].to_numpy().astype(np.int64), max(len(ids), 1)
+    peers, size = rows["peer"].fill_null(0).to_numpy().astype(np.int64), max(len(ids), 1)
     is_inbound = rows["src"].is_valid().to_numpy()
     keys, later_blocks = peers * size + own, np.arange(1, count) * size
 
-    routes = np.sort(keys if symmetric else keys[~is_inbound])
+    routes = np.sort(keys[is_inbound if symmetric else ~is_inbound])
     routes = routes[run_starts(routes)]
     vertices = {
         "ids": ids.astype(np.int64),
@@ -288,6 +323,34 @@ def _layout(rows: pa.Table, count: int, symmetric: bool) -> pa.Table:
     return pa.table({"block": number, "vertices": [_encoded(vertices)], "edges": [_encoded(edges)]})
 
 
+def _send_home(block: Block, last: Step) -> Iterator[Arrays]:
+    """Send each block the vertices that are at home there, with their state and their edges."""
+    last(block)
+    sources, peers = block.heard("id", "home")
+    homes, carried, block.state = block.state.pop("home"), block.state, {}
+    by_home, by_vertex = (np.argsort(key, kind="stable") for key in (homes, block.receivers))
+    cuts = np.searchsorted(homes[by_home], np.arange(1, len(block.routes)))
+    offsets = list_offsets(block.degrees)
+    for chosen in np.split(by_home, cuts):
+        degrees, places = list_entries(offsets, chosen)
+        edges = {"_src": sources[by_vertex[places], None], "_peer": peers[by_vertex[places], None]}
+        vertices = {"_id": block.ids[chosen], "_degree": degrees}
+        yield edges | vertices | {name: values[chosen] for name, values in carried.items()}
+
+
+def _settled(parcels: pa.Table, count: int) -> pa.Table:
+    """One row with the layout and the state of the vertices that were sent to a block."""
+    parts = [_decoded(data) for data in parcels.filter(pc.field("sender") != _STATE)["data"]]
+    state = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+    ids, degrees, sources, peers = (state.pop(f"_{x}") for x in ("id", "degree", "src", "peer"))
+    edges = {"id": np.repeat(ids, degrees), "src": sources.ravel(), "peer": peers.ravel()}
+    rows = map(pa.table, ({"block": parcels["block"][:1]}, {"id": ids}, edges))
+    layout = _layout(pa.concat_tables(rows, promote_options="default"), count, symmetric=True)
+    order = np.argsort(ids)
+    own = _parcels(0, {name: values[order] for name, values in state.items()}, [])
+    return layout.append_column("sender", own["sender"]).append_column("data", own["data"])
+
+
 def _parcels(block: int, state: Arrays, messages: list[bytes]) -> pa.Table:
     return pa.table(
         {
@@ -298,7 +361,28 @@ def _parcels(block: int, state: Arrays, messages: list[bytes]) -> pa.Table:
     )
 
 
+def _column(values: np.ndarray) -> np.ndarray | pa.Array:
+    if values.ndim == 1:
+        return values
+    return pa.FixedSizeListArray.from_arrays(pa.array(values.ravel()), values.shape[1])
+
+
+def _to_planes(matrix: np.ndarray) -> pa.Array:
+    """A matrix with all first bytes together, then all second ones, which compresses better."""
+    planes = matrix.ravel().view(np.uint8).reshape(-1, matrix.itemsize).T
+    return _column(planes.ravel().view(matrix.dtype).reshape(matrix.shape))
+
+
+def _restored(stored: pa.Array) -> np.ndarray:
+    if not pa.types.is_fixed_size_list(stored.type):
+        return stored.to_numpy(zero_copy_only=False)
+    planes = stored.values.to_numpy()
+    numbers = planes.view(np.uint8).reshape(planes.itemsize, -1).T
+    return numbers.ravel().view(planes.dtype).reshape(-1, stored.type.list_size)
+
+
 def _encoded(arrays: Arrays) -> bytes:
+    arrays = {name: x if np.ndim(x) == 1 else _to_planes(x) for name, x in arrays.items()}
     lists = {name: pa.LargeListArray.from_arrays([0, len(x)], x) for name, x in arrays.items()}
     row, sink = pa.record_batch(lists), pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
@@ -310,4 +394,4 @@ def _encoded(arrays: Arrays) -> bytes:
 def _decoded(data: pa.Scalar) -> Arrays:
     options = pa.ipc.IpcReadOptions(use_threads=False)
     row = pa.ipc.open_stream(data.as_buffer(), options=options).read_next_batch()
-    return {name: row[name].values.to_numpy(zero_copy_only=False) for name in row.column_names}
+    return {name: _restored(row[name].values) for name in row.column_names}

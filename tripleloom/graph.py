@@ -4,7 +4,7 @@ import threading
 from collections.abc import Callable, Mapping
 from functools import partial, wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleloom.operators import nodes, pages, relationships
@@ -161,20 +161,25 @@ class KnowledgeGraph:
         return union_all(self.nodes(label).select("label", "uri", "id") for label in NODE_LABELS)
 
     def relationships(
-        self, kind: RelationshipKind, indexes: Mapping[str, DataFrame] | None = None
+        self,
+        kind: RelationshipKind,
+        indexes: Mapping[str, DataFrame] | None = None,
+        **marks: Column,
     ) -> DataFrame:
         """(start_id, end_id, type, start_uri, end_uri) where both ends are nodes.
 
         `indexes` holds the (uri, id) of the nodes by label, if they are not this graph's own.
+        `marks` are further columns, made from the URIs before the lookups. A URI that is needed
+        only for them is then not shuffled again once it has been looked up.
         """
         starts, ends = (indexes[label] if indexes else self.nodes(label) for label in kind.labels)
-        sample = partial(self._sample, kind)
-        return relationships.encode(self.candidates(kind), starts, ends, kind.type, sample)
+        pairs, sample = self.candidates(kind).withColumns(marks), partial(self._sample, kind)
+        return relationships.encode(pairs, starts, ends, kind.type, sample)
 
-    def numbered_relationships(self, kind: RelationshipKind) -> DataFrame:
+    def numbered_relationships(self, kind: RelationshipKind, **marks: Column) -> DataFrame:
         """`relationships` between the `numbered` nodes, whose ids count from 0 for each label."""
         indexes = {label: self.numbered(label).rows for label in self.node_counts(*kind.labels)}
-        return self.relationships(kind, indexes)
+        return self.relationships(kind, indexes, **marks)
 
     def mark_known_ends(self, kind: RelationshipKind, pairs: DataFrame | None = None) -> DataFrame:
         """The candidates of a kind, or rows made from them, with `has_start` and `has_end`."""
@@ -341,7 +346,10 @@ class FoldedGraph(KnowledgeGraph):
         return salted_join(self._aliases, ids, "final_uri").select("uri", "final_uri", "id")
 
     def relationships(
-        self, kind: RelationshipKind, indexes: Mapping[str, DataFrame] | None = None
+        self,
+        kind: RelationshipKind,
+        indexes: Mapping[str, DataFrame] | None = None,
+        **marks: Column,
     ) -> DataFrame:
         """Aliases join the index under their pages' ids, so the URIs stay as they were stated.
 
@@ -351,7 +359,7 @@ class FoldedGraph(KnowledgeGraph):
         if PAGE in indexes:
             own = indexes[PAGE].select("uri", "id")
             indexes[PAGE] = own.unionByName(stage(self.aliases_with_ids(own).drop("final_uri")))
-        rows = super().relationships(kind, indexes)
+        rows = super().relationships(kind, indexes, **marks)
         if kind == PAGE_LINK:
             return rows.where("start_id <> end_id OR start_uri = end_uri")
         return rows

@@ -62,7 +62,7 @@ def missing_categories(
 
 def page_embeddings(graph: KnowledgeGraph, held_out: int = 2) -> DataFrame:
     """(uri, embedding) for the pages at either end of a link that is not held out."""
-    visible, _ = _split(graph, PAGE_LINK, held_out)
+    visible = _marked(graph, PAGE_LINK, held_out).where("NOT hidden")
     neighbours = stage(undirected(visible.selectExpr("page AS src", "item AS dst")))
     return vectors.embed(neighbours).join(graph.pages.rows, "id").select("uri", "embedding")
 
@@ -71,11 +71,16 @@ def _split(
     graph: KnowledgeGraph, kind: RelationshipKind, held_out: int
 ) -> tuple[DataFrame, DataFrame]:
     """The visible and the hidden (page, item, item_hash); items are link targets or categories."""
+    pairs = stage(_marked(graph, kind, held_out).distinct())
+    return pairs.where("NOT hidden").drop("hidden"), pairs.where("hidden").drop("hidden")
+
+
+def _marked(graph: KnowledgeGraph, kind: RelationshipKind, held_out: int) -> DataFrame:
+    """(page, item, item_hash, hidden) as often as each is stated."""
     page, item = ("start", "end") if kind == PAGE_LINK else ("end", "start")
     hidden = is_held_out(f"{page}_uri", f"{item}_uri", sixteenths=held_out)
-    encoded = graph.numbered_relationships(kind)
+    encoded = graph.numbered_relationships(kind, hidden=hidden)
     if kind == PAGE_LINK:
         encoded = encoded.where("start_id <> end_id")
-    pairs = encoded.select(f"{page}_id", f"{item}_id", F.xxhash64(f"{item}_uri"), hidden)
-    pairs = stage(pairs.toDF("page", "item", "item_hash", "hidden").distinct())
-    return pairs.where("NOT hidden").drop("hidden"), pairs.where("hidden").drop("hidden")
+    pairs = encoded.select(f"{page}_id", f"{item}_id", F.xxhash64(f"{item}_uri"), "hidden")
+    return pairs.toDF("page", "item", "item_hash", "hidden")

@@ -5,56 +5,53 @@ lie in the same neighbourhoods end up pointing the same way. There is no model t
 broadcast, and the random vectors are hashes, so the cost is a few passes over the edges.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleloom.algorithms.adjacency import Adjacency, with_self_loops
+from tripleloom.algorithms.blocks import Blocks
+from tripleloom.algorithms.placement import find_homes
 from tripleloom.graph import KnowledgeGraph
+from tripleloom.learning import smoothing
 from tripleloom.learning.kmeans import k_means
 from tripleloom.operators.frames import union_all
 from tripleloom.operators.ordering import top_per_group
 from tripleloom.operators.skew import salted_join
 from tripleloom.sources.scratch import stage
 
-DIMENSIONS = 32
-_AXES = [f"x{axis}" for axis in range(DIMENSIONS)]
-
-
-def _random_vectors(rows: DataFrame, seed: int, weight: float = 1.0) -> DataFrame:
-    """For (id, value) rows: the id and a vector of ±`weight`, with one sign per bit of a hash."""
-    bits = rows.toDF("id", "value").select("id", F.xxhash64(F.lit(seed), "value").alias("bits"))
-    signs = (f"(getbit(bits, {i}) * 2 - 1) * {weight}D AS {axis}" for i, axis in enumerate(_AXES))
-    return bits.selectExpr("id", *signs)
+# In a page's first vector, a feature counts as much as so many neighbours.
+_FEATURE_WEIGHT = 4
+# Vectors are large messages, so their blocks are cut smaller.
+_WORK_PER_EDGE = 2
 
 
-def _unit_sums(vectors: DataFrame) -> DataFrame:
-    """Per id, the sum of its vectors scaled to length 1, and the number of `terms` in the sum."""
-    sums = vectors.groupBy("id").agg(
-        F.count("*").alias("terms"), *(F.expr(f"sum({axis}) AS {axis}") for axis in _AXES)
-    )
-    length = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in _AXES)})")
-    # Vectors that cancel out exactly leave no direction; the diagonal stands in for it.
-    scaled = (f"if(length > 0, {axis} / length, {DIMENSIONS**-0.5}D) AS {axis}" for axis in _AXES)
-    return sums.withColumn("length", length).selectExpr("id", "terms", *scaled)
-
+def _smoothed(neighbours: DataFrame, features: Sequence[DataFrame], steps: int) -> DataFrame:
+    """(id, embedding) after `steps` of summing. A page with many neighbours tells each less.
 
-def _smoothed(start: DataFrame, neighbours: DataFrame, steps: int) -> DataFrame:
-    """(id, embedding) after `steps` of summing. A page with many neighbours tells each less."""
-    start = stage(_unit_sums(start))
-    damped_axes = [f"{axis} / sqrt(terms) AS {axis}" for axis in _AXES]
-    with Adjacency(with_self_loops(neighbours, start), load=DIMENSIONS) as adjacency:
-
-        def step(vectors: DataFrame) -> DataFrame:
-            damped = vectors.selectExpr("id", *damped_axes)
-            return _unit_sums(adjacency.send(damped).selectExpr("dst AS id", *_AXES))
-
-        vectors = adjacency.repeat(start, step, steps)
-    return vectors.select("id", F.array(*_AXES).cast("array<float>").alias("embedding"))
+    The first vectors have a sign for each bit of the hashes of a page's neighbours, and of its
+    values in the (id, value) tables `features`. Neighbours are first moved into the same blocks,
+    so that few vectors have to travel.
+    """
+    rows = union_all(
+        table.toDF("id", "value").select("id", F.xxhash64(F.lit(seed), "value").alias("bits"))
+        for seed, table in enumerate([neighbours.limit(0), *features])
+    ).withColumn("bits", F.col("bits").bitwiseAND((1 << smoothing.DIMENSIONS) - 1))
+    edges = union_all([neighbours, rows.selectExpr("id AS dst").distinct()])
+    (seed,) = neighbours.sparkSession.range(0, 1, 1, 1).select(F.xxhash64(F.lit(0))).first()
+    start = partial(smoothing.start, seed=seed, feature_weight=_FEATURE_WEIGHT)
+    with Blocks(edges, symmetric=True, work=_WORK_PER_EDGE * neighbours.count()) as blocks:
+        moved = blocks.move(blocks.pack(rows), *find_homes(), start)
+        summing = [*[smoothing.relay] * steps, smoothing.finish]
+        vectors = blocks.unpack(moved, "id BIGINT, embedding ARRAY<FLOAT>", *summing)
+    moved.discard()
+    return vectors
 
 
 def embed(neighbours: DataFrame, steps: int = 3) -> DataFrame:
     """(id, embedding) of length 1 for the vertices of `neighbours`, which hold both directions."""
-    return _smoothed(_random_vectors(neighbours, seed=0), neighbours, steps)
+    return _smoothed(neighbours, [], steps)
 
 
 def cluster_pages(graph: KnowledgeGraph, topics: int = 24, described_by: int = 5) -> DataFrame:
@@ -64,14 +61,8 @@ def cluster_pages(graph: KnowledgeGraph, topics: int = 24, described_by: int = 5
     groups the results. A page with none of the three has no topic.
     """
     graph.prepare("neighbours", "memberships", "typings")
-    evidence = union_all(
-        [
-            _random_vectors(graph.neighbours, seed=0, weight=0.25),
-            _random_vectors(graph.memberships.select("page", "category"), seed=1),
-            _random_vectors(graph.typings.select("page", "class"), seed=2),
-        ]
-    )
-    vectors = _smoothed(evidence, graph.neighbours, steps=2)
+    features = [graph.memberships.select("page", "category"), graph.typings.select("page", "class")]
+    vectors = _smoothed(graph.neighbours, features, steps=2)
     points = vectors.join(graph.pages.rows, "id").selectExpr("id", "uri name", "embedding vector")
     assigned = stage(k_means(points, topics).toDF("page", "topic"))
     summaries = stage(_describe_topics(graph, assigned, described_by))

@@ -36,14 +36,15 @@ def encode(
 ) -> DataFrame:
     """(start_id, end_id, type, start_uri, end_uri) for the pairs whose ends are both nodes.
 
-    `starts` and `ends` hold (uri, id). Repeats and self-loops stay.
+    `starts` and `ends` hold (uri, id). Repeats, self-loops and further columns of `pairs` stay.
     """
     indexes = {
         f"{side}_uri": nodes.selectExpr(f"uri AS {side}_uri", f"id AS {side}_id")
         for side, nodes in (("start", starts), ("end", ends))
     }
     encoded = salted_joins(pairs, indexes, sample=sample)
-    return encoded.select("start_id", "end_id", F.lit(rel_type).alias("type"), *ENDS)
+    further = (column for column in pairs.columns if column not in ENDS)
+    return encoded.select("start_id", "end_id", F.lit(rel_type).alias("type"), *ENDS, *further)
 
 
 def mark_known_ends(
