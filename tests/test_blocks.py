@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import Graph
 from tests.compare import assert_same_rows, frame, rows_of
-from tripleloom.algorithms import blocks, communities, cores, estimates, ranking
+from tripleloom.algorithms import blocks, communities, components, cores, estimates, ranking
 from tripleloom.operators import skew
 from tripleloom.session import session_with
 from tripleloom.sources import scratch
@@ -98,3 +98,11 @@ def test_separate_graphs_are_ranked_alike_whatever_their_size(spark, tile):
     edges = frame(session, edges, "g INT, src BIGINT, dst BIGINT")
     expected = [(g, *pair) for g, m in models for pair in m.page_rank(set(m.vertices)).items()]
     assert_same_rows(ranking.separate_page_ranks(vertices, edges, "g"), expected)
+
+
+def test_components_that_begin_in_blocks_span_long_chains(spark):
+    chains = [range(60), range(60, 62), range(62, 70)]
+    pairs = [pair for chain in chains for a, b in pairwise(chain) for pair in ((a, b), (b, a))]
+    edges = frame(cut(spark, 50), pairs, "src BIGINT, dst BIGINT")
+    expected = [(vertex, chain[0], len(chain)) for chain in chains for vertex in chain]
+    assert_same_rows(components.connected_components(edges, in_blocks=True), expected)

@@ -137,3 +137,15 @@ def test_an_import_for_merged_files_reads_compressed_text(spark, empty_dir, monk
 
 def test_the_whole_import_reads_compressed_text(spark, empty_dir, monkeypatch):
     assert suffixes_read_by(queries.import_graph, spark, empty_dir, monkeypatch) == {".gz"}
+
+
+def test_an_analysed_import_looks_up_the_ends_of_relationships_once(spark, awkward_dir, tmp_path):
+    plans = {}
+
+    class Watched(load_set.LoadSet):
+        def write(self, output, rows):
+            plans[output] = plan_of(rows)
+
+    dumps, output = Dumps.find(spark, awkward_dir), Watched(spark, str(tmp_path))
+    queries.Importer(dumps, output, page_properties=lambda graph: graph.page_uris).run()
+    assert not any("Join" in plans[written] for written in load_set.RELATIONSHIP_OUTPUTS)

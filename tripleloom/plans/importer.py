@@ -122,8 +122,18 @@ class _IdSpace:
     def nodes(self, label: str) -> DataFrame:
         if label not in self.labels:
             return self.given[label]
-        numbered = self.graph.numbered(label)
-        return numbered.starting_at(self.id_after(label) - numbered.count)
+        return self.graph.numbered(label).starting_at(self._first_of(label))
+
+    def relationships(self, kind: RelationshipKind) -> DataFrame:
+        """Rows with `start_id` and `end_id`, from the pairs that the graph keeps if it does."""
+        if not (self.graph.keeps_pairs and set(kind.labels) <= set(self.labels)):
+            return self.graph.relationships(kind, {x: self.nodes(x) for x in kind.labels})
+        starts, ends = map(self._first_of, kind.labels)
+        pairs = self.graph.id_pairs(kind)
+        return pairs.selectExpr(f"src + {starts} AS start_id", f"dst + {ends} AS end_id")
+
+    def _first_of(self, label: str) -> int:
+        return self.id_after(label) - self.graph.numbered(label).count
 
 
 @dataclass
@@ -220,6 +230,7 @@ class Importer:
             if self.fold_redirects:
                 aliases = self._find_aliases(graph) if PAGE in labels else self.aliases()
                 graph = FoldedGraph(graph, aliases)
+            graph.keeps_pairs = self.page_properties is not None
             if registers:
                 earlier = read_registry(self.spark, self.registry)
                 update_registry(earlier, graph.named_nodes(), self._at(_IDS))
@@ -249,11 +260,9 @@ class Importer:
         self.output.write(stage.nodes, nodes)
 
     def _relationships(self, stage: Stage, ids: _IdSpace) -> DataFrame:
-        indexes = {label: ids.nodes(label) for label in {stage.label, PAGE}}
-
         def of_kind(kind: RelationshipKind) -> DataFrame:
             name = F.lit(self.subcategory_type if kind == SUBCATEGORY else kind.type).alias("type")
-            return ids.graph.relationships(kind, indexes).select("start_id", "end_id", name)
+            return ids.relationships(kind).select("start_id", "end_id", name)
 
         relationships = union_all(map(of_kind, stage.kinds))
         return relationships.distinct() if self.distinct else relationships

@@ -18,6 +18,10 @@ from tripleloom.sources.files import Files
 from tripleloom.sources.scratch import Staged, temporary_scratch
 from tripleloom.vocabulary import DUMPS
 
+# Columns of URIs take far less space in this codec than in Parquet's usual one.
+_CODEC = "zstd"
+_BYTES_HELD_PER_BYTE_STORED = 16
+
 
 class LandedDumps:
     """Dumps made ready for several passes: each is parsed on first use and staged as columns.
@@ -77,9 +81,10 @@ def ingest(dumps: Dumps, folder: str) -> DataFrame:
         lines = LandedDumps(dumps).lines(*DUMPS)
         skipped = F.count_if(F.col("line_kind") == SKIPPED).alias("skipped")
         counts = lines.groupBy("dump").agg(F.count("*").alias("line_count"), skipped)
+        by_dump = accepted(lines).write.partitionBy("dump")
         concurrently(
             spark,
-            partial(accepted(lines).write.partitionBy("dump").parquet, paths["triples"]),
+            partial(by_dump.parquet, paths["triples"], compression=_CODEC),
             partial(quarantined(lines).write.parquet, paths["quarantine"]),
             partial(counts.write.parquet, paths["line_counts"]),
         )
@@ -87,10 +92,11 @@ def ingest(dumps: Dumps, folder: str) -> DataFrame:
     triples = read_triples(spark, folder)
     quarantine = spark.read.schema(QUARANTINE_SCHEMA).parquet(paths["quarantine"])
     line_counts = spark.read.schema(counts.schema).parquet(paths["line_counts"])
+    copies = count_copies(triples, _BYTES_HELD_PER_BYTE_STORED)
     return totals_for(
         "dump",
         DUMPS,
         line_counts,
         quarantine.groupBy("dump").agg(F.count("*").alias("quarantined")),
-        count_copies(triples).selectExpr("dump", "count AS triples", "1 AS distinct_triples"),
+        copies.selectExpr("dump", "count AS triples", "1 AS distinct_triples"),
     )
