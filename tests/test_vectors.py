@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import frame, rows_of
 from tripleloom.algorithms import blocks, placement
-from tripleloom.learning import smoothing, vectors
+from tripleloom.learning import kmeans, smoothing, vectors
 from tripleloom.operators.relationships import undirected
 from tripleloom.session import session_with
 from tripleloom.sources.scratch import stage
@@ -57,3 +57,11 @@ def test_one_close_knit_group_does_not_fill_a_single_block(spark):
     with blocks.Blocks(neighbours_of(spark, combinations(range(120), 2), 4000), True) as graph:
         moved = graph.move(graph.blank(), *placement.find_homes(), lambda block: None)
         assert not graph.advance(moved.rows, check_size, measures=["overfull"]).measured["overfull"]
+
+
+def test_points_are_made_small_before_they_meet_their_names(strained):
+    given = stage(frame(strained, [(1, [0.5, -1.0])], "id BIGINT, vector ARRAY<FLOAT>"))
+    points = kmeans._points(given, stage(frame(strained, [(1, "a")], "id BIGINT, name STRING")))
+    plan = points._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange") < min(plan.index("transform"), plan.index("xxhash64"))
+    assert rows_of(points.drop("draw")) == [(1, (512, -1024))]

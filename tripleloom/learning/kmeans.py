@@ -18,17 +18,16 @@ _CANDIDATES_PER_CENTRE = 50
 _TRIES_PER_CENTRE = 8
 
 
-def k_means(points: DataFrame, k: int, tolerance: float = 1e-4) -> DataFrame:
-    """(id, cluster) for rows of (id, name, vector), with unique names and components within ±1.
+def k_means(vectors: DataFrame, names: DataFrame, k: int, tolerance: float = 1e-4) -> DataFrame:
+    """(id, cluster) for rows of (id, vector), with components within ±1 and a unique (id, name).
 
     Centres move until that lowers the squared distances by no more than `tolerance` of their sum.
     """
-    whole = F.transform("vector", lambda x: F.rint(x * _STEPS)).alias("vector")
-    points = stage(points.select("id", F.xxhash64("name").alias("draw"), whole))
+    points = stage(_points(vectors, names))
     drawn = points.orderBy("draw", "id").limit(_CANDIDATES_PER_CENTRE * k).collect()
     if not drawn:
         return points.select("id", F.lit(0).alias("cluster"))
-    centres, cost = _spread_out(np.array([row.vector for row in drawn]), k), float("inf")
+    centres, cost = _spread_out(np.array([row.vector for row in drawn], float), k), float("inf")
     while True:
         sums = _assigned(points, centres, summed=True).groupBy("cluster", "column").sum("sum")
         table = np.zeros((len(centres), centres.shape[1] + 2))
@@ -40,6 +39,13 @@ def k_means(points: DataFrame, k: int, tolerance: float = 1e-4) -> DataFrame:
         centres = np.where(sizes > 0, np.rint(table[:, :-2] / np.maximum(sizes, 1)), centres)
 
 
+def _points(vectors: DataFrame, names: DataFrame) -> DataFrame:
+    """(id, vector, draw). Both sides are made small before the shuffle that joins them."""
+    whole = F.transform("vector", lambda x: F.rint(x * _STEPS).cast("smallint")).alias("vector")
+    draws = names.select("id", F.xxhash64("name").alias("draw"))
+    return vectors.select("id", whole).join(draws, "id")
+
+
 def _spread_out(candidates: np.ndarray, k: int) -> np.ndarray:
     """Up to `k` different candidates, by greedy k-means++."""
     chance = np.random.default_rng(0)
@@ -58,7 +64,8 @@ def _assigned(points: DataFrame, centres: np.ndarray, summed: bool) -> DataFrame
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = batch["vector"].flatten().to_numpy().reshape(-1, centres.shape[1])
+            components = batch["vector"].flatten().to_numpy()
+            vectors = components.astype(float).reshape(-1, centres.shape[1])
             beyond_own_length = (centres**2).sum(axis=1) - 2 * vectors @ centres.T
             clusters = beyond_own_length.argmin(axis=1).astype(np.int32)
             if not summed:

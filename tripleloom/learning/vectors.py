@@ -62,9 +62,9 @@ def cluster_pages(graph: KnowledgeGraph, topics: int = 24, described_by: int = 5
     """
     graph.prepare("neighbours", "memberships", "typings")
     features = [graph.memberships.select("page", "category"), graph.typings.select("page", "class")]
-    vectors = _smoothed(graph.neighbours, features, steps=2)
-    points = vectors.join(graph.pages.rows, "id").selectExpr("id", "uri name", "embedding vector")
-    assigned = stage(k_means(points, topics).toDF("page", "topic"))
+    vectors = _smoothed(graph.neighbours, features, steps=2).toDF("id", "vector")
+    names = graph.pages.rows.selectExpr("id", "uri AS name")
+    assigned = stage(k_means(vectors, names, topics).toDF("page", "topic"))
     summaries = stage(_describe_topics(graph, assigned, described_by))
     described = salted_join(assigned, summaries, "topic").withColumnRenamed("page", "id")
     return graph.pages.annotated(described).drop("id")
