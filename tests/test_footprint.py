@@ -8,11 +8,12 @@ import pytest
 from tests.compare import assert_same_rows, defined, frame
 from tripleloom import Dumps, load_graph
 from tripleloom.changes import feed, releases, triple_store
-from tripleloom.learning import classifier
-from tripleloom.operators import frames
+from tripleloom.learning import classifier, suggestions
+from tripleloom.operators import bundles, frames
 from tripleloom.operators.screening import KeySet
 from tripleloom.operators.triples import parse_triples
 from tripleloom.plans import landing, load_set, queries, reconcile
+from tripleloom.session import session_with
 from tripleloom.sources.dumps import write_dumps
 from tripleloom.streaming.replay import replay_dumps
 from tripleloom.vocabulary import LINKS, PAGE_LINK
@@ -149,3 +150,23 @@ def test_an_analysed_import_looks_up_the_ends_of_relationships_once(spark, awkwa
     dumps, output = Dumps.find(spark, awkward_dir), Watched(spark, str(tmp_path))
     queries.Importer(dumps, output, page_properties=lambda graph: graph.page_uris).run()
     assert not any("Join" in plans[written] for written in load_set.RELATIONSHIP_OUTPUTS)
+
+
+@pytest.mark.parametrize("rows_per_bundle", [4, 1000])
+def test_candidates_for_suggestions_are_never_shuffled(spark, rows_per_bundle):
+    session = session_with(spark, {bundles.ROWS_PER_BUNDLE: str(rows_per_bundle)})
+    known, traits, hints, barred = (
+        frame(session, rows, "page BIGINT, item BIGINT")
+        for rows in (
+            [(1, 7), (2, 7), (3, 7), (1, 8), (2, 8)],
+            [(page, 0) for page in range(1, 6)],
+            [(1, 7), (4, 9), (6, 9)],
+            [(5, 7)],
+        )
+    )
+    suggested = suggestions.suggest(known, [traits], 2, [hints], barred)
+    assert "hashpartitioning(page" not in plan_of(suggested)
+    assert_same_rows(
+        suggested,
+        [(3, 8, 1 / 6, 1), (4, 7, 2 / 6, 1), (4, 9, 1 / 4, 2), (5, 8, 1 / 6, 1), (6, 9, 1 / 4, 1)],
+    )

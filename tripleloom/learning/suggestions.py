@@ -9,16 +9,17 @@ far as the number of items that it wants, plus the number that it cannot take.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleloom.learning import traits
+from tripleloom.learning import rule_lists, traits
 from tripleloom.learning.holdout import Evaluation
-from tripleloom.operators.frames import union_all
-from tripleloom.operators.ordering import number_rows, position_in_group, top_per_group
-from tripleloom.operators.sets import repeated_pairs
-from tripleloom.operators.skew import salted_join, salted_joins, tiled_join
+from tripleloom.operators.bundles import Bundles
+from tripleloom.operators.ordering import number_rows, position_in_group
+from tripleloom.operators.sets import count_shared, repeated_pairs
+from tripleloom.operators.skew import salted_join, salted_joins
 from tripleloom.sources.scratch import stage
 
 
@@ -42,32 +43,24 @@ def suggest(
     page_traits = traits.combined(kinds).selectExpr("page", f"trait * {len(kinds)} + kind AS list")
     followed, lists = _rule_lists(page_traits, known)
 
-    def tier(position: Column) -> Column:
-        """Lists are joined in stretches that double in length, so few rows are read in vain."""
-        return F.length(F.bin(F.floor(position / count)))
-
-    ranked = position_in_group(lists, ["list"], [F.desc("count"), "item"]).drop("group_size")
-    wanted = (
-        salted_join(followed, unavailable.groupBy("page").count(), "page", "left")
-        .withColumn("reach", count + F.zeroifnull("count"))
-        .withColumn("tier", F.explode(F.sequence(F.lit(1), tier(F.col("reach") - 1))))
-        .drop("count")
-    )
-    tiers = ranked.withColumn("tier", tier(F.col("position")))
-    by_rules = (
-        tiled_join(stage(wanted), tiers, ["list", "tier"])
-        .where("position < reach")
-        .selectExpr("page", "item", "(count - 1) / (pages + 1) AS score")
-    )
-    evidence = [by_rules, *(_weighed(pairs.toDF("page", "item"), known) for pairs in hints)]
-    scored = (
-        union_all([*evidence, unavailable.withColumn("is_taken", F.lit(True))])
-        .groupBy("page", "item")
-        .agg(F.max("score").alias("score"), F.count("is_taken").alias("taken"))
-        .where("taken = 0 AND score > 0")
-        .drop("taken")
+    bundles = Bundles(known.sparkSession, page_traits.count() + unavailable.count())
+    by_page = [bundles.deal("follows", followed), bundles.deal("taken", unavailable)]
+    # No page reads further than this, so even the longest list never gathers whole.
+    cut = partial(rule_lists.heads, length=count + _most_per_page(unavailable))
+    heads = bundles.pass_on(
+        partial(rule_lists.answer, bundles=bundles),
+        bundles.pass_on(partial(rule_lists.ask, bundles=bundles, count=count), *by_page),
+        bundles.deal("rules", lists.select("list", "item", "count"), cut),
     )
-    return top_per_group(scored, ["page"], [F.desc("score"), "item"], count)
+    confidences = {}
+    for number, pairs in enumerate(hints):
+        # A hint scores by how often such a hint is known to be right.
+        if confidence := count_shared(pairs, known) / (pairs.count() + 1):
+            confidences[f"hints {number}"] = confidence
+            by_page.append(bundles.deal(f"hints {number}", pairs))
+    choose = partial(rule_lists.choose, count=count, hints=confidences)
+    schema = "page BIGINT, item BIGINT, score DOUBLE, position INT"
+    return bundles.rows(choose, schema, heads, *by_page)
 
 
 def _rule_lists(page_traits: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -75,25 +68,24 @@ def _rule_lists(page_traits: DataFrame, known: DataFrame) -> tuple[DataFrame, Da
 
     Each trait has a list. Traits that the same very busy pages hold also share one, of those pages'
     items. A page follows it for the smallest of these traits, whose confidence is the highest.
+    Only then are its `pages` given; for a trait's own list they are 0.
     """
-    sizes = page_traits.groupBy("list").agg(F.count("*").alias("pages"))
-    followed = salted_join(page_traits, sizes, "list")
+    followed = page_traits.withColumn("pages", F.lit(0))
     repeated = repeated_pairs(page_traits, known, "page")
     if repeated.profiles is None:
         return followed, stage(repeated.pairs)
     shared_list = F.expr("-1 - profile AS list")
-    shared = salted_join(followed, repeated.profiles, "list").groupBy("page", shared_list)
+    sizes = page_traits.groupBy("list").agg(F.count("*").alias("pages"))
+    profiled = stage(repeated.profiles.join(sizes, "list"))
+    shared = salted_join(page_traits, profiled, "list").groupBy("page", shared_list)
     return (
         followed.unionByName(shared.agg(F.min("pages").alias("pages"))),
         stage(repeated.pairs.union(repeated.by_profile.select(shared_list, "item", "count"))),
     )
 
 
-def _weighed(hinted: DataFrame, known: DataFrame) -> DataFrame:
-    """Score hinted pairs by how often such a hint is known to be right."""
-    checked = hinted.join(known.withColumn("is_known", F.lit(True)), ["page", "item"], "left")
-    (confidence,) = checked.selectExpr("count(is_known) / (count(*) + 1)").first()
-    return hinted.withColumn("score", F.lit(confidence))
+def _most_per_page(pairs: DataFrame) -> int:
+    return pairs.groupBy("page").count().agg(F.max("count")).first()[0] or 0
 
 
 def evaluate(

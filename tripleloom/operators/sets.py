@@ -1,17 +1,24 @@
 """Comparing sets that are stored as one row per member, without comparing all pairs."""
 
+from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.functions.shares import at_least
+from tripleloom.operators.bundles import Bundle, Bundles, Columns, matches, pair_starts
 from tripleloom.operators.frames import totals
 from tripleloom.operators.ordering import position_in_group
 from tripleloom.operators.skew import rows_per_tile, salted_join, tiled_join
 from tripleloom.sources.scratch import Staged, stage
 
+# Pairs are only added up, so a bundle has room for more of them than of other rows.
+_PAIRS_PER_ROW = 3
+
 
 class Profiles(NamedTuple):
     """Owners of identical sets share a profile, which is named after the smallest of them."""
@@ -66,16 +73,19 @@ def repeated_pairs(left: DataFrame, right: DataFrame, owner: str) -> RepeatedPai
     sizes = totals(
         owner, left.selectExpr(owner, "1 AS lefts"), right.selectExpr(owner, "1 AS rights")
     )
-    is_heavy = F.expr("double(lefts) * rights") > rows_per_tile(left.sparkSession)
-    heavy = Staged(sizes.where(is_heavy).select(owner), owners=F.count("*"))
-    if not heavy.measured["owners"]:
-        counted = tiled_join(left, right, owner).groupBy(x, y).count()
-        return RepeatedPairs(counted.where("count > 1"))
-
-    held = profiles(salted_join(left, heavy.rows, owner, "left_semi"), x, owner)
+    product = F.expr("double(lefts) * rights")
+    is_heavy = product > rows_per_tile(left.sparkSession)
+    work = F.expr("lefts + rights") + F.when(is_heavy, 0).otherwise(product / _PAIRS_PER_ROW)
+    sized = Staged(sizes, heavy=F.count_if(is_heavy), work=F.sum(work))
+    bundles = Bundles(left.sparkSession, sized.measured["work"] or 0)
+    if not sized.measured["heavy"]:
+        return RepeatedPairs(_count_pairs(left, right, owner, bundles, least=2))
+
+    heavy = stage(sized.rows.where(is_heavy).select(owner))
+    held = profiles(salted_join(left, heavy, owner, "left_semi"), x, owner)
     by_profile = stage(tiled_join(held.items, right, owner).groupBy("profile", y).count())
-    ordinary = tiled_join(salted_join(left, heavy.rows, owner, "left_anti"), right, owner)
-    counted = stage(ordinary.groupBy(x, y).agg(F.count("*").alias("ordinary")))
+    ordinary = (salted_join(side, heavy, owner, "left_anti") for side in (left, right))
+    counted = stage(_count_pairs(*ordinary, owner, bundles, least=1).toDF(x, y, "ordinary"))
     with_profiles = salted_join(counted, held.owners, x, "left")
     pairs = (
         salted_join(with_profiles, by_profile, ["profile", y], "left")
@@ -85,6 +95,51 @@ def repeated_pairs(left: DataFrame, right: DataFrame, owner: str) -> RepeatedPai
     return RepeatedPairs(pairs, held.owners, by_profile.where("count > 1"))
 
 
+def _count_pairs(
+    left: DataFrame, right: DataFrame, owner: str, bundles: Bundles, least: int
+) -> DataFrame:
+    """(left, right, count) of the pairs that at least `least` owners have."""
+    (x,), (y,) = (side.drop(owner).schema for side in (left, right))
+
+    def listed(bundle: Bundle) -> Iterator[pa.Table]:
+        lefts, rights = bundle.table("left", 2), bundle.table("right", 2)
+        for i, j in matches(lefts[0], rights[0]):
+            pairs = _added_up(np.stack([lefts[1, i], rights[1, j], np.ones_like(i)]))
+            yield bundles.slices("pairs", pairs, bundles.of(*pairs[:2]))
+
+    def counted(bundle: Bundle) -> Columns:
+        pairs = _added_up(bundle.table("pairs", 3))
+        return pairs[:, pairs[2] >= least]
+
+    by_pair = bundles.pass_on(
+        listed,
+        bundles.deal("left", left.select(owner, x.name)),
+        bundles.deal("right", right.select(owner, y.name)),
+    )
+    schema = f"x {x.dataType.simpleString()}, y {y.dataType.simpleString()}, count BIGINT"
+    return bundles.rows(counted, schema, by_pair).toDF(x.name, y.name, "count")
+
+
+def _added_up(pairs: Columns) -> Columns:
+    """Each different pair of the first two columns with its sum of the third."""
+    pairs = pairs[:, np.lexsort((pairs[1], pairs[0]))]
+    starts = pair_starts(*pairs[:2])
+    return np.vstack([pairs[:2, starts], np.add.reduceat(pairs[2], starts)])
+
+
+def count_shared(left: DataFrame, right: DataFrame) -> int:
+    """How many rows two stored tables share. Each holds different pairs of whole numbers."""
+
+    def repeats(bundle: Bundle) -> list[np.ndarray]:
+        pairs = bundle.table("pairs", 2)
+        return [np.array([pairs.shape[1] - len(pair_starts(*pairs[:, np.lexsort(pairs)]))])]
+
+    both = left.union(right)
+    bundles = Bundles(left.sparkSession, both.count() / _PAIRS_PER_ROW)
+    counts = bundles.rows(repeats, "shared BIGINT", bundles.deal("pairs", both))
+    return counts.agg(F.sum("shared")).first()[0] or 0
+
+
 def similar_sets(members: DataFrame, threshold: Fraction, min_shared: int = 1) -> DataFrame:
     """Every pair of sets with at least `threshold` Jaccard similarity and `min_shared` items.
 
