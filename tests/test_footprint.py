@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same_rows, defined, frame
+from tests.releases import Release, label, link
 from tripleloom import Dumps, load_graph
 from tripleloom.changes import feed, releases, triple_store
-from tripleloom.learning import classifier, suggestions
+from tripleloom.learning import classifier, completion, suggestions
 from tripleloom.operators import bundles, frames
 from tripleloom.operators.screening import KeySet
 from tripleloom.operators.triples import parse_triples
@@ -170,3 +171,15 @@ def test_candidates_for_suggestions_are_never_shuffled(spark, rows_per_bundle):
         suggested,
         [(3, 8, 1 / 6, 1), (4, 7, 2 / 6, 1), (4, 9, 1 / 4, 2), (5, 8, 1 / 6, 1), (6, 9, 1 / 4, 1)],
     )
+
+
+def test_the_known_links_of_a_page_are_stored_together(strained, tmp_path):
+    names = [f"P{i}" for i in range(20)]
+    release = Release(
+        dump_labels=[label(name, name) for name in names],
+        dump_links=[link(start, end) for start in names for end in names],
+    )
+    graph = load_graph(strained, release.write_tables(tmp_path))
+    known, _ = completion._split(graph, PAGE_LINK, held_out=0)
+    assert known.count() == 20 * 19
+    assert known.selectExpr("page", "input_file_name()").distinct().count() <= 22

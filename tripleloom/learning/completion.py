@@ -35,7 +35,8 @@ def missing_links(
     backlinks, to_itself = visible.select("item", "page"), graph.pages.rows.select("id", "id")
     suggested = stage(suggest(visible, kinds, count, [backlinks], to_itself))
     evaluation = evaluate(suggested, visible, hidden, count, to_itself)
-    named = graph.pages.with_uris(suggested, page="uri", item="target_uri")
+    # Targets repeat far more than pages do, so their URIs are the ones that compress in a shuffle.
+    named = graph.pages.with_uris(suggested, item="target_uri", page="uri")
     return named.select("uri", "position", "target_uri", "score"), evaluation
 
 
@@ -71,7 +72,9 @@ def _split(
     graph: KnowledgeGraph, kind: RelationshipKind, held_out: int
 ) -> tuple[DataFrame, DataFrame]:
     """The visible and the hidden (page, item, item_hash); items are link targets or categories."""
-    pairs = stage(_marked(graph, kind, held_out).distinct())
+    # With each page's items together, all later groupings by page combine before their shuffle.
+    by_page = _marked(graph, kind, held_out).repartitionByRange("page", "item")
+    pairs = stage(by_page.distinct().sortWithinPartitions("page", "item"))
     return pairs.where("NOT hidden").drop("hidden"), pairs.where("hidden").drop("hidden")
 
 

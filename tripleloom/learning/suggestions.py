@@ -19,7 +19,7 @@ from tripleloom.learning.holdout import Evaluation
 from tripleloom.operators.bundles import Bundles
 from tripleloom.operators.ordering import number_rows, position_in_group
 from tripleloom.operators.sets import count_shared, repeated_pairs
-from tripleloom.operators.skew import salted_join, salted_joins
+from tripleloom.operators.skew import salted_join
 from tripleloom.sources.scratch import stage
 
 
@@ -101,17 +101,17 @@ def evaluate(
     page. It is never listed: it ends `count` ranks down, plus one for each item it has to skip.
     """
     known, hidden = known.select("page", "item"), hidden.select("page", "item")
+    unavailable = known if barred is None else known.union(barred)
     ranks = number_rows(known.groupBy("item").count(), [F.desc("count"), "item"], "rank").rows
-    unavailable = salted_join(known if barred is None else known.union(barred), ranks, "item")
+    ranks = stage(ranks.where(F.col("rank") < count + _most_per_page(unavailable)).drop("count"))
+    unavailable = salted_join(unavailable, ranks, "item")
     skipped = (
         position_in_group(unavailable.select("page", "rank"), ["page"], ["rank"])
         .where(F.col("rank") - F.col("position") < count)
         .groupBy("page")
         .agg(F.count("*").alias("skipped"))
     )
-    ranked = salted_joins(hidden, {"item": ranks, "page": skipped}, "left")
-    in_baseline = F.col("rank") < count + F.zeroifnull("skipped")
-    hits = ranked.join(suggested, ["page", "item"], "left").agg(
-        F.count("*"), F.count("position"), F.count_if(in_baseline)
-    )
-    return Evaluation(*hits.first())
+    ranked = salted_join(salted_join(hidden, ranks, "item"), skipped, "page", "left")
+    in_baseline = ranked.where(F.col("rank") < count + F.zeroifnull("skipped"))
+    hits = count_shared(hidden, suggested.select("page", "item"))
+    return Evaluation(hidden.count(), hits, in_baseline.count())
