@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same_rows, defined, frame
-from tests.releases import Release, label, link
+from tests.releases import Release, label, link, uri
 from tripleloom import Dumps, load_graph
 from tripleloom.changes import feed, releases, triple_store
+from tripleloom.graph import FoldedGraph
 from tripleloom.learning import classifier, completion, suggestions
 from tripleloom.operators import bundles, frames
 from tripleloom.operators.screening import KeySet
@@ -183,3 +184,14 @@ def test_the_known_links_of_a_page_are_stored_together(strained, tmp_path):
     known, _ = completion._split(graph, PAGE_LINK, held_out=0)
     assert known.count() == 20 * 19
     assert known.selectExpr("page", "input_file_name()").distinct().count() <= 22
+
+
+def test_folded_links_leave_their_start_uri_behind_once_it_is_looked_up(strained, tmp_path):
+    stated = [link("A", "Alias"), link("Alias", "Alias"), link("Alias", "B")]
+    release = Release(dump_labels=[label("A", "A"), label("B", "B")], dump_links=stated)
+    aliases = frame(strained, [(uri("Alias"), uri("A"))], "uri STRING, final_uri STRING")
+    graph = FoldedGraph(load_graph(strained, release.write_tables(tmp_path)), aliases)
+    links = graph.relationships(PAGE_LINK).select("start_id", "end_id")
+    plan = plan_of(links)
+    assert "start_uri" not in plan[: plan.index("Exchange hashpartitioning(end_uri")]
+    assert_same_rows(links, [(0, 0), (0, 1)])

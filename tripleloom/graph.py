@@ -366,10 +366,11 @@ class FoldedGraph(KnowledgeGraph):
         if PAGE in indexes:
             own = indexes[PAGE].select("uri", "id")
             indexes[PAGE] = own.unionByName(stage(self.aliases_with_ids(own).drop("final_uri")))
-        rows = super().relationships(kind, indexes, **marks)
-        if kind == PAGE_LINK:
-            return rows.where("start_id <> end_id OR start_uri = end_uri")
-        return rows
+        if kind != PAGE_LINK:
+            return super().relationships(kind, indexes, **marks)
+        one_name = F.col("start_uri") == F.col("end_uri")
+        rows = super().relationships(kind, indexes, **marks, _one_name=one_name)
+        return rows.where("start_id <> end_id OR _one_name").drop("_one_name")
 
 
 def load_graph(spark: SparkSession, data_dir: str) -> KnowledgeGraph:
