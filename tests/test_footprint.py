@@ -195,3 +195,12 @@ def test_folded_links_leave_their_start_uri_behind_once_it_is_looked_up(strained
     plan = plan_of(links)
     assert "start_uri" not in plan[: plan.index("Exchange hashpartitioning(end_uri")]
     assert_same_rows(links, [(0, 0), (0, 1)])
+
+
+@pytest.mark.parametrize(("ids", "has_gap"), [([1, 2, 3, 3, None], False), ([1, 3, 3], True)])
+def test_written_ends_are_looked_up_only_if_the_ids_have_a_gap(spark, ids, has_gap):
+    pairs = [(1, 3), (1, 2), (0, 1), (3, 4), (None, 1), (1, None)]
+    written = frame(spark, pairs, "start_id BIGINT, end_id BIGINT")
+    unresolved = reconcile._unresolved(written, frame(spark, zip(ids), "id BIGINT"))
+    assert ("Join" in plan_of(unresolved)) == has_gap
+    assert_same_rows(unresolved.select("start_id", "end_id"), pairs[1 if has_gap else 2 :])

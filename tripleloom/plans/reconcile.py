@@ -20,7 +20,7 @@ from tripleloom.plans.load_set import OUTPUTS, RELATIONSHIP_OUTPUTS, LoadSet
 from tripleloom.session import concurrently
 from tripleloom.sources import tsv
 from tripleloom.sources.dumps import Dumps
-from tripleloom.sources.scratch import stage
+from tripleloom.sources.scratch import Staged, stage
 from tripleloom.vocabulary import (
     DUMPS,
     LABELS,
@@ -147,17 +147,23 @@ def inspect_folders(written: LoadSet) -> DataFrame:
         written.read(output).withColumn("folder", F.lit(output.folder))
         for output in RELATIONSHIP_OUTPUTS
     )
-    ids = stage(written.nodes().select("id").distinct())
+    unresolved = _unresolved(relationships, written.nodes()).selectExpr("folder", "1 AS unresolved")
+    return totals_for("folder", (output.folder for output in OUTPUTS), *shapes, unresolved)
+
+
+def _unresolved(relationships: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The relationships with an end that is no `id` of `nodes`. Gapless ids need no lookup."""
+    extent = {"count": F.count("id"), "first": F.min("id"), "last": F.max("id")}
+    ids = Staged(nodes.select("id").distinct(), **extent)
+    count, first, last = (ids.measured[name] for name in extent)
+    if count and count == last - first + 1:
+        has_both = F.col("start_id").between(first, last) & F.col("end_id").between(first, last)
+        return relationships.where(~has_both.eqNullSafe(True))
     known = {
-        f"{side}_id": ids.select(F.col("id").alias(f"{side}_id"), F.lit(True).alias(f"has_{side}"))
+        f"{side}_id": ids.rows.selectExpr(f"id AS {side}_id", f"true AS has_{side}")
         for side in ("start", "end")
     }
-    unresolved = (
-        salted_joins(relationships, known, "left")
-        .where(F.col("has_start").isNull() | F.col("has_end").isNull())
-        .select("folder", F.lit(1).alias("unresolved"))
-    )
-    return totals_for("folder", (output.folder for output in OUTPUTS), *shapes, unresolved)
+    return salted_joins(relationships, known, "left").where("has_start IS NULL OR has_end IS NULL")
 
 
 def _count_bad_ids(written: LoadSet) -> int:
