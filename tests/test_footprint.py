@@ -16,6 +16,7 @@ from tripleloom.operators.screening import KeySet
 from tripleloom.operators.triples import parse_triples
 from tripleloom.plans import landing, load_set, queries, reconcile
 from tripleloom.session import session_with
+from tripleloom.sources import tsv
 from tripleloom.sources.dumps import write_dumps
 from tripleloom.streaming.replay import replay_dumps
 from tripleloom.vocabulary import LINKS, PAGE_LINK
@@ -204,3 +205,10 @@ def test_written_ends_are_looked_up_only_if_the_ids_have_a_gap(spark, ids, has_g
     unresolved = reconcile._unresolved(written, frame(spark, zip(ids), "id BIGINT"))
     assert ("Join" in plan_of(unresolved)) == has_gap
     assert_same_rows(unresolved.select("start_id", "end_id"), pairs[1 if has_gap else 2 :])
+
+
+def test_a_file_is_described_without_holding_an_input_split(spark, tmp_path):
+    (tmp_path / "nodes.csv").write_text("id\turi\n1\ta\n1\ta\n2\n")
+    described = tsv.describe(spark, {"nodes": str(tmp_path / "nodes.csv")})
+    assert "Aggregate" not in plan_of(described).split("Exchange")[-1]
+    assert_same_rows(described, [("nodes", "id\turi", 3, 2, 1, 1, 2)])

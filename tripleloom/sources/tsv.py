@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripleloom.operators.frames import count_copies
 from tripleloom.sources.files import Files
 
 HEADER_FILE = "part-00000"
@@ -96,11 +97,11 @@ def describe(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     is_row, is_ragged = F.col("copies") > 0, F.size(fields) != F.size(headings)
     # A row without a line keeps even an empty file in the result.
     sources = spark.range(0, len(paths), 1, 1).select(F.col("id").cast("int").alias("source"))
+    lines = numbered_lines(spark, paths.values()).unionByName(sources, allowMissingColumns=True)
+    copies = F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0)
     return (
-        numbered_lines(spark, paths.values())
-        .unionByName(sources, allowMissingColumns=True)
-        .groupBy(source, "value")
-        .agg((F.count("value") - header.eqNullSafe(F.col("value")).cast("int")).alias("copies"))
+        count_copies(lines)
+        .withColumn("copies", copies - header.eqNullSafe(F.col("value")).cast("int"))
         .withColumn("id", F.when(is_row, node_id))
         .groupBy(source)
         .agg(
