@@ -212,3 +212,10 @@ def test_a_file_is_described_without_holding_an_input_split(spark, tmp_path):
     described = tsv.describe(spark, {"nodes": str(tmp_path / "nodes.csv")})
     assert "Aggregate" not in plan_of(described).split("Exchange")[-1]
     assert_same_rows(described, [("nodes", "id\turi", 3, 2, 1, 1, 2)])
+
+
+def test_parsed_lines_are_staged_tightly_compressed(spark, awkward_dir):
+    dumps = Dumps.find(spark, awkward_dir)
+    lines = landing.LandedDumps(dumps).lines(LINKS)
+    assert {Path(name).suffixes[-2] for name in lines.inputFiles()} == {".zstd"}
+    assert lines.count() == dumps.lines(LINKS).count()

@@ -59,7 +59,7 @@ class LandedDumps:
                 if self._used_only:
                     is_used = dump_rule(name, dumps.vocabulary).accepts()
                     lines = lines.where(is_used | (F.col("line_kind") == MALFORMED))
-                self._staged[name] = Staged(lines)
+                self._staged[name] = Staged(lines, compression=_CODEC)
             return self._staged[name].rows
 
 

@@ -83,7 +83,8 @@ def _free(spark: SparkSession, own_paths: list[str]) -> None:
 class Staged:
     """A table written to scratch space, with aggregates `measured` while it was written.
 
-    Its `rows` are read in the session that wrote them, or in the session `read_in`.
+    Its `rows` are read in the session that wrote them, or in the session `read_in`. Without a
+    `compression`, it has the session's.
     """
 
     def __init__(
@@ -91,6 +92,7 @@ class Staged:
         rows: DataFrame,
         partition_by: str | None = None,
         read_in: SparkSession | None = None,
+        compression: str | None = None,
         **measures: Column,
     ):
         self._spark = read_in or rows.sparkSession
@@ -99,7 +101,7 @@ class Staged:
         observation = Observation()
         if measures:
             rows = rows.observe(observation, *(m.alias(name) for name, m in measures.items()))
-        rows.write.parquet(self._folder, partitionBy=partition_by)
+        rows.write.parquet(self._folder, partitionBy=partition_by, compression=compression)
         self.measured: dict[str, Any] = observation.get if measures else {}
 
     @cached_property
